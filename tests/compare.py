@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from importlib import import_module
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barlytics.catalog import Job
 from barlytics.schemas import TABLES
 
 
@@ -59,3 +61,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(as_arrow(rows), duck(data_dir).sql(sql).to_arrow_table())
+
+
+def stated_result(job: Job) -> str | None:
+    """The SQL that stands beside a job under the same name, if its result can be stated."""
+    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
