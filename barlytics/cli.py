@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 import os
 from collections.abc import Sequence
 
@@ -18,6 +19,7 @@ from barlytics.sinks.parquet import ParquetStore
 from barlytics.sinks.table import Store
 from barlytics.sources.topics import open_topic
 from barlytics.streaming.consumer import BAR_ARCHIVE, CHART_RESULTS, Consumer
+from barlytics.streaming.monitor import progress_logged
 from barlytics.streaming.producer import publish_downloads
 from barlytics.streaming.runner import POLL_INTERVAL
 
@@ -64,9 +66,12 @@ def _parser() -> argparse.ArgumentParser:
 
     consume = commands.add_parser("consume", parents=[ends], help="keep the result tables current")
     consume.add_argument("--progress", required=True, help="durable folder for checkpoints")
-    consume.add_argument("--result", action="append", choices=_RESULTS, help="default: the four charts")
+    consume.add_argument(
+        "--result", action="append", choices=_RESULTS, help="default: all but the archive"
+    )
     consume.add_argument("--interval", default=POLL_INTERVAL, help="default: %(default)s")
     consume.add_argument("--lateness", default=ALLOWED_LATENESS, help="default: %(default)s")
+    consume.add_argument("--symbol", help="the symbol of all messages, if keys do not hold it")
     consume.add_argument("--once", action="store_true", help="stop when the topic is drained")
     consume.set_defaults(action=_consume)
 
@@ -116,8 +121,10 @@ def _consume(arguments: argparse.Namespace) -> None:
         arguments.progress,
         [_RESULTS[name] for name in arguments.result] if arguments.result else CHART_RESULTS,
         arguments.lateness,
+        arguments.symbol,
     )
-    consumer.run(None if arguments.once else arguments.interval)
+    with progress_logged(spark):
+        consumer.run(None if arguments.once else arguments.interval)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -127,9 +134,12 @@ def _run(arguments: argparse.Namespace) -> None:
     chosen = {"jdbc_options": _jdbc_options(arguments)} if "jdbc_options" in defaults else {}
     for name, text in arguments.set:
         if name not in defaults:
-            raise SystemExit(f"{arguments.job} takes {', '.join(defaults) or 'nothing'}, not {name}")
+            known = ", ".join(defaults) or "nothing"
+            raise SystemExit(f"{arguments.job} takes {known}, not {name}")
         chosen[name] = _FROM_TEXT.get(type(defaults[name]), str)(text)
-    result = job(_session(arguments), arguments.data, **chosen)
+    spark = _session(arguments)
+    with progress_logged(spark):
+        result = job(spark, arguments.data, **chosen)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -138,4 +148,6 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("barlytics").setLevel(logging.INFO)
     arguments.action(arguments)

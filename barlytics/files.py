@@ -5,6 +5,9 @@ They go through Hadoop's file system API, so they work on any storage that Spark
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +29,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match the pattern, sorted by name."""
         matches = self._fs.globStatus(self._path(pattern)) or []
@@ -39,20 +45,21 @@ class Files:
             self._fs, self._path(source), self._fs, self._path(target), False, self._fs.getConf()
         )
 
-    def write_text(self, path: str, text: str = "") -> None:
-        """Create a small file. It is an error if the file is already there."""
-        stream = self._fs.create(self._path(path), False)
-        try:
+    def mark(self, path: str) -> None:
+        """Create an empty file. It is an error if the file is already there."""
+        self._fs.create(self._path(path), False).close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+            raise FileExistsError(path)
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def modified_millis(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getModificationTime()

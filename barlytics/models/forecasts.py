@@ -145,14 +145,15 @@ class Forecast:
         vectors = examples.select("label", array_to_vector(F.col("features")).alias("features"))
         path = f"{model_dir}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
         learner.setRegParam(_RIDGE).fit(vectors).save(path)
-        Files(examples.sparkSession, path).write_text(f"{path}/{_SAVED}")
+        Files(examples.sparkSession, path).mark(f"{path}/{_SAVED}")
 
     def score(self, examples: DataFrame, model_dir: str) -> DataFrame:
         """Predict with the newest saved model."""
         described = [name for name in examples.columns if name not in ("label", "features")]
         saved = Files(examples.sparkSession, model_dir).glob(f"{model_dir}/*/{_SAVED}")
         if not saved:
-            return examples.selectExpr(*described, f"double({self.untrained_guess}) AS {self.output}")
+            guess = F.expr(self.untrained_guess).cast("double")
+            return examples.select(*described, guess.alias(self.output))
         path = saved[-1].removesuffix(f"/{_SAVED}")
         if self.is_chance:
             model = LogisticRegressionModel.load(path)
@@ -160,11 +161,12 @@ class Forecast:
         else:
             model = LinearRegressionModel.load(path)
             prediction = F.expm1(F.greatest("prediction", F.lit(0.0)))
-        scored = model.transform(examples.withColumn("features", array_to_vector(F.col("features"))))
+        vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+        scored = model.transform(vectors)
         return scored.select(*described, prediction.alias(self.output))
 
     def backtest(self, daily_feed: DataFrame, cutoff: dt.date, model_dir: str) -> DataFrame:
-        """Train on the bars before ``cutoff``, and predict those from then on with the saved model."""
+        """Train on the bars before ``cutoff``, and predict the rest with the saved model."""
         examples = materialize(self.examples(daily_feed))
         self.train(examples.where(F.col("bar_date") < cutoff), model_dir)
         return self.score(examples.where(F.col("bar_date") >= cutoff), model_dir)

@@ -30,7 +30,7 @@ def _observations(batch: pa.RecordBatch) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HiddenMarkov:
-    """States that emit independent Gaussian signals. ``means`` and ``variances`` are state by signal."""
+    """States that emit independent Gaussian signals. The matrices have one row per state."""
 
     start: np.ndarray
     transitions: np.ndarray
@@ -71,10 +71,13 @@ class HiddenMarkov:
             belief, _ = self._forward_backward(batch, _observations(batch))
             symbols = batch["symbol"].take(batch["dates"].value_parent_indices())
             yield pa.record_batch(
-                {"symbol": symbols, "bar_date": batch["dates"].flatten(), "chance": belief[:, state]}
+                [symbols, batch["dates"].flatten(), belief[:, state]],
+                names=["symbol", "bar_date", "chance"],
             )
 
-    def _forward_backward(self, batch: pa.RecordBatch, observed: np.ndarray) -> tuple[np.ndarray, dict]:
+    def _forward_backward(
+        self, batch: pa.RecordBatch, observed: np.ndarray
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Rabiner's scaled recursions, taking one day at a time in all series at once."""
         lengths = batch[SIGNALS[0]].value_lengths().to_numpy()
         firsts = np.cumsum(lengths) - lengths

@@ -55,7 +55,8 @@ def standardized_series(daily_feed: DataFrame) -> DataFrame:
         .select("symbol", day.alias("day"))
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list("day")).alias("days"))
-        .selectExpr("symbol", "days.bar_date AS dates", "days.move AS moves", "days.volume AS volumes")
+        .select("symbol", "days.bar_date", "days.move", "days.volume")
+        .toDF("symbol", "dates", "moves", "volumes")
     )
 
 
@@ -85,7 +86,8 @@ def fit(series: DataFrame, max_steps: int = 50, tolerance: float = 1e-3) -> Hidd
 
 def save(model: HiddenMarkov, store: Store) -> None:
     """Store one row per regime. The state with the wider moves is the turbulent one."""
-    table = np.column_stack([model.start, model.transitions.diagonal(), model.means, model.variances])
+    stay = model.transitions.diagonal()
+    table = np.column_stack([model.start, stay, model.means, model.variances])
     by_width = table[np.argsort(model.variances[:, 0])].tolist()
     rows = [(regime, *values) for regime, values in zip(REGIMES, by_width)]
     store.table(REGIME_MODEL).replace(store.spark.createDataFrame(rows, REGIME_MODEL.columns))

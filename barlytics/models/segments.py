@@ -51,8 +51,8 @@ class Segments:
     centres: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, traits: DataFrame, segments: int = 3, starts: int = 2) -> Segments:
-        """Run k-means from several random starts, and keep the tightest result."""
+    def fit(cls, traits: DataFrame, segments: int = 3) -> Segments:
+        """Cluster by k-means. Should it settle badly, equal bands of liquidity are used instead."""
         count, means, deviations = traits.agg(
             F.count("*"),
             F.array(*[F.zeroifnull(F.avg(name)) for name in TRAITS]),
@@ -63,9 +63,12 @@ class Segments:
         if count < 2:
             return scaling
         points = traits.select(array_to_vector(F.array(*scaling._point())).alias("features"))
-        fits = [KMeans(k=segments, seed=seed, tol=0.01).fit(points) for seed in range(starts)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        return replace(scaling, centres=sorted(centre.tolist() for centre in best.clusterCenters()))
+        clusters = KMeans(k=segments, seed=0, tol=0.01).fit(points).clusterCenters()
+        bands = scaling._band_centres(traits, segments)
+        choices = [[centre.tolist() for centre in clusters], bands]
+        candidates = [replace(scaling, centres=sorted(centres)) for centres in choices]
+        costs = traits.agg(*[F.sum(F.array_min(one._distances())) for one in candidates]).first()
+        return candidates[costs.index(min(costs))]
 
     def save(self, store: Store) -> None:
         rows = [
@@ -78,7 +81,8 @@ class Segments:
 
     @classmethod
     def load(cls, store: Store) -> Segments:
-        saved = {(row.segment, row.trait): row for row in store.table(SEGMENT_CENTRES).read().collect()}
+        rows = store.table(SEGMENT_CENTRES).read().collect()
+        saved = {(row.segment, row.trait): row for row in rows}
         segments = range(len(saved) // len(TRAITS))
         return cls(
             [saved[0, trait].mean for trait in TRAITS],
@@ -88,15 +92,23 @@ class Segments:
 
     def assign(self, traits: DataFrame) -> DataFrame:
         """Add the ``segment`` whose centre is nearest. Segment 0 is the least liquid."""
-        distances = F.array(
-            *[
-                sum((value - at) ** 2 for value, at in zip(self._point(), centre))
-                for centre in self.centres
-            ]
-        )
+        distances = self._distances()
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return traits.withColumn("segment", nearest.cast("int"))
 
+    def _band_centres(self, traits: DataFrame, bands: int) -> list[list[float]]:
+        edges = traits.approxQuantile("liquidity", [n / bands for n in range(1, bands)], 1e-4)
+        by_band = traits.groupBy(*[F.col("liquidity") > edge for edge in edges])
+        centres = by_band.agg(F.array(*map(F.avg, self._point())).alias("centre"))
+        return [row.centre for row in centres.collect()]
+
+    def _distances(self) -> Column:
+        """The squared distance to each centre."""
+        point = self._point()
+        return F.array(
+            *[sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in self.centres]
+        )
+
     def _point(self) -> list[Column]:
         return [
             (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

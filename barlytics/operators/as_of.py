@@ -22,7 +22,8 @@ def _dates_in_play(bars: DataFrame, closes: DataFrame) -> DataFrame:
     """For each symbol and intraday day, the earlier dates that can be the latest one known.
 
     These are the latest date known at the day's first arrival, and any later date that turned up
-    before its last arrival. Usually that is one date.
+    before its last arrival. Usually that is one date. Both sides are first reduced to one entry per
+    symbol and date, so the calendar bounds the lists here.
     """
     known = (
         closes.groupBy("symbol", "previous_date")

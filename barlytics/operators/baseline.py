@@ -31,6 +31,8 @@ def _trim_in_one_sweep(histogram: DataFrame, factor: int) -> DataFrame:
 
     A level goes in the current pass if it is a spike against what that pass began with. If it is
     only a spike against what is left by now, it opens the next pass.
+
+    A symbol that is not hot has no more rows than fit in a slice, which bounds its list of levels.
     """
 
     def step(state: Column, level: Column) -> Column:

@@ -84,7 +84,8 @@ def revisions(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
     Where a download holds a date twice, its later line counts.
     """
-    dated = lines.where("is_good").select(*LINE_KEY, bar_date().alias("bar_date"), "close", "volume")
+    good = lines.where("is_good")
+    dated = good.select(*LINE_KEY, bar_date().alias("bar_date"), "close", "volume")
     downloads = materialize(
         newest(dated, ["request_id", "bar_date"], ["line_no"])
         .drop("line_no")

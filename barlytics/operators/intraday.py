@@ -33,7 +33,9 @@ def volume_weighted_price(intraday_feed: DataFrame) -> DataFrame:
     return sums.select("symbol", "time", "day_volume", vwap.alias("vwap"))
 
 
-def _averages_before_slice(bars: DataFrame, slices: Slices, decays: Mapping[str, float]) -> DataFrame:
+def _averages_before_slice(
+    bars: DataFrame, slices: Slices, decays: Mapping[str, float]
+) -> DataFrame:
     """For each slice of a long series, the averages at the last bar before it.
 
     A slice adds its own fading sum to whatever it starts from, and fades that by its length. So

@@ -58,6 +58,7 @@ def betas(daily_feed: DataFrame, min_days: int = 20) -> DataFrame:
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
+    both_vary = varies("market") & varies("move")
     return (
         moves.join(per_date(market), "bar_date")
         .groupBy("symbol")
@@ -65,7 +66,7 @@ def betas(daily_feed: DataFrame, min_days: int = 20) -> DataFrame:
             F.count("*").alias("days"),
             F.when(varies("market"), F.regr_intercept("move", "market")).alias("alpha"),
             F.when(varies("market"), F.regr_slope("move", "market")).alias("beta"),
-            F.when(varies("market") & varies("move"), F.regr_r2("move", "market")).alias("r_squared"),
+            F.when(both_vary, F.regr_r2("move", "market")).alias("r_squared"),
         )
         .where(F.col("days") >= min_days)
     )

@@ -4,124 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.bars import TIME_FORMAT, any_of, finite, or_false
-from barlytics.functions.text import matches, parse_iso_time
-from barlytics.schemas import BAR_FIELDS, PRICES
-
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
-
-# The time is read as text, since the JSON reader would take a bare number for epoch seconds.
-_PAYLOAD = (
-    "time string, open float, high float, low float, close float, volume bigint, id string, "
-    "_corrupt string"
-)
-_TOKENS = f"array<struct<{', '.join(f'{name}: variant' for name in BAR_FIELDS)}>>"
+from barlytics.functions import payload
+from barlytics.schemas import BAR_FIELDS
 
 
 def encode(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One message per bar: the columns in ``keep``, then the binary ``key`` and ``value``.
-
-    Nulls are written out, and times are cut to whole seconds.
-    """
-    options = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
-    text = F.to_json(F.struct(*BAR_FIELDS), options)
-    # Spark quotes NaN and the infinities, but on the wire a quoted price is a mistyped one.
-    bare = F.regexp_replace(text, r':"(NaN|-?Infinity)",', ":$1,")
-    return bars.select(
-        *keep, F.col("symbol").cast("binary").alias("key"), bare.cast("binary").alias("value")
-    )
-
-
-def payload_text() -> Column:
-    """The message's value as text, or null if its bytes are not UTF-8."""
-    return F.try_validate_utf8(F.col("value").cast("string"))
+    """One message per bar: the columns in ``keep``, then the binary ``key`` and ``value``."""
+    key, value = F.col("symbol").cast("binary"), payload.to_text().cast("binary")
+    return bars.select(*keep, key.alias("key"), value.alias("value"))
 
 
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Lift a struct's fields to columns, computing it once per row.
-
-    After a plain projection, the optimizer would copy the parsing into every later filter.
-    """
-    return rows.select("*", F.inline_outer(F.array(struct)))
-
-
-def _needs_second_look() -> Column:
-    """Whether the typed parse failed, or may have let something through.
-
-    It takes a quoted ``"NaN"`` for a price and any value for an id, and it stops reading at the
-    brace that closes the object. A flat object of ordinary values can hide none of these.
-    """
-    return or_false(
-        F.col("_corrupt").isNotNull()
-        | ~finite(*PRICES)
-        | ~matches(F.col("id"), r"\d*")
-        | (F.instr("_text", "}") != F.length("_text"))
-    )
-
-
-def _tokens() -> Column:
-    """The fields as untyped JSON values, or null unless the text is exactly one object."""
-    # Inside brackets, anything after the object is either an error or an extra element.
-    wrapped = F.concat(F.lit("["), "_text", F.lit(",null]"))
-    elements = F.from_json(wrapped, _TOKENS, _JSON_OPTIONS)
-    return F.when((F.size(elements) == 2) & F.get(elements, 1).isNull(), F.get(elements, 0))
-
-
-def _json_type(name: str) -> Column:
-    """The type that the second look found in a field; null for ordinary messages."""
-    return F.schema_of_variant(F.col("_tokens")[name])
-
-
-def _checked_fields() -> dict[str, Column]:
-    """The bar's fields, each null if the message gave it the wrong type."""
-    id_as_written = F.regexp_substr("_text", F.lit(r'"id"\s*:\s*-?\d[\d.eE+-]*'))
-    id_type = _json_type("id")
-    return {
-        "time": parse_iso_time(F.col("time")),
-        **{name: F.when(~_json_type(name).eqNullSafe("STRING"), F.col(name)) for name in PRICES},
-        "volume": F.col("volume"),
-        "id": F.when(id_type.isNull() | id_type.isin("STRING", "BIGINT"), F.col("id")).when(
-            id_type.rlike("^(DECIMAL|DOUBLE)"), F.regexp_replace(id_as_written, r"[^:]*:\s*", "")
-        ),
-    }
-
-
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, symbol: str | None = None) -> DataFrame:
     """Add ``symbol``, the bar's fields and a ``status`` to each message. No row is lost.
 
     The status is ``empty`` for a null or blank value, ``malformed`` for anything else that is not
     one JSON object, ``mistyped`` when a field has the wrong type, and otherwise ``ok``. A mistyped
-    field is null while the others keep their values.
-
-    An ordinary message is parsed once. Only doubtful ones are parsed again, without types.
+    field is null while the others keep their values. The symbol is the key, unless one is given.
     """
-    rows = messages.withColumn("_text", payload_text())
-    rows = _with_fields(rows, F.from_json("_text", _PAYLOAD, _JSON_OPTIONS))
-    rows = rows.withColumn("_doubtful", _needs_second_look())
-    rows = _with_fields(rows, F.struct(F.when(F.col("_doubtful"), _tokens()).alias("_tokens")))
-
-    whole = F.col("_text").isNotNull() & (~F.col("_doubtful") | F.col("_tokens").isNotNull())
-    fields = [F.when(whole, value).alias(name) for name, value in _checked_fields().items()]
-    rows = _with_fields(rows, F.struct(whole.alias("_whole"), F.struct(*fields).alias("_bar")))
-
-    lost_a_field = any_of(
-        (F.col(name).isNotNull() | (_json_type(name) != "VOID")) & F.col("_bar")[name].isNull()
-        for name in BAR_FIELDS
-    )
+    text, cells = F.col("_text"), F.col("_cells")
+    bar = F.when(cells.isNull(), payload.from_any_text(text)).otherwise(payload.from_cells(cells))
     status = (
-        F.when(F.col("value").isNull() | matches(F.col("_text"), r"\s*"), "empty")
-        .when(~F.col("_whole"), "malformed")
-        .when(lost_a_field, "mistyped")
-        .otherwise("ok")
+        F.when(F.col("mistyped"), "mistyped")
+        .when(~F.col("mistyped"), "ok")
+        .when(F.col("value").isNull() | ~text.rlike(r"\S"), "empty")
+        .otherwise("malformed")
+    )
+    return (
+        messages.select("*", payload.as_text("value").alias("_text"))
+        .select("*", payload.usual_cells(text).alias("_cells"))
+        .select("*", bar.alias("_bar"))
+        # After a plain projection, the optimizer would copy the parsing into every later filter.
+        .select("*", F.inline_outer(F.array("_bar")))
+        .select(
+            *messages.columns,
+            (F.lit(symbol) if symbol else F.col("key").cast("string")).alias("symbol"),
+            *BAR_FIELDS,
+            status.alias("status"),
+        )
     )
-    symbol = F.col("key").cast("string").alias("symbol")
-    return rows.select(*messages.columns, symbol, "_bar.*", status.alias("status"))
 
 
-def screen(messages: DataFrame) -> DataFrame:
+def screen(messages: DataFrame, symbol: str | None = None) -> DataFrame:
     """Decode messages and add the ``reason`` why each cannot be used, null if it can.
 
     Only rejected messages keep their ``key`` and ``value``, for repair.
@@ -133,7 +59,7 @@ def screen(messages: DataFrame) -> DataFrame:
         .when(F.col("time").isNull(), "no_time")
         .when(F.col("id").isNull(), "no_id")
     )
-    screened = decode(messages).withColumn("reason", reason).drop("status")
+    screened = decode(messages, symbol).withColumn("reason", reason).drop("status")
     refused = F.col("reason").isNotNull()
     return screened.withColumns({name: F.when(refused, F.col(name)) for name in ("key", "value")})
 

@@ -43,8 +43,9 @@ def rule_failures(feed: DataFrame, listings: DataFrame, calendar: DataFrame) ->
         .join(listings.select("symbol", F.lit(True).alias("listed")), "symbol", "left")
     )
     unlisted = F.when(present("symbol") & F.col("listed").isNull(), F.col("checked"))
+    counted = ("checked", "placed", "unlisted", *rules)
     totals = by_symbol.withColumn("unlisted", unlisted).agg(
-        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("checked", "placed", "unlisted", *rules)]
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in counted]
     )
     different = placed(feed).select("symbol", "time").distinct().agg(F.count("*")).scalar()
     return (
@@ -105,7 +106,10 @@ def _offset_gaps(messages: DataFrame) -> DataFrame:
     words = (
         messages.withColumn("ahead", F.explode(F.sequence(F.lit(0), (bit == 63).cast("int"))))
         .groupBy("partition_no", word + F.col("ahead"))
-        .agg(F.bit_or(F.when(is_own, mask).otherwise(0)).alias("bits"), F.max("ahead").alias("carry"))
+        .agg(
+            F.bit_or(F.when(is_own, mask).otherwise(0)).alias("bits"),
+            F.max("ahead").alias("carry"),
+        )
     )
     continued = F.shiftleft("bits", 1).bitwiseOR(F.col("carry").cast("bigint"))
     runs = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(continued)))

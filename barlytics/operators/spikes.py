@@ -57,7 +57,7 @@ def trailing_spikes(
 
 
 def rule_agreement(daily_feed: DataFrame) -> DataFrame:
-    """Per symbol, how many five-day windows carry the window flag, a real spike, both or neither."""
+    """Per symbol, how many five-day windows have the window flag, a real spike, both or neither."""
     bars = with_spikes(current_daily(daily_feed, traded()))
     windows = window_volume(bars, F.bool_or("is_spike").alias("has_spike"))
     flag, spike = window_flag(), F.col("has_spike")

@@ -174,7 +174,8 @@ def link_kernel(tile: Tile, min_days: int, min_correlation: float) -> pa.Table:
     """Edges that connect the same symbols as the tile's links do, but at most one per symbol."""
     days, correlation = _pearson(tile, min_days)
     rows, columns = np.nonzero(tile.pairs & (days >= min_days) & (correlation >= min_correlation))
-    symbols, ranks = np.unique(np.append(tile.left.symbols, tile.right.symbols), return_inverse=True)
+    both_blocks = np.append(tile.left.symbols, tile.right.symbols)
+    symbols, ranks = np.unique(both_blocks, return_inverse=True)
     ends = np.stack([ranks[rows], ranks[len(tile.left.symbols) + columns]])
     root = np.arange(len(symbols))
     while (root[ends[0]] != root[ends[1]]).any():

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators import calendar, history, messages, quality, sketches
-from barlytics.sources.tables import read_table
+from barlytics.sources.tables import read_for_parsing, read_table
+from barlytics.workspace import materialize
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,8 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     trading_calendar = read_table(spark, data_dir, "trading_calendar")
 
     def report(feed: str) -> DataFrame:
-        failures = quality.rule_failures(read_table(spark, data_dir, feed), listings, trading_calendar)
+        bars = read_table(spark, data_dir, feed)
+        failures = quality.rule_failures(bars, listings, trading_calendar)
         return failures.select(F.lit(feed).alias("feed"), "*")
 
     return report("daily_bars").union(report("intraday_bars"))
@@ -28,16 +30,17 @@ def bar_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that were downloaded but never published, and the other way round."""
-    lines = history.normalize_lines(read_table(spark, data_dir, "vendor_rows"))
+    lines = history.normalize_lines(read_for_parsing(spark, data_dir, "vendor_rows"))
+    lines = materialize(lines.where("is_good"))
     return quality.delivery_mismatches(
         history.downloaded_bars(lines, read_table(spark, data_dir, "history_requests")),
-        messages.accepted(messages.screen(read_table(spark, data_dir, "topic_messages"))),
+        messages.accepted(messages.screen(read_for_parsing(spark, data_dir, "topic_messages"))),
     )
 
 
 def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose close or volume the vendor changed from one download to the next."""
-    lines = history.normalize_lines(read_table(spark, data_dir, "vendor_rows"))
+    lines = history.normalize_lines(read_for_parsing(spark, data_dir, "vendor_rows"))
     return history.revisions(lines, read_table(spark, data_dir, "history_requests"))
 
 

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.functions import bars, windows
+from barlytics.functions import bars, payload, windows
 from barlytics.operators import messages, prices, volume
 from barlytics.operators.cleaning import placed
 from barlytics.operators.skew import salted_join
 from barlytics.schemas import BAR_FIELDS
-from barlytics.sources.tables import read_files, read_table, table_path
+from barlytics.sources.tables import read_files, read_for_parsing, read_table, table_path
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's value as text, or null where it is not UTF-8."""
     log = read_table(spark, data_dir, "topic_messages")
-    return log.select("partition_no", "log_offset", messages.payload_text().alias("payload"))
+    return log.select("partition_no", "log_offset", payload.as_text("value").alias("payload"))
 
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable messages with their fields as columns, which is what every result starts from."""
-    accepted = messages.accepted(messages.screen(read_table(spark, data_dir, "topic_messages")))
-    return accepted.select("partition_no", "log_offset", "symbol", *BAR_FIELDS)
+    screened = messages.screen(read_for_parsing(spark, data_dir, "topic_messages"))
+    return messages.accepted(screened).select("partition_no", "log_offset", "symbol", *BAR_FIELDS)
 
 
 def tag_bars(spark: SparkSession, data_dir: str, tag: str = prices.FEED_TAG) -> DataFrame:

@@ -6,7 +6,8 @@ from barlytics.plans.shared_sql import ACCEPTED, DAILY, TREND
 PAYLOAD_TEXT = "SELECT partition_no, log_offset, try(decode(value)) AS payload FROM topic_messages"
 
 FLATTEN_PAYLOAD = f"""
-    SELECT partition_no, log_offset, symbol, time, open, high, low, close, volume, id FROM {ACCEPTED}
+    SELECT partition_no, log_offset, symbol, time, open, high, low, close, volume, id
+    FROM {ACCEPTED}
 """
 
 TAG_BARS = "SELECT * EXCLUDE (received_at), 'test' AS test FROM daily_bars"

@@ -9,7 +9,7 @@ from barlytics.operators import history, messages
 from barlytics.operators.cleaning import placed
 from barlytics.schemas import BAR_FIELDS
 from barlytics.sinks.parquet import ParquetStore
-from barlytics.sources.tables import read_table, table_path
+from barlytics.sources.tables import read_for_parsing, read_table, table_path
 from barlytics.sources.topics import FolderTopic
 from barlytics.streaming.producer import publish_downloads
 from barlytics.streaming.runner import StreamJob
@@ -29,7 +29,8 @@ def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_bars(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Turn the vendor's lines of text into typed bars, marking the lines that do not convert."""
-    return history.normalize_lines(read_table(spark, data_dir, "vendor_rows"), strict).drop("cells")
+    vendor_rows = read_for_parsing(spark, data_dir, "vendor_rows")
+    return history.normalize_lines(vendor_rows, strict).drop("cells")
 
 
 def bars_from_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,13 +44,13 @@ def bars_from_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def encode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the message that each daily bar becomes, beside the bar that it decodes to."""
-    encoded = messages.encode(read_table(spark, data_dir, "daily_bars"), keep=["seq"])
+    encoded = messages.encode(read_for_parsing(spark, data_dir, "daily_bars"), keep=["seq"])
     return _as_text_and_fields(encoded, "seq")
 
 
 def decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message on the topic, with a status that says what was wrong with it."""
-    decoded = messages.decode(read_table(spark, data_dir, "topic_messages"))
+    decoded = messages.decode(read_for_parsing(spark, data_dir, "topic_messages"))
     return decoded.select("partition_no", "log_offset", "symbol", *BAR_FIELDS, "status")
 
 

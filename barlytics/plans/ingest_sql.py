@@ -13,6 +13,7 @@ from barlytics.plans.shared_sql import (
     current_daily,
     typed_cells,
 )
+from barlytics.schemas import PRICES
 
 HISTORY_SCAN = f"""
     SELECT request_id, symbol, time, open, high, low, close, volume, {BAR_ID} AS id
@@ -26,7 +27,7 @@ NORMALIZE_BARS = f"SELECT * FROM {LINES}"
 BARS_FROM_RECORDS = f"""
     SELECT *, {BAR_ID} AS id FROM (
         SELECT record_id, symbol,
-            {typed_cells("bar.time", ["bar.open", "bar.high", "bar.low", "bar.close"], "bar.volume")}
+               {typed_cells("bar.time", [f"bar.{name}" for name in PRICES], "bar.volume")}
         FROM (SELECT DISTINCT * FROM bar_records))
     WHERE symbol IS NOT NULL AND {ALL_CONVERTED}
 """

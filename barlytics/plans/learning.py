@@ -13,31 +13,34 @@ from barlytics.sources.tables import read_table
 from barlytics.workspace import materialize, output_folder
 
 # Forecasts learn from the bars before this date and predict the rest, unless told otherwise.
-TRAINING_CUTOFF = dt.date(2024, 12, 1)
+CUTOFF = dt.date(2024, 12, 1)
 
 
 def next_trend_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
     """The chance that each bar from the cutoff on is Up, judged from earlier bars alone."""
     model_dir = f"{output_folder(spark, out_dir)}/next_trend"
-    return forecasts.NEXT_TREND.backtest(read_table(spark, data_dir, "daily_bars"), cutoff, model_dir)
+    bars = read_table(spark, data_dir, "daily_bars")
+    return forecasts.NEXT_TREND.backtest(bars, cutoff, model_dir)
 
 
 def volume_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
     """The volume expected of each bar from the cutoff on, judged from earlier bars alone."""
     model_dir = f"{output_folder(spark, out_dir)}/next_volume"
-    return forecasts.NEXT_VOLUME.backtest(read_table(spark, data_dir, "daily_bars"), cutoff, model_dir)
+    bars = read_table(spark, data_dir, "daily_bars")
+    return forecasts.NEXT_VOLUME.backtest(bars, cutoff, model_dir)
 
 
 def spike_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
     """The chance that each bar from the cutoff on is a spike, judged from earlier bars alone."""
     model_dir = f"{output_folder(spark, out_dir)}/spike_risk"
-    return forecasts.SPIKE_RISK.backtest(read_table(spark, data_dir, "daily_bars"), cutoff, model_dir)
+    bars = read_table(spark, data_dir, "daily_bars")
+    return forecasts.SPIKE_RISK.backtest(bars, cutoff, model_dir)
 
 
 def symbol_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

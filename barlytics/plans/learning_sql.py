@@ -20,7 +20,8 @@ VOLUME_FORECAST_FACTS = f"""
 """
 
 SPIKE_RISK_FACTS = f"""
-    SELECT symbol, bar_date, is_spike, lag(volume) OVER ({BY_DATE}) / baseline_volume AS previous_ratio
+    SELECT symbol, bar_date, is_spike,
+           lag(volume) OVER ({BY_DATE}) / baseline_volume AS previous_ratio
     FROM {with_spikes(current_daily("volume >= 0"))}
     QUALIFY bar_date >= DATE '2024-12-01' AND has_baseline
 """

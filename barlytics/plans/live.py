@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barlytics.operators import prices, volume
+from barlytics.operators.cleaning import placed
 from barlytics.operators.skew import HotKeys
-from barlytics.operators.volume import flatten_window, window_flag
+from barlytics.sinks.console import print_batch
 from barlytics.sinks.table import TableSpec
 from barlytics.sources.tables import read_table, stream_table
 from barlytics.streaming import joins, totals, windows
 from barlytics.streaming.alerts import SilenceWatch, SpikeWatch
-from barlytics.streaming.runner import StreamJob
+from barlytics.streaming.runner import POLL_INTERVAL, StreamJob
 
 LEADERBOARD = TableSpec(
     "volume_leaders", "place int, symbol string, total_volume bigint, bars bigint", ("place",)
 )
+PRINTED_BATCHES = TableSpec("printed_batches", "batch_no bigint, batch_rows bigint", ("batch_no",))
+
+# What the console can show of a feed, and in which output mode.
+CONSOLE_VIEWS = {
+    "bars": (lambda bars: bars, "append"),
+    "avg_by_day": (prices.average_prices, "append"),
+    "trend_by_day": (prices.trends, "append"),
+    "volume_by_month": (lambda bars: volume.monthly_volume(placed(bars)), "update"),
+    "mutation_check": (lambda bars: volume.flagged_windows(windows.watermarked(bars)), "append"),
+}
 
 
 def _busy_symbols(job: StreamJob, data_dir: str, feed: str) -> HotKeys:
@@ -60,7 +73,7 @@ def bars_with_window_stats(
     job = StreamJob(spark, out_dir, interval)
     hot = _busy_symbols(job, data_dir, "intraday_bars")
     bars = joins.with_own_window(stream_table(spark, data_dir, "intraday_bars"), hot)
-    return job.append("bars_with_window_stats", flatten_window(bars))
+    return job.append("bars_with_window_stats", volume.flatten_window(bars))
 
 
 def distinct_windows(
@@ -70,7 +83,7 @@ def distinct_windows(
     job = StreamJob(spark, out_dir, interval)
     hot = _busy_symbols(job, data_dir, "daily_bars")
     bars = joins.with_own_window(stream_table(spark, data_dir, "daily_bars"), hot)
-    flagged = bars.withColumn("mutation_check", window_flag())
+    flagged = bars.withColumn("mutation_check", volume.window_flag())
     folded = windows.one_row_per_window(flagged, "total_volume", "avg_volume", "mutation_check")
     return job.append("distinct_windows", folded)
 
@@ -161,3 +174,38 @@ def silent_symbols_stream(
     watch = SilenceWatch(alerts=job.store, memory=job.store)
     job.handle(stream_table(spark, data_dir, "daily_bars"), watch)
     return watch.alerts.read()
+
+
+def micro_batch_trigger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str = POLL_INTERVAL
+) -> DataFrame:
+    """Update monthly volume from the daily feed on a timer, and stop at the first idle tick."""
+    job = StreamJob(spark, out_dir, every)
+    totals = volume.monthly_volume(placed(stream_table(spark, data_dir, "daily_bars")))
+    table = job.store.table_for("volume_by_month", totals, "symbol", "month")
+    query = job.query.to_handler(totals, lambda batch, _: table.upsert(batch), "update")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return table.read()
+
+
+def console_sink(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    view: str = "bars",
+) -> DataFrame:
+    """Print each batch of the daily feed or of a result, values in full, and list their sizes."""
+    job = StreamJob(spark, out_dir, interval)
+    printed = job.store.table(PRINTED_BATCHES)
+
+    def show(batch: DataFrame, batch_no: int) -> None:
+        entry = {"batch_no": F.lit(batch_no), "batch_rows": F.lit(print_batch(batch, batch_no))}
+        printed.upsert(spark.range(1, numPartitions=1).withColumns(entry))
+
+    compute, mode = CONSOLE_VIEWS[view]
+    job.handle(compute(stream_table(spark, data_dir, "daily_bars")), show, mode)
+    return printed.read()

@@ -84,7 +84,8 @@ VOLUME_LEADERS_STREAM = f"""
 
 CORRECTED_MONTHLY_VOLUME_STREAM = f"""
     SELECT symbol, year(time)::INT AS year, month(time)::INT AS month,
-           count(*) FILTER (counts) AS days, (sum(volume) FILTER (counts))::BIGINT AS total_by_month,
+           count(*) FILTER (counts) AS days,
+           (sum(volume) FILTER (counts))::BIGINT AS total_by_month,
            count(*) FILTER (NOT counts) AS superseded
     FROM (SELECT *, seq = max(seq) OVER (PARTITION BY symbol, time::DATE) AS counts FROM {DAILY})
     GROUP BY ALL
@@ -94,7 +95,8 @@ VOLUME_SPIKE_STREAM = f"""
     WITH advancing AS (
         SELECT * FROM {INTRADAY} WHERE volume >= 0
         QUALIFY coalesce(time > max(time) OVER (
-            PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
+            PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), true))
     SELECT seq, symbol, time, volume, baseline_volume
     FROM {with_spikes("advancing", "PARTITION BY symbol ORDER BY seq")} WHERE is_spike
 """
@@ -105,3 +107,8 @@ SILENT_SYMBOLS_STREAM = """
     FROM (SELECT DISTINCT symbol, received_at FROM daily_bars WHERE symbol IS NOT NULL)
     QUALIFY coalesce(resumed_at, max(received_at) OVER ()) > received_at + INTERVAL 120 HOUR
 """
+
+MICRO_BATCH_TRIGGER = f"""
+    SELECT symbol, month(time)::INT AS month, sum(volume)::BIGINT AS total_by_month
+    FROM {DAILY} GROUP BY ALL
+"""

@@ -47,7 +47,7 @@ def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_symbols(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's traded symbols, and estimate days, months and years from them."""
+    """Store a sketch of each day's symbols, and count days, months and years from the sketches."""
     days = sketches.daily_symbol_sketches(read_table(spark, data_dir, "daily_bars"))
     store = ParquetStore(spark, output_folder(spark, out_dir))
     stored = store.table_for("daily_symbol_sketches", days, "bar_date")

@@ -120,7 +120,8 @@ TREND_SWINGS = f"""
         FROM closes WHERE bar_no = 1
         UNION ALL
         SELECT symbol, bar_no, bar_date, rising <> reverses,
-               if(extends OR reverses, bar_date, extreme_date), if(extends OR reverses, close, extreme)
+               if(extends OR reverses, bar_date, extreme_date),
+               if(extends OR reverses, close, extreme)
         FROM (
             SELECT c.*, rising, extreme_date, extreme,
                    if(rising, close > extreme, close < extreme) AS extends,

@@ -15,23 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 from barlytics.functions.windows import ALLOWED_LATENESS
 from barlytics.operators import volume
 from barlytics.operators.cleaning import current_daily, placed
-from barlytics.sinks.console import print_batch
 from barlytics.sinks.parquet import ParquetStore, ParquetTable
-from barlytics.sinks.table import TableSpec
 from barlytics.sources.replay import replay_by_date, replay_in_order
-from barlytics.sources.tables import read_table, stream_table
+from barlytics.sources.tables import read_table
 from barlytics.streaming import windows
-from barlytics.streaming.runner import POLL_INTERVAL, Query, StreamJob, await_all
+from barlytics.streaming.runner import Query, StreamJob, await_all
 from barlytics.workspace import output_folder
 
-PRINTED_BATCHES = TableSpec("printed_batches", "batch_no bigint, batch_rows bigint", ("batch_no",))
-
 
 def _as_received(spark: SparkSession, data_dir: str, folder: str, period: str) -> DataFrame:
     """The daily feed with one batch per month, quarter or year of arrival, ``batch_<period>``."""
     bars = placed(read_table(spark, data_dir, "daily_bars"))
     bars = bars.select("symbol", "time", "volume", "received_at")
-    return replay_by_date(bars, f"{folder}/replay", f"batch_{period}", F.trunc("received_at", period))
+    arrival = F.trunc("received_at", period)
+    return replay_by_date(bars, f"{folder}/replay", f"batch_{period}", arrival)
 
 
 def _start_recording(
@@ -100,37 +97,8 @@ def output_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     }
     await_all(*[query for query, _ in recordings.values()])
     sent = [
-        table.read().withColumn("output_mode", F.lit(mode)) for mode, (_, table) in recordings.items()
+        table.read().withColumn("output_mode", F.lit(mode))
+        for mode, (_, table) in recordings.items()
     ]
     by_batch = reduce(DataFrame.union, sent).groupBy("output_mode", "batch_no")
     return by_batch.agg(F.count("*").alias("rows_sent"), F.sum("bars").alias("bars_covered"))
-
-
-def micro_batch_trigger(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str = POLL_INTERVAL
-) -> DataFrame:
-    """Update monthly volume from the daily feed on a timer, and stop at the first idle tick."""
-    job = StreamJob(spark, out_dir, every)
-    totals = volume.monthly_volume(placed(stream_table(spark, data_dir, "daily_bars")))
-    table = job.store.table_for("volume_by_month", totals, "symbol", "month")
-    query = job.query.to_handler(totals, lambda batch, _: table.upsert(batch), "update")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return table.read()
-
-
-def console_sink(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
-) -> DataFrame:
-    """Print each batch of the daily feed with its values in full, and list the batches' sizes."""
-    job = StreamJob(spark, out_dir, interval)
-    printed = job.store.table(PRINTED_BATCHES)
-
-    def show(batch: DataFrame, batch_no: int) -> None:
-        entry = {"batch_no": F.lit(batch_no), "batch_rows": F.lit(print_batch(batch, batch_no))}
-        printed.upsert(spark.range(1).withColumns(entry))
-
-    job.handle(stream_table(spark, data_dir, "daily_bars"), show)
-    return printed.read()

@@ -68,8 +68,3 @@ OUTPUT_MODES = f"""
     SELECT output_mode, batch_no, count(*) AS rows_sent, sum(bars)::BIGINT AS bars_covered
     FROM sent GROUP BY ALL
 """
-
-MICRO_BATCH_TRIGGER = f"""
-    SELECT symbol, month(time)::INT AS month, sum(volume)::BIGINT AS total_by_month
-    FROM {DAILY} GROUP BY ALL
-"""

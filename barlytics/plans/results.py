@@ -52,8 +52,8 @@ def _keep_current(
 def _stacked(consumer: Consumer, columns: dict[Result, list[str]]) -> DataFrame:
     """The rows of several tables under one another, each as its symbol and the given columns."""
     parts = [
-        consumer.read(result).selectExpr(f"'{result.table.name}' AS result_table", "symbol", *chosen)
-        for result, chosen in columns.items()
+        consumer.read(result).selectExpr(f"'{result.table.name}' AS result_table", "symbol", *own)
+        for result, own in columns.items()
     ]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
@@ -127,7 +127,7 @@ def stream_fanout(
 
 
 def result_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create whichever of the five tables are missing, bring them up to date and count their rows."""
+    """Create those of the five tables that are missing, fill them and count their rows."""
     results = (*CHART_RESULTS, BAR_ARCHIVE)
     consumer = _consume(spark, _landed_topic(data_dir), out_dir, None, *results)
     return (
@@ -161,7 +161,7 @@ def history_to_results(spark: SparkSession, data_dir: str, out_dir: str | None =
 def restart_recovery(
     spark: SparkSession, data_dir: str, cutover: dt.date = DRILL_CUTOVER
 ) -> DataFrame:
-    """Rehearse an outage on a copy of the topic, and sum up per symbol what the tables hold after it.
+    """Rehearse an outage on a copy of the topic, and sum up per symbol what the tables then hold.
 
     One consumer takes the messages before ``cutover`` and stops. The topic then grows by the rest,
     and a new consumer carries on from nothing but the first one's folders.

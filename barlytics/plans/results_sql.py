@@ -14,7 +14,8 @@ from barlytics.plans.shared_sql import (
 _LAST_MESSAGES = f"""(
     SELECT * FROM {ACCEPTED}
     QUALIFY row_number() OVER (
-        PARTITION BY symbol, id ORDER BY appended_at DESC, partition_no DESC, log_offset DESC) = 1)"""
+        PARTITION BY symbol, id ORDER BY appended_at DESC, partition_no DESC, log_offset DESC
+    ) = 1)"""
 
 AVG_BY_DAY = f"SELECT symbol, id, time, {DAY_AVERAGE} AS avg_by_day FROM {_LAST_MESSAGES}"
 
@@ -71,18 +72,21 @@ RESULT_TABLES = f"""
 HISTORY_TO_RESULTS = f"""
     WITH published AS (
         SELECT *, {WINDOW_BOUNDS}, {TREND} AS trend, row_number() OVER (
-            PARTITION BY symbol, id ORDER BY requested_at DESC, request_id DESC, line_no DESC) AS age
+            PARTITION BY symbol, id ORDER BY requested_at DESC, request_id DESC, line_no DESC
+        ) AS age
         FROM {DOWNLOADS})
     SELECT symbol, count(DISTINCT id) AS days,
            count(*) FILTER (age = 1 AND trend = 'Up') AS up_days,
            sum(volume)::BIGINT AS total_volume,
-           count(DISTINCT window_end) FILTER (window_end <= {last_watermark("published")}) AS windows
+           count(DISTINCT window_end) FILTER (window_end <= {last_watermark("published")})
+               AS windows
     FROM published GROUP BY symbol
 """
 
 RESTART_RECOVERY = f"""
     WITH accepted AS (
-        SELECT *, {WINDOW_BOUNDS}, appended_at < TIMESTAMP '2024-07-10' AS is_early FROM {ACCEPTED}),
+        SELECT *, {WINDOW_BOUNDS}, appended_at < TIMESTAMP '2024-07-10' AS is_early
+        FROM {ACCEPTED}),
     judged AS (
         SELECT *, window_end <= {last_watermark("accepted")} AND (
             is_early OR coalesce(window_end > {last_watermark("accepted WHERE is_early")}, true)

@@ -1,5 +1,7 @@
 """DuckDB SQL for the steps that many jobs have in common."""
 
+from barlytics.schemas import BAR_FIELDS, BAR_VALUES, PRICES
+
 # NaN is found by its text, as DuckDB drops isnan() when Parquet statistics show a finite range.
 TREND = """
     CASE WHEN open IS NULL OR close IS NULL THEN NULL
@@ -15,8 +17,7 @@ BY_DATE = "PARTITION BY symbol ORDER BY bar_date"
 
 
 def priced(*names: str) -> str:
-    names = names or ("open", "high", "low", "close")
-    return " AND ".join(f"isfinite({name}) AND {name} > 0" for name in names)
+    return " AND ".join(f"isfinite({name}) AND {name} > 0" for name in names or PRICES)
 
 
 def placed(table: str, usable: str = "true") -> str:
@@ -65,7 +66,7 @@ def typed_cells(time: str, prices: list[str], volume: str) -> str:
     typed_prices = ", ".join(
         f"""CASE WHEN regexp_full_match(trim({cell}, ' '), '{_NUMBER}|NaN')
                  THEN try_cast(trim({cell}, ' ') AS FLOAT) END AS {name}"""
-        for name, cell in zip(("open", "high", "low", "close"), prices)
+        for name, cell in zip(PRICES, prices)
     )
     return rf"""
         CASE WHEN regexp_full_match(
@@ -77,7 +78,7 @@ def typed_cells(time: str, prices: list[str], volume: str) -> str:
              END AS volume"""
 
 
-ALL_CONVERTED = "time IS NOT NULL AND volume IS NOT NULL AND list_count([open, high, low, close]) = 4"
+ALL_CONVERTED = " AND ".join(f"{name} IS NOT NULL" for name in BAR_VALUES)
 
 LINES = f"""(
     SELECT *, {BAR_ID} AS id, {ALL_CONVERTED} AS is_good FROM (
@@ -88,23 +89,23 @@ LINES = f"""(
 DOWNLOADS = f"""(
     SELECT * FROM {LINES} JOIN history_requests USING (request_id)
     WHERE is_good AND time::DATE
-        BETWEEN coalesce(start_date, DATE '2024-01-01') AND coalesce(end_date, requested_at::DATE))"""
+        BETWEEN coalesce(start_date, DATE '2024-01-01')
+            AND coalesce(end_date, requested_at::DATE))"""
 
-_FIELDS = ("time", "open", "high", "low", "close", "volume", "id")
 _JSON_NUMBER = "'DOUBLE', 'BIGINT', 'UBIGINT'"
 _JSON_PRICES = ", ".join(
     f"""CASE WHEN json_type(body, '{name}') IN ({_JSON_NUMBER})
              THEN try_cast(body ->> '{name}' AS FLOAT) END AS {name}"""
-    for name in _FIELDS[1:5]
+    for name in PRICES
 )
 _LOST_A_FIELD = " OR ".join(
-    f"json_type(body, '{name}') <> 'NULL' AND {name} IS NULL" for name in _FIELDS
+    f"json_type(body, '{name}') <> 'NULL' AND {name} IS NULL" for name in BAR_FIELDS
 )
 
 DECODED = rf"""(
     WITH texts AS (SELECT *, try(decode(value)) AS text FROM topic_messages),
     objects AS (
-        SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{{') THEN text END AS body
+        SELECT *, if(json_valid(text) AND regexp_matches(text, '^\s*\{{'), text, NULL) AS body
         FROM texts),
     fields AS (
         SELECT *, decode(key) AS symbol,

@@ -108,7 +108,8 @@ MONTHLY_VOLUME_CHANGE = f"""
            rank() OVER (PARTITION BY m.month_start ORDER BY m.total_volume DESC) AS volume_rank
     FROM months m
     LEFT JOIN months last_month
-        ON last_month.symbol = m.symbol AND last_month.month_start = m.month_start - INTERVAL 1 MONTH
+        ON last_month.symbol = m.symbol
+        AND last_month.month_start = m.month_start - INTERVAL 1 MONTH
     LEFT JOIN months last_year
         ON last_year.symbol = m.symbol AND last_year.month_start = m.month_start - INTERVAL 1 YEAR
 """

@@ -109,7 +109,7 @@ class ParquetTable:
         except Exception:
             folder.remove()
             raise
-        self._files.write_text(f"{folder.path}/{_COMPLETE}")
+        self._files.mark(f"{folder.path}/{_COMPLETE}")
         self._written.append((_Write(version, kind, folder.path), folder))
         self._version = max(self._version, version)
         if kind == _FULL:

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from barlytics.files import Files
 from barlytics.sources.tables import stream_files
 
+# Written last, and holds the number of files per batch.
 _READY = "_READY"
-_ROWS_PER_FILE = 2_000_000
+
+_FEWEST_ROWS_PER_FILE = 50_000
+_MOST_ROWS_PER_FILE = 5_000_000
 
 
 def _line_up(files: Files, rows: DataFrame, folder: str) -> int:
@@ -54,19 +57,21 @@ def _replay(
     if not files.glob(f"{folder}/*/{_READY}"):
         attempt = f"{folder}/{uuid.uuid4().hex}"
         arrange().write.partitionBy(label).parquet(f"{attempt}/batches")
-        files.write_text(f"{attempt}/_WIDTH", str(_line_up(files, rows, attempt)))
-        files.write_text(f"{attempt}/{_READY}")
-    ready = files.glob(f"{folder}/*/{_READY}")[0].removesuffix(f"/{_READY}")
+        files.write_text(f"{attempt}/{_READY}", str(_line_up(files, rows, attempt)))
+    marker = files.glob(f"{folder}/*/{_READY}")[0]
+    batches = marker.removesuffix(_READY) + "batches"
     schema = f"{rows.schema.toDDL()}, {label} {label_type}"
-    width = files.read_text(f"{ready}/_WIDTH")
-    return stream_files(spark, f"{ready}/batches", schema, maxFilesPerTrigger=width)
+    return stream_files(spark, batches, schema, maxFilesPerTrigger=files.read_text(marker))
 
 
 def replay_by_date(rows: DataFrame, folder: str, name: str, date: Column) -> DataFrame:
     """Stream the rows with one batch per value of ``date``, which becomes the column ``name``."""
-    return _replay(
-        rows, folder, name, "date", lambda: rows.withColumn(name, date).hint("rebalance", name)
-    )
+
+    def arrange() -> DataFrame:
+        # The hash lets a date with many rows span many ranges.
+        return rows.withColumn(name, date).repartitionByRange(name, F.xxhash64(*rows.columns))
+
+    return _replay(rows, folder, name, "date", arrange)
 
 
 def replay_in_order(
@@ -84,7 +89,9 @@ def replay_in_order(
     def arrange() -> DataFrame:
         count = rows.count()
         batches = max(min_batches, math.ceil(count / batch_rows))
-        width = max(1, math.ceil(count / batches / _ROWS_PER_FILE))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, count // batches // _FEWEST_ROWS_PER_FILE)
+        width = max(1, busy_cores, math.ceil(count / batches / _MOST_ROWS_PER_FILE))
         batch = F.format_string("b%09d", F.floor(F.spark_partition_id() / width))
         return rows.repartitionByRange(batches * width, *order).withColumn("batch", batch)
 

@@ -12,6 +12,9 @@ from barlytics.files import Files
 from barlytics.operators.history import HISTORY_START
 from barlytics.session import use_utc
 
+_BYTES_WORTH_A_TASK = 128 * 1024
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.{file_format}"
@@ -40,6 +43,18 @@ def stream_files(
     return spark.readStream.load(path, file_format, schema, **options)
 
 
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of one small file over all cores, ahead of parsing their text.
+
+    Spark sizes scan tasks by compressed bytes, and would leave such a file to one or two of them.
+    Larger files and folders already make enough tasks, and are never shuffled.
+    """
+    files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    size = files.size(path) if files.is_file(path) else 0
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT / 2 else rows
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
@@ -47,6 +62,11 @@ def read_table(
     return read_files(spark, path, schemas.TABLES[name], file_format, **options)
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose every row is about to be turned from or into text."""
+    return spread_small_file(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:

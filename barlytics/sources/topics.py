@@ -16,7 +16,7 @@ from barlytics import schemas
 from barlytics.files import Files
 from barlytics.operators.messages import encode
 from barlytics.session import use_utc
-from barlytics.sources.tables import read_files, stream_files
+from barlytics.sources.tables import read_files, spread_small_file, stream_files
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -44,7 +44,8 @@ class FolderTopic:
         return read_files(spark, self.path, schemas.MESSAGE)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, schemas.MESSAGE, **self.options)
+        messages = stream_files(spark, self.path, schemas.MESSAGE, **self.options)
+        return spread_small_file(messages, self.path)
 
     def publish(self, bars: DataFrame, order: Sequence[str] = ("time",)) -> None:
         """Offsets rise through a distributed sort, so many tasks can write one busy symbol.

@@ -86,6 +86,8 @@ class Consumer:
 
     The checkpoints, the decoded log and the reject table are under ``progress_dir``. A consumer
     given the same folder again carries on from there.
+
+    Give a ``symbol`` for a topic that carries a single series, and whose keys mean nothing.
     """
 
     spark: SparkSession
@@ -94,6 +96,7 @@ class Consumer:
     progress_dir: str
     results: Sequence[Result] = CHART_RESULTS
     lateness: str = ALLOWED_LATENESS
+    symbol: str | None = None
 
     def run(self, interval: str | None = POLL_INTERVAL) -> None:
         """Run until stopped or, without an interval, until the present messages are done.
@@ -130,7 +133,7 @@ class Consumer:
         return Query(f"{self.progress_dir}/checkpoints/{name}", interval)
 
     def _start_decoding(self, interval: str | None) -> StreamingQuery:
-        screened = messages.screen(self.topic.stream(self.spark))
+        screened = messages.screen(self.topic.stream(self.spark), self.symbol)
         return self._query("decoded", interval).to_files(screened, self._decoded_log)
 
     def _start_results(
@@ -148,7 +151,10 @@ class Consumer:
             raise
         return started
 
-    def _start_result(self, result: Result, bars: DataFrame, interval: str | None) -> StreamingQuery:
+    def _start_result(
+        self, result: Result, bars: DataFrame, interval: str | None
+    ) -> StreamingQuery:
         table = self.store.table(result.table)
         query = self._query(result.table.name, interval)
-        return query.to_handler(result.compute(bars), lambda batch, _: table.upsert(batch), result.mode)
+        rows = result.compute(bars)
+        return query.to_handler(rows, lambda batch, _: table.upsert(batch), result.mode)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from barlytics.operators import history
 from barlytics.sinks.table import Store, TableSpec
-from barlytics.sources.tables import read_table
+from barlytics.sources.tables import read_for_parsing, read_table
 from barlytics.sources.topics import Topic
 from barlytics.workspace import cached
 
 # The cells are kept as a JSON array, which any store can hold.
-BAD_LINES = TableSpec("bad_lines", "request_id bigint, line_no bigint, cells string", history.LINE_KEY)
+BAD_LINES = TableSpec(
+    "bad_lines", "request_id bigint, line_no bigint, cells string", history.LINE_KEY
+)
 
 # Day by day, and a day's versions as they were downloaded, so that consumers end on the newest.
 _PUBLISH_ORDER = ("id", "requested_at", *history.LINE_KEY)
@@ -27,7 +29,7 @@ def publish_downloads(
     the store's ``bad_lines`` table or, with ``strict``, fail the job before anything is sent.
     """
     requests = read_table(spark, history_dir, "history_requests")
-    vendor_rows = read_table(spark, history_dir, "vendor_rows")
+    vendor_rows = read_for_parsing(spark, history_dir, "vendor_rows")
     with cached(history.normalize_lines(vendor_rows, strict)) as lines:
         bad = lines.where("NOT is_good").withColumn("cells", F.to_json("cells"))
         store.table(BAD_LINES).upsert(bad)

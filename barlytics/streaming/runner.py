@@ -72,7 +72,7 @@ class Query:
     def _start(self, rows: DataFrame, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.outputMode(mode).trigger(**trigger)
+        writer = writer.queryName(self.checkpoint).outputMode(mode).trigger(**trigger)
         # A query takes its own copy of the session's settings as it starts.
         with fallback_settings(spark, _query_settings(spark, self.checkpoint)):
             return writer.option("checkpointLocation", self.checkpoint).start()

@@ -13,7 +13,7 @@ from barlytics.operators.cleaning import placed
 from barlytics.operators.sketches import quantiles
 from barlytics.operators.skew import HotKeys
 from barlytics.operators.volume import UNKNOWN
-from barlytics.schemas import BAR_FIELDS
+from barlytics.schemas import BAR_FIELDS, PRICES
 
 # A one-minute bar is overdue after its own minute and one more of allowed lateness.
 OVERDUE_MICROS = 120_000_000
@@ -25,7 +25,10 @@ def without_resends(feed: DataFrame, remember_for: str | None = None) -> DataFra
     By default every bar is remembered for good. With ``remember_for`` the state stays bounded, but
     a bar whose time is further than that behind the newest is dropped even if it is new.
     """
-    bars = placed(feed).select("symbol", *BAR_FIELDS)
+    # State is compared bit for bit, so all NaNs are made one, and adding 0 turns -0 into 0.
+    nan = F.lit(float("nan"))
+    canonical = {name: F.nanvl(F.col(name) + 0.0, nan).cast("float") for name in PRICES}
+    bars = placed(feed).select("symbol", *BAR_FIELDS).withColumns(canonical)
     if remember_for:
         bars = bars.withWatermark("time", remember_for)
     return bars.dropDuplicates()
@@ -69,7 +72,7 @@ def symbol_totals(feed: DataFrame) -> DataFrame:
 
 
 def leaderboard(totals: DataFrame, places: int) -> DataFrame:
-    """The top of one batch of :func:`symbol_totals`. Only those few rows are numbered in one task."""
+    """The top of one batch of :func:`symbol_totals`. Only those few rows meet in one task."""
     order = [F.desc("total_volume"), F.asc("symbol")]
     place = F.row_number().over(Window.orderBy(*order))
     return totals.orderBy(*order).limit(places).select(place.alias("place"), "*")

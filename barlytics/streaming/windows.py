@@ -49,7 +49,9 @@ def candles(
     return merged.drop("window_end").withColumn("trend", trend_label())
 
 
-def bursts(bars: DataFrame, quiet: str = "30 minutes", lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def bursts(
+    bars: DataFrame, quiet: str = "30 minutes", lateness: str = ALLOWED_LATENESS
+) -> DataFrame:
     """Stretches of trading, parted by pauses of more than ``quiet``."""
     return (
         watermarked(bars, lateness=lateness)

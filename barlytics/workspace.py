@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.files import Files
-from barlytics.session import is_single_machine
+from barlytics.session import fallback_settings, is_single_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +52,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for several actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
+    # Without this, a cache keeps every shuffle partition, however little is in it.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with fallback_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

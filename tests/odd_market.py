@@ -22,7 +22,7 @@ SYMBOLS = ["HOT", "hot", "HOT ", "", "FLAT", "TWIN1", "TWIN2", "TWIN3", "BRIEF",
 DATES = [at("2024-06-03") + dt.timedelta(days=n) for n in range(235)]
 
 # Deliberately corrupted text.
-BAD_CELLS = [None, "", "n/a", "1,5", "NaN", " 7.5 ", "12e2", "1f", "inf", "2024-02-30", "-3.9", "1e19"]
+BAD_CELLS = [None, "", " 7.5 ", *"n/a 1,5 NaN 12e2 1f inf 2024-02-30 -3.9 1e19".split()]
 BAD_VALUES = [
     None,
     b"",
@@ -55,6 +55,7 @@ def _spoil(rng: random.Random, row: dict) -> dict:
 def _bar(rng: random.Random, symbol: str, time: dt.datetime, price: float, move: float) -> dict:
     close = round(price * (1 + move), 1)
     delay = rng.choice([0, 0, 0, 0, 0, 1, 8, 8, 8, 30, 120, 900, -2])
+    volumes = [100, rng.randrange(900), 500, 0, -40, 3 * 10**9]
     return bar(
         time,
         close,
@@ -62,7 +63,7 @@ def _bar(rng: random.Random, symbol: str, time: dt.datetime, price: float, move:
         open=price,
         high=max(price, close) + rng.choice([0, 0.5]),
         low=min(price, close) - rng.choice([0, 0.5, 0.5, -3]),
-        volume=rng.choices([100, rng.randrange(900), 500, 0, -40, 3 * 10**9], [9, 9, 2, 1, 1, 1])[0],
+        volume=rng.choices(volumes, [9, 9, 2, 1, 1, 1])[0],
         received_at=time + dt.timedelta(hours=delay),
     )
 
@@ -83,7 +84,7 @@ def _daily(rng: random.Random) -> list[dict]:
     for number, date in enumerate(DATES):
         shared = rng.gauss(0, 0.03)
         for symbol in SYMBOLS:
-            halted = symbol == "BRIEF" and not 30 < number < 45 or symbol == "" and 60 < number < 110
+            halted = {"BRIEF": not 30 < number < 45, "": 60 < number < 110}.get(symbol)
             if halted or rng.random() < (0.04 if date.weekday() < 5 else 0.97):
                 continue
             move = shared + rng.gauss(0, 0.01) if "TWIN" in symbol else rng.gauss(0, 0.03)
@@ -159,7 +160,7 @@ def tables() -> dict[str, list[dict]]:
         {
             "record_id": number,
             "symbol": row["symbol"],
-            "bar": {**dict(zip(BAR_VALUES, _cells(rng, row))), "note": "x"} if number % 50 else None,
+            "bar": dict(zip(BAR_VALUES, _cells(rng, row)), note="x") if number % 50 else None,
         }
         for number, row in enumerate(daily[::5], 1)
     ]
@@ -193,7 +194,9 @@ def tables() -> dict[str, list[dict]]:
         "history_requests": requests,
         "vendor_rows": lines,
         "bar_records": records + records[:20],
-        "archived_bars": [{**row, "test": rng.choice(["import", None])} for row in archived.values()],
+        "archived_bars": [
+            {**row, "test": rng.choice(["import", None])} for row in archived.values()
+        ],
         "listings": listings,
         "trading_calendar": calendar,
     }
@@ -202,5 +205,6 @@ def tables() -> dict[str, list[dict]]:
 def write(folder: Path) -> None:
     for name, rows in tables().items():
         table = pa.Table.from_pylist(rows)
-        schema = pa.schema((field.name, _FLOATS.get(field.name, field.type)) for field in table.schema)
+        types = {field.name: _FLOATS.get(field.name, field.type) for field in table.schema}
+        schema = pa.schema(types)
         pq.write_table(table.cast(schema), folder / f"{name}.parquet")

@@ -27,7 +27,8 @@ def test_publish_then_consume_into_a_database(spark, small_dir, tmp_path):
 
 
 def test_run_passes_parameters_and_saves_the_result(spark, small_dir, tmp_path):
-    main(["run", "tag_bars", "--data", small_dir, "--set", "tag=nightly", "--save", f"{tmp_path}/r"])
+    options = ["--set", "tag=nightly", "--save", f"{tmp_path}/r"]
+    main(["run", "tag_bars", "--data", small_dir, *options])
     assert tuples(spark.read.parquet(f"{tmp_path}/r").select("test").distinct()) == [("nightly",)]
 
 

@@ -32,7 +32,7 @@ def test_a_small_market_is_searched_in_full(spark, request, data):
 
 def test_hashing_finds_nearly_all_similar_pairs_and_no_others(spark, sample_dir):
     wanted_sql = market_sql.ALL_SIMILAR_SYMBOLS.replace(">= 0.8", ">= 0.5")
-    wanted = {(a, b): similarity for a, b, similarity in duck(sample_dir).sql(wanted_sql).fetchall()}
+    wanted = {row[:2]: row[2] for row in duck(sample_dir).sql(wanted_sql).fetchall()}
     bars = read_table(spark, sample_dir, "daily_bars")
     found = tuples(comovement.similar_pairs(bars, min_similarity=0.5, bits=6, block_symbols=3))
     assert len(wanted) > 50 and 0.9 * len(wanted) <= len(found) <= len(wanted)
@@ -46,7 +46,8 @@ def test_bands_widen_as_the_market_grows():
 
 def tile_of(series: dict[str, list]) -> tiles.Tile:
     values = np.array(list(series.values()), dtype=float)
-    block = tiles.Block(np.array(list(series), object), np.nan_to_num(values), 1.0 - np.isnan(values))
+    symbols = np.array(list(series), object)
+    block = tiles.Block(symbols, np.nan_to_num(values), 1.0 - np.isnan(values))
     return tiles.Tile(block, block, np.triu(np.ones((len(series),) * 2, bool), 1))
 
 

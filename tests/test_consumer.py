@@ -50,7 +50,8 @@ def test_tables_are_right_after_a_crash_and_a_restart(spark, tmp_path, topic, op
         ("A", day(3), day(8), 3, 1.5, False),
         ("A", day(8), day(13), 20, 10.0, False),
     ]
-    assert tuples(consumer.read_rejected(), "key", "value", "reason") == [(b"A", b"ping", "corrupt")]
+    rejected = tuples(consumer.read_rejected(), "key", "value", "reason")
+    assert rejected == [(b"A", b"ping", "corrupt")]
 
 
 def test_a_running_consumer_picks_up_new_messages(spark, tmp_path, topic):

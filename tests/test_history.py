@@ -103,7 +103,8 @@ def test_history_can_land_as_text_files(spark, small_dir, tmp_path, file_format,
 def test_a_kafka_address_gives_the_connectors_options():
     topic = open_topic("kafka://one:9092,two:9092/bars", maxOffsetsPerTrigger="1000")
     source, sink = topic.source_options(), topic.sink_options()
-    assert source["kafka.bootstrap.servers"] == sink["kafka.bootstrap.servers"] == "one:9092,two:9092"
+    servers = "kafka.bootstrap.servers"
+    assert source[servers] == sink[servers] == "one:9092,two:9092"
     assert source["subscribe"] == sink["topic"] == "bars"
     assert (source["startingOffsets"], source["maxOffsetsPerTrigger"]) == ("earliest", "1000")
     with pytest.raises(ValueError, match="host:port/name"):
@@ -112,7 +113,9 @@ def test_a_kafka_address_gives_the_connectors_options():
 
 def test_kafka_records_carry_bars_in_order(spark):
     sent = KafkaTopic.to_records(feed(spark, [bar(day(n)) for n in (3, 1, 2)]), ["time"]).collect()
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    layout = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     records = frame(spark, layout, [(*row, "bars", 4, n, day(9)) for n, row in enumerate(sent)])
     received = messages.decode(KafkaTopic.to_messages(records))
     assert tuples(received, "partition_no", "log_offset", "symbol", "time") == [

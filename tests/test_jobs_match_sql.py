@@ -24,7 +24,7 @@ def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, sliced, job):
     "job, sql",
     [
         pytest.param(ingest.encode_bars, ingest_sql.ENCODE_BARS_FIELDS, id="encode_bars"),
-        pytest.param(ingest.publish_history, ingest_sql.PUBLISH_HISTORY_FIELDS, id="publish_history"),
+        pytest.param(ingest.publish_history, ingest_sql.PUBLISH_HISTORY_FIELDS, id="publish"),
     ],
 )
 def test_messages_decode_to_the_bars_they_were_made_from(spark, request, market, job, sql):

@@ -3,10 +3,11 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barlytics.operators import messages
 from barlytics.schemas import BAR_FIELDS, MESSAGE, PRICES
-from tests.build import INF, NAN, at, bar, day, feed, frame, log
+from tests.build import INF, NAN, at, bar, day, feed, frame, log, payload
 from tests.compare import as_arrow, assert_same_table, tuples
 
 # Made-up payloads, most of them corrupted on purpose, with their status and non-null fields.
@@ -74,8 +75,27 @@ def test_a_message_is_rejected_for_the_first_reason_that_applies(spark):
     assert tuples(messages.accepted(screened), "symbol", "id", "volume") == [("", "", None)]
 
 
+def test_a_topic_with_one_series_needs_no_keys(spark):
+    keyless = log(spark, [bar(day(1))]).withColumn("key", F.lit(None).cast("binary"))
+    assert tuples(messages.accepted(messages.screen(keyless, "ONE")), "symbol") == [("ONE",)]
+
+
+def test_the_usual_layout_decodes_like_any_other(spark):
+    # Made-up messages, with borderline and corrupted spellings. A leading space makes them unusual.
+    usual = payload(bar(day(2), 21.35))
+    numbers = [b"0", b"-7", b"007", b"1.", b"0.1", b"16777217.0000001", b"9" * 18, b"9" * 19]
+    texts = [usual.replace(old, new) for old in (b"21.35", b"100") for new in numbers]
+    texts += [usual.replace(b"01-02", b"02-30"), usual.replace(b'": ', b'":').replace(b", ", b",")]
+    plain, padded = (
+        as_arrow(messages.decode(log(spark, [lead + text for text in texts])).drop("value"))
+        for lead in (b"", b" ")
+    )
+    assert_same_table(plain, padded)
+
+
 def test_a_message_has_every_field_in_order_and_bare_numbers(spark):
-    row = bar(at("2024-01-02 03:04:05.678"), 1.5, open=NAN, high=INF, low=None, symbol="Ｚ", id="NaN")
+    time = at("2024-01-02 03:04:05.678")
+    row = bar(time, 1.5, open=NAN, high=INF, low=None, symbol="Ｚ", id="NaN")
     [(key, value)] = tuples(messages.encode(feed(spark, [row])))
     assert key == "Ｚ".encode()
     assert json.loads(value, object_pairs_hook=list, parse_constant=lambda word: [word]) == [

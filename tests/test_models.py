@@ -74,7 +74,7 @@ def test_a_prediction_ignores_its_own_day_and_later_ones(spark, odd_dir, tmp_pat
     factor = F.when(F.col("time") >= "2024-12-16", 3).otherwise(1)
     altered = bars.withColumns({name: F.col(name) * factor for name in ("close", "volume")})
     honest, tampered = (
-        forecast.backtest(rows, learning.TRAINING_CUTOFF, str(tmp_path)) for rows in (bars, altered)
+        forecast.backtest(rows, learning.CUTOFF, str(tmp_path)) for rows in (bars, altered)
     )
     assert_matches_sql(honest.drop(forecast.output), facts, odd_dir)
 
@@ -112,12 +112,11 @@ def test_segments_ignore_a_constant_trait_and_survive_saving(spark, tmp_path):
     store, fitted = ParquetStore(spark, str(tmp_path)), Segments.fit(traits)
     fitted.save(store)
     assert Segments.load(store) == fitted
-    assert [row[1] for row in sorted(tuples(fitted.assign(traits), "liquidity", "segment"))] == [
-        *(0, 0, 1, 1, 2, 2)
-    ]
+    assigned = tuples(fitted.assign(traits), "segment", "liquidity")
+    assert assigned == [(0, 1), (0, 1.1), (1, 5), (1, 5.1), (2, 9), (2, 9.1)]
 
 
-@pytest.mark.parametrize("high", [lambda close: 30.0, lambda close: close], ids=["flat", "collinear"])
+@pytest.mark.parametrize("high", [lambda _: 30.0, lambda close: close], ids=["flat", "collinear"])
 def test_a_singular_shape_gives_no_scores(spark, high):
     closes = enumerate([11.0, 12.0, 15.0, 13.0, 19.0, 17.0], 1)
     bars = [bar(day(n), c, open=10.0, low=10.0, high=high(c), volume=n * n) for n, c in closes]
@@ -135,7 +134,8 @@ def test_beliefs_equal_a_sum_over_all_state_paths():
     series = [[(0.1, -1.0), (2.5, None), (-2.0, 1.5), (None, None)], [(1.0, 0.0)]]
 
     def chance(days, path):
-        weight = model.start[path[0]] * math.prod(model.transitions[a, b] for a, b in zip(path, path[1:]))
+        weight = model.start[path[0]]
+        weight *= math.prod(model.transitions[step] for step in itertools.pairwise(path))
         for signals, state in zip(days, path):
             for value, mean, variance in zip(signals, model.means[state], model.variances[state]):
                 if value is not None:
@@ -168,7 +168,8 @@ def test_planted_regimes_are_recovered_in_symbols_the_model_never_saw(spark, tmp
             volume = int(rng.lognormvariate(6 + number % 5 + wild, 0.5))
             bars.append(bar(day(n), close, open=100.0, volume=volume, symbol=f"S{number:02}"))
             truth[f"S{number:02}", day(n).date()] = regimes.REGIMES[wild]
-    series, store = regimes.standardized_series(feed(spark, bars)), ParquetStore(spark, str(tmp_path))
+    series = regimes.standardized_series(feed(spark, bars))
+    store = ParquetStore(spark, str(tmp_path))
     regimes.save(regimes.fit(series.where("symbol < 'S20'")), store)
     labelled = tuples(regimes.label(series.where("symbol >= 'S20'"), regimes.load(store)))
     assert len(labelled) == 2000

@@ -19,7 +19,8 @@ def session_on(master: str, **settings: str) -> SimpleNamespace:
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
     [written] = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert Path(written.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert Path(written.removeprefix("file://")).is_relative_to(shared)
 
 
 def test_a_cluster_never_falls_back_on_one_machine():

@@ -53,7 +53,8 @@ def test_busy_symbols(spark, data_dir):
     for month, symbol, bars, month_bars in exact.fetchall():
         if (month, symbol) in found:
             assert bars >= 0.005 * month_bars
-            assert found.pop((month, symbol)) == (pytest.approx(bars, abs=month_bars / 200), month_bars)
+            near = pytest.approx(bars, abs=0.005 * month_bars)
+            assert found.pop((month, symbol)) == (near, month_bars)
         else:
             assert bars < 0.01 * month_bars
     assert not found
@@ -61,7 +62,7 @@ def test_busy_symbols(spark, data_dir):
 
 def test_sketches_hold_up_when_they_overflow(spark):
     bars = spark.range(400_000, numPartitions=6).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN 'busy' WHEN id % 250 = 1 THEN 'less' ELSE id::string END AS symbol",
+        "if(id % 100 = 0, 'busy', if(id % 250 = 1, 'less busy', string(id))) AS symbol",
         "timestamp_seconds(1704067200 + id) AS time",
         "1L AS volume",
     )
@@ -91,11 +92,13 @@ def test_feed_delays_of_one_large_day_in_unlike_batches(spark, small_dir, tmp_pa
     tables, folder = duck(small_dir), tmp_path / "intraday_bars.parquet"
     tables.sql(
         "CREATE OR REPLACE TABLE intraday_bars AS SELECT range AS seq, "
-        "TIMESTAMP '2024-06-01' AS received_at, received_at - to_microseconds(seq * seq - 9) AS time "
+        "TIMESTAMP '2024-06-01' AS received_at, "
+        "received_at - to_microseconds(seq * seq - 9) AS time "
         "FROM range(150000)"
     )
     folder.mkdir()
     for part in (2, 0, 1):
-        tables.sql(f"COPY (FROM intraday_bars WHERE seq // 50000 = {part}) TO '{folder}/{part}.parquet'")
+        rows = tables.sql(f"FROM intraday_bars WHERE seq // 50000 = {part}")
+        rows.write_parquet(f"{folder}/{part}.parquet")
         found = live.approx_feed_delay_stream(spark, str(tmp_path), f"{tmp_path}/out")
     assert_delays_are_near(found, tables)

@@ -31,7 +31,8 @@ def test_only_the_hot_key_is_split_and_the_finding_can_be_saved(rows):
 
 def test_slices_are_even_when_the_order_is_not(rows):
     slices = Slices.plan(rows, ["key"], ["coarse", "id"])
-    [(largest,)] = tuples(slices.assign(rows).groupBy(*slices.partition).count().agg(F.max("count")))
+    sizes = slices.assign(rows).groupBy(*slices.partition).count()
+    [(largest,)] = tuples(sizes.agg(F.max("count")))
     assert largest < 2 * slices.hot.slice_rows
 
 
@@ -43,7 +44,8 @@ def test_sliced_windows_equal_plain_windows(rows, kept):
     found = slices.running_sums(rows, running=value)
     found = slices.earlier_max(found, record=value)
     found = slices.totals(found, total=value)
-    found = slices.looking_back(found, 4, recent=F.sum(value).over(slices.within.rowsBetween(-4, -1)))
+    last_four = slices.within.rowsBetween(-4, -1)
+    found = slices.looking_back(found, 4, recent=F.sum(value).over(last_four))
 
     plain = Window.partitionBy("key").orderBy("coarse", "id")
     wanted = {

@@ -1,5 +1,6 @@
 import datetime as dt
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from barlytics.sinks.parquet import ParquetStore
 from barlytics.sources.replay import replay_by_date, replay_in_order
 from barlytics.streaming import joins, totals, windows
 from barlytics.streaming.alerts import SilenceWatch, SpikeWatch
+from barlytics.streaming.monitor import progress_logged
 from barlytics.streaming.runner import StreamJob
-from tests.build import bar, day, feed
+from tests.build import NAN, bar, day, feed
 from tests.compare import assert_matches_sql, duck, stated_result, tuples
 from tests.faults import forget_last_batch
 
@@ -51,7 +53,8 @@ def test_a_crash_and_restart_on_a_grown_feed_changes_nothing(spark, odd_dir, sli
         for name, condition in FIRST_DELIVERY[job].items():
             folder = data_dir / f"{name}.parquet"
             folder.mkdir(exist_ok=True)
-            tables.sql(f"COPY (FROM {name} WHERE ({condition}) {truth}) TO '{folder}/{part}.parquet'")
+            rows = tables.sql(f"FROM {name} WHERE ({condition}) {truth}")
+            rows.write_parquet(f"{folder}/{part}.parquet")
 
     deliver("first", "IS TRUE")
     job(spark, str(data_dir), str(out_dir))
@@ -88,6 +91,21 @@ def test_a_window_takes_late_bars_until_it_closes(stragglers):
     assert closed == [[], [], [(day(3), 11)], [], [], [], [(day(8), 84)]]
 
 
+def test_dropped_bars_are_logged(spark, stragglers, caplog):
+    with progress_logged(spark):
+        emitted(windows.tumbling_volume(stragglers))
+        deadline = time.monotonic() + 30
+        while "dropped" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert "batch 4 dropped 1 rows" in caplog.text
+
+
+def test_a_resend_is_known_whatever_the_sign_of_its_zero_or_nan(spark, tmp_path):
+    batches = [[bar(day(1), 0.0, open=NAN)], [bar(day(1), -0.0, open=-NAN), bar(day(1), 1.0)]]
+    passed = emitted(totals.without_resends(in_batches(spark, tmp_path, batches)), "close")
+    assert passed == [[(0.0,)], [(1.0,)]]
+
+
 def test_monthly_volume_takes_every_late_bar(stragglers):
     sent = emitted(monthly_volume(stragglers), "total_by_month", mode="update")
     assert sent == [[(total,)] for total in (3, 7, 15, 31, 127, 255)]
@@ -104,7 +122,7 @@ def test_exactly_the_bars_that_a_window_counted_are_joined_to_it(stragglers):
 
 def test_a_correction_sends_only_its_own_month(spark, tmp_path):
     batches = [
-        [bar(day(1), volume=1, seq=5), bar(day(31), volume=2, seq=6), bar(day(32), volume=4, seq=7)],
+        [bar(day(n), volume=2**turn, seq=5 + turn) for turn, n in enumerate([1, 31, 32])],
         [bar(day(1), volume=8, seq=1), bar(day(31), volume=None, seq=8)],
     ]
     months = totals.corrected_monthly_volume(in_batches(spark, tmp_path, batches))
@@ -160,6 +178,13 @@ def test_a_backfill_resumes_without_doubling(spark, odd_dir, tmp_path):
 def test_the_console_shows_values_in_full(spark, tmp_path, capsys):
     symbol = "A-VERY-LONG-SYMBOL-" * 5
     feed(spark, [bar(day(1), symbol=symbol)] * 30).write.parquet(f"{tmp_path}/daily_bars.parquet")
-    assert tuples(replays.console_sink(spark, str(tmp_path))) == [(0, 30)]
+    assert tuples(live.console_sink(spark, str(tmp_path))) == [(0, 30)]
     printed = capsys.readouterr().out
     assert "Batch 0: 30 rows" in printed and printed.count(symbol) == 20
+
+
+@pytest.mark.parametrize("view", live.CONSOLE_VIEWS)
+def test_the_console_shows_each_result(spark, tmp_path, view):
+    feed(spark, [bar(day(1)), bar(day(40))]).write.parquet(f"{tmp_path}/daily_bars.parquet")
+    sizes = dict(tuples(live.console_sink(spark, str(tmp_path), view=view)))
+    assert sum(sizes.values()) == (1 if view == "mutation_check" else 2)
