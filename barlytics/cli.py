@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", parents=[ends], help="send downloads to a topic")
     publish.add_argument("--history", required=True, help="folder with the downloads' tables")
     publish.add_argument("--strict", action="store_true", help="fail on a bad line")
+    publish.add_argument("--changes-only", action="store_true", help="skip what the topic has")
     publish.set_defaults(action=_publish)
 
     consume = commands.add_parser("consume", parents=[ends], help="keep the result tables current")
@@ -109,7 +110,10 @@ def _list(_: argparse.Namespace) -> None:
 def _publish(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     topic = open_topic(arguments.topic, **dict(arguments.topic_option))
-    publish_downloads(spark, arguments.history, topic, _store(spark, arguments), arguments.strict)
+    store = _store(spark, arguments)
+    publish_downloads(
+        spark, arguments.history, topic, store, arguments.strict, arguments.changes_only
+    )
 
 
 def _consume(arguments: argparse.Namespace) -> None:

@@ -51,7 +51,8 @@ def _log_volume() -> Column:
 
 
 def trend_examples(daily_feed: DataFrame) -> DataFrame:
-    """Whether a bar is Up, from the last two moves and how often the symbol rises or stays flat."""
+    """Whether a bar is Up, from the last move, both as it is and against recent moves' size."""
+    recent_size = _earlier_mean(F.abs(move()), 10) + 0.005
     return (
         current_daily(daily_feed, priced("open", "close"))
         .select(
@@ -60,12 +61,7 @@ def trend_examples(daily_feed: DataFrame) -> DataFrame:
             trend_label().alias("trend"),
             _back(move()).alias("previous_move"),
             rises().cast("double").alias("label"),
-            _features(
-                _clipped(_back(move()), 0.1),
-                _clipped(_back(move(), 2), 0.1),
-                _earlier_mean(rises().cast("int"), 20),
-                _earlier_mean((move() == 0).cast("int"), 20),
-            ),
+            _features(F.tanh(_back(move()) / 0.04), _clipped(_back(move()) / recent_size, 5)),
         )
         .where("previous_move IS NOT NULL")
     )

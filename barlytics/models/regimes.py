@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.bars import move, priced
 from barlytics.models.markov import HiddenMarkov
-from barlytics.operators.cleaning import current_daily
+from barlytics.operators.cleaning import current_daily, daily_series
 from barlytics.sinks.table import Store, TableSpec
 
 REGIMES = ("calm", "turbulent")
@@ -35,10 +35,13 @@ _FIRST_GUESS = HiddenMarkov(
 
 
 def standardized_series(daily_feed: DataFrame) -> DataFrame:
-    """One row per symbol with its dates, moves and log volumes, an entry a date.
+    """One row per symbol with its dates, moves and volumes, an entry a date.
 
-    Both signals are in the symbol's own standard deviations, so that one model fits all symbols.
-    They are held within four, and a volume that is missing or zero counts as unknown.
+    A volume counts only by what the previous bar's does not explain. Otherwise its slow drift would
+    define the states, and they would say little about moves. A missing or zero volume is unknown.
+
+    Both signals are in the symbol's own standard deviations, held within four, so that one model
+    fits all symbols.
     """
     whole = Window.partitionBy("symbol")
 
@@ -47,11 +50,16 @@ def standardized_series(daily_feed: DataFrame) -> DataFrame:
         return F.when(score > 4, 4.0).when(score < -4, -4.0).otherwise(score)
 
     log_volume = F.when(F.col("volume") > 0, F.log("volume"))
+    carry_over = F.zeroifnull(F.regr_slope("level", "level_before").over(whole))
     day = F.struct(
-        "bar_date", standardized(move()).alias("move"), standardized(log_volume).alias("volume")
+        "bar_date",
+        standardized(move()).alias("move"),
+        standardized(F.col("surprise")).alias("volume"),
     )
     return (
         current_daily(daily_feed, priced("open", "close"))
+        .withColumns({"level": log_volume, "level_before": F.lag(log_volume).over(daily_series())})
+        .withColumn("surprise", F.col("level") - carry_over * F.col("level_before"))
         .select("symbol", day.alias("day"))
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list("day")).alias("days"))

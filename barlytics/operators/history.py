@@ -13,7 +13,7 @@ from barlytics.functions.text import CELL_PARSERS
 from barlytics.operators.cleaning import current_daily, newest
 from barlytics.operators.skew import salted_join
 from barlytics.operators.slices import Slices
-from barlytics.schemas import BAR_FIELDS, BAR_VALUES
+from barlytics.schemas import BAR_FIELDS, BAR_VALUES, MESSAGE_ORDER
 from barlytics.workspace import materialize
 
 # Where a request that names no start date begins.
@@ -21,6 +21,9 @@ HISTORY_START = dt.date(2024, 1, 1)
 
 LINE_KEY = ("request_id", "line_no")
 
+# Of two lines for the same bar, the newer one is the greater in these columns.
+DOWNLOAD_ORDER = ("requested_at", *LINE_KEY)
+
 
 def _with_typed_bar(rows: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
     """Add the bar's fields from their text. ``inline`` keeps filters from parsing them again."""
@@ -65,9 +68,7 @@ def _is_requested(date: Column) -> Column:
 def downloaded_bars(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The good lines that lie in the range their request asked for, with the request's symbol."""
     matched = salted_join(lines.where("is_good"), requests, ["request_id"], spread_by="line_no")
-    return matched.where(_is_requested(bar_date())).select(
-        "symbol", *BAR_FIELDS, "requested_at", *LINE_KEY
-    )
+    return matched.where(_is_requested(bar_date())).select("symbol", *BAR_FIELDS, *DOWNLOAD_ORDER)
 
 
 def serve_requests(requests: DataFrame, daily_feed: DataFrame) -> DataFrame:
@@ -110,3 +111,19 @@ def revisions(lines: DataFrame, requests: DataFrame) -> DataFrame:
             "previous_volume",
         )
     )
+
+
+def not_yet_published(downloaded: DataFrame, published: DataFrame) -> DataFrame:
+    """The newest download of each bar, unless the topic's last message for it says the same.
+
+    ``change`` is ``new`` for a bar that the topic lacks, and ``restated`` for one that differs.
+    """
+    key, values = ["symbol", "id"], F.struct(*BAR_VALUES)
+    on_topic = newest(published, key, MESSAGE_ORDER).select(*key, values.alias("on_topic"))
+    change = F.when(F.col("on_topic").isNull(), "new").otherwise("restated")
+    return (
+        newest(downloaded, key, DOWNLOAD_ORDER)
+        .join(on_topic, key, "left")
+        .where(~values.eqNullSafe(F.col("on_topic")))
+        .select("symbol", *BAR_FIELDS, change.alias("change"))
+    )

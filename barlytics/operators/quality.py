@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.bars import any_of, bar_date, bar_id, finite, present, priced
+from barlytics.functions.windows import tumbling_window
 from barlytics.operators.calendar import per_date
 from barlytics.operators.cleaning import placed
+from barlytics.operators.slices import Slices
 from barlytics.schemas import PRICES
 
 MAX_32_BIT = 2**31 - 1
@@ -93,6 +97,29 @@ def delivery_mismatches(downloaded: DataFrame, published: DataFrame) -> DataFram
     )
 
 
+def late_bars_by_allowance(
+    feed: DataFrame, minutes: Sequence[int] = (1, 60, 1440, 7 * 1440, 30 * 1440, 90 * 1440)
+) -> DataFrame:
+    """For each allowed lateness, the bars and volume that would find their window closed.
+
+    The watermark is taken to move with every bar. A real one moves only between batches, so these
+    are upper bounds.
+    """
+    bars = placed(feed).select("seq", "time", "volume", tumbling_window(), F.lit(0).alias("feed"))
+    bars = Slices.plan(bars, ["feed"], ["seq"]).earlier_max(bars, reached=F.col("time"))
+    watermark = F.col("reached") - F.make_dt_interval(mins=F.col("lateness_minutes"))
+    is_late = F.col("window.end") <= watermark
+    return (
+        bars.withColumn("lateness_minutes", F.explode(F.lit(list(minutes))))
+        .groupBy("lateness_minutes")
+        .agg(
+            F.count("*").alias("bars"),
+            F.count_if(is_late).alias("late_bars"),
+            F.zeroifnull(F.sum(F.when(is_late, F.col("volume")))).alias("late_volume"),
+        )
+    )
+
+
 def _offset_gaps(messages: DataFrame) -> DataFrame:
     """Per partition, the number of holes among its offsets, found without sorting them.
 

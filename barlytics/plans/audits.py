@@ -10,6 +10,15 @@ from barlytics.sources.tables import read_for_parsing, read_table
 from barlytics.workspace import materialize
 
 
+def _downloaded_and_published(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = history.normalize_lines(read_for_parsing(spark, data_dir, "vendor_rows"))
+    requests = read_table(spark, data_dir, "history_requests")
+    return (
+        history.downloaded_bars(materialize(lines.where("is_good")), requests),
+        messages.accepted(messages.screen(read_for_parsing(spark, data_dir, "topic_messages"))),
+    )
+
+
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both feeds, how many bars break each validation rule."""
     listings = read_table(spark, data_dir, "listings")
@@ -30,12 +39,12 @@ def bar_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that were downloaded but never published, and the other way round."""
-    lines = history.normalize_lines(read_for_parsing(spark, data_dir, "vendor_rows"))
-    lines = materialize(lines.where("is_good"))
-    return quality.delivery_mismatches(
-        history.downloaded_bars(lines, read_table(spark, data_dir, "history_requests")),
-        messages.accepted(messages.screen(read_for_parsing(spark, data_dir, "topic_messages"))),
-    )
+    return quality.delivery_mismatches(*_downloaded_and_published(spark, data_dir))
+
+
+def unpublished_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new and restated bars that would bring the topic level with the downloads."""
+    return history.not_yet_published(*_downloaded_and_published(spark, data_dir))
 
 
 def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +70,8 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols with about one percent or more of a month's intraday bars."""
     return sketches.busy_symbols(read_table(spark, data_dir, "intraday_bars"))
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many daily bars the five-day windows would drop under each choice of allowed lateness."""
+    return quality.late_bars_by_allowance(read_table(spark, data_dir, "daily_bars"))

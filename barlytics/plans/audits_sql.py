@@ -1,6 +1,15 @@
 """What the jobs in :mod:`barlytics.plans.audits` return, in DuckDB SQL."""
 
-from barlytics.plans.shared_sql import ACCEPTED, BAR_ID, DAILY, DOWNLOADS, LINES, priced
+from barlytics.plans.shared_sql import (
+    ACCEPTED,
+    BAR_ID,
+    DAILY,
+    DOWNLOADS,
+    LAST_MESSAGES,
+    LINES,
+    WINDOW_BOUNDS,
+    priced,
+)
 
 _RULES = {
     "missing_key": "symbol IS NULL OR time IS NULL OR id IS NULL",
@@ -41,6 +50,28 @@ PUBLISH_RECONCILIATION = f"""
     FROM published ANTI JOIN downloaded USING (symbol, id) GROUP BY ALL
 """
 
+UNPUBLISHED_CHANGES = f"""
+    WITH downloaded AS (
+        SELECT symbol, time, open, high, low, close, volume, id FROM {DOWNLOADS}
+        QUALIFY row_number() OVER (
+            PARTITION BY symbol, id ORDER BY requested_at DESC, request_id DESC, line_no DESC) = 1),
+    published AS (SELECT symbol, time, open, high, low, close, volume, id FROM {LAST_MESSAGES})
+    SELECT d.*, if(p.id IS NULL, 'new', 'restated') AS change
+    FROM (FROM downloaded EXCEPT FROM published) d LEFT JOIN published p USING (symbol, id)
+"""
+
+LATENESS_TRADEOFF = f"""
+    WITH arrivals AS (
+        SELECT volume, {WINDOW_BOUNDS}, max(time) OVER (ORDER BY seq) AS reached FROM {DAILY}),
+    judged AS (
+        SELECT *, window_end <= reached - to_minutes(lateness_minutes) AS is_late
+        FROM (SELECT *, unnest([1, 60, 1440, 10080, 43200, 129600]) AS lateness_minutes
+              FROM arrivals))
+    SELECT lateness_minutes, count(*) AS bars, count(*) FILTER (is_late) AS late_bars,
+           coalesce(sum(volume) FILTER (is_late), 0)::BIGINT AS late_volume
+    FROM judged GROUP BY ALL
+"""
+
 HISTORY_REVISIONS = f"""
     WITH downloads AS (
         SELECT *, time::DATE AS bar_date FROM {LINES} JOIN history_requests USING (request_id)

@@ -5,21 +5,16 @@ from barlytics.plans.shared_sql import (
     DAY_AVERAGE,
     DECODED,
     DOWNLOADS,
+    LAST_MESSAGES,
     TREND,
     WINDOW_BOUNDS,
     closed_windows,
     last_watermark,
 )
 
-_LAST_MESSAGES = f"""(
-    SELECT * FROM {ACCEPTED}
-    QUALIFY row_number() OVER (
-        PARTITION BY symbol, id ORDER BY appended_at DESC, partition_no DESC, log_offset DESC
-    ) = 1)"""
+AVG_BY_DAY = f"SELECT symbol, id, time, {DAY_AVERAGE} AS avg_by_day FROM {LAST_MESSAGES}"
 
-AVG_BY_DAY = f"SELECT symbol, id, time, {DAY_AVERAGE} AS avg_by_day FROM {_LAST_MESSAGES}"
-
-TREND_BY_DAY = f"SELECT symbol, id, time, open, close, {TREND} AS trend FROM {_LAST_MESSAGES}"
+TREND_BY_DAY = f"SELECT symbol, id, time, open, close, {TREND} AS trend FROM {LAST_MESSAGES}"
 
 VOLUME_BY_MONTH = f"""
     SELECT symbol, month(time)::INT AS month, sum(volume)::BIGINT AS total_by_month
@@ -31,7 +26,7 @@ MUTATION_CHECK = f"""
 """
 
 BAR_ARCHIVE = f"""
-    WITH incoming AS {_LAST_MESSAGES}
+    WITH incoming AS {LAST_MESSAGES}
     SELECT symbol, id, time, open, high, low, close, volume, 'test' AS test FROM incoming
     UNION ALL BY NAME
     SELECT * FROM archived_bars ANTI JOIN incoming USING (symbol, id)
@@ -65,7 +60,7 @@ STREAM_FANOUT = f"""
 RESULT_TABLES = f"""
     SELECT result_table, count(*) AS stored_rows, count(DISTINCT symbol) AS symbols
     FROM (SELECT result_table, symbol FROM ({STREAM_FANOUT})
-          UNION ALL SELECT 'bar_archive', symbol FROM {_LAST_MESSAGES})
+          UNION ALL SELECT 'bar_archive', symbol FROM {LAST_MESSAGES})
     GROUP BY ALL
 """
 

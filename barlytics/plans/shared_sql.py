@@ -129,3 +129,9 @@ DECODED = rf"""(
 ACCEPTED = f"""(
     SELECT * FROM {DECODED}
     WHERE status = 'ok' AND symbol IS NOT NULL AND time IS NOT NULL AND id IS NOT NULL)"""
+
+LAST_MESSAGES = f"""(
+    SELECT * FROM {ACCEPTED}
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, id ORDER BY appended_at DESC, partition_no DESC, log_offset DESC
+    ) = 1)"""

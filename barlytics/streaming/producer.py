@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import history
+from barlytics.operators import history, messages
 from barlytics.sinks.table import Store, TableSpec
 from barlytics.sources.tables import read_for_parsing, read_table
 from barlytics.sources.topics import Topic
-from barlytics.workspace import cached
+from barlytics.workspace import cached, materialize
 
 # The cells are kept as a JSON array, which any store can hold.
 BAD_LINES = TableSpec(
@@ -17,20 +17,34 @@ BAD_LINES = TableSpec(
 )
 
 # Day by day, and a day's versions as they were downloaded, so that consumers end on the newest.
-_PUBLISH_ORDER = ("id", "requested_at", *history.LINE_KEY)
+_PUBLISH_ORDER = ("id", *history.DOWNLOAD_ORDER)
 
 
 def publish_downloads(
-    spark: SparkSession, history_dir: str, topic: Topic, store: Store, strict: bool = False
+    spark: SparkSession,
+    history_dir: str,
+    topic: Topic,
+    store: Store,
+    strict: bool = False,
+    changes_only: bool = False,
 ) -> None:
     """Publish every good downloaded line that its request asked for.
 
     ``history_dir`` holds ``history_requests`` and ``vendor_rows``. Lines that do not convert go to
     the store's ``bad_lines`` table or, with ``strict``, fail the job before anything is sent.
+
+    Volume totals count every message, so sending the history again inflates them. For a topic that
+    already holds bars, ``changes_only`` sends just those that are new or restated.
     """
     requests = read_table(spark, history_dir, "history_requests")
     vendor_rows = read_for_parsing(spark, history_dir, "vendor_rows")
     with cached(history.normalize_lines(vendor_rows, strict)) as lines:
         bad = lines.where("NOT is_good").withColumn("cells", F.to_json("cells"))
         store.table(BAD_LINES).upsert(bad)
-        topic.publish(history.downloaded_bars(lines, requests), _PUBLISH_ORDER)
+        bars = history.downloaded_bars(lines, requests)
+        if changes_only:
+            published = messages.accepted(messages.screen(topic.read(spark)))
+            # Settled before sending, or a retried stage could read this run's own messages.
+            topic.publish(materialize(history.not_yet_published(bars, published)))
+        else:
+            topic.publish(bars, _PUBLISH_ORDER)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ POLL_INTERVAL = "5 seconds"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A query copies the session's settings as it starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State grows with the number of symbols, so it is kept off the heap and saved as a change log.
@@ -73,8 +77,7 @@ class Query:
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.queryName(self.checkpoint).outputMode(mode).trigger(**trigger)
-        # A query takes its own copy of the session's settings as it starts.
-        with fallback_settings(spark, _query_settings(spark, self.checkpoint)):
+        with _STARTING, fallback_settings(spark, _query_settings(spark, self.checkpoint)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

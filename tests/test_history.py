@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.text import parse_price, parse_time, parse_volume
 from barlytics.operators import messages
-from barlytics.plans import ingest, shared_sql
+from barlytics.plans import audits_sql, ingest, shared_sql
 from barlytics.sinks.parquet import ParquetStore
 from barlytics.sources.tables import read_symbol_history, read_table
 from barlytics.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -80,6 +80,15 @@ def test_a_second_publication_continues_the_offsets(spark, tmp_path):
     assert len({offset for offset, _ in sent}) == 3
 
 
+def test_publishing_only_changes_sends_each_once(spark, odd_dir, tmp_path):
+    topic, store = FolderTopic(f"{tmp_path}/topic"), ParquetStore(spark, str(tmp_path))
+    topic.append(read_table(spark, odd_dir, "topic_messages"))
+    level = topic.read(spark).count() + len(duck(odd_dir).sql(audits_sql.UNPUBLISHED_CHANGES))
+    for _ in range(2):
+        publish_downloads(spark, odd_dir, topic, store, changes_only=True)
+        assert topic.read(spark).count() == level
+
+
 def test_every_record_is_either_typed_or_set_aside(spark, odd_dir, tmp_path):
     typed = ingest.bars_from_records(spark, odd_dir, str(tmp_path)).select("record_id")
     aside = spark.read.parquet(f"{tmp_path}/bad_records/*").select("record_id")

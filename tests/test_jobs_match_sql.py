@@ -1,22 +1,57 @@
 """Every job whose result can be stated in SQL returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from barlytics.catalog import all_jobs
+from barlytics.operators.skew import MIN_SLICE_ROWS_SETTING
 from barlytics.plans import ingest, ingest_sql
-from tests.compare import assert_matches_sql, stated_result
+from barlytics.session import fallback_settings
+from tests.compare import as_arrow, assert_matches_sql, assert_same_table, duck, stated_result
 
 STATED = [job for job in all_jobs().values() if stated_result(job)]
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_market(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), stated_result(job), sample_dir)
+@contextmanager
+def run_side_by_side(request, spark, data_dir):
+    """The future results of the selected tests' jobs. Jobs this small leave most cores idle."""
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {
+            job: pool.submit(lambda job: as_arrow(job(spark, data_dir)), job)
+            for job in (item.callspec.params["job"] for item in selected)
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleMarket:
+    @pytest.fixture(scope="class")
+    def sample_results(self, request, spark, sample_dir):
+        with run_side_by_side(request, spark, sample_dir) as results:
+            yield results
+
+    @pytest.mark.parametrize("job", STATED)
+    def test_job(self, sample_results, sample_dir, job):
+        wanted = duck(sample_dir).sql(stated_result(job)).to_arrow_table()
+        assert_same_table(sample_results[job].result(), wanted)
+
 
+class TestOnOddRowsWithHotKeysSplit:
+    @pytest.fixture(scope="class")
+    def odd_results(self, request, spark, odd_dir):
+        splitting = fallback_settings(spark, {MIN_SLICE_ROWS_SETTING: "2"})
+        with splitting, run_side_by_side(request, spark, odd_dir) as results:
+            yield results
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, sliced, job):
-    assert_matches_sql(job(spark, odd_dir), stated_result(job), odd_dir)
+    @pytest.mark.parametrize("job", STATED)
+    def test_job(self, odd_results, odd_dir, job):
+        wanted = duck(odd_dir).sql(stated_result(job)).to_arrow_table()
+        assert len(wanted) > 0
+        assert_same_table(odd_results[job].result(), wanted)
 
 
 @pytest.mark.parametrize("market", ["sample_dir", "odd_dir"])
