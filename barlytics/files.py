@@ -10,6 +10,17 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_COMPLETE = "_COMPLETE"
+
+
+def numbered_folder(parent: str, number: int) -> str:
+    """A name that sorts by the number, and that a second attempt will not run into."""
+    return f"{parent}/{number:012d}-{uuid.uuid4().hex}"
+
+
+def folder_number(path: str) -> int:
+    return int(path.rpartition("/")[2].partition("-")[0])
+
 
 class Files:
     """The file system that holds ``location``."""
@@ -45,9 +56,18 @@ class Files:
             self._fs, self._path(source), self._fs, self._path(target), False, self._fs.getConf()
         )
 
-    def mark(self, path: str) -> None:
-        """Create an empty file. It is an error if the file is already there."""
-        self._fs.create(self._path(path), False).close()
+    def mark_complete(self, folder: str) -> None:
+        """Declare a folder fully written. One that a failed job left behind lacks this mark."""
+        self._fs.create(self._path(f"{folder}/{_COMPLETE}"), False).close()
+
+    def complete_folders(self, parent: str) -> list[str]:
+        """The sub-folders that are marked complete, sorted by name."""
+        return [mark.rpartition("/")[0] for mark in self.glob(f"{parent}/*/{_COMPLETE}")]
+
+    def next_folder(self, parent: str) -> str:
+        """An unused name for a sub-folder, which sorts after all the complete ones."""
+        last = max(map(folder_number, self.complete_folders(parent)), default=-1)
+        return numbered_folder(parent, last + 1)
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""

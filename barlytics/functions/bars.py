@@ -71,6 +71,12 @@ def bar_date(time: str | Column = "time") -> Column:
     return F.to_date(time)
 
 
+def on_dates(first: Column, last: Column) -> Column:
+    """The bar's date is in the range, both ends included. Scans can push this down."""
+    time = F.col("time")
+    return (time >= first.cast("timestamp")) & (time < F.date_add(last, 1).cast("timestamp"))
+
+
 def bar_month(time: str | Column = "time") -> Column:
     """The month of the year, 1 to 12."""
     return F.month(time)

@@ -7,7 +7,6 @@ date and the symbol's earlier bars, so a prediction never sees what it predicts.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ from barlytics.workspace import materialize
 
 # Enough regularization to settle features that happen to be constant or collinear.
 _RIDGE = 1e-4
-_SAVED = "_SAVED"
 
 
 def _back(value: Column | str, bars: int = 1) -> Column:
@@ -139,23 +137,23 @@ class Forecast:
             return
         learner = LogisticRegression(tol=1e-5) if self.is_chance else LinearRegression()
         vectors = examples.select("label", array_to_vector(F.col("features")).alias("features"))
-        path = f"{model_dir}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+        files = Files(examples.sparkSession, model_dir)
+        path = files.next_folder(model_dir)
         learner.setRegParam(_RIDGE).fit(vectors).save(path)
-        Files(examples.sparkSession, path).mark(f"{path}/{_SAVED}")
+        files.mark_complete(path)
 
     def score(self, examples: DataFrame, model_dir: str) -> DataFrame:
         """Predict with the newest saved model."""
         described = [name for name in examples.columns if name not in ("label", "features")]
-        saved = Files(examples.sparkSession, model_dir).glob(f"{model_dir}/*/{_SAVED}")
+        saved = Files(examples.sparkSession, model_dir).complete_folders(model_dir)
         if not saved:
             guess = F.expr(self.untrained_guess).cast("double")
             return examples.select(*described, guess.alias(self.output))
-        path = saved[-1].removesuffix(f"/{_SAVED}")
         if self.is_chance:
-            model = LogisticRegressionModel.load(path)
+            model = LogisticRegressionModel.load(saved[-1])
             prediction = vector_to_array(F.col("probability"))[1]
         else:
-            model = LinearRegressionModel.load(path)
+            model = LinearRegressionModel.load(saved[-1])
             prediction = F.expm1(F.greatest("prediction", F.lit(0.0)))
         vectors = examples.withColumn("features", array_to_vector(F.col("features")))
         scored = model.transform(vectors)

@@ -1,49 +1,71 @@
-"""An archive of bars with one Parquet folder per calendar month."""
+"""An archive of bars with one Parquet folder per calendar month.
+
+A load writes ``<path>/<load>/month_start=<date>`` for each of its months, and a month belongs to
+the latest complete load that has it. Overwriting in place would lose a month if the job died
+between removing the old files and moving in the new ones.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.functions.bars import month_start
-from barlytics.sources.tables import read_files
+from barlytics.files import Files
+from barlytics.functions.bars import month_start, on_dates
+from barlytics.session import use_utc
 
 
-@dataclass(frozen=True)
 class MonthlyArchive:
-    """Feed rows under ``<path>/month_start=<date>``. Each folder can be read on its own."""
+    """Feed rows by month, with one writer at a time."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._files = Files(spark, path)
 
     def replace_months(self, bars: DataFrame) -> None:
-        """Replace the months that these bars fall in, and leave the others alone.
+        """Replace the months that these bars fall in, all or none, and leave the others alone.
 
         Ranges spread a large month or a busy symbol over many files, and the order lets readers
         skip to a symbol.
         """
+        load = self._files.next_folder(self.path)
         layout = ["month_start", "symbol", "time"]
         (
             bars.withColumn("month_start", month_start())
             .repartitionByRange(*layout)
             .sortWithinPartitions(*layout)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_start")
-            .parquet(self.path)
+            .write.partitionBy("month_start")
+            .parquet(load)
         )
+        self._files.mark_complete(load)
+
+    def months(self) -> dict[dt.date, str]:
+        """The current folder of each month. Any Parquet reader can use one on its own."""
+        return {dt.date.fromisoformat(path.rpartition("=")[2]): path for path in self._folders()}
+
+    def superseded(self) -> list[str]:
+        """The month folders that later loads have replaced, for the storage's owner to expire."""
+        return sorted(set(self._folders()) - set(self.months().values()))
 
     def read(self) -> DataFrame:
-        return read_files(self.spark, self.path, f"{schemas.FEED}, month_start date")
+        return self._read(self.months().values())
 
     def between(self, first: dt.date, last: dt.date) -> DataFrame:
         """The bars of a range of dates. Only the folders of its months are opened."""
-        return self.read().where(
-            F.col("month_start").between(first.replace(day=1), last)
-            & (F.col("time") >= F.lit(first).cast("timestamp"))
-            & (F.col("time") < F.date_add(F.lit(last), 1).cast("timestamp"))
-        )
+        months = self.months()
+        needed = (months[month] for month in months if first.replace(day=1) <= month <= last)
+        return self._read(needed).where(on_dates(F.lit(first), F.lit(last)))
+
+    def _folders(self) -> list[str]:
+        loads = self._files.complete_folders(self.path)
+        return [month for load in loads for month in self._files.glob(f"{load}/month_start=*")]
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        use_utc(self.spark)
+        bars = self.spark.read.schema(schemas.FEED).parquet(*folders)
+        return bars.withColumn("month_start", month_start())

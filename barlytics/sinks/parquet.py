@@ -8,20 +8,18 @@ let the later changes win by key.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.files import Files, OwnFolder
+from barlytics.files import Files, OwnFolder, folder_number, numbered_folder
 from barlytics.operators.cleaning import newest
 from barlytics.sinks.table import TableSpec
 
 _FULL = "full"
 _CHANGES = "changes"
-_COMPLETE = "_COMPLETE"
 
 
 class _Write(NamedTuple):
@@ -90,12 +88,10 @@ class ParquetTable:
         return [write.path for write in self._complete() if write not in current]
 
     def _complete(self) -> list[_Write]:
-        writes = []
-        for marker in self._files.glob(f"{self.path}/*/{_COMPLETE}"):
-            folder = marker.removesuffix(f"/{_COMPLETE}")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            writes.append(_Write(int(version), kind, folder))
-        return sorted(writes)
+        return sorted(
+            _Write(folder_number(folder), folder.rpartition("-")[2], folder)
+            for folder in self._files.complete_folders(self.path)
+        )
 
     def _current(self, as_of: int | None = None) -> list[_Write]:
         writes = [write for write in self._complete() if as_of is None or write.version <= as_of]
@@ -103,13 +99,13 @@ class ParquetTable:
         return writes[start:]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = self._files.new_folder(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+        folder = self._files.new_folder(f"{numbered_folder(self.path, version)}-{kind}")
         try:
             rows.write.mode("append").parquet(folder.path)
         except Exception:
             folder.remove()
             raise
-        self._files.mark(f"{folder.path}/{_COMPLETE}")
+        self._files.mark_complete(folder.path)
         self._written.append((_Write(version, kind, folder.path), folder))
         self._version = max(self._version, version)
         if kind == _FULL:

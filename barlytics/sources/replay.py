@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import time
-import uuid
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 from barlytics.files import Files
 from barlytics.sources.tables import stream_files
 
-# Written last, and holds the number of files per batch.
-_READY = "_READY"
-
 _FEWEST_ROWS_PER_FILE = 50_000
 _MOST_ROWS_PER_FILE = 5_000_000
 
@@ -54,14 +50,15 @@ def _replay(
     """Stream the arranged rows in the text order of their label. A second call resumes."""
     spark = rows.sparkSession
     files = Files(spark, folder)
-    if not files.glob(f"{folder}/*/{_READY}"):
-        attempt = f"{folder}/{uuid.uuid4().hex}"
+    if not files.complete_folders(folder):
+        attempt = files.next_folder(folder)
         arrange().write.partitionBy(label).parquet(f"{attempt}/batches")
-        files.write_text(f"{attempt}/{_READY}", str(_line_up(files, rows, attempt)))
-    marker = files.glob(f"{folder}/*/{_READY}")[0]
-    batches = marker.removesuffix(_READY) + "batches"
+        files.write_text(f"{attempt}/files_per_batch", str(_line_up(files, rows, attempt)))
+        files.mark_complete(attempt)
+    ready = files.complete_folders(folder)[0]
     schema = f"{rows.schema.toDDL()}, {label} {label_type}"
-    return stream_files(spark, batches, schema, maxFilesPerTrigger=files.read_text(marker))
+    width = files.read_text(f"{ready}/files_per_batch")
+    return stream_files(spark, f"{ready}/batches", schema, maxFilesPerTrigger=width)
 
 
 def replay_by_date(rows: DataFrame, folder: str, name: str, date: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.files import Files
+from barlytics.functions.bars import on_dates
 from barlytics.operators.history import HISTORY_START
 from barlytics.session import use_utc
 
@@ -85,9 +86,5 @@ def read_symbol_history(
 
     The conditions are on stored columns, so the scan skips files and row groups outside them.
     """
-    day_after = F.date_add(F.lit(end) if end else F.current_date(), 1)
-    return read_table(spark, data_dir, "daily_bars").where(
-        (F.col("symbol") == symbol)
-        & (F.col("time") >= F.lit(start).cast("timestamp"))
-        & (F.col("time") < day_after.cast("timestamp"))
-    )
+    in_range = on_dates(F.lit(start), F.lit(end) if end else F.current_date())
+    return read_table(spark, data_dir, "daily_bars").where((F.col("symbol") == symbol) & in_range)

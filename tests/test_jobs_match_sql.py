@@ -28,25 +28,27 @@ def run_side_by_side(request, spark, data_dir):
         pool.shutdown(cancel_futures=True)
 
 
-class TestOnTheSampleMarket:
-    @pytest.fixture(scope="class")
-    def sample_results(self, request, spark, sample_dir):
-        with run_side_by_side(request, spark, sample_dir) as results:
-            yield results
+@pytest.fixture(scope="class")
+def sample_results(request, spark, sample_dir):
+    with run_side_by_side(request, spark, sample_dir) as results:
+        yield results
+
 
+class TestOnTheSampleMarket:
     @pytest.mark.parametrize("job", STATED)
     def test_job(self, sample_results, sample_dir, job):
         wanted = duck(sample_dir).sql(stated_result(job)).to_arrow_table()
         assert_same_table(sample_results[job].result(), wanted)
 
 
-class TestOnOddRowsWithHotKeysSplit:
-    @pytest.fixture(scope="class")
-    def odd_results(self, request, spark, odd_dir):
-        splitting = fallback_settings(spark, {MIN_SLICE_ROWS_SETTING: "2"})
-        with splitting, run_side_by_side(request, spark, odd_dir) as results:
-            yield results
+@pytest.fixture(scope="class")
+def odd_results(request, spark, odd_dir):
+    splitting = fallback_settings(spark, {MIN_SLICE_ROWS_SETTING: "2"})
+    with splitting, run_side_by_side(request, spark, odd_dir) as results:
+        yield results
+
 
+class TestOnOddRowsWithHotKeysSplit:
     @pytest.mark.parametrize("job", STATED)
     def test_job(self, odd_results, odd_dir, job):
         wanted = duck(odd_dir).sql(stated_result(job)).to_arrow_table()

@@ -71,5 +71,6 @@ def test_filtering_decoded_messages_does_not_parse_them_again(spark, small_dir,
 def test_a_date_range_opens_only_its_months(spark, tmp_path, plan_of):
     archive = MonthlyArchive(spark, str(tmp_path))
     archive.replace_months(feed(spark, [bar(day(1)), bar(day(40))]))
-    plan = plan_of(archive.between(on("2024-02-05"), on("2024-02-20")))
-    assert re.search(r"PartitionFilters: .*month_start#\d+ >= 2024-02-01", plan)
+    bars = archive.between(on("2024-02-05"), on("2024-02-20"))
+    [opened] = bars.inputFiles()
+    assert "month_start=2024-02-01" in opened and "GreaterThanOrEqual(time," in plan_of(bars)

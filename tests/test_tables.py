@@ -82,13 +82,13 @@ def test_compaction_clears_only_what_the_same_writer_made(spark, tmp_path):
     for total in range(7):
         table.upsert(totals(spark, ("A", total)))
     assert tuples(table.read()) == [("A", 6), ("first", 0)]
-    assert all("-full-" in path for path in table.read().inputFiles())
-    assert len(list(tmp_path.glob("*-full-*"))) == 2
+    assert all("-full/" in path for path in table.read().inputFiles())
+    assert len(list(tmp_path.glob("*-full"))) == 2
     assert from_earlier_run.exists() and f"file:{from_earlier_run}" in table.superseded()
 
 
 def test_an_unfinished_folder_is_not_part_of_the_table(spark, tmp_path):
-    totals(spark, ("half", 1)).write.parquet(f"{tmp_path}/000000000000-full-interrupted")
+    totals(spark, ("half", 1)).write.parquet(f"{tmp_path}/000000000000-interrupted-full")
     table = ParquetTable(spark, str(tmp_path), TOTALS)
     assert table.is_new()
     table.upsert(totals(spark, ("A", 1)))
@@ -101,7 +101,8 @@ def test_a_rerun_replaces_only_its_own_months(spark, tmp_path):
     archive.replace_months(feed(spark, [bar(day(40.5)), bar(day(70))]))
     assert tuples(archive.read(), "time") == [(day(1),), (day(40.5),), (day(70),)]
     assert tuples(archive.between(on("2024-01-02"), on("2024-02-09")), "time") == [(day(40.5),)]
-    assert spark.read.parquet(f"{tmp_path}/month_start=2024-03-01").count() == 1
+    assert spark.read.parquet(archive.months()[on("2024-02-01")]).count() == 1
+    assert [path.rpartition("/")[2] for path in archive.superseded()] == ["month_start=2024-02-01"]
 
 
 @pytest.mark.parametrize(
