@@ -41,7 +41,8 @@ class Files:
         return self._fs.isFile(self._path(path))
 
     def size(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match the pattern, sorted by name."""

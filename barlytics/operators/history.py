@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +12,9 @@ from barlytics.functions.text import CELL_PARSERS
 from barlytics.operators.cleaning import current_daily, newest
 from barlytics.operators.skew import salted_join
 from barlytics.operators.slices import Slices
-from barlytics.schemas import BAR_FIELDS, BAR_VALUES, MESSAGE_ORDER
+from barlytics.schemas import BAR_FIELDS, BAR_VALUES, HISTORY_START, MESSAGE_ORDER
 from barlytics.workspace import materialize
 
-# Where a request that names no start date begins.
-HISTORY_START = dt.date(2024, 1, 1)
-
 LINE_KEY = ("request_id", "line_no")
 
 # Of two lines for the same bar, the newer one is the greater in these columns.
@@ -31,8 +27,8 @@ def _with_typed_bar(rows: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(values))).withColumn("id", bar_id())
 
 
-def normalize_lines(vendor_rows: DataFrame, strict: bool = False) -> DataFrame:
-    """Name and type the cells of each distinct line, by position.
+def typed_lines(vendor_rows: DataFrame, strict: bool = False) -> DataFrame:
+    """Name and type the cells of each line, by position.
 
     A cell that does not convert is null, and its line has ``is_good`` false and keeps its
     ``cells``. With ``strict``, such a line fails the job instead.
@@ -43,7 +39,12 @@ def normalize_lines(vendor_rows: DataFrame, strict: bool = False) -> DataFrame:
         complaint = F.format_string("request %d has an unconvertible line %d", *LINE_KEY)
         lines = lines.where(F.assert_true("is_good", complaint).isNull())
     bad_cells = F.when(~F.col("is_good"), F.col("cells")).alias("cells")
-    return lines.select(*LINE_KEY, *BAR_FIELDS, "is_good", bad_cells).distinct()
+    return lines.select(*LINE_KEY, *BAR_FIELDS, "is_good", bad_cells)
+
+
+def normalize_lines(vendor_rows: DataFrame, strict: bool = False) -> DataFrame:
+    """The :func:`typed_lines`, with lines that landed twice counted once."""
+    return typed_lines(vendor_rows, strict).distinct()
 
 
 def normalize_records(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ def encode(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return bars.select(*keep, key.alias("key"), value.alias("value"))
 
 
+@cache
+def _bar() -> Column:
+    """Built once, as putting it together takes hundreds of calls to the JVM."""
+    text, cells = F.col("_text"), F.col("_cells")
+    return F.when(cells.isNull(), payload.from_any_text(text)).otherwise(payload.from_cells(cells))
+
+
 def decode(messages: DataFrame, symbol: str | None = None) -> DataFrame:
     """Add ``symbol``, the bar's fields and a ``status`` to each message. No row is lost.
 
@@ -24,8 +32,7 @@ def decode(messages: DataFrame, symbol: str | None = None) -> DataFrame:
     one JSON object, ``mistyped`` when a field has the wrong type, and otherwise ``ok``. A mistyped
     field is null while the others keep their values. The symbol is the key, unless one is given.
     """
-    text, cells = F.col("_text"), F.col("_cells")
-    bar = F.when(cells.isNull(), payload.from_any_text(text)).otherwise(payload.from_cells(cells))
+    text = F.col("_text")
     status = (
         F.when(F.col("mistyped"), "mistyped")
         .when(~F.col("mistyped"), "ok")
@@ -35,7 +42,7 @@ def decode(messages: DataFrame, symbol: str | None = None) -> DataFrame:
     return (
         messages.select("*", payload.as_text("value").alias("_text"))
         .select("*", payload.usual_cells(text).alias("_cells"))
-        .select("*", bar.alias("_bar"))
+        .select("*", _bar().alias("_bar"))
         # After a plain projection, the optimizer would copy the parsing into every later filter.
         .select("*", F.inline_outer(F.array("_bar")))
         .select(

@@ -51,7 +51,8 @@ def window_volume(
     return bars.groupBy(*keys, tumbling_window() if window is None else window).agg(
         F.count("*").alias("bars"),
         F.sum("volume").alias("total_volume"),
-        F.avg("volume").alias("avg_volume"),
+        # Unlike avg, which adds doubles, this does not depend on the order of the rows.
+        F.try_divide(F.sum("volume"), F.count("volume")).alias("avg_volume"),
         *extra,
     )
 
@@ -96,9 +97,10 @@ def dashboard(daily_feed: DataFrame, listings: DataFrame) -> DataFrame:
             {
                 "total_by_month": F.sum("volume").over(by_month),
                 "total_volume": F.sum("volume").over(by_window),
-                "avg_volume": F.avg("volume").over(by_window),
+                "volumes": F.count("volume").over(by_window),
             }
         )
+        .withColumn("avg_volume", F.try_divide("total_volume", "volumes"))
         .join(listings.select("symbol", "title"), "symbol", "left")
         .select(
             "symbol",

@@ -49,7 +49,7 @@ def unpublished_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose close or volume the vendor changed from one download to the next."""
-    lines = history.normalize_lines(read_for_parsing(spark, data_dir, "vendor_rows"))
+    lines = history.typed_lines(read_for_parsing(spark, data_dir, "vendor_rows"))
     return history.revisions(lines, read_table(spark, data_dir, "history_requests"))
 
 

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Nothing is ever inferred from files or messages."""
 
+import datetime as dt
+
 PRICES = ("open", "high", "low", "close")
 BAR_VALUES = ("time", *PRICES, "volume")
 BAR_FIELDS = (*BAR_VALUES, "id")
@@ -22,6 +24,9 @@ ARCHIVE = (
     "volume bigint, test string"
 )
 
+# Where a history request that names no start date begins.
+HISTORY_START = dt.date(2024, 1, 1)
+
 TABLES = {
     "daily_bars": FEED,
     "intraday_bars": FEED,

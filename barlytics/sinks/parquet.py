@@ -20,6 +20,7 @@ from barlytics.sinks.table import TableSpec
 
 _FULL = "full"
 _CHANGES = "changes"
+_LARGEST_EMPTY_WRITE = 8192
 
 
 class _Write(NamedTuple):
@@ -64,7 +65,6 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame) -> None:
         self._write(self.spec.conform(rows), self._version + 1, _CHANGES)
-        self._upserts += 1
         if self._upserts >= self.compact_after:
             self.compact()
 
@@ -105,12 +105,21 @@ class ParquetTable:
         except Exception:
             folder.remove()
             raise
+        # Most batches close no window. Kept, their empty folders would only slow readers down.
+        if kind == _CHANGES and self._is_empty(folder.path):
+            folder.remove()
+            return
         self._files.mark_complete(folder.path)
         self._written.append((_Write(version, kind, folder.path), folder))
         self._version = max(self._version, version)
-        if kind == _FULL:
-            self._upserts = 0
-            self._remove_own_old_writes()
+        self._upserts = self._upserts + 1 if kind == _CHANGES else 0
+        self._remove_own_old_writes()
+
+    def _is_empty(self, folder: str) -> bool:
+        """A write without rows leaves one tiny file, so most folders need not be read."""
+        if self._files.size(folder) > _LARGEST_EMPTY_WRITE:
+            return False
+        return self.spark.read.schema(self.spec.schema).parquet(folder).isEmpty()
 
     def _remove_own_old_writes(self) -> None:
         """Keep the last two full copies, so that a reader of the previous one can finish."""

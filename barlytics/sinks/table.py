@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ class TableSpec:
         columns = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
         return cls(name, columns, tuple(key))
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from barlytics import schemas
 from barlytics.files import Files
 from barlytics.functions.bars import on_dates
-from barlytics.operators.history import HISTORY_START
 from barlytics.session import use_utc
 
 _BYTES_WORTH_A_TASK = 128 * 1024
@@ -79,7 +78,7 @@ def read_symbol_history(
     spark: SparkSession,
     data_dir: str,
     symbol: str,
-    start: dt.date = HISTORY_START,
+    start: dt.date = schemas.HISTORY_START,
     end: dt.date | None = None,
 ) -> DataFrame:
     """One symbol's landed daily bars from ``start`` through ``end``, which defaults to today.

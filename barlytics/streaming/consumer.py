@@ -37,11 +37,15 @@ _SOURCE = "appended_at timestamp, partition_no bigint, log_offset bigint"
 
 @dataclass(frozen=True)
 class Result:
-    """A table, how its rows follow from the watermarked bars, and the output mode that needs."""
+    """A table, how its rows follow from the bars, and the output mode that this needs.
+
+    Only a ``windowed`` result gets a watermark. The others take every bar, however late.
+    """
 
     table: TableSpec
     compute: Callable[[DataFrame], DataFrame]
     mode: str = "append"
+    windowed: bool = False
 
 
 def _per_bar_table(name: str, columns: str) -> TableSpec:
@@ -74,6 +78,7 @@ MUTATION_CHECK = Result(
         ("symbol", "window_start"),
     ),
     volume.flagged_windows,
+    windowed=True,
 )
 BAR_ARCHIVE = Result(_per_bar_table("bar_archive", schemas.ARCHIVE), prices.tag)
 
@@ -141,9 +146,8 @@ class Consumer:
     ) -> list[StreamingQuery]:
         try:
             screened = stream_files(self.spark, self._decoded_log, _DECODED)
-            bars = messages.accepted(screened).withWatermark("time", self.lateness)
             for result in self.results:
-                started.append(self._start_result(result, bars, interval))
+                started.append(self._start_result(result, messages.accepted(screened), interval))
             rejects = self._query("rejected_messages", interval)
             started.append(rejects.to_files(messages.rejected(screened), self._rejects))
         except Exception:
@@ -156,5 +160,7 @@ class Consumer:
     ) -> StreamingQuery:
         table = self.store.table(result.table)
         query = self._query(result.table.name, interval)
+        if result.windowed:
+            bars = bars.withWatermark("time", self.lateness)
         rows = result.compute(bars)
         return query.to_handler(rows, lambda batch, _: table.upsert(batch), result.mode)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import UUID
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -18,7 +20,17 @@ log = logging.getLogger(__name__)
 
 
 class ProgressLog(StreamingQueryListener):
+    def __init__(self) -> None:
+        self._running: dict[UUID, str] = {}
+        self._changed = threading.Condition()
+
+    def drain(self, seconds: float = 10) -> None:
+        """Wait for the last events of queries that have ended, which Spark delivers later."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, seconds)
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self._running[event.runId] = event.name
         log.info("%s: started", event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
@@ -31,8 +43,11 @@ class ProgressLog(StreamingQueryListener):
             log.warning("%s dropped %d rows that came after their window closed", where, dropped)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if event.exception:
-            log.error("query %s failed: %s", event.id, event.exception)
+        with self._changed:
+            name = self._running.pop(event.runId, event.id)
+            if event.exception:
+                log.error("%s: failed: %s", name, event.exception)
+            self._changed.notify_all()
 
 
 @contextmanager
@@ -43,4 +58,5 @@ def progress_logged(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
+        listener.drain()
         spark.streams.removeListener(listener)

@@ -152,8 +152,8 @@ def _messages(rng: random.Random, daily: list[dict]) -> list[dict]:
     return messages
 
 
-def tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     daily = _daily(rng)
     requests, lines = _downloads(rng, daily)
     records = [

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from barlytics.catalog import all_jobs
@@ -15,6 +18,11 @@ def test_list_describes_every_job(capsys):
     assert all(len(words) > 5 for words in lines)
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text().partition("## Jobs")[2]
+    assert re.findall(r"^\| `(\w+)`", readme, re.MULTILINE) == list(all_jobs())
+
+
 def test_publish_then_consume_into_a_database(spark, small_dir, tmp_path):
     database = Database.embedded(spark, str(tmp_path))
     ends = ["--topic", f"{tmp_path}/topic", "--tables", database.url]

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from barlytics.operators import messages
-from barlytics.plans import audits, ingest, market, prices, volume
+from barlytics.operators import candles, indicators, messages, spikes
+from barlytics.plans import audits, ingest, market, prices, volume, volume_sql
+from barlytics.sinks.bucketed import save_by_symbol
 from barlytics.sinks.monthly import MonthlyArchive
 from barlytics.sources.tables import read_symbol_history, read_table
 from tests.build import bar, day, feed, on
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -45,6 +47,13 @@ def test_work_stays_in_the_jvm_with_few_shuffles(spark, small_dir, plan_of, job,
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == shuffles
 
 
+def test_reports_on_bucketed_bars_need_no_shuffle(spark, odd_dir, tmp_path, plan_of):
+    bars = save_by_symbol(read_table(spark, odd_dir, "daily_bars"), "by_symbol", f"{tmp_path}/bars")
+    for report in (spikes.trailing_spikes, indicators.crossovers, candles.to_months):
+        assert "Exchange" not in plan_of(report(bars))
+    assert_matches_sql(spikes.trailing_spikes(bars), volume_sql.TRAILING_VOLUME_SPIKE, odd_dir)
+
+
 def test_a_history_read_pushes_its_conditions_to_the_scan(spark, small_dir, plan_of):
     plan = plan_of(read_symbol_history(spark, small_dir, "A"))
     [pushed] = re.findall("PushedFilters: .*", plan)

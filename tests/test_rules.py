@@ -69,6 +69,11 @@ def test_window_flag_marks_the_full_week_and_not_the_jump(bars):
     ]
 
 
+def test_a_window_mean_keeps_every_unit_of_huge_volumes(spark):
+    bars = feed(spark, [bar(day(1), volume=units) for units in (2**60, 3, -(2**60), None)])
+    assert tuples(volume.window_volume(bars), "bars", "total_volume", "avg_volume") == [(4, 3, 1.0)]
+
+
 def test_trailing_rule_marks_the_jump(bars):
     assert tuples(spikes.trailing_spikes(bars).where("is_spike"), "id") == [("20240115",)]
     assert tuples(spikes.rule_agreement(bars)) == [("A", 6, 0, 1, 1, 4)]

@@ -1,6 +1,5 @@
 import datetime as dt
 import shutil
-import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,9 +93,6 @@ def test_a_window_takes_late_bars_until_it_closes(stragglers):
 def test_dropped_bars_are_logged(spark, stragglers, caplog):
     with progress_logged(spark):
         emitted(windows.tumbling_volume(stragglers))
-        deadline = time.monotonic() + 30
-        while "dropped" not in caplog.text and time.monotonic() < deadline:
-            time.sleep(0.1)
     assert "batch 4 dropped 1 rows" in caplog.text
 
 

@@ -87,6 +87,15 @@ def test_compaction_clears_only_what_the_same_writer_made(spark, tmp_path):
     assert from_earlier_run.exists() and f"file:{from_earlier_run}" in table.superseded()
 
 
+def test_an_upsert_of_nothing_leaves_nothing_but_a_replacement_empties(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), TOTALS)
+    table.upsert(totals(spark, ("A", 1)))
+    table.upsert(totals(spark))
+    assert len(list(tmp_path.iterdir())) == 1
+    table.replace(totals(spark))
+    assert tuples(table.read()) == []
+
+
 def test_an_unfinished_folder_is_not_part_of_the_table(spark, tmp_path):
     totals(spark, ("half", 1)).write.parquet(f"{tmp_path}/000000000000-interrupted-full")
     table = ParquetTable(spark, str(tmp_path), TOTALS)
