@@ -133,8 +133,8 @@ def volume_leaders_stream(
     board = job.store.table(LEADERBOARD)
     job.handle(
         totals.symbol_totals(stream_table(spark, data_dir, "intraday_bars")),
-        lambda batch, _: board.replace(totals.leaderboard(batch, places)),
-        mode="complete",
+        lambda changed, _: board.replace(totals.next_leaderboard(board.read(), changed, places)),
+        mode="update",
     )
     return board.read()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.bars import bar_date, bar_month, present, rises, traded, trend_label
-from barlytics.operators.cleaning import placed
+from barlytics.operators.cleaning import newest, placed
 from barlytics.operators.sketches import quantiles
 from barlytics.operators.skew import HotKeys
 from barlytics.operators.volume import UNKNOWN
@@ -71,11 +71,16 @@ def symbol_totals(feed: DataFrame) -> DataFrame:
     return by_symbol.agg(F.sum("volume").alias("total_volume"), F.count("*").alias("bars"))
 
 
-def leaderboard(totals: DataFrame, places: int) -> DataFrame:
-    """The top of one batch of :func:`symbol_totals`. Only those few rows meet in one task."""
+def next_leaderboard(board: DataFrame, changed: DataFrame, places: int) -> DataFrame:
+    """The board after a batch has changed some of the :func:`symbol_totals`.
+
+    Totals only grow, so a symbol that is neither on the board nor in the batch cannot get onto it.
+    No more than twice ``places`` rows ever meet in one task.
+    """
     order = [F.desc("total_volume"), F.asc("symbol")]
-    place = F.row_number().over(Window.orderBy(*order))
-    return totals.orderBy(*order).limit(places).select(place.alias("place"), "*")
+    contenders = changed.orderBy(*order).limit(places).unionByName(board.drop("place"))
+    leaders = newest(contenders, ["symbol"], ["bars"]).orderBy(*order).limit(places)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
 def corrected_monthly_volume(daily_feed: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """The price and volume rules, on bars whose results were worked out by hand."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barlytics.functions.bars import spike_flag, trend_label
 from barlytics.functions.windows import trading_week
 from barlytics.operators import prices, spikes, volume
+from barlytics.operators.skew import HotKeys
+from barlytics.streaming.joins import with_own_window
+from barlytics.streaming.windows import one_row_per_window
 from tests.build import INF, NAN, at, bar, day, feed, frame
 from tests.compare import tuples
 
@@ -104,3 +109,22 @@ def test_spike_flag_at_the_edges(spark):
     rows = frame(spark, "volume bigint, mean double, wanted boolean", cases)
     flag = spike_flag(F.col("volume"), F.col("mean"))
     assert rows.where(~flag.eqNullSafe(F.col("wanted"))).collect() == []
+
+
+ANY_TRADE = st.tuples(
+    st.sampled_from(["A", "B"]), st.integers(-400, 400), st.none() | st.integers(-9, 2**40)
+)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(st.lists(ANY_TRADE, min_size=30, max_size=60))
+def test_months_and_windows_account_for_all_volume(spark, trades):
+    rows = feed(spark, [bar(day(n / 8), symbol=name, volume=units) for name, n, units in trades])
+    windows = volume.flagged_windows(rows).drop("bars")
+    for totals in (volume.monthly_volume(rows)[["total_by_month"]], windows[["total_volume"]]):
+        assert sum(total or 0 for (total,) in tuples(totals)) == sum(row[2] or 0 for row in trades)
+
+    # Joining each bar to its window and folding the bars back is the long way to the same rows.
+    per_bar = with_own_window(rows, HotKeys.find(rows, ["symbol"]))
+    flagged = per_bar.withColumn("mutation_check", volume.window_flag())
+    assert tuples(one_row_per_window(flagged, *windows.columns[3:])) == tuples(windows)

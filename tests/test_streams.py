@@ -126,6 +126,16 @@ def test_a_correction_sends_only_its_own_month(spark, tmp_path):
     assert sent == [[(1, 2, 3, 0), (2, 1, 4, 0)], [(1, 2, 1, 2)]]
 
 
+def test_a_symbol_returns_to_the_leaderboard_with_all_its_volume(spark, tmp_path):
+    boards = []
+    for volumes in ({"A": 5, "B": 3, "C": 2}, {"C": 2}, {"B": 2}):
+        bars = [bar(day(1), symbol=symbol, volume=units) for symbol, units in volumes.items()]
+        feed(spark, bars).write.mode("append").parquet(f"{tmp_path}/intraday_bars.parquet")
+        board = live.volume_leaders_stream(spark, str(tmp_path), f"{tmp_path}/out", places=2)
+        boards.append([row[1:3] for row in tuples(board)])
+    assert boards == [[("A", 5), ("B", 3)], [("A", 5), ("C", 4)], [("A", 5), ("B", 5)]]
+
+
 def test_a_spike_is_reported_by_the_batch_that_brings_it(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     quiet = [bar(day(n), seq=n) for n in range(1, 6)]
