@@ -20,6 +20,7 @@ from barlytics.files import Files
 from barlytics.functions.bars import move, priced, rises, traded, trend_label
 from barlytics.operators.cleaning import current_daily, daily_series
 from barlytics.operators.spikes import LOOKBACK, with_spikes
+from barlytics.schemas import PRICES
 from barlytics.workspace import materialize
 
 # Enough regularization to settle features that happen to be constant or collinear.
@@ -159,6 +160,16 @@ class Forecast:
         scored = model.transform(vectors)
         return scored.select(*described, prediction.alias(self.output))
 
+    def predict(self, daily_feed: DataFrame, date: dt.date, model_dir: str) -> DataFrame:
+        """Predict each symbol's bar for a date yet to come, with the newest saved model."""
+        midnight = F.lit(date).cast("timestamp")
+        history = daily_feed.where(F.col("time") < midnight)
+        # No feature looks at a bar's own values, so any usable ones can stand in for them.
+        stand_in = {"time": midnight, **dict.fromkeys(("seq", "volume", *PRICES), F.lit(1))}
+        coming = history.select("symbol").distinct().withColumns(stand_in).to(history.schema)
+        examples = self.examples(history.union(coming)).where(F.col("bar_date") == date)
+        return self.score(examples, model_dir).select("symbol", "bar_date", self.output)
+
     def backtest(self, daily_feed: DataFrame, cutoff: dt.date, model_dir: str) -> DataFrame:
         """Train on the bars before ``cutoff``, and predict the rest with the saved model."""
         examples = materialize(self.examples(daily_feed))

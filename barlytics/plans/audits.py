@@ -38,7 +38,7 @@ def bar_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that were downloaded but never published, and the other way round."""
+    """The bars that were downloaded but never published, or published but never downloaded."""
     return quality.delivery_mismatches(*_downloaded_and_published(spark, data_dir))
 
 

@@ -44,7 +44,7 @@ class ParquetTable:
         self.compact_after = compact_after
         self._files = Files(spark, path)
         self._files.make_folder(path)
-        self._written: list[tuple[_Write, OwnFolder]] = []
+        self._written: dict[_Write, OwnFolder] = {}
         current = self._current()
         self._version = current[-1].version if current else -1
         self._upserts = sum(write.kind == _CHANGES for write in current)
@@ -110,7 +110,7 @@ class ParquetTable:
             folder.remove()
             return
         self._files.mark_complete(folder.path)
-        self._written.append((_Write(version, kind, folder.path), folder))
+        self._written[_Write(version, kind, folder.path)] = folder
         self._version = max(self._version, version)
         self._upserts = self._upserts + 1 if kind == _CHANGES else 0
         self._remove_own_old_writes()
@@ -122,12 +122,11 @@ class ParquetTable:
         return self.spark.read.schema(self.spec.schema).parquet(folder).isEmpty()
 
     def _remove_own_old_writes(self) -> None:
-        """Keep the last two full copies, so that a reader of the previous one can finish."""
-        full = [at for at, (write, _) in enumerate(self._written) if write.kind == _FULL]
+        """Keep the last two full versions: a reader or a repeated batch may need the older."""
+        full = sorted({write.version for write in self._written if write.kind == _FULL})
         if len(full) > 1:
-            for _, folder in self._written[: full[-2]]:
-                folder.remove()
-            del self._written[: full[-2]]
+            for write in [write for write in self._written if write.version < full[-2]]:
+                self._written.pop(write).remove()
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from barlytics.session import use_utc
 
 _BYTES_WORTH_A_TASK = 128 * 1024
 _SMALLEST_SPLIT = 4 * 1024 * 1024
+_FEW_TASKS = 4
 
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
@@ -46,13 +47,16 @@ def stream_files(
 def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows of one small file over all cores, ahead of parsing their text.
 
-    Spark sizes scan tasks by compressed bytes, and would leave such a file to one or two of them.
+    Spark sizes scan tasks by compressed bytes, and would leave such a file to very few of them.
     Larger files and folders already make enough tasks, and are never shuffled.
     """
-    files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    size = files.size(path) if files.is_file(path) else 0
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT / 2 else rows
+    files = Files(rows.sparkSession, path)
+    if not files.is_file(path):
+        return rows
+    size = files.size(path)
+    scan_tasks = 1 + size // _SMALLEST_SPLIT
+    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if scan_tasks <= _FEW_TASKS and tasks > scan_tasks else rows
 
 
 def read_table(

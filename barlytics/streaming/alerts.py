@@ -3,7 +3,8 @@
 Spark's arbitrary-state operators hand all of a key's rows in a batch to one Python task. These are
 batch handlers instead, so a busy symbol is pre-aggregated or sliced like anywhere else. What they
 must remember is a table with a version for each batch. A batch reads the version before its own,
-and so gives the same alerts when it is run again after a failure.
+and so gives the same alerts when it is run again after a failure. That table belongs with the
+query's checkpoint: a new checkpoint needs a new ``memory``.
 """
 
 from __future__ import annotations

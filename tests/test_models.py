@@ -16,7 +16,7 @@ from barlytics.models.segments import TRAITS, Segments
 from barlytics.plans import learning, learning_sql
 from barlytics.sinks.parquet import ParquetStore
 from barlytics.sources.tables import read_table
-from tests.build import bar, day, feed, frame
+from tests.build import bar, day, feed, frame, on
 from tests.compare import as_arrow, assert_matches_sql, tuples
 
 
@@ -85,6 +85,11 @@ def test_a_prediction_ignores_its_own_day_and_later_ones(spark, odd_dir, tmp_pat
     assert predictions(tampered) == pytest.approx(predictions(honest), rel=1e-4)
     assert all(0 <= value < math.inf for value in predictions(honest))
 
+    in_advance = tuples(forecast.predict(bars, on("2024-12-16"), str(tmp_path)))
+    afterwards = dict(tuples(tampered.where("bar_date = '2024-12-16'"), "symbol", forecast.output))
+    foreseen = {symbol: value for symbol, _, value in in_advance if symbol in afterwards}
+    assert len(afterwards) > 3 and afterwards == pytest.approx(foreseen)
+
 
 def test_without_history_a_forecast_falls_back_on_a_plain_guess(spark, tmp_path):
     bars = feed(spark, [bar(day(n), volume=n) for n in range(1, 8)])

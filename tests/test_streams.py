@@ -102,6 +102,12 @@ def test_a_resend_is_known_whatever_the_sign_of_its_zero_or_nan(spark, tmp_path)
     assert passed == [[(0.0,)], [(1.0,)]]
 
 
+def test_a_bounded_memory_of_resends_drops_what_it_can_no_longer_check(spark, tmp_path):
+    batches = [[bar(day(n)) for n in days] for days in ([20], [20], [1, 15, 20])]
+    bars = totals.without_resends(in_batches(spark, tmp_path, batches), remember_for="10 days")
+    assert emitted(bars, "time") == [[(day(20),)], [], [(day(15),)]]
+
+
 def test_monthly_volume_takes_every_late_bar(stragglers):
     sent = emitted(monthly_volume(stragglers), "total_by_month", mode="update")
     assert sent == [[(total,)] for total in (3, 7, 15, 31, 127, 255)]
@@ -148,6 +154,15 @@ def test_a_spike_is_reported_by_the_batch_that_brings_it(spark, tmp_path):
     assert alerts == [[], [], [(7, 100.0)]]
 
 
+def test_a_batch_that_is_tried_many_times_keeps_its_memory(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    watch = SpikeWatch(store, store)
+    for batch_no in (0, 1, 1, 1):
+        watch(feed(spark, [bar(day(batch_no), seq=batch_no)]), batch_no)
+    assert tuples(watch.recent.read(), "seq") == [(0,), (1,)]
+    assert tuples(watch.recent.read(as_of=0), "seq") == [(0,)]
+
+
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     watch = SilenceWatch(store, store)

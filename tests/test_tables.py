@@ -131,3 +131,16 @@ def test_loading_the_same_bars_again_changes_nothing(
     before = as_arrow(archive.read())
     assert tuples(load(spark, odd_dir, str(tmp_path)).select(column).distinct()) == second_time
     assert_same_table(as_arrow(archive.read()), before)
+
+
+@pytest.mark.parametrize(
+    "load, unusable",
+    [
+        (loads.keyed_upsert, "FROM daily_bars WHERE symbol IS NULL OR id IS NULL"),
+        (loads.archive_by_month, "FROM intraday_bars WHERE symbol IS NULL OR time IS NULL"),
+    ],
+)
+def test_rows_that_cannot_be_stored_are_set_aside_whole(spark, odd_dir, tmp_path, load, unusable):
+    load(spark, odd_dir, str(tmp_path))
+    aside = ParquetStore(spark, str(tmp_path)).table(loads.SET_ASIDE).read()
+    assert_matches_sql(aside, unusable, odd_dir)
