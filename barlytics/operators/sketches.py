@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.bars import bar_date, month_start, present, traded
 from barlytics.operators.cleaning import placed
 
-# An estimated quantile is off by about one part in this many, measured in rank.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size takes up to 50 KB, and misplaces a quantile by about 0.1% of the rows.
+_KLL_SIZE = 2000
+_MERGE_LANES = 64
 
 # HyperLogLog with 2^14 registers takes up to 16 KB, and has a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -20,22 +21,25 @@ _HLL_PRECISION = 14
 _TRACKED_SYMBOLS = 3000
 
 
-def quantiles(name: str, levels: Sequence[float]) -> Column:
-    """Aggregate to an array of estimated quantiles, each one of the column's own values."""
-    return F.percentile_approx(name, list(levels), QUANTILE_ACCURACY)
-
-
 def volume_quantiles(feed: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per symbol, the number of bars and an estimate ``p<percent>`` of each volume percentile."""
-    estimates = quantiles("volume", [percent / 100 for percent in percents])
-    return (
+    """Per symbol, the number of bars and an estimate ``p<percent>`` of each volume percentile.
+
+    Each estimate is one of the symbol's own volumes. A busy symbol gets a sketch from every scan
+    task, so these are merged in lanes first.
+    """
+    lanes = (
         feed.where(present("symbol") & traded())
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("bars"),
-            *[estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
-        )
+        .select("symbol", "volume")
+        .groupBy("symbol", (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+        .agg(F.kll_sketch_agg_bigint("volume", _KLL_SIZE).alias("sketch"))
     )
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch")
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in percents
+    ]
+    bars = F.kll_sketch_get_n_bigint("sketch").alias("bars")
+    return lanes.groupBy("symbol").agg(merged).select("symbol", bars, *estimates)
 
 
 def daily_symbol_sketches(feed: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.bars import bar_date, bar_month, present, rises, traded, trend_label
 from barlytics.operators.cleaning import newest, placed
-from barlytics.operators.sketches import quantiles
 from barlytics.operators.skew import HotKeys
 from barlytics.operators.volume import UNKNOWN
 from barlytics.schemas import BAR_FIELDS, PRICES
@@ -18,6 +17,9 @@ from barlytics.schemas import BAR_FIELDS, PRICES
 # A one-minute bar is overdue after its own minute and one more of allowed lateness.
 OVERDUE_MICROS = 120_000_000
 
+# An estimated quantile is off by at most one part in this many, measured in rank.
+_QUANTILE_ACCURACY = 2000
+
 
 def without_resends(feed: DataFrame, remember_for: str | None = None) -> DataFrame:
     """Each different bar once. A correction differs from the bar it corrects, and so gets through.
@@ -119,7 +121,7 @@ def corrected_monthly_volume(daily_feed: DataFrame) -> DataFrame:
 
 def arrival_delays(feed: DataFrame) -> DataFrame:
     """Per day of arrival, how many microseconds after their time the bars came in."""
-    estimates = quantiles("delay", [0.5, 0.99])
+    estimates = F.percentile_approx("delay", [0.5, 0.99], _QUANTILE_ACCURACY)
     return (
         feed.where(present("time"))
         .withColumn("delay", F.unix_micros("received_at") - F.unix_micros("time"))

@@ -33,6 +33,17 @@ def test_volume_quantiles(spark, data_dir):
             assert_near_in_rank(estimate, volumes, level)
 
 
+def test_volume_quantiles_of_a_symbol_that_is_in_every_task(spark):
+    count, base = 500_000, 2**60
+    bars = spark.range(count, numPartitions=100).selectExpr(
+        "'busy' AS symbol", f"{base} + 3 * id AS volume"
+    )
+    [(_, bars_counted, *estimates)] = tuples(sketches.volume_quantiles(bars))
+    assert bars_counted == count
+    for estimate, level in zip(estimates, (0.5, 0.9, 0.99), strict=True):
+        assert_near_in_rank(estimate, range(base, base + 3 * count, 3), level)
+
+
 def test_active_symbols(spark, data_dir):
     exact = duck(data_dir).sql(
         "SELECT grain, date_trunc(grain, time)::DATE, count(*), count(DISTINCT symbol) "
