@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Scores beyond this change no probability, and would overflow the odds.
-_LARGEST_SCORE = 60
+# More would overflow the odds. A word with the largest score is certain whatever its neighbours.
+_LARGEST_SCORE, _LARGEST_COUPLING = 150, 50
 
 
 def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -44,7 +44,7 @@ class Marginals:
 def forward_backward(scores: np.ndarray, coupling: float, follows: np.ndarray) -> Marginals:
     """``follows`` is false at the first word of each text, where the chain starts afresh."""
     own = np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE))
-    bond = np.exp(np.clip(coupling, -_LARGEST_SCORE, _LARGEST_SCORE))
+    bond = np.exp(np.clip(coupling, -_LARGEST_COUPLING, _LARGEST_COUPLING))
     linked = follows.astype(float)
     linked_back = np.roll(linked, -1)[::-1]
     # The odds of being on, given the words up to this one and given those from this one on.
