@@ -8,9 +8,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.frames import map_batches, rows_named, sha256, single_spaced, stored, whole_text
+from barlytics.llm.frames import (
+    looked_up,
+    map_batches,
+    rows_named,
+    sha256,
+    single_spaced,
+    stored,
+    whole_text,
+)
 from barlytics.llm.words import as_lists
-from barlytics.operators.skew import salted_join
 
 _LEAD_BYTES = 16
 _RUN = "doc_ids array<bigint>, digest binary, open_content binary"
@@ -61,7 +68,7 @@ def _whole_groups(runs: DataFrame) -> DataFrame:
         F.sum("group_size").alias("group_size"),
         F.min_by("run", F.struct(F.isnull("keep_id"), "keep_id", "run")).alias("keep_run"),
     )
-    joined = salted_join(opened.drop("keep_id", "group_size"), groups, ["open_content"], "run")
+    joined = looked_up(opened.drop("keep_id", "group_size"), groups, ["open_content"], "run")
     return closed.unionByName(joined)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barlytics.operators.skew import constant
+from barlytics.operators.skew import constant, salted_join
 from barlytics.session import fallback_settings
 from barlytics.workspace import materialize
 
@@ -54,6 +54,17 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def looked_up(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup of one row per key, with their hot keys salted by ``spread_by``.
+
+    The lookup is stored first. Spark then knows its size, and is free to split any partition that
+    is still uneven, which it may not do right after an aggregation.
+    """
+    return salted_join(rows, stored(lookup), on, spread_by, how)
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Keep Arrow batches small, unless the user has chosen a size. Plans read it when they run."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:

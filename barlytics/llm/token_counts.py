@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlytics.files import Files
 from barlytics.llm.bpe import TOKEN_ID
 from barlytics.llm.frames import (
+    looked_up,
     map_batches,
     readable_text,
     sha256,
@@ -19,7 +20,6 @@ from barlytics.llm.frames import (
     whole_text,
 )
 from barlytics.llm.tokens import Encoder
-from barlytics.operators.skew import salted_join
 
 _ENTRY = "digest binary, n_tokens bigint"
 
@@ -70,6 +70,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     if not misses.isEmpty():
         cache.append(map_batches(texts_of(misses, docs, content), count, _ENTRY))
 
-    counts = stored(lookups.join(cache.read(), "digest").distinct())
-    counted = salted_join(keyed, counts, ["digest"], spread_by="doc_id")
+    counts = lookups.join(cache.read(), "digest").distinct()
+    counted = looked_up(keyed, counts, ["digest"], spread_by="doc_id")
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")

@@ -10,9 +10,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.frames import stored
+from barlytics.llm.frames import looked_up, stored
 from barlytics.llm.url_templates import TreeSettings, learn_templates, path_shape
-from barlytics.operators.skew import constant, salted_join
+from barlytics.operators.skew import constant
 
 # The trades that web spam most often advertises, and the word itself.
 SPAM_TERMS = "adult bets betting casino lottery payday pills porn spam viagra xxx".split()
@@ -65,7 +65,7 @@ def judge_urls(
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad"))
     urls = stored(urls.withColumn("shape", path_shape(F.col("path"))))
-    judged = salted_join(urls, learn_templates(urls, settings), ["host", "shape"], "page_id")
+    judged = looked_up(urls, learn_templates(urls, settings), ["host", "shape"], "page_id")
     learned = F.when(F.col("rejected"), "block").otherwise("allow")
     return judged.withColumn("rule", longest_rule(rules, F.col("host"), F.col("path"))).select(
         "page_id",

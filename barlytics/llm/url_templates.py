@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.frames import stored
-from barlytics.operators.skew import salted_join
+from barlytics.llm.frames import looked_up, stored
 
 _COUNTS = ("urls", "labelled", "bad")
 # Branches that stand out from their parent are grouped by which fifth their bad share is in.
@@ -85,7 +84,7 @@ def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
 def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Move each path that has a segment at this level to the child that takes it."""
     paths = paths.withColumn("segment", F.get("segments", level))
-    joined = salted_join(paths, _children(paths, settings), ["host", "node"], "shape", "left")
+    joined = looked_up(paths, _children(paths, settings), ["host", "node"], "shape", "left")
     segment = F.col("segment")
     named = F.filter("children", lambda child: F.array_contains(child["names"], segment))
     wildcard = F.filter(
@@ -115,7 +114,7 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     root = _node(F.lit("/"), F.lit(0.0), settings).alias("node")
     roots = paths.groupBy("host").agg(*_sums()).select("host", root)
     depth = paths.agg(F.max(F.size("segments"))).first()[0] or 0
-    paths = stored(salted_join(paths, roots, ["host"], "shape"))
+    paths = stored(looked_up(paths, roots, ["host"], "shape"))
     for level in range(depth):
         paths = stored(_descend(paths, level, settings))
     rejected = F.col("node.purity") >= settings.max_purity
