@@ -10,11 +10,13 @@ because the typed reader lets too much through, such as a number for a time or `
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlytics.functions.bars import TIME_FORMAT, any_of, or_false
-from barlytics.functions.text import matches, parse_iso_time
+from barlytics.functions.bars import TIME_FORMAT, any_of, finite
+from barlytics.functions.text import matches, parse_iso_time, parse_whole_number
 from barlytics.schemas import BAR_FIELDS, PRICES
 
 _INTEGER = r"-?(?:0|[1-9]\d{0,17})"
@@ -27,14 +29,24 @@ _USUAL_VALUES = {
 _USUAL_FIELDS = ", ?".join(f'"{name}": ?{value}' for name, value in _USUAL_VALUES.items())
 
 _UNTYPED = f"array<struct<{', '.join(f'{name}: variant' for name in BAR_FIELDS)}>>"
+_SPELLED = ", ".join(f"{name} string" for name in BAR_FIELDS)
+
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# A number so large that it is read back as infinity, with the sign that was matched.
+_HUGE = r":$1\1e999,"
 
+# All that lies before the next bare value, strings taken whole, and then that value.
+_NEXT_BARE_VALUE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\w.+-]++)*+)([\w.+-]++)'
 
-def to_text() -> Column:
-    """The bar's fields as a JSON object. Nulls are written out, and times cut to whole seconds."""
-    options = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
-    text = F.to_json(F.struct(*BAR_FIELDS), options)
-    # Spark quotes NaN and the infinities, but on the wire a quoted price is a mistyped one.
-    return F.regexp_replace(text, r':"(NaN|-?Infinity)",', ":$1,")
+
+def to_text(*extra: Column, time_format: str = TIME_FORMAT) -> Column:
+    """The bar's fields and any ``extra`` ones as a JSON object. Nulls are written out."""
+    options = {"timestampFormat": time_format, "timeZone": "UTC", "ignoreNullFields": "false"}
+    text = F.to_json(F.struct(*BAR_FIELDS, *extra), options)
+    # Spark quotes NaN and the infinities, but on the wire a price is a number or a bare NaN.
+    bare = F.regexp_replace(F.regexp_replace(text, ':"NaN",', ":NaN,"), ':"(-?)Infinity",', _HUGE)
+    return F.when(finite(*PRICES), text).otherwise(bare)
 
 
 def as_text(name: str) -> Column:
@@ -63,37 +75,57 @@ def from_cells(cells: Column) -> Column:
     )
 
 
-def from_any_text(text: Column) -> Column:
-    """A struct of the bar's fields and ``mistyped``, or null unless the text is one JSON object."""
-    # On its own the parser stops at the end of an object, and overlooks whatever follows. Inside an
-    # array, that is either an error or one element too many.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda has it computed once, and not once per use."""
+    return F.transform(F.array(value), use)[0]
+
+
+def from_any_text(text: Column, repair: bool = False) -> Column:
+    """A struct of the bar's fields and ``mistyped``, or null unless the text is one JSON object.
+
+    With ``repair``, numbers may be in quotes, and a whole volume may have a fraction or exponent.
+    """
+    # On its own the parser stops at the end of an object, and overlooks whatever follows. So the
+    # text is put in an array, before a seal that it cannot forge because it is its own digest.
+    seal = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"id":"'), seal, F.lit('"}]'))
     parsed = F.from_json(wrapped, _UNTYPED, {"allowSingleQuotes": "false"})
+    # Parsing loses how a bare value was written, so a second parse sees those in quotes.
+    spelled = F.from_json(F.regexp_replace(text, _NEXT_BARE_VALUE, '$1"$2"'), _SPELLED)
 
     def checked(elements: Column) -> Column:
-        is_whole = (F.size(elements) == 2) & elements[0].isNotNull() & elements[1].isNull()
-        return F.when(is_whole, _from_untyped(elements[0], text))
+        is_sealed = (F.size(elements) == 2) & (F.get(elements, 1)["id"].try_cast("string") == seal)
+        given = F.get(elements, 0)
+        fields = _once(spelled, lambda spelling: _from_untyped(given, spelling, repair))
+        return F.when(is_sealed & given.isNotNull(), fields)
 
-    # Passing it through a lambda has the text parsed once, and not once per use.
-    return F.transform(F.array(parsed), checked)[0]
+    return _once(parsed, checked)
 
 
-def _from_untyped(given: Column, text: Column) -> Column:
+def _from_untyped(given: Column, spelling: Column, repair: bool) -> Column:
     kinds = {name: F.schema_of_variant(given[name]) for name in BAR_FIELDS}
 
-    def typed(name: str, allowed: str, data_type: str) -> Column:
-        return F.when(kinds[name].rlike(f"^({allowed})"), given[name].try_cast(data_type))
+    def is_of(name: str, allowed: str) -> Column:
+        return kinds[name].rlike(f"^({allowed})")
 
-    # A parsed fraction has lost its spelling, so such an id is taken from the text.
-    id_as_written = F.regexp_extract(text, r'"id"\s*:\s*([\w.+-]+)', 1)
+    def price(name: str) -> Column:
+        is_bare, is_number = is_of(name, "BIGINT|DECIMAL|DOUBLE"), matches(spelling[name], JSON_NUMBER)
+        is_price = (is_number & (is_bare | repair)) | (is_bare & (spelling[name] == "NaN"))
+        return F.when(is_price, spelling[name].try_cast("float"))
+
+    volume = F.when(is_of("volume", "BIGINT"), spelling["volume"].try_cast("bigint"))
+    if repair:
+        is_number = matches(spelling["volume"], JSON_NUMBER)
+        volume = volume.when(is_number, parse_whole_number(spelling["volume"]))
     fields = {
-        "time": parse_iso_time(given["time"].try_cast("string")),
-        **{name: typed(name, "BIGINT|DECIMAL|DOUBLE", "float") for name in PRICES},
-        "volume": typed("volume", "BIGINT", "bigint"),
-        "id": typed("id", "STRING|BIGINT", "string").when(
-            kinds["id"].rlike("^(DECIMAL|DOUBLE)"), id_as_written
-        ),
+        "time": parse_iso_time(spelling["time"]),
+        **{name: price(name) for name in PRICES},
+        "volume": volume,
+        "id": F.when(is_of("id", "STRING") | matches(spelling["id"], JSON_NUMBER), spelling["id"]),
     }
-    lost = any_of(value.isNull() & (kinds[name] != "VOID") for name, value in fields.items())
+    lost = any_of(
+        value.isNull() & spelling[name].isNotNull() & ~kinds[name].eqNullSafe("VOID")
+        for name, value in fields.items()
+    )
     named = [value.alias(name) for name, value in fields.items()]
-    return F.struct(*named, or_false(lost).alias("mistyped"))
+    return F.struct(*named, lost.alias("mistyped"))

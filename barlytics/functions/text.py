@@ -54,6 +54,22 @@ def parse_volume(cell: Column) -> Column:
     )
 
 
+def parse_whole_number(number: Column) -> Column:
+    """A decimal number, with or without an exponent, if it is exactly a 64-bit integer.
+
+    It is whole if its last digit other than 0 lies before the point, once the exponent has moved
+    that. This is read from the text, since any cast would round a tiny fraction away.
+    """
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, r"\A(-?)(\d++)\.?(\d*+)[eE]?(.*)", group) for group in (1, 2, 3, 4)
+    )
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    zeros = F.length(whole) + shift - F.length(digits)
+    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when(digits == "", 0).when(zeros.between(0, 18), written_out.try_cast("bigint"))
+
+
 CELL_PARSERS = {
     "time": parse_time,
     "open": parse_price,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions import payload
+from barlytics.functions.bars import bar_id, present
 from barlytics.schemas import BAR_FIELDS
 
 
@@ -19,18 +20,21 @@ def encode(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 @cache
-def _bar() -> Column:
+def _bar(repair: bool) -> Column:
     """Built once, as putting it together takes hundreds of calls to the JVM."""
     text, cells = F.col("_text"), F.col("_cells")
-    return F.when(cells.isNull(), payload.from_any_text(text)).otherwise(payload.from_cells(cells))
+    parsed = payload.from_any_text(text, repair)
+    return F.when(cells.isNull(), parsed).otherwise(payload.from_cells(cells))
 
 
-def decode(messages: DataFrame, symbol: str | None = None) -> DataFrame:
+def decode(messages: DataFrame, symbol: str | None = None, repair: bool = False) -> DataFrame:
     """Add ``symbol``, the bar's fields and a ``status`` to each message. No row is lost.
 
     The status is ``empty`` for a null or blank value, ``malformed`` for anything else that is not
     one JSON object, ``mistyped`` when a field has the wrong type, and otherwise ``ok``. A mistyped
     field is null while the others keep their values. The symbol is the key, unless one is given.
+
+    With ``repair``, a number in quotes and a whole volume such as ``3.0`` are not mistyped.
     """
     text = F.col("_text")
     status = (
@@ -42,7 +46,7 @@ def decode(messages: DataFrame, symbol: str | None = None) -> DataFrame:
     return (
         messages.select("*", payload.as_text("value").alias("_text"))
         .select("*", payload.usual_cells(text).alias("_cells"))
-        .select("*", _bar().alias("_bar"))
+        .select("*", _bar(repair).alias("_bar"))
         # After a plain projection, the optimizer would copy the parsing into every later filter.
         .select("*", F.inline_outer(F.array("_bar")))
         .select(
@@ -79,3 +83,13 @@ def accepted(screened: DataFrame) -> DataFrame:
 def rejected(screened: DataFrame) -> DataFrame:
     """The unusable messages as they came, with the reason."""
     return screened.where(F.col("reason").isNotNull()).drop("symbol", *BAR_FIELDS)
+
+
+def repaired(refused: DataFrame) -> DataFrame:
+    """Add to rejected messages their bar after every certain repair, and whether it ``is_usable``.
+
+    Besides what :func:`decode` repairs, a missing id becomes the date of the bar's time.
+    """
+    bars = decode(refused, repair=True).withColumn("id", F.coalesce("id", bar_id()))
+    is_usable = (F.col("status") == "ok") & present("symbol", "time")
+    return bars.withColumn("is_usable", is_usable).drop("status")

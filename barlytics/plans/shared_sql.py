@@ -24,9 +24,9 @@ def placed(table: str, usable: str = "true") -> str:
     return f"(SELECT * FROM {table} WHERE symbol IS NOT NULL AND time IS NOT NULL AND {usable})"
 
 
-def current_daily(usable: str = "true") -> str:
+def current_daily(usable: str = "true", table: str = "daily_bars") -> str:
     return f"""(
-        SELECT *, time::DATE AS bar_date FROM {placed("daily_bars", usable)}
+        SELECT *, time::DATE AS bar_date FROM {placed(table, usable)}
         QUALIFY row_number() OVER (PARTITION BY symbol, time::DATE ORDER BY seq DESC) = 1)"""
 
 
@@ -95,6 +95,7 @@ DOWNLOADS = f"""(
 _JSON_NUMBER = "'DOUBLE', 'BIGINT', 'UBIGINT'"
 _JSON_PRICES = ", ".join(
     f"""CASE WHEN json_type(body, '{name}') IN ({_JSON_NUMBER})
+                  AND (body ->> '{name}') NOT ILIKE '%inf%'
              THEN try_cast(body ->> '{name}' AS FLOAT) END AS {name}"""
     for name in PRICES
 )

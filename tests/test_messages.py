@@ -17,12 +17,19 @@ PAYLOADS = [
     (b'{"time": "2024-01-02T07:00+07:00"}', "ok", {"time": day(2)}),
     (b'{"time": "2024-01-02 00:00:00.25Z"}', "ok", {"time": at("2024-01-02 00:00:00.25")}),
     (b' {\n"volume":3000000000, "Open": 1, "x": {"open": "1"}}\n', "ok", {"volume": 3 * 10**9}),
-    (b'{"open": 2, "high": Infinity, "low": null}', "ok", {"open": 2.0, "high": INF}),
+    (b'{"open": 2, "high": 1e999, "low": null}', "ok", {"open": 2.0, "high": INF}),
     (b'{"id": 20240102}', "ok", {"id": "20240102"}),
     (b'{"id": 20240102.0}', "ok", {"id": "20240102.0"}),
     (b'{"id": "true", "note": "}"}', "ok", {"id": "true"}),
     (b'{"id": "", "_corrupt": "x"}', "ok", {"id": ""}),
     (b"{}", "ok", {}),
+    (b'{"meta":{"id":7},"time":"2024-01-02","id":1.50}', "ok", {"time": day(2), "id": "1.50"}),
+    (rb'{"note": "\"id\": 7 \\", "id": 1e2}', "ok", {"id": "1e2"}),
+    (b'{"note": {"a": 1, "a": 2}, "id": "null"}', "ok", {"id": "null"}),
+    (b'{"note": "' + rb"long \" " * 50_000 + b'", "id": 5}', "ok", {"id": "5"}),
+    (b'{"open": +INF, "high": Infinity, "low": -Infinity, "close": 2}', "mistyped", {"close": 2.0}),
+    (b'{"id":{"a":1,"a":2},"open":1}', "mistyped", {"open": 1.0}),
+    (b'{"id": NaN}', "mistyped", {}),
     (b'{"open": "1.5", "close": 2}', "mistyped", {"close": 2.0}),
     (b'{"open": "NaN", "close": 2}', "mistyped", {"close": 2.0}),
     (b'{"open": {"a": [1]}, "close": 2}', "mistyped", {"close": 2.0}),
@@ -40,6 +47,8 @@ PAYLOADS = [
     (b'{"open": 1}, {"open": 2}', "malformed", {}),
     (b'{"open": 1}]', "malformed", {}),
     (b'[{"open": 1}]', "malformed", {}),
+    (b'{"time":"2024-03-05","id":"x"},null] junk', "malformed", {}),
+    (b'{"id":"x"},{"id":"forged"}] junk', "malformed", {}),
     (b"{'open': 1}", "malformed", {}),
     (b'{"id": "\xff"}', "malformed", {}),
     (b"null", "malformed", {}),
@@ -101,7 +110,7 @@ def test_a_message_has_every_field_in_order_and_bare_numbers(spark):
     assert json.loads(value, object_pairs_hook=list, parse_constant=lambda word: [word]) == [
         ("time", "2024-01-02 03:04:05"),
         ("open", ["NaN"]),
-        ("high", ["Infinity"]),
+        ("high", INF),
         ("low", None),
         ("close", 1.5),
         ("volume", 100),
