@@ -18,6 +18,8 @@ from barlytics.workspace import materialize
 # Symbols that share nothing but the market's own move are about this similar.
 _BACKGROUND_SIMILARITY = 0.3
 
+_BAND_WIDTHS = range(6, 33)
+
 
 def peer_pairs(
     daily_feed: DataFrame,
@@ -79,22 +81,21 @@ def bands_for_recall(bits: int, min_similarity: float, recall: float) -> int:
 def cheapest_bits(symbols: int, min_similarity: float, recall: float, block_symbols: int) -> int:
     """The band width that ships each series to the fewest tiles.
 
-    Wider bands make smaller buckets but need more bands. For a small market the answer is 0: one
-    bucket, and no pair missed.
+    Wider bands make smaller buckets but need more bands. The recall is the same at any width.
     """
 
     def copies(bits: int) -> float:
         bucket = symbols * _same_side_chance(_BACKGROUND_SIMILARITY) ** bits
         return bands_for_recall(bits, min_similarity, recall) * max(1, bucket / block_symbols)
 
-    return min(range(33), key=copies)
+    return min(_BAND_WIDTHS, key=copies)
 
 
 def similar_pairs(
     daily_feed: DataFrame,
     min_similarity: float = 0.8,
     min_days: int = 60,
-    recall: float = 0.99,
+    recall: float = 0.999,
     bits: int | None = None,
     block_symbols: int = tiles.BLOCK_SYMBOLS,
 ) -> DataFrame:
@@ -110,12 +111,8 @@ def similar_pairs(
     )
     if bits is None:
         bits = cheapest_bits(series.count(), min_similarity, recall, block_symbols)
-    if bits:
-        bands = bands_for_recall(bits, min_similarity, recall)
-        hashed = materialize(with_buckets(series, bits, bands))
-        series = hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    else:
-        series = series.withColumn("bucket", F.lit(0))
+    hashed = materialize(with_buckets(series, bits, bands_for_recall(bits, min_similarity, recall)))
+    series = hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
     kernel = partial(tiles.cosine_kernel, min_similarity=min_similarity)
     found = tiles.compare_within_groups(
         series, "bucket", kernel, ("similarity double",), block_symbols

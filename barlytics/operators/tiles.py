@@ -128,21 +128,24 @@ def compare_within_groups(
     )
 
 
-def _shifted(block: Block) -> np.ndarray:
+def _shifted(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """Each series less its own first value: correlations stay, and a constant becomes exactly 0."""
-    first = np.take_along_axis(block.values, block.seen.argmax(axis=1)[:, None], axis=1)
-    return (block.values - first) * block.seen
+    first = np.take_along_axis(values, seen.argmax(axis=1)[:, None], axis=1)
+    return (values - first) * seen
 
 
-def _pair_correlation(tile: Tile, row: int, column: int) -> float:
-    common = (tile.left.seen[row] * tile.right.seen[column]) > 0
-    x, y = tile.left.values[row, common], tile.right.values[column, common]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
+def _pair_correlations(tile: Tile, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The correlations of these pairs from their centred values, or NaN where one is constant."""
+    common = tile.left.seen[rows] * tile.right.seen[columns]
+    shifted = (_shifted(tile.left.values[rows], common), _shifted(tile.right.values[columns], common))
+    x, y = (one - common * (one.sum(axis=1) / common.sum(axis=1))[:, None] for one in shifted)
+    with np.errstate(invalid="ignore"):
+        return (x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
 
 
 def _pearson(tile: Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """For each pair, its number of common dates and its correlation on them, or NaN."""
-    x, y = _shifted(tile.left), _shifted(tile.right).T
+    x, y = _shifted(tile.left.values, tile.left.seen), _shifted(tile.right.values, tile.right.seen).T
     x_seen, y_seen = tile.left.seen, tile.right.seen.T
     days = x_seen @ y_seen
     x_sum, y_sum = x @ y_seen, x_seen @ y
@@ -153,8 +156,10 @@ def _pearson(tile: Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
 
     # Where the subtraction cancelled most digits, the pair is worked out again from its values.
     cancelled = (x_spread < 1e-5 * x_squares) | (y_spread < 1e-5 * y_squares)
-    for row, column in np.argwhere(cancelled & tile.pairs & (days >= min_days)):
-        correlation[row, column] = _pair_correlation(tile, row, column)
+    doubtful = np.argwhere(cancelled & tile.pairs & (days >= min_days))
+    for first in range(0, len(doubtful), BLOCK_SYMBOLS):
+        rows, columns = doubtful[first : first + BLOCK_SYMBOLS].T
+        correlation[rows, columns] = _pair_correlations(tile, rows, columns)
     return days.astype(np.int64), correlation.clip(-1, 1)
 
 

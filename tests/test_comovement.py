@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -24,10 +25,14 @@ def test_small_tiles_lose_and_repeat_no_pair(spark, sample_dir, compare, sql):
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
-def test_a_small_market_is_searched_in_full(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    found = market.approx_similar_symbols(spark, data_dir)
-    assert_matches_sql(found, market_sql.ALL_SIMILAR_SYMBOLS, data_dir)
+def test_the_job_hashes_even_a_small_market_and_keeps_its_recall(spark, request, monkeypatch, data):
+    data_dir, hashing = request.getfixturevalue(data), Mock(wraps=comovement.with_buckets)
+    monkeypatch.setattr(comovement, "with_buckets", hashing)
+    found = tuples(market.approx_similar_symbols(spark, data_dir))
+    rows = duck(data_dir).sql(market_sql.ALL_SIMILAR_SYMBOLS).fetchall()
+    wanted = {row[:2]: row[2] for row in rows}
+    assert hashing.called and 0 < 0.9 * len(wanted) <= len(found) <= len(wanted)
+    assert [row[2] for row in found] == pytest.approx([wanted[row[:2]] for row in found])
 
 
 def test_hashing_finds_nearly_all_similar_pairs_and_no_others(spark, sample_dir):
@@ -41,7 +46,7 @@ def test_hashing_finds_nearly_all_similar_pairs_and_no_others(spark, sample_dir)
 
 def test_bands_widen_as_the_market_grows():
     widths = [comovement.cheapest_bits(10**power, 0.8, 0.99, 1000) for power in (3, 5, 7)]
-    assert widths[0] == 0 < widths[1] < widths[2]
+    assert 0 < widths[0] < widths[1] < widths[2]
 
 
 def tile_of(series: dict[str, list]) -> tiles.Tile:
