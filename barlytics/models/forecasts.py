@@ -144,7 +144,7 @@ class Forecast:
         files.mark_complete(path)
 
     def score(self, examples: DataFrame, model_dir: str) -> DataFrame:
-        """Predict with the newest saved model."""
+        """Predict with the newest saved model, or guess if there was nothing to train one on."""
         described = [name for name in examples.columns if name not in ("label", "features")]
         saved = Files(examples.sparkSession, model_dir).complete_folders(model_dir)
         if not saved:
@@ -162,6 +162,8 @@ class Forecast:
 
     def predict(self, daily_feed: DataFrame, date: dt.date, model_dir: str) -> DataFrame:
         """Predict each symbol's bar for a date yet to come, with the newest saved model."""
+        if not Files(daily_feed.sparkSession, model_dir).complete_folders(model_dir):
+            raise FileNotFoundError(f"no model has been saved in {model_dir}")
         midnight = F.lit(date).cast("timestamp")
         history = daily_feed.where(F.col("time") < midnight)
         # No feature looks at a bar's own values, so any usable ones can stand in for them.

@@ -68,8 +68,11 @@ def standardized_series(daily_feed: DataFrame) -> DataFrame:
     )
 
 
-def fit(series: DataFrame, max_steps: int = 50, tolerance: float = 1e-3) -> HiddenMarkov:
-    """Improve the model until the log likelihood per day gains less than ``tolerance``."""
+def fit(series: DataFrame, max_steps: int = 1000, tolerance: float = 1e-3) -> HiddenMarkov:
+    """Improve the model until the log likelihood per day gains less than ``tolerance``.
+
+    Raises if that takes more than ``max_steps``.
+    """
     model, best = _FIRST_GUESS, -np.inf
     for _ in range(max_steps):
         totals = (
@@ -83,13 +86,13 @@ def fit(series: DataFrame, max_steps: int = 50, tolerance: float = 1e-3) -> Hidd
         for name, _, total in sorted(totals.collect()):
             counts.setdefault(name, []).append(total)
         if not counts:
-            break
+            return model
         model = model.refit(counts)
         log_likelihood, days = counts["likelihood"]
         if log_likelihood / days - best < tolerance:
-            break
+            return model
         best = log_likelihood / days
-    return model
+    raise RuntimeError(f"the regime model has not settled after {max_steps} steps")
 
 
 def save(model: HiddenMarkov, store: Store) -> None:

@@ -185,3 +185,15 @@ def test_every_usable_day_gets_a_regime(spark, odd_dir):
     facts = learning_sql.MARKET_REGIMES_FACTS
     rows = run_checked(learning.market_regimes, facts, spark, odd_dir, "regime", "p_turbulent")
     assert rows.p_turbulent.between(0, 1).all() and set(rows.regime) <= set(regimes.REGIMES)
+
+
+def test_a_regime_fit_that_has_not_settled_says_so(spark, small_dir):
+    series = regimes.standardized_series(read_table(spark, small_dir, "daily_bars"))
+    with pytest.raises(RuntimeError, match="not settled after 2 steps"):
+        regimes.fit(series, max_steps=2)
+
+
+def test_predicting_without_a_saved_model_is_an_error(spark, small_dir, tmp_path):
+    bars = read_table(spark, small_dir, "daily_bars")
+    with pytest.raises(FileNotFoundError, match="no model"):
+        forecasts.NEXT_TREND.predict(bars, on("2024-12-16"), f"{tmp_path}/mistyped")
