@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB", help="see the list command")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--save", help="write the result to this new folder instead of showing it")
-    _add_pairs(run, "--set", "a parameter of the job, such as out_dir or interval")
+    _add_pairs(run, "--set", "a parameter of the job, such as out_dir, topic or store")
     run.set_defaults(action=_run)
     return parser
 
@@ -94,10 +94,10 @@ def _jdbc_options(arguments: argparse.Namespace) -> dict[str, str]:
     return dict(arguments.jdbc) | ({"password": password} if password else {})
 
 
-def _store(spark: SparkSession, arguments: argparse.Namespace) -> Store:
-    if arguments.tables.startswith("jdbc:"):
-        return Database(spark, arguments.tables, _jdbc_options(arguments))
-    return ParquetStore(spark, arguments.tables)
+def _store(spark: SparkSession, address: str, arguments: argparse.Namespace) -> Store:
+    if address.startswith("jdbc:"):
+        return Database(spark, address, _jdbc_options(arguments))
+    return ParquetStore(spark, address)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -110,7 +110,7 @@ def _list(_: argparse.Namespace) -> None:
 def _publish(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     topic = open_topic(arguments.topic, **dict(arguments.topic_option))
-    store = _store(spark, arguments)
+    store = _store(spark, arguments.tables, arguments)
     publish_downloads(
         spark, arguments.history, topic, store, arguments.strict, arguments.changes_only
     )
@@ -121,7 +121,7 @@ def _consume(arguments: argparse.Namespace) -> None:
     consumer = Consumer(
         spark,
         open_topic(arguments.topic, **dict(arguments.topic_option)),
-        _store(spark, arguments),
+        _store(spark, arguments.tables, arguments),
         arguments.progress,
         [_RESULTS[name] for name in arguments.result] if arguments.result else CHART_RESULTS,
         arguments.lateness,
@@ -142,6 +142,10 @@ def _run(arguments: argparse.Namespace) -> None:
             raise SystemExit(f"{arguments.job} takes {known}, not {name}")
         chosen[name] = _FROM_TEXT.get(type(defaults[name]), str)(text)
     spark = _session(arguments)
+    if "topic" in chosen:
+        chosen["topic"] = open_topic(chosen["topic"])
+    if "store" in chosen:
+        chosen["store"] = _store(spark, chosen["store"], arguments)
     with progress_logged(spark):
         result = job(spark, arguments.data, **chosen)
     if arguments.save:

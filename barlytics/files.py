@@ -6,7 +6,6 @@ They go through Hadoop's file system API, so they work on any storage that Spark
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,8 +25,7 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -40,10 +38,6 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """The paths that match the pattern, sorted by name."""
         matches = self._fs.globStatus(self._path(pattern)) or []
@@ -52,10 +46,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def copy(self, source: str, target: str) -> None:
-        self._hadoop.fs.FileUtil.copy(
-            self._fs, self._path(source), self._fs, self._path(target), False, self._fs.getConf()
-        )
+    def move(self, source: str, target: str) -> None:
+        """Give a folder a name that is not taken."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}")
 
     def mark_complete(self, folder: str) -> None:
         """Declare a folder fully written. One that a failed job left behind lacks this mark."""
@@ -70,24 +64,6 @@ class Files:
         last = max(map(folder_number, self.complete_folders(parent)), default=-1)
         return numbered_folder(parent, last + 1)
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
-
-    def read_text(self, path: str) -> str:
-        with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def modified_millis(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
-    def set_modified_millis(self, path: str, millis: int) -> None:
-        self._fs.setTimes(self._path(path), millis, -1)
-
     def new_folder(self, path: str) -> OwnFolder:
         """Create a folder that does not exist yet."""
         if self.exists(path):

@@ -58,6 +58,16 @@ def traded() -> Column:
     return F.col("volume") >= 0
 
 
+def exact_volume(name: str = "volume") -> Column:
+    """The sum of a group's volumes, in a type that no 64-bit volumes can overflow."""
+    return F.sum(F.col(name).cast("decimal(28,0)"))
+
+
+def summed_volume(name: str = "volume") -> Column:
+    """The sum of a group's volumes, or null beyond 64 bits: one absurd bar must not stop a stream."""
+    return exact_volume(name).try_cast("bigint")
+
+
 def as_double(name: str) -> Column:
     return F.col(name).cast("double")
 

@@ -21,7 +21,7 @@ def per_date(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows)
 
 
-def _open_days(calendar: DataFrame) -> DataFrame:
+def open_days(calendar: DataFrame) -> DataFrame:
     """Each open ``calendar_date`` with its ``day_no`` and the ``next_open`` date."""
     in_order = Window.orderBy("calendar_date")
     return calendar.where("is_open").select(
@@ -61,7 +61,7 @@ def _with_date(rows: DataFrame, days: DataFrame, name: str, day_no: str) -> Data
 
 def missing_days(daily_feed: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """The runs of trading days on which a listed symbol has no bar."""
-    days = _open_days(calendar)
+    days = open_days(calendar)
     expected = _with_day_range(listings, days, F.col("listed_on"), F.col("delisted_on"))
     seen = (
         placed(daily_feed)
@@ -94,7 +94,7 @@ def fill_closes(daily_feed: DataFrame, calendar: DataFrame) -> DataFrame:
 
     A day without a bar takes the last close before it and a volume of zero.
     """
-    days = _open_days(calendar)
+    days = open_days(calendar)
     next_date = F.lead("bar_date").over(daily_series())
     bars = current_daily(daily_feed, priced("close")).select(
         "symbol",

@@ -16,6 +16,7 @@ from barlytics.functions.bars import (
     month_start,
     priced,
     rises,
+    summed_volume,
     trend_label,
 )
 from barlytics.operators.cleaning import current_daily, current_intraday
@@ -29,7 +30,7 @@ def candle(order: str | Column = "time") -> list[Column]:
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", order).alias("close"),
-        F.sum("volume").alias("volume"),
+        summed_volume().alias("volume"),
         F.count("*").alias("bars"),
     ]
 

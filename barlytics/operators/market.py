@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.bars import as_double, present, priced, rises
-from barlytics.operators.calendar import per_date
+from barlytics.operators.calendar import open_days, per_date
 from barlytics.operators.cleaning import current_daily, daily_moves, daily_series
 
 
@@ -70,3 +70,31 @@ def betas(daily_feed: DataFrame, min_days: int = 20) -> DataFrame:
         )
         .where(F.col("days") >= min_days)
     )
+
+
+def trend_following(daily_feed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per open date, what holding the previous open date's Up symbols earned, beside the market.
+
+    Holdings are equal and cost nothing. A date without holdings or without bars earns 0.
+    """
+    days = open_days(calendar).selectExpr("calendar_date AS bar_date", "day_no")
+    move, is_held = F.col("move"), F.col("is_held")
+    up_day = F.when(move > 0, F.col("day_no"))
+    earned = (
+        daily_moves(daily_feed)
+        .join(per_date(days), "bar_date")
+        .withColumn("is_held", F.lag(up_day).over(daily_series()) == F.col("day_no") - 1)
+        .groupBy("bar_date")
+        .agg(
+            F.count_if(is_held).alias("positions"),
+            F.count_if(is_held & (move > 0)).alias("winners"),
+            F.avg(F.when(is_held, move)).alias("strategy_return"),
+            F.avg(move).alias("market_return"),
+        )
+    )
+    # By now there is one row per date, so this window needs no partitions.
+    values = {
+        f"{name}_value": F.product(1 + F.col(f"{name}_return")).over(Window.orderBy("bar_date"))
+        for name in ("strategy", "market")
+    }
+    return days.select("bar_date").join(earned, "bar_date", "left").fillna(0).withColumns(values)

@@ -15,8 +15,10 @@ from barlytics.functions.bars import (
     SPIKE_FACTOR,
     bar_month,
     day_average,
+    exact_volume,
     month_start,
     spike_flag,
+    summed_volume,
     traded,
     trend_label,
 )
@@ -33,7 +35,7 @@ UNKNOWN = "unknown"
 def monthly_volume(bars: DataFrame, *extra: Column, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Volume per month of the year, all years together, plus any ``extra`` aggregates."""
     by_month = bars.groupBy(*keys, bar_month().alias("month"))
-    return by_month.agg(F.sum("volume").alias("total_by_month"), *extra)
+    return by_month.agg(summed_volume().alias("total_by_month"), *extra)
 
 
 def yearly_monthly_volume(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -50,9 +52,9 @@ def window_volume(
     """Bar count, volume total and mean per window, five days by default, plus any ``extra``."""
     return bars.groupBy(*keys, tumbling_window() if window is None else window).agg(
         F.count("*").alias("bars"),
-        F.sum("volume").alias("total_volume"),
+        summed_volume().alias("total_volume"),
         # Unlike avg, which adds doubles, this does not depend on the order of the rows.
-        F.try_divide(F.sum("volume"), F.count("volume")).alias("avg_volume"),
+        F.try_divide(exact_volume().cast("double"), F.count("volume")).alias("avg_volume"),
         *extra,
     )
 

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators import calendar, history, messages, quality, sketches
-from barlytics.sources.tables import read_for_parsing, read_table
+from barlytics.sources.tables import read_table
 from barlytics.workspace import materialize
 
 
 def _downloaded_and_published(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = history.normalize_lines(read_for_parsing(spark, data_dir, "vendor_rows"))
+    lines = history.normalize_lines(read_table(spark, data_dir, "vendor_rows"))
     requests = read_table(spark, data_dir, "history_requests")
     return (
         history.downloaded_bars(materialize(lines.where("is_good")), requests),
-        messages.accepted(messages.screen(read_for_parsing(spark, data_dir, "topic_messages"))),
+        messages.accepted(messages.screen(read_table(spark, data_dir, "topic_messages"))),
     )
 
 
@@ -49,7 +49,7 @@ def unpublished_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose close or volume the vendor changed from one download to the next."""
-    lines = history.typed_lines(read_for_parsing(spark, data_dir, "vendor_rows"))
+    lines = history.typed_lines(read_table(spark, data_dir, "vendor_rows"))
     return history.revisions(lines, read_table(spark, data_dir, "history_requests"))
 
 

@@ -10,7 +10,7 @@ from barlytics.operators import messages, prices, volume
 from barlytics.operators.cleaning import placed
 from barlytics.operators.skew import salted_join
 from barlytics.schemas import BAR_FIELDS
-from barlytics.sources.tables import read_files, read_for_parsing, read_table, table_path
+from barlytics.sources.tables import read_files, read_table, table_path
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable messages with their fields as columns, which is what every result starts from."""
-    screened = messages.screen(read_for_parsing(spark, data_dir, "topic_messages"))
+    screened = messages.screen(read_table(spark, data_dir, "topic_messages"))
     return messages.accepted(screened).select("partition_no", "log_offset", "symbol", *BAR_FIELDS)
 
 

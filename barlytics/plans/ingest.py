@@ -1,4 +1,7 @@
-"""Getting bars in: from downloads and records to typed bars, and on to messages on a topic."""
+"""Getting bars in: from downloads and records to typed bars, and on to messages on a topic.
+
+Without a ``topic``, a job reads the data folder's ``topic_messages`` or writes under ``out_dir``.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,10 @@ from barlytics.operators import history, messages
 from barlytics.operators.cleaning import placed
 from barlytics.schemas import BAR_FIELDS
 from barlytics.sinks.parquet import ParquetStore
-from barlytics.sources.tables import read_for_parsing, read_table, table_path
-from barlytics.sources.topics import FolderTopic
+from barlytics.sinks.table import Store
+from barlytics.sources.tables import read_table
+from barlytics.sources.topics import FolderTopic, Topic, landed_topic
+from barlytics.streaming import resend
 from barlytics.streaming.producer import publish_downloads
 from barlytics.streaming.runner import StreamJob
 from barlytics.workspace import materialize, output_folder
@@ -29,7 +34,7 @@ def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_bars(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Turn the vendor's lines of text into typed bars, marking the lines that do not convert."""
-    vendor_rows = read_for_parsing(spark, data_dir, "vendor_rows")
+    vendor_rows = read_table(spark, data_dir, "vendor_rows")
     return history.normalize_lines(vendor_rows, strict).drop("cells")
 
 
@@ -44,37 +49,64 @@ def bars_from_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def encode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the message that each daily bar becomes, beside the bar that it decodes to."""
-    encoded = messages.encode(read_for_parsing(spark, data_dir, "daily_bars"), keep=["seq"])
+    encoded = messages.encode(read_table(spark, data_dir, "daily_bars"), keep=["seq"])
     return _as_text_and_fields(encoded, "seq")
 
 
 def decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message on the topic, with a status that says what was wrong with it."""
-    decoded = messages.decode(read_for_parsing(spark, data_dir, "topic_messages"))
+    decoded = messages.decode(read_table(spark, data_dir, "topic_messages"))
     return decoded.select("partition_no", "log_offset", "symbol", *BAR_FIELDS, "status")
 
 
 def publish_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    topic: Topic | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
-    """Publish the downloaded history to the folder ``topic``, and read the messages back."""
+    """Publish the downloaded history to a topic, and read the messages back."""
     folder = output_folder(spark, out_dir)
-    topic = FolderTopic(f"{folder}/topic")
-    publish_downloads(spark, data_dir, topic, ParquetStore(spark, folder), strict)
+    topic = topic or FolderTopic(f"{folder}/topic")
+    publish_downloads(spark, data_dir, topic, store or ParquetStore(spark, folder), strict)
     return _as_text_and_fields(topic.read(spark))
 
 
-def topic_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Republish the stored daily feed to the folder ``topic``, and read the bars back from it."""
-    topic = FolderTopic(f"{output_folder(spark, out_dir)}/topic")
+def topic_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Topic | None = None
+) -> DataFrame:
+    """Republish the stored daily feed to a topic, and read the bars back from it."""
+    topic = topic or FolderTopic(f"{output_folder(spark, out_dir)}/topic")
     topic.publish(placed(read_table(spark, data_dir, "daily_bars")), order=["time", "seq"])
     return messages.decode(topic.read(spark)).select("symbol", *BAR_FIELDS)
 
 
 def topic_source(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Mirror the topic into files from its first message, so that it outlasts its retention."""
-    topic = FolderTopic(table_path(data_dir, "topic_messages"))
-    mirror = StreamJob(spark, out_dir, interval).append("mirror", topic.stream(spark))
+    log = (topic or landed_topic(data_dir)).stream(spark)
+    mirror = StreamJob(spark, out_dir, interval).append("mirror", log)
     return mirror.withColumns({name: F.hex(name) for name in ("key", "value")})
+
+
+def repair_and_resend(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Topic | None = None
+) -> DataFrame:
+    """Resend the rejected messages whose meaning is certain, and hold the others as they came.
+
+    They go back to ``topic``. The landed messages are only read, and theirs go to ``resent``.
+    """
+    store = ParquetStore(spark, output_folder(spark, out_dir))
+    target = topic or FolderTopic.create(spark, f"{store.path}/resent")
+    resend.resend_repaired(spark, topic or landed_topic(data_dir), target, store)
+    resent = messages.decode(resend.resent_messages(spark, target))
+    resent = resent.selectExpr(*resend.ORIGIN, "'resent' AS outcome", "symbol", *BAR_FIELDS)
+    held = store.table(resend.HELD_MESSAGES).read().selectExpr(*resend.ORIGIN, "'held' AS outcome")
+    return resent.unionByName(held, allowMissingColumns=True)

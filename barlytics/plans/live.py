@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics import schemas
 from barlytics.operators import prices, volume
 from barlytics.operators.cleaning import placed
 from barlytics.operators.skew import HotKeys
-from barlytics.sinks.console import print_batch
-from barlytics.sinks.table import TableSpec
+from barlytics.sinks.console import PRINTED_ROWS, print_batch
+from barlytics.sinks.table import TableSpec, month_of
 from barlytics.sources.tables import read_table, stream_table
 from barlytics.streaming import joins, totals, windows
 from barlytics.streaming.alerts import SilenceWatch, SpikeWatch
@@ -18,6 +19,12 @@ from barlytics.streaming.runner import POLL_INTERVAL, StreamJob
 LEADERBOARD = TableSpec(
     "volume_leaders", "place int, symbol string, total_volume bigint, bars bigint", ("place",)
 )
+DISTINCT_BARS = TableSpec(
+    "distinct_bars",
+    f"symbol string, {schemas.BAR}",
+    ("symbol", *schemas.BAR_FIELDS),
+    period=month_of("time"),
+)
 PRINTED_BATCHES = TableSpec("printed_batches", "batch_no bigint, batch_rows bigint", ("batch_no",))
 
 # What the console can show of a feed, and in which output mode.
@@ -26,14 +33,10 @@ CONSOLE_VIEWS = {
     "avg_by_day": (prices.average_prices, "append"),
     "trend_by_day": (prices.trends, "append"),
     "volume_by_month": (lambda bars: volume.monthly_volume(placed(bars)), "update"),
-    "mutation_check": (lambda bars: volume.flagged_windows(windows.watermarked(bars)), "append"),
+    "mutation_check": (lambda bars: windows.with_watermark(bars, volume.flagged_windows), "append"),
 }
 
 
-def _busy_symbols(job: StreamJob, data_dir: str, feed: str) -> HotKeys:
-    return joins.pinned_hot_keys(read_table(job.spark, data_dir, feed), ["symbol"], job.folder)
-
-
 def candles_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -62,8 +65,11 @@ def distinct_bars_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Pass on the daily feed without its resends, but with its corrections."""
+    job = StreamJob(spark, out_dir, interval)
+    table = job.store.table(DISTINCT_BARS)
     bars = totals.without_resends(stream_table(spark, data_dir, "daily_bars"))
-    return StreamJob(spark, out_dir, interval).append("distinct_bars", bars)
+    job.handle(bars, lambda batch, _: table.upsert(batch), "update")
+    return table.read()
 
 
 def bars_with_window_stats(
@@ -71,9 +77,10 @@ def bars_with_window_stats(
 ) -> DataFrame:
     """Write each intraday bar with its five-day window's volume, when that window closes."""
     job = StreamJob(spark, out_dir, interval)
-    hot = _busy_symbols(job, data_dir, "intraday_bars")
-    bars = joins.with_own_window(stream_table(spark, data_dir, "intraday_bars"), hot)
-    return job.append("bars_with_window_stats", volume.flatten_window(bars))
+    table = job.store.table(joins.BARS_WITH_WINDOWS)
+    join = joins.OwnWindowJoin(job.store, emit=table.upsert)
+    job.handle(join.inputs(stream_table(spark, data_dir, "intraday_bars")), join)
+    return table.read()
 
 
 def distinct_windows(
@@ -81,11 +88,15 @@ def distinct_windows(
 ) -> DataFrame:
     """Flag each daily bar by its window, then fold the bars back to one row per closed window."""
     job = StreamJob(spark, out_dir, interval)
-    hot = _busy_symbols(job, data_dir, "daily_bars")
-    bars = joins.with_own_window(stream_table(spark, data_dir, "daily_bars"), hot)
-    flagged = bars.withColumn("mutation_check", volume.window_flag())
-    folded = windows.one_row_per_window(flagged, "total_volume", "avg_volume", "mutation_check")
-    return job.append("distinct_windows", folded)
+    table = job.store.table(joins.FLAGGED_WINDOWS)
+
+    def fold(bars: DataFrame) -> None:
+        flagged = bars.withColumn("mutation_check", volume.window_flag())
+        table.upsert(flagged.select(*table.spec.schema.names).distinct())
+
+    join = joins.OwnWindowJoin(job.store, emit=fold)
+    job.handle(join.inputs(stream_table(spark, data_dir, "daily_bars")), join)
+    return table.read()
 
 
 def range_breach_stream(
@@ -93,12 +104,10 @@ def range_breach_stream(
 ) -> DataFrame:
     """Report intraday closes outside the low and high that the daily feed gives for that day."""
     job = StreamJob(spark, out_dir, interval)
-    breaches = joins.range_breaches(
-        stream_table(spark, data_dir, "intraday_bars"),
-        stream_table(spark, data_dir, "daily_bars"),
-        _busy_symbols(job, data_dir, "intraday_bars"),
-    )
-    return job.append("range_breaches", breaches)
+    watch = joins.BreachWatch(alerts=job.store, memory=job.store)
+    feeds = (stream_table(spark, data_dir, name) for name in ("intraday_bars", "daily_bars"))
+    job.handle(watch.inputs(*feeds), watch)
+    return watch.alerts.read()
 
 
 def latest_bar_stream(
@@ -197,13 +206,18 @@ def console_sink(
     out_dir: str | None = None,
     interval: str | None = None,
     view: str = "bars",
+    rows: int = PRINTED_ROWS,
 ) -> DataFrame:
-    """Print each batch of the daily feed or of a result, values in full, and list their sizes."""
+    """Print each batch of the daily feed or of a result, values in full, and list their sizes.
+
+    The console gets the first ``rows`` rows of a batch, and the folder ``printed`` all of them.
+    """
     job = StreamJob(spark, out_dir, interval)
     printed = job.store.table(PRINTED_BATCHES)
 
     def show(batch: DataFrame, batch_no: int) -> None:
-        entry = {"batch_no": F.lit(batch_no), "batch_rows": F.lit(print_batch(batch, batch_no))}
+        size = print_batch(batch, batch_no, f"{job.folder}/printed", rows)
+        entry = {"batch_no": F.lit(batch_no), "batch_rows": F.lit(size)}
         printed.upsert(spark.range(1, numPartitions=1).withColumns(entry))
 
     compute, mode = CONSOLE_VIEWS[view]

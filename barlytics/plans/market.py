@@ -25,6 +25,13 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.betas(read_table(spark, data_dir, "daily_bars"))
 
 
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How holding each day's Up symbols through the next day would have done against the market."""
+    return market.trend_following(
+        read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "trading_calendar")
+    )
+
+
 def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the members of each peer group move with one another."""
     return comovement.peer_pairs(

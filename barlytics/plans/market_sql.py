@@ -49,6 +49,25 @@ MARKET_BETA = f"""
     GROUP BY symbol HAVING count(*) >= 20
 """
 
+TREND_BACKTEST = f"""
+    WITH moves AS {MOVES},
+    days AS (
+        SELECT calendar_date AS bar_date, lag(calendar_date) OVER (ORDER BY calendar_date) AS before
+        FROM trading_calendar WHERE is_open),
+    earned AS (
+        SELECT days.bar_date, count(held.symbol) AS positions,
+               count(held.symbol) FILTER (today.move > 0) AS winners,
+               coalesce(avg(today.move) FILTER (held.symbol IS NOT NULL), 0) AS strategy_return,
+               coalesce(avg(today.move), 0) AS market_return
+        FROM days LEFT JOIN moves today ON today.bar_date = days.bar_date
+        LEFT JOIN moves held
+            ON held.symbol = today.symbol AND held.bar_date = days.before AND held.move > 0
+        GROUP BY days.bar_date)
+    SELECT *, product(1 + strategy_return) OVER (ORDER BY bar_date) AS strategy_value,
+           product(1 + market_return) OVER (ORDER BY bar_date) AS market_value
+    FROM earned
+"""
+
 PEER_CORRELATIONS = f"SELECT * FROM {_pairs_sharing('peer_group_id', 20)}"
 
 COMOVEMENT_GROUPS = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlytics.operators import as_of, calendar, candles, indicators, intraday
+from barlytics.operators import adjustments, as_of, calendar, candles, indicators, intraday
 from barlytics.sources.tables import read_table
 
 
@@ -30,6 +30,14 @@ def filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past prices and volumes restated for splits and dividends, so that neither looks like news."""
+    return adjustments.adjusted_bars(
+        read_table(spark, data_dir, "unadjusted_bars"),
+        read_table(spark, data_dir, "corporate_actions"),
+    )
+
+
 def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's runs of Up days and of Down days."""
     return indicators.streaks(read_table(spark, data_dir, "daily_bars"))

@@ -55,6 +55,31 @@ FILLED_CLOSES = f"""
     FROM days d ASOF JOIN bars b ON d.symbol = b.symbol AND calendar_date >= b.bar_date
 """
 
+SPLIT_ADJUSTED_BARS = f"""
+    WITH bars AS {current_daily(priced(), "unadjusted_bars")},
+    notices AS (
+        SELECT * FROM corporate_actions WHERE symbol IS NOT NULL AND ex_date IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY symbol, ex_date ORDER BY seq DESC) = 1),
+    closes AS (
+        SELECT symbol, ex_date, arg_max(close::DOUBLE, bar_date) FILTER (bar_date < ex_date) AS c
+        FROM notices JOIN bars USING (symbol) GROUP BY ALL HAVING ex_date <= max(bar_date)),
+    actions AS (
+        SELECT symbol, ex_date, if({priced("split_ratio")}, split_ratio, 1) AS ratio,
+               if(cash_dividend > 0 AND cash_dividend < c, 1 - cash_dividend / c, 1) AS discount
+        FROM notices JOIN closes USING (symbol, ex_date)),
+    factors AS (
+        SELECT bars.symbol, bar_date, coalesce(product(ratio), 1) AS split_factor,
+               coalesce(product(discount), 1) AS dividend_factor
+        FROM bars LEFT JOIN actions ON actions.symbol = bars.symbol AND bar_date < ex_date
+        GROUP BY ALL)
+    SELECT factors.*, open::DOUBLE * dividend_factor / split_factor AS adj_open,
+           high::DOUBLE * dividend_factor / split_factor AS adj_high,
+           low::DOUBLE * dividend_factor / split_factor AS adj_low,
+           close::DOUBLE * dividend_factor / split_factor AS adj_close,
+           volume * split_factor AS adj_volume
+    FROM factors JOIN bars USING (symbol, bar_date)
+"""
+
 TREND_STREAKS = f"""
     WITH runs AS (
         SELECT *, max(bar_date) OVER (PARTITION BY symbol) AS last_date,

@@ -2,103 +2,120 @@
 
 A replay fills a new table from history, or shows what a live query would have done: which bars it
 would have dropped, when it would have closed each window, and how much it would have sent.
+
+Given the same ``out_dir`` again, a replay resumes. It fails if the history has changed since.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from barlytics.functions.windows import ALLOWED_LATENESS
 from barlytics.operators import volume
 from barlytics.operators.cleaning import current_daily, placed
-from barlytics.sinks.parquet import ParquetStore, ParquetTable
-from barlytics.sources.replay import replay_by_date, replay_in_order
+from barlytics.sinks.parquet import ParquetStore
+from barlytics.sinks.table import TableSpec
+from barlytics.sources.replay import batches_by_date, batches_in_order
 from barlytics.sources.tables import read_table
 from barlytics.streaming import windows
-from barlytics.streaming.runner import Query, StreamJob, await_all
+from barlytics.streaming.runner import StreamJob, play
 from barlytics.workspace import output_folder
 
+CLOSED_WINDOWS = TableSpec(
+    "closed_windows",
+    "symbol string, window_start timestamp, window_end timestamp, batch_no bigint",
+    ("symbol", "window_start"),
+    period="year(window_start)",
+)
+ROWS_SENT = TableSpec(
+    "rows_sent",
+    "output_mode string, batch_no bigint, rows_sent bigint, bars_covered bigint",
+    ("output_mode", "batch_no"),
+)
+
 
-def _as_received(spark: SparkSession, data_dir: str, folder: str, period: str) -> DataFrame:
+def _as_received(spark: SparkSession, data_dir: str, folder: str, period: str) -> list[DataFrame]:
     """The daily feed with one batch per month, quarter or year of arrival, ``batch_<period>``."""
+    arrival = F.trunc("received_at", period).alias(f"batch_{period}")
     bars = placed(read_table(spark, data_dir, "daily_bars"))
-    bars = bars.select("symbol", "time", "volume", "received_at")
-    arrival = F.trunc("received_at", period)
-    return replay_by_date(bars, f"{folder}/replay", f"batch_{period}", arrival)
-
-
-def _start_recording(
-    rows: DataFrame, store: ParquetStore, mode: str, *key: str
-) -> tuple[StreamingQuery, ParquetTable]:
-    """Record all that a query emits in an output mode, with the ``batch_no`` that emitted it."""
-
-    def numbered(batch: DataFrame, batch_no: int) -> DataFrame:
-        return batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-
-    table = store.table_for(f"{mode}_output", numbered(rows, 0), "batch_no", *key)
-    query = Query(f"{store.path}/{mode}_checkpoint")
-    return query.to_handler(rows, lambda *batch: table.upsert(numbered(*batch)), mode), table
+    bars = bars.select("symbol", "time", "volume", arrival)
+    return batches_by_date(bars, f"{folder}/replay", f"batch_{period}")
 
 
 def history_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = 500_000_000
 ) -> DataFrame:
     """Fill the five-day windows from history, oldest bars first so that none counts as late."""
-    job = StreamJob(spark, out_dir)
+    folder = output_folder(spark, out_dir)
     history = current_daily(read_table(spark, data_dir, "daily_bars"))
     history = history.select("symbol", "time", "volume")
-    bars = replay_in_order(history, f"{job.folder}/replay", ["time", "symbol"], batch_rows)
-    return job.append("windows", volume.flagged_windows(windows.watermarked(bars)))
+
+    def run(job: StreamJob, bars: DataFrame) -> DataFrame:
+        return job.append("windows", windows.with_watermark(bars, volume.flagged_windows))
+
+    batches = batches_in_order(history, f"{folder}/replay", ["time", "symbol"], batch_rows)
+    return play(batches, folder, run)
 
 
 def late_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = ALLOWED_LATENESS
 ) -> DataFrame:
     """The five-day windows when bars come as they were received, and late ones are dropped."""
-    job = StreamJob(spark, out_dir)
-    bars = _as_received(spark, data_dir, job.folder, "month")
-    return job.append("windows", windows.tumbling_volume(bars, lateness))
+    folder = output_folder(spark, out_dir)
+
+    def run(job: StreamJob, bars: DataFrame) -> DataFrame:
+        return job.append("windows", windows.tumbling_volume(bars, lateness))
+
+    return play(_as_received(spark, data_dir, folder, "month"), folder, run)
 
 
 def volume_by_month_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The monthly totals that each month's arrivals would send to the sink."""
-    job = StreamJob(spark, out_dir)
-    bars = _as_received(spark, data_dir, job.folder, "month")
-    totals = volume.monthly_volume(bars, F.max("batch_month").alias("batch_month"))
+    folder = output_folder(spark, out_dir)
     key = ["batch_month", "symbol", "month"]
-    return job.upsert("monthly_volume_changes", totals.select(*key, "total_by_month"), *key)
+
+    def run(job: StreamJob, bars: DataFrame) -> DataFrame:
+        totals = volume.monthly_volume(bars, F.max("batch_month").alias("batch_month"))
+        return job.upsert("monthly_volume_changes", totals.select(*key, "total_by_month"), *key)
+
+    return play(_as_received(spark, data_dir, folder, "month"), folder, run)
 
 
 def watermark(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = ALLOWED_LATENESS
 ) -> DataFrame:
     """In which batch each five-day window becomes final, when a batch is a quarter's arrivals."""
-    store = ParquetStore(spark, output_folder(spark, out_dir))
-    bars = _as_received(spark, data_dir, store.path, "quarter")
-    closed = windows.tumbling_volume(bars, lateness).select("symbol", "window_start", "window_end")
-    query, table = _start_recording(closed, store, "append", "symbol", "window_start")
-    await_all(query)
+    folder = output_folder(spark, out_dir)
+    table = ParquetStore(spark, folder).table(CLOSED_WINDOWS)
+
+    def record(closed: DataFrame, batch_no: int) -> None:
+        table.upsert(closed.withColumn("batch_no", F.lit(batch_no)))
+
+    def run(job: StreamJob, bars: DataFrame) -> None:
+        job.handle(windows.tumbling_volume(bars, lateness), record)
+
+    play(_as_received(spark, data_dir, folder, "quarter"), folder, run)
     return table.read()
 
 
 def output_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many window rows each output mode sends per batch, when a batch is a year's arrivals."""
-    store = ParquetStore(spark, output_folder(spark, out_dir))
-    figures = windows.tumbling_volume(_as_received(spark, data_dir, store.path, "year"))
-    recordings = {
-        mode: _start_recording(figures, store, mode, "symbol", "window_start")
-        for mode in ("append", "update", "complete")
-    }
-    await_all(*[query for query, _ in recordings.values()])
-    sent = [
-        table.read().withColumn("output_mode", F.lit(mode))
-        for mode, (_, table) in recordings.items()
-    ]
-    by_batch = reduce(DataFrame.union, sent).groupBy("output_mode", "batch_no")
-    return by_batch.agg(F.count("*").alias("rows_sent"), F.sum("bars").alias("bars_covered"))
+    folder = output_folder(spark, out_dir)
+    table = ParquetStore(spark, folder).table(ROWS_SENT)
+
+    def count(mode: str, sent: DataFrame, batch_no: int) -> None:
+        sizes = sent.agg(F.count("*").alias("rows_sent"), F.sum("bars").alias("bars_covered"))
+        table.upsert(sizes.withColumns({"output_mode": F.lit(mode), "batch_no": F.lit(batch_no)}))
+
+    def run(mode: str, job: StreamJob, bars: DataFrame) -> None:
+        job.handle(windows.tumbling_volume(bars), partial(count, mode), mode)
+
+    batches = _as_received(spark, data_dir, folder, "year")
+    for mode in ("append", "update", "complete"):
+        play(batches, f"{folder}/{mode}", partial(run, mode))
+    return table.read().where("rows_sent > 0")

@@ -1,17 +1,23 @@
-"""The result tables that the charts read, kept current from a topic by the consumer."""
+"""The result tables that the charts read, kept current from a topic by the consumer.
+
+A job's ``topic`` may be a broker and its ``store`` a database. By default they are the data folder's
+``topic_messages`` and Parquet tables in ``out_dir``, which holds the consumer's progress either way.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.functions.bars import UP
+from barlytics.functions.bars import UP, summed_volume
+from barlytics.sinks.export import PeriodExport
 from barlytics.sinks.parquet import ParquetStore
-from barlytics.sources.tables import read_table, table_path
-from barlytics.sources.topics import FolderTopic, Topic
+from barlytics.sinks.table import Store, month_of
+from barlytics.sources.tables import read_table
+from barlytics.sources.topics import FolderTopic, Topic, landed_topic
 from barlytics.streaming.consumer import (
     AVG_BY_DAY,
     BAR_ARCHIVE,
@@ -22,31 +28,36 @@ from barlytics.streaming.consumer import (
     Consumer,
     Result,
 )
-from barlytics.streaming.producer import publish_downloads
+from barlytics.streaming.producer import BY_DATE, publish_downloads
 from barlytics.workspace import output_folder
 
 # Where the restart drill divides the topic, unless told otherwise.
 DRILL_CUTOVER = dt.date(2024, 7, 10)
 
-
-def _consume(
-    spark: SparkSession, topic: Topic, out_dir: str | None, interval: str | None, *results: Result
+# SQL for the period under which a table's rows are exported, and for the volume that they hold.
+_EXPORTS = {
+    AVG_BY_DAY: (month_of("time"), "bigint(NULL)"),
+    TREND_BY_DAY: (month_of("time"), "bigint(NULL)"),
+    VOLUME_BY_MONTH: ("format_string('%02d', month)", "total_by_month"),
+    MUTATION_CHECK: (month_of("window_start"), "total_volume"),
+}
+
+
+def _consumer(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    topic: Topic | None,
+    store: Store | None,
+    *results: Result,
 ) -> Consumer:
-    """Run a consumer that has its tables and its progress in one folder."""
+    """A consumer for the results. If the archive is one and is new, it gets ``archived_bars``."""
     folder = output_folder(spark, out_dir)
-    consumer = Consumer(spark, topic, ParquetStore(spark, folder), f"{folder}/progress", results)
-    consumer.run(interval)
-    return consumer
-
-
-def _landed_topic(data_dir: str) -> Topic:
-    return FolderTopic(table_path(data_dir, "topic_messages"))
-
-
-def _keep_current(
-    result: Result, spark: SparkSession, data_dir: str, out_dir: str | None, interval: str | None
-) -> DataFrame:
-    return _consume(spark, _landed_topic(data_dir), out_dir, interval, result).read(result)
+    store = store or ParquetStore(spark, folder)
+    if BAR_ARCHIVE in results and (archive := store.table(BAR_ARCHIVE.table)).is_new():
+        from_no_message = dict.fromkeys(archive.spec.newest_by, F.lit(None))
+        archive.replace(read_table(spark, data_dir, "archived_bars").withColumns(from_no_message))
+    return Consumer(spark, topic or landed_topic(data_dir), store, f"{folder}/progress", results)
 
 
 def _stacked(consumer: Consumer, columns: dict[Result, list[str]]) -> DataFrame:
@@ -58,60 +69,106 @@ def _stacked(consumer: Consumer, columns: dict[Result, list[str]]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
+def _sizes() -> list[Column]:
+    return [F.count("*").alias("stored_rows"), F.count_distinct("symbol").alias("symbols")]
+
+
 def avg_by_day(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """Keep each bar's mean price. The last message for a symbol and id wins."""
-    return _keep_current(AVG_BY_DAY, spark, data_dir, out_dir, interval)
+    consumer = _consumer(spark, data_dir, out_dir, topic, store, AVG_BY_DAY)
+    consumer.run(interval)
+    return consumer.read(AVG_BY_DAY)
 
 
 def trend_by_day(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """Keep each bar's Up or Down label. The last message for a symbol and id wins."""
-    return _keep_current(TREND_BY_DAY, spark, data_dir, out_dir, interval)
+    consumer = _consumer(spark, data_dir, out_dir, topic, store, TREND_BY_DAY)
+    consumer.run(interval)
+    return consumer.read(TREND_BY_DAY)
 
 
 def volume_by_month(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """Keep each symbol's running volume per month of the year. Every usable message counts."""
-    return _keep_current(VOLUME_BY_MONTH, spark, data_dir, out_dir, interval)
+    consumer = _consumer(spark, data_dir, out_dir, topic, store, VOLUME_BY_MONTH)
+    consumer.run(interval)
+    return consumer.read(VOLUME_BY_MONTH)
 
 
 def mutation_check(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """Write each five-day window's volume total, mean and flag when the window closes."""
-    return _keep_current(MUTATION_CHECK, spark, data_dir, out_dir, interval)
+    consumer = _consumer(spark, data_dir, out_dir, topic, store, MUTATION_CHECK)
+    consumer.run(interval)
+    return consumer.read(MUTATION_CHECK)
 
 
 def bar_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """Tag the topic's bars and upsert them into an archive that starts as ``archived_bars``."""
-    folder = output_folder(spark, out_dir)
-    archive = ParquetStore(spark, folder).table(BAR_ARCHIVE.table)
-    if archive.is_new():
-        from_no_message = dict.fromkeys(archive.spec.newest_by, F.lit(None))
-        archive.replace(read_table(spark, data_dir, "archived_bars").withColumns(from_no_message))
-    return _keep_current(BAR_ARCHIVE, spark, data_dir, folder, interval)
+    consumer = _consumer(spark, data_dir, out_dir, topic, store, BAR_ARCHIVE)
+    consumer.run(interval)
+    return consumer.read(BAR_ARCHIVE)
 
 
 def rejected_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Set aside the messages that no result can use, and list why."""
-    rejected = _consume(spark, _landed_topic(data_dir), out_dir, interval).read_rejected()
+    consumer = _consumer(spark, data_dir, out_dir, topic, None)
+    consumer.run(interval)
+    rejected = consumer.read_rejected()
     size = F.zeroifnull(F.length("value")).cast("bigint").alias("value_bytes")
     return rejected.select("partition_no", "log_offset", "appended_at", "reason", size)
 
 
 def stream_fanout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """Keep all four result tables current at once, and list their rows in a common layout."""
-    consumer = _consume(spark, _landed_topic(data_dir), out_dir, interval, *CHART_RESULTS)
+    consumer = _consumer(spark, data_dir, out_dir, topic, store, *CHART_RESULTS)
+    consumer.run(interval)
     layout = {
         AVG_BY_DAY: ["id AS row_key", "avg_by_day AS mean"],
         TREND_BY_DAY: ["id AS row_key", "trend AS label"],
@@ -126,23 +183,62 @@ def stream_fanout(
     return _stacked(consumer, layout)
 
 
-def result_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def result_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
+) -> DataFrame:
     """Create those of the five tables that are missing, fill them and count their rows."""
-    results = (*CHART_RESULTS, BAR_ARCHIVE)
-    consumer = _consume(spark, _landed_topic(data_dir), out_dir, None, *results)
-    return (
-        _stacked(consumer, {result: [] for result in results})
-        .groupBy("result_table")
-        .agg(F.count("*").alias("stored_rows"), F.count_distinct("symbol").alias("symbols"))
-    )
+    consumer = _consumer(spark, data_dir, out_dir, topic, store, *CHART_RESULTS, BAR_ARCHIVE)
+    consumer.run(interval=None)
+    sizes = [
+        consumer.read(result).select(F.lit(result.table.name).alias("result_table"), *_sizes())
+        for result in consumer.results
+    ]
+    return reduce(DataFrame.union, sizes)
+
 
+def export_results(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
+    export_dir: str | None = None,
+) -> DataFrame:
+    """Bring the four tables up to date, export them as plain files by month, and list what is there.
 
-def history_to_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    A table goes to ``<export_dir>/<table>/period=<month>``, by default under ``<out_dir>/export``.
+    """
+    folder = output_folder(spark, out_dir)
+    consumer = _consumer(spark, data_dir, folder, topic, store, *CHART_RESULTS)
+    consumer.run(interval=None)
+    exported = []
+    for result, (period, volume) in _EXPORTS.items():
+        name, rows = result.table.name, consumer.read(result).withColumn("period", F.expr(period))
+        export = PeriodExport(spark, f"{export_dir or folder + '/export'}/{name}", rows.schema)
+        export.update(rows)
+        columns = [f"'{name}' AS result_table", "period", "symbol", f"{volume} AS volume"]
+        exported.append(export.read().selectExpr(*columns))
+    by_period = reduce(DataFrame.union, exported).groupBy("result_table", "period")
+    return by_period.agg(*_sizes(), summed_volume().alias("total_volume"))
+
+
+def history_to_results(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: Topic | None = None,
+    store: Store | None = None,
+) -> DataFrame:
     """Run the producer and then the consumer, and sum up per symbol what reached the tables."""
     folder = output_folder(spark, out_dir)
-    topic = FolderTopic(f"{folder}/topic")
-    publish_downloads(spark, data_dir, topic, ParquetStore(spark, folder))
-    consumer = _consume(spark, topic, folder, None, *CHART_RESULTS)
+    topic = topic or FolderTopic(f"{folder}/topic")
+    consumer = _consumer(spark, data_dir, folder, topic, store, *CHART_RESULTS)
+    publish_downloads(spark, data_dir, topic, consumer.store, order=BY_DATE)
+    consumer.run(interval=None)
     layout = {
         AVG_BY_DAY: ["id"],
         TREND_BY_DAY: ["trend"],
@@ -153,7 +249,7 @@ def history_to_results(spark: SparkSession, data_dir: str, out_dir: str | None =
     return by_symbol.agg(
         F.count("id").alias("days"),
         F.count_if(F.col("trend") == UP).alias("up_days"),
-        F.sum("total_by_month").alias("total_volume"),
+        summed_volume("total_by_month").alias("total_volume"),
         F.count("window_start").alias("windows"),
     )
 
@@ -168,11 +264,12 @@ def restart_recovery(
     """
     folder = output_folder(spark, None)
     topic = FolderTopic(f"{folder}/topic")
-    log = _landed_topic(data_dir).read(spark)
+    log = landed_topic(data_dir).read(spark)
     is_early = F.col("appended_at") < F.lit(cutover).cast("timestamp")
     for part in (is_early, ~is_early):
         topic.append(log.where(part))
-        consumer = _consume(spark, topic, folder, None, *CHART_RESULTS)
+        consumer = _consumer(spark, data_dir, folder, topic, None, *CHART_RESULTS)
+        consumer.run(interval=None)
     layout = {
         AVG_BY_DAY: ["id AS avg_id"],
         TREND_BY_DAY: ["id AS trend_id"],
@@ -183,7 +280,7 @@ def restart_recovery(
     return by_symbol.agg(
         F.count("avg_id").alias("avg_rows"),
         F.count("trend_id").alias("trend_rows"),
-        F.sum("total_by_month").alias("month_volume"),
+        summed_volume("total_by_month").alias("month_volume"),
         F.count("window_start").alias("windows"),
-        F.sum("total_volume").alias("window_volume"),
+        summed_volume("total_volume").alias("window_volume"),
     )

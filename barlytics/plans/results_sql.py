@@ -58,10 +58,30 @@ STREAM_FANOUT = f"""
 """
 
 RESULT_TABLES = f"""
-    SELECT result_table, count(*) AS stored_rows, count(DISTINCT symbol) AS symbols
-    FROM (SELECT result_table, symbol FROM ({STREAM_FANOUT})
-          UNION ALL SELECT 'bar_archive', symbol FROM {LAST_MESSAGES})
-    GROUP BY ALL
+    WITH stored AS (
+        SELECT result_table, symbol FROM ({STREAM_FANOUT})
+        UNION ALL SELECT 'bar_archive', symbol FROM ({BAR_ARCHIVE})),
+    tables AS (
+        SELECT unnest(
+            ['avg_by_day', 'trend_by_day', 'volume_by_month', 'mutation_check', 'bar_archive']
+        ) AS result_table)
+    SELECT result_table, count(symbol) AS stored_rows, count(DISTINCT symbol) AS symbols
+    FROM tables LEFT JOIN stored USING (result_table) GROUP BY ALL
+"""
+
+EXPORT_RESULTS = f"""
+    WITH exported (result_table, period, symbol, volume) AS (
+        SELECT unnest(['avg_by_day', 'trend_by_day']), strftime(time, '%Y-%m'), symbol, NULL
+        FROM {LAST_MESSAGES}
+        UNION ALL
+        SELECT 'volume_by_month', printf('%02d', month), symbol, total_by_month
+        FROM ({VOLUME_BY_MONTH})
+        UNION ALL
+        SELECT 'mutation_check', strftime(window_start, '%Y-%m'), symbol, total_volume
+        FROM ({MUTATION_CHECK}))
+    SELECT result_table, period, count(*) AS stored_rows, count(DISTINCT symbol) AS symbols,
+           sum(volume)::BIGINT AS total_volume
+    FROM exported GROUP BY ALL
 """
 
 HISTORY_TO_RESULTS = f"""

@@ -30,6 +30,11 @@ HISTORY_START = dt.date(2024, 1, 1)
 TABLES = {
     "daily_bars": FEED,
     "intraday_bars": FEED,
+    "unadjusted_bars": FEED,
+    "corporate_actions": (
+        "seq bigint, symbol string, ex_date date, split_ratio double, cash_dividend double, "
+        "received_at timestamp"
+    ),
     "topic_messages": MESSAGE,
     "archived_bars": ARCHIVE,
     "history_requests": (

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barlytics.files import numbered_folder
 from barlytics.workspace import cached
 
+PRINTED_ROWS = 20
 
-def print_batch(batch: DataFrame, batch_no: int, max_rows: int = 20) -> int:
+
+def print_batch(batch: DataFrame, batch_no: int, folder: str, max_rows: int = PRINTED_ROWS) -> int:
     """Print a batch's size and its first rows, with no value cut short. Returns the size.
 
-    Spark's own console sink fetches the whole batch in order to show those few rows. Here the rest
-    is only counted, which also makes a stateful query update all of its state.
+    Spark's own console sink fetches the whole batch in order to show those few rows. Here executors
+    write all rows as lines of JSON into a new sub-folder of ``folder``, whose name is printed too.
     """
+    path = numbered_folder(folder, batch_no)
     with cached(batch):
+        batch.write.json(path, ignoreNullFields=False)
         size = batch.count()
-        print(f"Batch {batch_no}: {size} rows")
+        print(f"Batch {batch_no}: {size} rows, all of them in {path}")
         batch.show(max_rows, truncate=False)
     return size

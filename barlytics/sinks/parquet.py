@@ -2,12 +2,16 @@
 
 Every write is an ordinary Spark write into a new, numbered sub-folder, which counts once it has
 been marked complete. Nothing is overwritten, so a failed write leaves the table as it was, and an
-upsert costs as much as its rows however large the table is. Readers take the latest full copy and
-let the later changes win by key.
+upsert costs as much as its rows however large the table is.
+
+A write has a part for each period that it touches. Readers take each period's latest whole copy
+and let its later changes win by key. A period without changes is neither merged nor rewritten.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,23 +22,40 @@ from barlytics.files import Files, OwnFolder, folder_number, numbered_folder
 from barlytics.operators.cleaning import newest
 from barlytics.sinks.table import TableSpec
 
-_FULL = "full"
-_CHANGES = "changes"
-_LARGEST_EMPTY_WRITE = 8192
+# A write holds changes, the whole table, or the whole of some periods. Ties sort in this order.
+_CHANGES, _FULL, _MERGED = "changes", "full", "merged"
+_PERIOD = "period"
 
 
 class _Write(NamedTuple):
-    """A complete sub-folder. A full copy sorts after the changes of its own version."""
+    """A complete sub-folder."""
 
     version: int
     kind: str
     path: str
+    periods: tuple[str, ...]
+
+    def part(self, period: str) -> str:
+        return f"{self.path}/{_PERIOD}={period}"
+
+
+def _needed(writes: Collection[_Write]) -> dict[str, list[_Write]]:
+    """For each period, the writes that make up its rows."""
+    needed: dict[str, list[_Write]] = {}
+    for write in sorted(writes):
+        if write.kind == _FULL:
+            needed.clear()
+        for period in write.periods:
+            if write.kind == _MERGED:
+                needed.pop(period, None)
+            needed.setdefault(period, []).append(write)
+    return needed
 
 
 class ParquetTable:
     """A :class:`~barlytics.sinks.table.Table` in a folder, with one writer at a time.
 
-    After ``compact_after`` upserts the changes are folded into a new full copy.
+    A period that has taken ``compact_after`` upserts is folded into a new whole copy.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, compact_after: int = 1000):
@@ -45,88 +66,122 @@ class ParquetTable:
         self._files = Files(spark, path)
         self._files.make_folder(path)
         self._written: dict[_Write, OwnFolder] = {}
-        current = self._current()
-        self._version = current[-1].version if current else -1
-        self._upserts = sum(write.kind == _CHANGES for write in current)
+        complete = self._complete()
+        self._version = max((write.version for write in complete), default=-1)
+        self._upserts = Counter(
+            period
+            for period, writes in _needed(complete).items()
+            for write in writes
+            if write.kind == _CHANGES
+        )
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return not self._complete()
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        writes = self._current(as_of)
-        rows = self.spark.read.schema(self.spec.schema).parquet(*[write.path for write in writes])
-        if len(writes) < 2:
+    def read(self, as_of: int | None = None, periods: Collection[str] | None = None) -> DataFrame:
+        """The current rows or those of an earlier version, of all periods or of the given ones."""
+        settled, changed = [], []
+        for period, writes in _needed(self._complete(as_of)).items():
+            if periods is None or period in periods:
+                parts = changed if len(writes) > 1 else settled
+                parts.extend(write.part(period) for write in writes)
+        rows = self._load(settled)
+        if not changed:
             return rows
-        folder = F.substring_index("_metadata.file_path", "/", -2)
-        rows = rows.withColumn("_version", F.substring_index(folder, "-", 1).cast("bigint"))
-        return newest(rows, self.spec.key, [*self.spec.newest_by, "_version"]).drop("_version")
+        folder = F.substring_index("_metadata.file_path", "/", -3)
+        version = F.substring_index(folder, "-", 1).cast("bigint")
+        versions = self._load(changed).withColumn("_version", version)
+        merged = newest(versions, self.spec.key, [*self.spec.newest_by, "_version"])
+        return rows.union(merged.drop("_version"))
 
     def upsert(self, rows: DataFrame) -> None:
         self._write(self.spec.conform(rows), self._version + 1, _CHANGES)
-        if self._upserts >= self.compact_after:
-            self.compact()
+        due = [period for period, count in self._upserts.items() if count >= self.compact_after]
+        if due:
+            self.compact(due)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these the only rows. A stream passes its batch number as the version."""
         version = self._version + 1 if version is None else version
         self._write(self.spec.conform(rows), version, _FULL)
 
-    def compact(self) -> None:
-        """Fold all changes into one full copy, which any Parquet reader can use as it is."""
-        writes = self._current()
-        if len(writes) > 1:
-            self._write(self.read(writes[-1].version), writes[-1].version, _FULL)
+    def compact(self, periods: Collection[str] | None = None) -> list[str]:
+        """Fold the changes of all or some periods, and return those periods' folders.
+
+        The folders hold the current rows and no others, so any Parquet reader can use them.
+        """
+
+        def chosen() -> dict[str, list[_Write]]:
+            needed = _needed(self._complete())
+            return {name: needed[name] for name in needed if periods is None or name in periods}
+
+        changed = [period for period, writes in chosen().items() if len(writes) > 1]
+        if changed:
+            latest = max(self._complete()).version
+            self._write(self.read(latest, changed), latest, _MERGED)
+        return [writes[-1].part(period) for period, writes in sorted(chosen().items())]
 
     def superseded(self) -> list[str]:
-        """The sub-folders that the current rows no longer need.
+        """The parts that the current rows no longer need.
 
         A writer clears away only what it wrote itself. The rest is for the storage's owner.
         """
-        current = set(self._current())
-        return [write.path for write in self._complete() if write not in current]
-
-    def _complete(self) -> list[_Write]:
-        return sorted(
-            _Write(folder_number(folder), folder.rpartition("-")[2], folder)
-            for folder in self._files.complete_folders(self.path)
-        )
-
-    def _current(self, as_of: int | None = None) -> list[_Write]:
-        writes = [write for write in self._complete() if as_of is None or write.version <= as_of]
-        start = max((at for at, write in enumerate(writes) if write.kind == _FULL), default=0)
-        return writes[start:]
+        complete = self._complete()
+        needed = {w.part(period) for period, writes in _needed(complete).items() for w in writes}
+        return sorted({w.part(period) for w in complete for period in w.periods} - needed)
+
+    def _load(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(*parts)
+
+    def _periods(self, folders: str) -> dict[str, list[str]]:
+        """The periods in each of the folders that match a pattern."""
+        found: dict[str, list[str]] = {}
+        for part in self._files.glob(f"{folders}/{_PERIOD}=*"):
+            folder, _, period = part.rpartition(f"/{_PERIOD}=")
+            found.setdefault(folder, []).append(period)
+        return found
+
+    def _complete(self, as_of: int | None = None) -> list[_Write]:
+        folders = self._files.complete_folders(self.path)
+        periods = self._periods(f"{self.path}/*")
+        return [
+            _Write(folder_number(path), path.rpartition("-")[2], path, tuple(periods.get(path, ())))
+            for path in folders
+            if as_of is None or folder_number(path) <= as_of
+        ]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = self._files.new_folder(f"{numbered_folder(self.path, version)}-{kind}")
         try:
-            rows.write.mode("append").parquet(folder.path)
+            by_period = rows.withColumn(_PERIOD, F.expr(self.spec.period)).write.partitionBy(_PERIOD)
+            by_period.mode("append").parquet(folder.path)
         except Exception:
             folder.remove()
             raise
+        periods = tuple(*self._periods(folder.path).values())
         # Most batches close no window. Kept, their empty folders would only slow readers down.
-        if kind == _CHANGES and self._is_empty(folder.path):
+        if kind == _CHANGES and not periods:
             folder.remove()
             return
         self._files.mark_complete(folder.path)
-        self._written[_Write(version, kind, folder.path)] = folder
         self._version = max(self._version, version)
-        self._upserts = self._upserts + 1 if kind == _CHANGES else 0
-        self._remove_own_old_writes()
-
-    def _is_empty(self, folder: str) -> bool:
-        """A write without rows leaves one tiny file, so most folders need not be read."""
-        if self._files.size(folder) > _LARGEST_EMPTY_WRITE:
-            return False
-        return self.spark.read.schema(self.spec.schema).parquet(folder).isEmpty()
-
-    def _remove_own_old_writes(self) -> None:
-        """Keep the last two full versions: a reader or a repeated batch may need the older."""
-        full = sorted({write.version for write in self._written if write.kind == _FULL})
-        if len(full) > 1:
-            for write in [write for write in self._written if write.version < full[-2]]:
-                self._written.pop(write).remove()
+        if kind == _CHANGES:
+            self._upserts.update(periods)
+        else:
+            for period in list(self._upserts) if kind == _FULL else periods:
+                del self._upserts[period]
+            self._remove_own_writes_unneeded_before(version)
+        self._written[_Write(version, kind, folder.path, periods)] = folder
+
+    def _remove_own_writes_unneeded_before(self, version: int) -> None:
+        """Keep all of the previous version, since a reader or a repeated batch may need it."""
+        earlier = {write for write in self._written if write.version < version}
+        needed = {write for writes in _needed(earlier).values() for write in writes}
+        # The last full copy also says that whatever came before it is gone.
+        needed.update(sorted(write for write in earlier if write.kind == _FULL)[-1:])
+        for write in earlier - needed:
+            self._written.pop(write).remove()
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,13 @@ from pyspark.sql.types import StructType
 
 from barlytics.operators.cleaning import newest
 
+# The month in a bar's id. Ids of any other form share one period.
+MONTH_OF_ID = "if(id RLIKE '^(19|20)[0-9]{2}(0[1-9]|1[0-2])', left(id, 6), 'other')"
+
+
+def month_of(time: str) -> str:
+    return f"date_format({time}, 'yyyy-MM')"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -19,12 +26,16 @@ class TableSpec:
 
     With ``newest_by``, the row that is greatest in those columns holds a key, in whatever order the
     rows are written. Without it the last write wins, and one write must not repeat a key.
+
+    ``period`` is SQL for a short text by which files are laid out, so that a write leaves the other
+    periods alone. It must be the same for all versions of a key.
     """
 
     name: str
     columns: str
     key: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
+    period: str = "'all'"
 
     @classmethod
     def of(cls, name: str, rows: DataFrame, key: Sequence[str]) -> TableSpec:
@@ -47,6 +58,9 @@ class Table(Protocol):
 
     spec: TableSpec
 
+    def is_new(self) -> bool:
+        """Whether the table has yet to get its first rows."""
+
     def read(self) -> DataFrame:
         """The current rows."""
 

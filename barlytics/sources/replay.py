@@ -1,84 +1,72 @@
-"""Feeding a stored table to a stream, batch by batch and in a chosen order.
+"""Cutting a stored table into batches, to be fed to a stream in a chosen order.
 
-Spark's file source takes the oldest files first, a fixed number per batch. So the rows are written
-out once, in parallel, with a sub-folder per batch. Every batch is then topped up with empty files
-to the same number, and its files are dated in turn.
+The rows are written out once, in parallel, with a sub-folder per batch, and each sub-folder is a
+stream of its own. :func:`barlytics.streaming.runner.play` runs one query over them in turn.
 """
 
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable, Sequence
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barlytics.files import Files
-from barlytics.sources.tables import stream_files
-
-_FEWEST_ROWS_PER_FILE = 50_000
-_MOST_ROWS_PER_FILE = 5_000_000
-
-
-def _line_up(files: Files, rows: DataFrame, folder: str) -> int:
-    """Even out and date the batches under ``folder``. Returns the number of files in each."""
-    paths = files.glob(f"{folder}/batches/*/part-*")
-    batches = [list(batch) for _, batch in groupby(paths, lambda path: path.rpartition("/")[0])]
-    width = max(map(len, batches), default=1)
-    if any(len(batch) < width for batch in batches):
-        rows.limit(0).write.parquet(f"{folder}/filler")
-        filler = files.glob(f"{folder}/filler/part-*")[0]
-        for batch in batches:
-            while len(batch) < width:
-                batch.append(f"{batch[0].rpartition('/')[0]}/filler-{len(batch)}.parquet")
-                files.copy(filler, batch[-1])
-
-    first_second = int(time.time()) - len(batches)
-    for second, batch in enumerate(batches, first_second):
-        for path in batch:
-            files.set_modified_millis(path, second * 1000)
-        if files.modified_millis(batch[0]) != second * 1000:
-            raise RuntimeError(f"a replay needs storage that can set file times, unlike {folder}")
-    return width
-
-
-def _replay(
-    rows: DataFrame, folder: str, label: str, label_type: str, arrange: Callable[[], DataFrame]
-) -> DataFrame:
-    """Stream the arranged rows in the text order of their label. A second call resumes."""
-    spark = rows.sparkSession
-    files = Files(spark, folder)
-    if not files.complete_folders(folder):
-        attempt = files.next_folder(folder)
-        arrange().write.partitionBy(label).parquet(f"{attempt}/batches")
-        files.write_text(f"{attempt}/files_per_batch", str(_line_up(files, rows, attempt)))
-        files.mark_complete(attempt)
-    ready = files.complete_folders(folder)[0]
-    schema = f"{rows.schema.toDDL()}, {label} {label_type}"
-    width = files.read_text(f"{ready}/files_per_batch")
-    return stream_files(spark, f"{ready}/batches", schema, maxFilesPerTrigger=width)
+from barlytics.sources.tables import read_files, stream_files
+
+_ROWS_PER_FILE = 1_000_000
+
+# By default the file source skips files that are a week older than the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
+class HistoryChanged(RuntimeError):
+    """A replay was resumed on other rows than it began with."""
 
-def replay_by_date(rows: DataFrame, folder: str, name: str, date: Column) -> DataFrame:
-    """Stream the rows with one batch per value of ``date``, which becomes the column ``name``."""
+
+def _fingerprint(rows: DataFrame) -> Row:
+    hashes = F.xxhash64(*rows.columns).cast("decimal(20,0)")
+    return rows.agg(F.count("*"), F.sum(hashes)).first()
+
+
+def _batches(rows: DataFrame, folder: str, arrange: Callable[[], DataFrame]) -> list[DataFrame]:
+    """A stream for each ``batch`` of the arranged rows, in its text order. A second call resumes."""
+    spark, schema = rows.sparkSession, rows.schema.toDDL()
+    files = Files(spark, folder)
+    staged = next(iter(files.complete_folders(folder)), None)
+    if staged is None:
+        staged = files.next_folder(folder)
+        arrange().write.partitionBy("batch").parquet(staged)
+        files.mark_complete(staged)
+    elif _fingerprint(read_files(spark, staged, schema).drop("batch")) != _fingerprint(rows):
+        raise HistoryChanged(
+            f"the rows differ from those that the replay in {folder} began with; "
+            "windows that it has closed cannot take them, so replay into a new folder"
+        )
+    batches = files.glob(f"{staged}/batch=*") or [staged]
+    return [stream_files(spark, f"{path}/part-*", schema, maxFileAge=_ANY_AGE) for path in batches]
+
+
+def batches_by_date(rows: DataFrame, folder: str, date: str | Column) -> list[DataFrame]:
+    """One batch per value of ``date``, the oldest first."""
 
     def arrange() -> DataFrame:
         # The hash lets a date with many rows span many ranges.
-        return rows.withColumn(name, date).repartitionByRange(name, F.xxhash64(*rows.columns))
+        dated = rows.withColumn("batch", F.to_date(date))
+        return dated.repartitionByRange("batch", F.xxhash64(*rows.columns))
 
-    return _replay(rows, folder, name, "date", arrange)
+    return _batches(rows, folder, arrange)
 
 
-def replay_in_order(
+def batches_in_order(
     rows: DataFrame,
     folder: str,
     order: Sequence[str],
     batch_rows: int = 500_000_000,
     min_batches: int = 3,
-) -> DataFrame:
-    """Stream the rows in ``order``, in even batches of about ``batch_rows`` at most.
+) -> list[DataFrame]:
+    """Even batches of about ``batch_rows`` at most, in ``order``.
 
     Rows that tie in ``order`` stay in one file, so end it with a column that tells them apart.
     """
@@ -86,10 +74,8 @@ def replay_in_order(
     def arrange() -> DataFrame:
         count = rows.count()
         batches = max(min_batches, math.ceil(count / batch_rows))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, count // batches // _FEWEST_ROWS_PER_FILE)
-        width = max(1, busy_cores, math.ceil(count / batches / _MOST_ROWS_PER_FILE))
+        width = max(1, math.ceil(count / batches / _ROWS_PER_FILE))
         batch = F.format_string("b%09d", F.floor(F.spark_partition_id() / width))
         return rows.repartitionByRange(batches * width, *order).withColumn("batch", batch)
 
-    return _replay(rows, folder, "batch", "string", arrange).drop("batch")
+    return _batches(rows, folder, arrange)

@@ -12,10 +12,6 @@ from barlytics.files import Files
 from barlytics.functions.bars import on_dates
 from barlytics.session import use_utc
 
-_BYTES_WORTH_A_TASK = 128 * 1024
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-_FEW_TASKS = 4
-
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.{file_format}"
@@ -44,21 +40,6 @@ def stream_files(
     return spark.readStream.load(path, file_format, schema, **options)
 
 
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of one small file over all cores, ahead of parsing their text.
-
-    Spark sizes scan tasks by compressed bytes, and would leave such a file to very few of them.
-    Larger files and folders already make enough tasks, and are never shuffled.
-    """
-    files = Files(rows.sparkSession, path)
-    if not files.is_file(path):
-        return rows
-    size = files.size(path)
-    scan_tasks = 1 + size // _SMALLEST_SPLIT
-    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if scan_tasks <= _FEW_TASKS and tasks > scan_tasks else rows
-
-
 def read_table(
     spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
@@ -66,11 +47,6 @@ def read_table(
     return read_files(spark, path, schemas.TABLES[name], file_format, **options)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose every row is about to be turned from or into text."""
-    return spread_small_file(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:

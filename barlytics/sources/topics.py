@@ -16,7 +16,7 @@ from barlytics import schemas
 from barlytics.files import Files
 from barlytics.operators.messages import encode
 from barlytics.session import use_utc
-from barlytics.sources.tables import read_files, spread_small_file, stream_files
+from barlytics.sources.tables import read_files, stream_files, table_path
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -31,6 +31,9 @@ class Topic(Protocol):
     def publish(self, bars: DataFrame, order: Sequence[str] = ("time",)) -> None:
         """Append the bars, keyed by symbol and each symbol's in ``order``. Raises on failure."""
 
+    def send(self, records: DataFrame, order: Sequence[str]) -> None:
+        """Likewise for rows that already have their binary ``key`` and ``value``."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -40,23 +43,36 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 8
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str) -> FolderTopic:
+        """The topic in a folder, which is made if it is missing."""
+        Files(spark, path).make_folder(path)
+        return cls(path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return read_files(spark, self.path, schemas.MESSAGE)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        messages = stream_files(spark, self.path, schemas.MESSAGE, **self.options)
-        return spread_small_file(messages, self.path)
+        return stream_files(spark, self.path, schemas.MESSAGE, **self.options)
 
     def publish(self, bars: DataFrame, order: Sequence[str] = ("time",)) -> None:
+        self._append_numbered(encode(self._numbered(bars, "symbol", *order), keep=["log_offset"]))
+
+    def send(self, records: DataFrame, order: Sequence[str]) -> None:
+        self._append_numbered(self._numbered(records, "key", *order))
+
+    def _numbered(self, rows: DataFrame, *order: str) -> DataFrame:
         """Offsets rise through a distributed sort, so many tasks can write one busy symbol.
 
         They jump from one task's messages to the next, as offsets may.
         """
-        first_offset = self._next_offset(bars.sparkSession)
-        ordered = bars.repartitionByRange("symbol", *order).sortWithinPartitions("symbol", *order)
-        numbered = ordered.withColumn("log_offset", first_offset + F.monotonically_increasing_id())
+        first_offset = self._next_offset(rows.sparkSession)
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return ordered.withColumn("log_offset", first_offset + F.monotonically_increasing_id())
+
+    def _append_numbered(self, records: DataFrame) -> None:
         self.append(
-            encode(numbered, keep=["log_offset"]).select(
+            records.select(
                 F.pmod(F.xxhash64("key"), F.lit(self.partitions)).alias("partition_no"),
                 "log_offset",
                 F.current_timestamp().alias("appended_at"),
@@ -118,9 +134,9 @@ class KafkaTopic:
         )
 
     @staticmethod
-    def to_records(bars: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Kafka keeps a key in order only if one producer sends it, so a symbol gets one task."""
-        return encode(bars.repartition("symbol").sortWithinPartitions(*order))
+    def in_sending_order(records: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Kafka keeps a key in order only if one task sends it. All tasks share in encoding it."""
+        return records.repartition("key").sortWithinPartitions(*order).select("key", "value")
 
     def read(self, spark: SparkSession) -> DataFrame:
         use_utc(spark)
@@ -131,7 +147,15 @@ class KafkaTopic:
         return self.to_messages(spark.readStream.load(format="kafka", **self.source_options()))
 
     def publish(self, bars: DataFrame, order: Sequence[str] = ("time",)) -> None:
-        self.to_records(bars, order).write.save(format="kafka", **self.sink_options())
+        self.send(encode(bars, keep=order), order)
+
+    def send(self, records: DataFrame, order: Sequence[str]) -> None:
+        self.in_sending_order(records, order).write.save(format="kafka", **self.sink_options())
+
+
+def landed_topic(data_dir: str) -> Topic:
+    """The ``topic_messages`` of a data folder."""
+    return FolderTopic(table_path(data_dir, "topic_messages"))
 
 
 def open_topic(address: str, **options: str) -> Topic:

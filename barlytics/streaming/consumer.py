@@ -24,10 +24,11 @@ from barlytics import schemas
 from barlytics.functions.windows import ALLOWED_LATENESS
 from barlytics.operators import messages, prices, volume
 from barlytics.schemas import MESSAGE_ORDER
-from barlytics.sinks.table import Store, TableSpec
+from barlytics.sinks.table import MONTH_OF_ID, Store, TableSpec
 from barlytics.sources.tables import read_files, stream_files
 from barlytics.sources.topics import Topic
 from barlytics.streaming.runner import POLL_INTERVAL, Query, await_all, stop_all
+from barlytics.streaming.windows import with_watermark
 
 _DECODED = f"{schemas.MESSAGE}, symbol string, {schemas.BAR}, reason string"
 
@@ -49,7 +50,7 @@ class Result:
 
 
 def _per_bar_table(name: str, columns: str) -> TableSpec:
-    return TableSpec(name, f"{columns}, {_SOURCE}", ("symbol", "id"), MESSAGE_ORDER)
+    return TableSpec(name, f"{columns}, {_SOURCE}", ("symbol", "id"), MESSAGE_ORDER, MONTH_OF_ID)
 
 
 AVG_BY_DAY = Result(
@@ -76,6 +77,7 @@ MUTATION_CHECK = Result(
         "symbol string, window_start timestamp, window_end timestamp, total_volume bigint, "
         "avg_volume double, mutation_check boolean",
         ("symbol", "window_start"),
+        period="year(window_start)",
     ),
     volume.flagged_windows,
     windowed=True,
@@ -161,6 +163,7 @@ class Consumer:
         table = self.store.table(result.table)
         query = self._query(result.table.name, interval)
         if result.windowed:
-            bars = bars.withWatermark("time", self.lateness)
-        rows = result.compute(bars)
+            rows = with_watermark(bars, result.compute, self.lateness)
+        else:
+            rows = result.compute(bars)
         return query.to_handler(rows, lambda batch, _: table.upsert(batch), result.mode)

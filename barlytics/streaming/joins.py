@@ -1,63 +1,124 @@
-"""Joins between two streams. Each spreads the busy symbols over several tasks."""
+"""Joins between two streams, as batch handlers that keep the waiting rows in Parquet.
+
+Spark's own stream-stream join holds every row in its state store, under keys that are fixed at the
+first start. Here waiting rows are in tables by month, and each batch reads only the months that it
+touches. It also measures afresh which symbols are busy, and spreads those over several tasks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.files import Files
-from barlytics.functions.bars import finite, priced
+from barlytics.functions.bars import bar_date, finite, priced
 from barlytics.functions.windows import ALLOWED_LATENESS, tumbling_window
-from barlytics.operators.skew import HotKeys
-from barlytics.operators.volume import window_volume
-from barlytics.streaming.windows import watermarked
+from barlytics.operators.cleaning import placed
+from barlytics.operators.skew import salted_join
+from barlytics.sinks.parquet import ParquetStore, ParquetTable
+from barlytics.sinks.table import Store, TableSpec, month_of
+from barlytics.streaming.windows import tumbling_volume
+from barlytics.workspace import cached
+
+_BAR = "seq bigint, symbol string, time timestamp"
+_WINDOW = "window_start timestamp, window_end timestamp, total_volume bigint, avg_volume double"
+_BOUNDS = "day_low float, day_high float"
+
+BARS_WITH_WINDOWS = TableSpec(
+    "bars_with_window_stats", f"{_BAR}, volume bigint, {_WINDOW}", ("seq",), period=month_of("time")
+)
+FLAGGED_WINDOWS = TableSpec(
+    "distinct_windows",
+    f"symbol string, {_WINDOW}, mutation_check boolean",
+    ("symbol", "window_start"),
+    period=month_of("window_start"),
+)
+RANGE_BREACHES = TableSpec(
+    "range_breaches",
+    f"{_BAR}, close float, {_BOUNDS}",
+    ("seq", "day_low", "day_high"),
+    period=month_of("time"),
+)
+
+
+def _waiting(name: str, columns: str, *key: str) -> TableSpec:
+    """A table of rows that wait under a ``day``. As part of the key, it is filtered at the scan."""
+    return TableSpec(name, f"day date, {columns}", ("day", *key), period=month_of("day"))
 
 
-def pinned_hot_keys(history: DataFrame, keys: Sequence[str], folder: str) -> HotKeys:
-    """The hot keys of a feed's stored rows, measured on the first start and kept in ``folder``.
+_HELD_BARS = _waiting("held_bars", f"{_BAR}, volume bigint, window_start timestamp", "seq")
+_CLOSES = _waiting("closes", f"{_BAR}, close float", "seq")
+_RANGES = _waiting("ranges", f"symbol string, {_BOUNDS}", "symbol", "day_low", "day_high")
 
-    Lanes are part of a join's saved state, so they must stay the same across restarts.
+
+def _on_days_of(rows: DataFrame, table: ParquetTable) -> DataFrame:
+    """The waiting rows on the days that these rows have. The calendar bounds what is collected."""
+    touched = rows.selectExpr("day", table.spec.period).distinct().collect()
+    months = table.read(periods={month for _, month in touched})
+    return months.where(F.col("day").isin([day for day, _ in touched]))
+
+
+class OwnWindowJoin:
+    """Holds each bar until its five-day window closes, and then emits it with the window's volume.
+
+    It handles the batches of :meth:`inputs`. Only the windows' totals are in the stream's state.
     """
-    files = Files(history.sparkSession, folder)
-    path = f"{folder}/hot_keys.json"
-    if not files.exists(path):
-        files.write_text(path, HotKeys.find(history, keys).to_json())
-    return HotKeys.from_json(files.read_text(path))
-
-
-def with_own_window(feed: DataFrame, hot: HotKeys, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Hold each bar until its five-day ``window`` closes, then add the window's volume figures."""
-    bars = watermarked(feed.select("seq", "symbol", "time", "volume"), lateness=lateness)
-    totals = window_volume(bars).drop("bars")
-    # Inside a struct the bar's own time is no longer an event time, so the window alone decides
-    # whether the bar is late and how long it is held.
-    held = bars.select("symbol", "seq", tumbling_window(), F.struct("time", "volume").alias("bar"))
-    joined = hot.join(held, totals, spread_by="seq", on=["symbol", "window"])
-    own = [F.col("bar")[name].alias(name, metadata={}) for name in ("time", "volume")]
-    return joined.select("seq", "symbol", *own, "window", "total_volume", "avg_volume")
-
-
-def range_breaches(
-    intraday_feed: DataFrame, daily_feed: DataFrame, hot: HotKeys, lateness: str = "7 days"
-) -> DataFrame:
-    """Intraday closes outside a range that was published for their day, once per such range.
-
-    Either side may come first. A day is remembered until both feeds are ``lateness`` past it.
+
+    def __init__(self, memory: ParquetStore, emit: Callable[[DataFrame], None]):
+        self._held = memory.table(_HELD_BARS)
+        self._emit = emit
+
+    @staticmethod
+    def inputs(feed: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+        """One stream of the bars as they come and of the windows as they close."""
+        bars = placed(feed).select("seq", "symbol", "time", "volume")
+        closed = tumbling_volume(bars, lateness).drop("bars")
+        arriving = bars.withColumn("window_start", tumbling_window()["start"])
+        both = arriving.unionByName(closed, allowMissingColumns=True)
+        return both.withColumn("day", bar_date("window_start"))
+
+    def __call__(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            self._held.upsert(batch.where("window_end IS NULL"))
+            closed = batch.where("window_end IS NOT NULL").drop("seq", "time", "volume")
+            if not closed.isEmpty():
+                bars = _on_days_of(closed, self._held).drop("day")
+                self._emit(salted_join(bars, closed.drop("day"), ["symbol", "window_start"], "seq"))
+
+
+class BreachWatch:
+    """Reports intraday closes outside a range that was published for their day, once per range.
+
+    It handles the batches of :meth:`inputs`. Either side may come first, by any length of time.
     """
-    day = tumbling_window("1 day")
-    is_range = priced("low", "high") & (F.col("low") <= F.col("high"))
-    ranges = (
-        watermarked(daily_feed, is_range, lateness)
-        .select("symbol", day, F.col("low").alias("day_low"), F.col("high").alias("day_high"))
-        .dropDuplicates()
-    )
-    closes = watermarked(intraday_feed, finite("close"), lateness).select(
-        "symbol", "seq", day, F.struct("time", "close").alias("bar")
-    )
-    return (
-        hot.join(closes, ranges, spread_by="seq", on=["symbol", "window"])
-        .where(~F.col("bar.close").between(F.col("day_low"), F.col("day_high")))
-        .select("seq", "symbol", "bar.*", "day_low", "day_high")
-    )
+
+    def __init__(self, alerts: Store, memory: ParquetStore):
+        self.alerts = alerts.table(RANGE_BREACHES)
+        self._closes = memory.table(_CLOSES)
+        self._ranges = memory.table(_RANGES)
+
+    @staticmethod
+    def inputs(intraday_feed: DataFrame, daily_feed: DataFrame) -> DataFrame:
+        """One stream of the closes and the ranges."""
+        closes = placed(intraday_feed, finite("close")).select("seq", "symbol", "time", "close")
+        ranges = placed(daily_feed, priced("low", "high") & (F.col("low") <= F.col("high")))
+        ranges = ranges.selectExpr("symbol", "time", "low AS day_low", "high AS day_high")
+        return closes.unionByName(ranges, allowMissingColumns=True).withColumn("day", bar_date())
+
+    def __call__(self, batch: DataFrame, batch_no: int) -> None:
+        """Stores the alerts first and the closes last, so a repeat loses and doubles nothing."""
+        closes = batch.where("close IS NOT NULL").select(*_CLOSES.schema.names)
+        ranges = batch.where("close IS NULL").select(*_RANGES.schema.names).distinct()
+        known = _on_days_of(batch, self._ranges)
+        with cached(ranges.join(known, list(_RANGES.key), "left_anti")) as new:
+            of_new_closes = self._breaches(closes, known.union(new))
+            of_old_closes = self._breaches(_on_days_of(new, self._closes), new)
+            self.alerts.upsert(of_new_closes.union(of_old_closes))
+            self._ranges.upsert(new)
+        self._closes.upsert(closes)
+
+    @staticmethod
+    def _breaches(closes: DataFrame, ranges: DataFrame) -> DataFrame:
+        matched = salted_join(closes, ranges, ["symbol", "day"], spread_by="seq")
+        return matched.where("close NOT BETWEEN day_low AND day_high")

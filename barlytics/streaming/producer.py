@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators import history, messages
 from barlytics.sinks.table import Store, TableSpec
-from barlytics.sources.tables import read_for_parsing, read_table
+from barlytics.sources.tables import read_table
 from barlytics.sources.topics import Topic
 from barlytics.workspace import cached, materialize
 
@@ -16,8 +18,10 @@ BAD_LINES = TableSpec(
     "bad_lines", "request_id bigint, line_no bigint, cells string", history.LINE_KEY
 )
 
-# Day by day, and a day's versions as they were downloaded, so that consumers end on the newest.
-_PUBLISH_ORDER = ("id", *history.DOWNLOAD_ORDER)
+# Orders in which a symbol's bars can go out. Both send a bar's versions as they were downloaded.
+# By date, consumers end on a date's newest download even if that moved the bar to an earlier hour.
+BY_TIME = ("time", *history.DOWNLOAD_ORDER)
+BY_DATE = ("id", *history.DOWNLOAD_ORDER)
 
 
 def publish_downloads(
@@ -27,6 +31,7 @@ def publish_downloads(
     store: Store,
     strict: bool = False,
     changes_only: bool = False,
+    order: Sequence[str] = BY_TIME,
 ) -> None:
     """Publish every good downloaded line that its request asked for.
 
@@ -37,7 +42,7 @@ def publish_downloads(
     already holds bars, ``changes_only`` sends just those that are new or restated.
     """
     requests = read_table(spark, history_dir, "history_requests")
-    vendor_rows = read_for_parsing(spark, history_dir, "vendor_rows")
+    vendor_rows = read_table(spark, history_dir, "vendor_rows")
     with cached(history.normalize_lines(vendor_rows, strict)) as lines:
         bad = lines.where("NOT is_good").withColumn("cells", F.to_json("cells"))
         store.table(BAD_LINES).upsert(bad)
@@ -47,4 +52,4 @@ def publish_downloads(
             # Settled before sending, or a retried stage could read this run's own messages.
             topic.publish(materialize(history.not_yet_published(bars, published)))
         else:
-            topic.publish(bars, _PUBLISH_ORDER)
+            topic.publish(bars, order)

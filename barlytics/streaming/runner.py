@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,7 @@ from barlytics.workspace import output_folder
 POLL_INTERVAL = "5 seconds"
 
 BatchHandler = Callable[[DataFrame, int], None]
+Outcome = TypeVar("Outcome")
 
 # A query copies the session's settings as it starts, so queries start one at a time.
 _STARTING = threading.Lock()
@@ -58,11 +60,13 @@ class Query:
     """How one streaming query is run.
 
     It resumes from ``checkpoint``. With an ``interval`` it looks for input that often until it is
-    stopped; without one it takes what is there and ends.
+    stopped; without one it takes what is there and ends. If ``more_follows``, it ends without the
+    empty batch that would close windows, and so goes on next time as if it had never stopped.
     """
 
     checkpoint: str
     interval: str | None = None
+    more_follows: bool = False
 
     def to_files(self, rows: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Append to a Parquet folder, exactly once."""
@@ -77,7 +81,10 @@ class Query:
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.queryName(self.checkpoint).outputMode(mode).trigger(**trigger)
-        with _STARTING, fallback_settings(spark, _query_settings(spark, self.checkpoint)):
+        settings = _query_settings(spark, self.checkpoint)
+        if self.more_follows:
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        with _STARTING, fallback_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
@@ -102,11 +109,17 @@ class StreamJob:
     Each method runs the query to its end and returns the stored result.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str | None,
+        interval: str | None = None,
+        more_follows: bool = False,
+    ):
         self.spark = spark
         self.folder = output_folder(spark, out_dir)
         self.store = ParquetStore(spark, self.folder)
-        self.query = Query(f"{self.folder}/checkpoint", interval)
+        self.query = Query(f"{self.folder}/checkpoint", interval, more_follows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Store each row once, as soon as it is final."""
@@ -122,3 +135,16 @@ class StreamJob:
 
     def handle(self, rows: DataFrame, handler: BatchHandler, mode: str = "append") -> None:
         await_all(self.query.to_handler(rows, handler, mode))
+
+
+def play(
+    batches: Sequence[DataFrame], folder: str, run: Callable[[StreamJob, DataFrame], Outcome]
+) -> Outcome:
+    """Run one query over each batch of a replay in turn, on one checkpoint. Returns its last result.
+
+    Batches that the checkpoint has already seen are passed over.
+    """
+    *earlier, last = batches
+    for batch in earlier:
+        run(StreamJob(batch.sparkSession, folder, more_follows=True), batch)
+    return run(StreamJob(last.sparkSession, folder), last)

@@ -8,11 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.bars import bar_date, bar_month, present, rises, traded, trend_label
+from barlytics.functions.bars import (
+    bar_date,
+    bar_month,
+    present,
+    rises,
+    summed_volume,
+    traded,
+    trend_label,
+)
 from barlytics.operators.cleaning import newest, placed
 from barlytics.operators.skew import HotKeys
 from barlytics.operators.volume import UNKNOWN
 from barlytics.schemas import BAR_FIELDS, PRICES
+from barlytics.streaming.windows import with_watermark
 
 # A one-minute bar is overdue after its own minute and one more of allowed lateness.
 OVERDUE_MICROS = 120_000_000
@@ -26,14 +35,23 @@ def without_resends(feed: DataFrame, remember_for: str | None = None) -> DataFra
 
     By default every bar is remembered for good. With ``remember_for`` the state stays bounded, but
     a bar whose time is further than that behind the newest is dropped even if it is new.
+
+    Run it in update mode. It is an aggregation, so copies collapse before the shuffle, whereas
+    ``dropDuplicates`` would send all copies of a replayed bar to one task.
     """
+
+    def first_sightings(bars: DataFrame) -> DataFrame:
+        # On a stream this is the time of the batch, and it is the same when a batch is run again.
+        sighted = bars.withColumn("seen", F.current_timestamp()).groupBy(*bars.columns)
+        return sighted.agg((F.min("seen") == F.max("seen")).alias("new")).where("new").drop("new")
+
     # State is compared bit for bit, so all NaNs are made one, and adding 0 turns -0 into 0.
     nan = F.lit(float("nan"))
     canonical = {name: F.nanvl(F.col(name) + 0.0, nan).cast("float") for name in PRICES}
     bars = placed(feed).select("symbol", *BAR_FIELDS).withColumns(canonical)
     if remember_for:
-        bars = bars.withWatermark("time", remember_for)
-    return bars.dropDuplicates()
+        return with_watermark(bars, first_sightings, remember_for)
+    return first_sightings(bars)
 
 
 def quote_board(feed: DataFrame) -> DataFrame:
@@ -62,7 +80,7 @@ def sector_days(feed: DataFrame, listings: DataFrame, hot: HotKeys) -> DataFrame
         .agg(
             F.count("*").alias("bars"),
             F.count_if(rises()).alias("up_bars"),
-            F.sum("volume").alias("total_volume"),
+            summed_volume().alias("total_volume"),
         )
     )
 
@@ -70,16 +88,16 @@ def sector_days(feed: DataFrame, listings: DataFrame, hot: HotKeys) -> DataFrame
 def symbol_totals(feed: DataFrame) -> DataFrame:
     """Volume and bars of every symbol, so that one which drops off a leaderboard loses nothing."""
     by_symbol = placed(feed, traded()).groupBy("symbol")
-    return by_symbol.agg(F.sum("volume").alias("total_volume"), F.count("*").alias("bars"))
+    return by_symbol.agg(summed_volume().alias("total_volume"), F.count("*").alias("bars"))
 
 
 def next_leaderboard(board: DataFrame, changed: DataFrame, places: int) -> DataFrame:
     """The board after a batch has changed some of the :func:`symbol_totals`.
 
     Totals only grow, so a symbol that is neither on the board nor in the batch cannot get onto it.
-    No more than twice ``places`` rows ever meet in one task.
+    No more than twice ``places`` rows ever meet in one task. A null total has outgrown 64 bits.
     """
-    order = [F.desc("total_volume"), F.asc("symbol")]
+    order = [F.desc_nulls_first("total_volume"), F.asc("symbol")]
     contenders = changed.orderBy(*order).limit(places).unionByName(board.drop("place"))
     leaders = newest(contenders, ["symbol"], ["bars"]).orderBy(*order).limit(places)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
@@ -96,9 +114,9 @@ def corrected_monthly_volume(daily_feed: DataFrame) -> DataFrame:
     days_seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("day")))
     total = F.aggregate(
         F.array_compact("volumes"),
-        F.lit(None).cast("bigint"),
+        F.lit(None).cast("decimal(38,0)"),
         lambda so_far, volume: F.coalesce(so_far + volume, volume),
-    )
+    ).try_cast("bigint")
     return (
         placed(daily_feed)
         .withColumn("day", day)

@@ -6,70 +6,77 @@ closes when the watermark reaches its end. Bars that arrive for a closed window
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.bars import event_time, priced, trend_label
-from barlytics.functions.windows import (
-    ALLOWED_LATENESS,
-    sliding_window,
-    tumbling_window,
-    window_bounds,
-)
+from barlytics.functions.bars import event_time, priced, summed_volume, trend_label
+from barlytics.functions.windows import ALLOWED_LATENESS, sliding_window, tumbling_window
 from barlytics.operators.candles import candle
 from barlytics.operators.cleaning import placed
 from barlytics.operators.volume import flatten_window, window_volume
 
+# From before the year 0 to 1970, in a whole number of both five-day windows and weeks.
+_CLOCK_AHEAD_DAYS = 35 * 20_560
+
 
-def watermarked(
-    bars: DataFrame, usable: Column | None = None, lateness: str = ALLOWED_LATENESS
+def with_watermark(
+    bars: DataFrame,
+    compute: Callable[[DataFrame], DataFrame],
+    lateness: str = ALLOWED_LATENESS,
+    usable: Column | None = None,
 ) -> DataFrame:
-    """The usable bars with a symbol and time. Only these move the watermark."""
-    return placed(bars.withColumn("time", event_time()), usable).withWatermark("time", lateness)
+    """Compute a result from the usable bars with a symbol and time, which alone move the watermark.
+
+    Spark's first watermark is 1970, and would drop every older bar. So ``compute`` runs on a clock
+    that is set ahead, and every timestamp column of its result is set back.
+    """
+    ahead = F.make_dt_interval(days=F.lit(_CLOCK_AHEAD_DAYS))
+    shifted = placed(bars.withColumn("time", event_time() + ahead), usable)
+    rows = compute(shifted.withWatermark("time", lateness))
+    times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
+    return rows.withColumns({name: F.col(name) - ahead for name in times})
 
 
 def tumbling_volume(bars: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
     """Bar count, volume total and mean per five-day window."""
-    return flatten_window(window_volume(watermarked(bars, lateness=lateness)))
+    return with_watermark(bars, lambda timed: flatten_window(window_volume(timed)), lateness)
 
 
 def sliding_volume(bars: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
     """Volume over five days, with a window starting at every midnight."""
-    largest = F.max("volume").alias("max_volume")
-    bars = watermarked(bars, lateness=lateness)
-    return flatten_window(window_volume(bars, largest, window=sliding_window()))
+
+    def figures(timed: DataFrame) -> DataFrame:
+        largest = F.max("volume").alias("max_volume")
+        return flatten_window(window_volume(timed, largest, window=sliding_window()))
+
+    return with_watermark(bars, figures, lateness)
 
 
 def candles(
     feed: DataFrame, length: str = "15 minutes", lateness: str = ALLOWED_LATENESS
 ) -> DataFrame:
     """One candle per symbol and window, with its trend. Equal times are ordered by arrival."""
-    windows = watermarked(feed, priced(), lateness).groupBy("symbol", tumbling_window(length))
-    merged = flatten_window(windows.agg(*candle(F.struct("time", "seq"))))
-    return merged.drop("window_end").withColumn("trend", trend_label())
+
+    def merged(timed: DataFrame) -> DataFrame:
+        windows = timed.groupBy("symbol", tumbling_window(length))
+        return flatten_window(windows.agg(*candle(F.struct("time", "seq")))).drop("window_end")
+
+    return with_watermark(feed, merged, lateness, priced()).withColumn("trend", trend_label())
 
 
 def bursts(
     bars: DataFrame, quiet: str = "30 minutes", lateness: str = ALLOWED_LATENESS
 ) -> DataFrame:
     """Stretches of trading, parted by pauses of more than ``quiet``."""
-    return (
-        watermarked(bars, lateness=lateness)
-        .groupBy("symbol", F.session_window("time", quiet))
-        .agg(
+
+    def sessions(timed: DataFrame) -> DataFrame:
+        return timed.groupBy("symbol", F.session_window("time", quiet)).agg(
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
             F.count("*").alias("bars"),
-            F.sum("volume").alias("total_volume"),
+            summed_volume().alias("total_volume"),
         )
-        .drop("session_window")
-    )
 
-
-def one_row_per_window(rows: DataFrame, *values: str) -> DataFrame:
-    """Fold per-bar rows that repeat their window's ``values`` back into one row per window.
-
-    The window is part of what is compared, so its state is dropped when it closes.
-    """
-    distinct = rows.select("symbol", "window", *values).dropDuplicates()
-    return distinct.select("symbol", *window_bounds(), *values)
+    return with_watermark(bars, sessions, lateness).drop("session_window")

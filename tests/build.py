@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,11 +31,27 @@ def day(number: float) -> dt.datetime:
     return at("2023-12-31") + dt.timedelta(days=number)
 
 
-def frame(spark: SparkSession, ddl: str, rows: list) -> DataFrame:
-    """Rows given as tuples or dicts. Times mean UTC, and what a dict leaves out is null."""
+def _arrow(ddl: str, rows: list) -> pa.Table:
     schema = StructType.fromDDL(ddl)
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, ddl: str, rows: list) -> DataFrame:
+    """Rows given as tuples or dicts. Times mean UTC, and what a row leaves out is null."""
+    return spark.createDataFrame(_arrow(ddl, rows))
+
+
+def _in_turn(bars: list[dict]) -> list[dict]:
+    return [{"seq": seq, **row} for seq, row in enumerate(bars, 1)]
+
+
+def write_tables(folder: Path, tables: dict[str, list]) -> None:
+    """Fill a data folder with the given rows by table. All other tables are empty."""
+    for name, ddl in schemas.TABLES.items():
+        rows = tables.get(name, [])
+        table = _arrow(ddl, _in_turn(rows) if ddl == schemas.FEED else rows)
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 def bar(time: dt.datetime | None, close: float | None = 10.0, **others) -> dict:
@@ -51,19 +69,22 @@ def bar(time: dt.datetime | None, close: float | None = 10.0, **others) -> dict:
 
 def feed(spark: SparkSession, bars: list[dict]) -> DataFrame:
     """The bars as a feed, arriving in the order given unless they have their own seq."""
-    return frame(spark, schemas.FEED, [{"seq": seq, **row} for seq, row in enumerate(bars, 1)])
+    return frame(spark, schemas.FEED, _in_turn(bars))
 
 
 def payload(row: dict) -> bytes:
     return json.dumps({name: row[name] for name in schemas.BAR_FIELDS}, default=str).encode()
 
 
-def log(spark: SparkSession, entries: list, first_offset: int = 0) -> DataFrame:
+def message_rows(entries: list, first_offset: int = 0) -> list[tuple]:
     """Messages of one partition, from bars or from raw values that get the key A."""
-    rows = [
+    return [
         (0, offset, day(1), entry["symbol"].encode(), payload(entry))
         if isinstance(entry, dict)
         else (0, offset, day(1), b"A", entry)
         for offset, entry in enumerate(entries, first_offset)
     ]
-    return frame(spark, schemas.MESSAGE, rows)
+
+
+def log(spark: SparkSession, entries: list, first_offset: int = 0) -> DataFrame:
+    return frame(spark, schemas.MESSAGE, message_rows(entries, first_offset))

@@ -152,6 +152,21 @@ def _messages(rng: random.Random, daily: list[dict]) -> list[dict]:
     return messages
 
 
+def _notices(rng: random.Random) -> list[dict]:
+    dates = [None, on("1999-01-01"), on("2099-01-01"), *[date.date() for date in DATES[::13]]]
+    return [
+        {
+            "seq": seq,
+            "symbol": rng.choice([None, "NO BARS", "HOT", "HOT", *SYMBOLS]),
+            "ex_date": rng.choice(dates),
+            "split_ratio": rng.choice([None, None, 1.0, 2.0, 0.2, 1.5, 0.0, -2.0, NAN, INF]),
+            "cash_dividend": rng.choice([None, 0.0, 0.5, 1.25, 50.0, 900.0, -1.0, NAN]),
+            "received_at": rng.choice(DATES),
+        }
+        for seq in rng.sample(range(1000), 150)
+    ]
+
+
 def tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     daily = _daily(rng)
@@ -199,6 +214,8 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "listings": listings,
         "trading_calendar": calendar,
+        "unadjusted_bars": _daily(rng),
+        "corporate_actions": _notices(rng),
     }
 
 

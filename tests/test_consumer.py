@@ -54,6 +54,14 @@ def test_tables_are_right_after_a_crash_and_a_restart(spark, tmp_path, topic, op
     assert rejected == [(b"A", b"ping", "corrupt")]
 
 
+def test_the_largest_volume_does_not_stop_the_consumer(spark, tmp_path, topic):
+    consumer = Consumer(spark, topic, ParquetStore(spark, str(tmp_path)), f"{tmp_path}/progress")
+    topic.append(log(spark, [bar(day(3), volume=2**63 - 1), bar(day(4), volume=1), bar(day(32))]))
+    consumer.run(interval=None)
+    assert tuples(consumer.read(VOLUME_BY_MONTH)) == [("A", 1, None), ("A", 2, 100)]
+    assert tuples(consumer.read(MUTATION_CHECK)) == [("A", day(3), day(8), None, 2.0**62, False)]
+
+
 def test_a_running_consumer_picks_up_new_messages(spark, tmp_path, topic):
     store = ParquetStore(spark, str(tmp_path))
     consumer = Consumer(spark, topic, store, f"{tmp_path}/progress", [VOLUME_BY_MONTH])

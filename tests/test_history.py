@@ -1,7 +1,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.text import parse_price, parse_time, parse_volume
@@ -11,7 +11,7 @@ from barlytics.sinks.parquet import ParquetStore
 from barlytics.sources.tables import read_symbol_history, read_table
 from barlytics.sources.topics import FolderTopic, KafkaTopic, open_topic
 from barlytics.streaming.producer import BAD_LINES, publish_downloads
-from tests.build import at, bar, day, feed, frame, on
+from tests.build import at, bar, day, feed, frame, on, write_tables
 from tests.compare import assert_matches_sql, duck, tuples
 
 # Made-up cells, many of them corrupted on purpose, with what they convert to.
@@ -56,13 +56,13 @@ def test_a_failed_write_fails_the_producer(spark, odd_dir, tmp_path):
         publish_downloads(spark, odd_dir, topic, ParquetStore(spark, str(tmp_path)))
 
 
-def test_bars_go_out_in_date_order_and_bad_lines_are_kept(spark, odd_dir, sliced, tmp_path):
+def test_bars_go_out_in_time_order_and_bad_lines_are_kept(spark, odd_dir, sliced, tmp_path):
     topic, store = FolderTopic(f"{tmp_path}/topic"), ParquetStore(spark, str(tmp_path))
     publish_downloads(spark, odd_dir, topic, store)
 
     in_turn = Window.partitionBy("key").orderBy("log_offset")
     steps = messages.decode(topic.read(spark)).select(
-        (F.col("id") < F.lag("id").over(in_turn)).alias("went_back"),
+        (F.col("time") < F.lag("time").over(in_turn)).alias("went_back"),
         (F.col("partition_no") != F.lag("partition_no").over(in_turn)).alias("moved"),
     )
     assert steps.where("went_back OR moved").isEmpty()
@@ -71,6 +71,17 @@ def test_bars_go_out_in_date_order_and_bad_lines_are_kept(spark, odd_dir, sliced
     assert_matches_sql(store.table(BAD_LINES).read().drop("cells"), bad, odd_dir)
 
 
+def test_an_earlier_hour_goes_out_first_even_if_it_was_downloaded_later(spark, tmp_path):
+    times = ["2024-01-02 07:00:00", "2024-01-02 00:00:00"]
+    lines = [(1, number, [time, *"11111"]) for number, time in enumerate(times)]
+    requests = [{"request_id": 1, "symbol": "A", "requested_at": day(9)}]
+    write_tables(tmp_path, {"history_requests": requests, "vendor_rows": lines})
+    topic = FolderTopic(f"{tmp_path}/topic")
+    ingest.publish_history(spark, str(tmp_path), topic=topic)
+    sent = tuples(messages.decode(topic.read(spark)), "log_offset", "time")
+    assert [str(time) for _, time in sent] == sorted(times)
+
+
 def test_a_second_publication_continues_the_offsets(spark, tmp_path):
     topic = open_topic(str(tmp_path / "topic"))
     topic.publish(feed(spark, [bar(day(3)), bar(day(2))]))
@@ -91,7 +102,7 @@ def test_publishing_only_changes_sends_each_once(spark, odd_dir, tmp_path):
 
 def test_every_record_is_either_typed_or_set_aside(spark, odd_dir, tmp_path):
     typed = ingest.bars_from_records(spark, odd_dir, str(tmp_path)).select("record_id")
-    aside = spark.read.parquet(f"{tmp_path}/bad_records/*").select("record_id")
+    aside = spark.read.parquet(f"{tmp_path}/bad_records/*/period=*").select("record_id")
     assert_matches_sql(typed.union(aside), "SELECT DISTINCT record_id FROM bar_records", odd_dir)
 
 
@@ -120,8 +131,13 @@ def test_a_kafka_address_gives_the_connectors_options():
         open_topic("kafka://one:9092")
 
 
-def test_kafka_records_carry_bars_in_order(spark):
-    sent = KafkaTopic.to_records(feed(spark, [bar(day(n)) for n in (3, 1, 2)]), ["time"]).collect()
+def test_kafka_records_are_encoded_first_and_then_put_in_order(spark, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, **_: written.append(self._df))
+    KafkaTopic("one:9092", "bars").publish(feed(spark, [bar(day(n)) for n in (3, 1, 2)]))
+    written[0].explain()
+    assert "hashpartitioning(key" in capsys.readouterr().out
+    sent = written[0].collect()
     layout = (
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     )

@@ -1,20 +1,22 @@
 import datetime as dt
 import shutil
+from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
+from barlytics.operators.cleaning import placed
 from barlytics.operators.skew import HotKeys
 from barlytics.operators.volume import monthly_volume
 from barlytics.plans import live, loads, replays, replays_sql, results
 from barlytics.schemas import TABLES
 from barlytics.session import fallback_settings
 from barlytics.sinks.parquet import ParquetStore
-from barlytics.sources.replay import replay_by_date, replay_in_order
+from barlytics.sources.replay import HistoryChanged, batches_by_date, batches_in_order
 from barlytics.streaming import joins, totals, windows
 from barlytics.streaming.alerts import SilenceWatch, SpikeWatch
 from barlytics.streaming.monitor import progress_logged
-from barlytics.streaming.runner import StreamJob
+from barlytics.streaming.runner import play
+from barlytics.workspace import scratch_folder
 from tests.build import NAN, bar, day, feed
 from tests.compare import assert_matches_sql, duck, stated_result, tuples
 from tests.faults import forget_last_batch
@@ -27,8 +29,9 @@ FIRST_DELIVERY = {
     live.candles_stream: {"intraday_bars": BY_TIME},
     live.trading_bursts_stream: {"intraday_bars": BY_TIME},
     live.bars_with_window_stats: {"intraday_bars": BY_TIME},
+    live.distinct_windows: {"daily_bars": BY_TIME},
     live.sliding_volume_stream: {"daily_bars": BY_TIME},
-    live.range_breach_stream: {"intraday_bars": BY_TIME, "daily_bars": "time < '2024-08-01'"},
+    live.range_breach_stream: {"intraday_bars": AT_RANDOM, "daily_bars": AT_RANDOM},
     live.volume_spike_stream: {"intraday_bars": "seq < (SELECT median(seq) FROM intraday_bars)"},
     live.silent_symbols_stream: {"daily_bars": "received_at < '2024-09-01'"},
     live.distinct_bars_stream: {"daily_bars": AT_RANDOM},
@@ -63,17 +66,19 @@ def test_a_crash_and_restart_on_a_grown_feed_changes_nothing(spark, odd_dir, sli
 
 
 def in_batches(spark, folder, batches):
-    """A stream that delivers each list of bars as one batch."""
+    """A replay that delivers each list of bars as one batch."""
     rows = [{**row, "received_at": day(n)} for n, batch in enumerate(batches) for row in batch]
-    return replay_by_date(feed(spark, rows), str(folder), "batch", F.to_date("received_at"))
+    return batches_by_date(feed(spark, rows), str(folder), "received_at")
 
 
-def emitted(rows, *columns, mode="append"):
+def emitted(replay, compute, *columns, mode="append"):
     """What a query sends to its sink, batch by batch."""
     batches = []
-    StreamJob(rows.sparkSession, None).handle(
-        rows, lambda batch, _: batches.append(tuples(batch, *columns)), mode
-    )
+
+    def run(job, bars):
+        job.handle(compute(bars), lambda batch, _: batches.append(tuples(batch, *columns)), mode)
+
+    play(replay, scratch_folder(replay[0].sparkSession), run)
     return batches
 
 
@@ -86,40 +91,73 @@ def stragglers(spark, tmp_path):
 
 
 def test_a_window_takes_late_bars_until_it_closes(stragglers):
-    closed = emitted(windows.tumbling_volume(stragglers), "window_start", "total_volume")
+    closed = emitted(stragglers, windows.tumbling_volume, "window_start", "total_volume")
     assert closed == [[], [], [(day(3), 11)], [], [], [], [(day(8), 84)]]
 
 
 def test_dropped_bars_are_logged(spark, stragglers, caplog):
     with progress_logged(spark):
-        emitted(windows.tumbling_volume(stragglers))
+        emitted(stragglers, windows.tumbling_volume)
     assert "batch 4 dropped 1 rows" in caplog.text
 
 
 def test_a_resend_is_known_whatever_the_sign_of_its_zero_or_nan(spark, tmp_path):
     batches = [[bar(day(1), 0.0, open=NAN)], [bar(day(1), -0.0, open=-NAN), bar(day(1), 1.0)]]
-    passed = emitted(totals.without_resends(in_batches(spark, tmp_path, batches)), "close")
+    replay = in_batches(spark, tmp_path, batches)
+    passed = emitted(replay, totals.without_resends, "close", mode="update")
     assert passed == [[(0.0,)], [(1.0,)]]
 
 
 def test_a_bounded_memory_of_resends_drops_what_it_can_no_longer_check(spark, tmp_path):
     batches = [[bar(day(n)) for n in days] for days in ([20], [20], [1, 15, 20])]
-    bars = totals.without_resends(in_batches(spark, tmp_path, batches), remember_for="10 days")
-    assert emitted(bars, "time") == [[(day(20),)], [], [(day(15),)]]
+    forgetful = partial(totals.without_resends, remember_for="10 days")
+    passed = emitted(in_batches(spark, tmp_path, batches), forgetful, "time", mode="update")
+    assert passed == [[(day(20),)], [], [(day(15),)]]
 
 
 def test_monthly_volume_takes_every_late_bar(stragglers):
-    sent = emitted(monthly_volume(stragglers), "total_by_month", mode="update")
+    sent = emitted(stragglers, monthly_volume, "total_by_month", mode="update")
     assert sent == [[(total,)] for total in (3, 7, 15, 31, 127, 255)]
 
 
-def test_exactly_the_bars_that_a_window_counted_are_joined_to_it(stragglers):
-    none_hot = HotKeys(("symbol",), buckets=1, slice_rows=1, ways={})
-    joined = emitted(joins.with_own_window(stragglers, none_hot), "volume", "total_volume")
-    assert [batch for batch in joined if batch] == [
-        [(1, 11), (2, 11), (8, 11)],
-        [(4, 84), (16, 84), (64, 84)],
-    ]
+def test_exactly_the_bars_that_a_window_counted_are_joined_to_it(spark, stragglers):
+    store, joined = ParquetStore(spark, scratch_folder(spark)), []
+    join = joins.OwnWindowJoin(store, lambda x: joined.append(tuples(x, "volume", "total_volume")))
+    play(stragglers, store.path, lambda job, bars: job.handle(join.inputs(bars), join))
+    assert joined == [[(1, 11), (2, 11), (8, 11)], [(4, 84), (16, 84), (64, 84)]]
+
+
+@pytest.mark.parametrize(
+    "job", [live.bars_with_window_stats, live.distinct_windows, live.range_breach_stream]
+)
+def test_a_join_started_on_an_empty_feed_spreads_a_symbol_that_gets_busy(
+    spark, tmp_path, sliced, monkeypatch, job
+):
+    lanes, join = [], HotKeys.join
+    monkeypatch.setattr(HotKeys, "join", lambda *a: lanes.extend(a[0].ways.values()) or join(*a))
+    quiet = [bar(day(1), symbol=f"S{n}") for n in range(200)]
+    for bars in ([], [*quiet, *[bar(day(1))] * 100, bar(day(30))]):
+        for name in ("daily_bars", "intraday_bars"):
+            feed(spark, bars).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert max(lanes) >= 8
+
+
+def test_copies_of_a_bar_collapse_before_they_are_shuffled(spark, tmp_path, capsys):
+    [bars] = in_batches(spark, tmp_path, [[bar(day(1))]])
+    totals.without_resends(bars).explain()
+    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+def test_a_range_that_is_corrected_months_later_gives_its_breach_once(spark, tmp_path):
+    corrected = bar(day(1), low=11.0, high=12.0)
+    deliveries = [([bar(day(n), seq=n)], [bar(day(n))]) for n in (1, 100, 200)]
+    for delivery in [*deliveries, ([], [corrected]), ([], [corrected])]:
+        for name, bars in zip(("intraday_bars", "daily_bars"), delivery):
+            feed(spark, bars).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        live.range_breach_stream(spark, str(tmp_path), f"{tmp_path}/out")
+    ever_written = spark.read.parquet(f"{tmp_path}/out/range_breaches/*/period=*")
+    assert tuples(ever_written, "seq", "close", "day_low") == [(1, 10.0, 11.0)]
 
 
 def test_a_correction_sends_only_its_own_month(spark, tmp_path):
@@ -127,8 +165,8 @@ def test_a_correction_sends_only_its_own_month(spark, tmp_path):
         [bar(day(n), volume=2**turn, seq=5 + turn) for turn, n in enumerate([1, 31, 32])],
         [bar(day(1), volume=8, seq=1), bar(day(31), volume=None, seq=8)],
     ]
-    months = totals.corrected_monthly_volume(in_batches(spark, tmp_path, batches))
-    sent = emitted(months, "month", "days", "total_by_month", "superseded", mode="update")
+    replay, months = in_batches(spark, tmp_path, batches), totals.corrected_monthly_volume
+    sent = emitted(replay, months, "month", "days", "total_by_month", "superseded", mode="update")
     assert sent == [[(1, 2, 3, 0), (2, 1, 4, 0)], [(1, 2, 1, 2)]]
 
 
@@ -178,13 +216,14 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, tmp
 def test_a_date_is_one_batch_however_many_files_it_takes(spark, tmp_path):
     batches = [[bar(day(1))] * size for size in (2, 7, 1, 4)]
     with fallback_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
-        stream = in_batches(spark, tmp_path, batches)
-    assert [len(batch) for batch in emitted(stream, "seq")] == [2, 7, 1, 4]
+        replay = in_batches(spark, tmp_path, batches)
+    assert [len(batch) for batch in emitted(replay, placed, "seq")] == [2, 7, 1, 4]
 
 
 def test_an_ordered_replay_keeps_order_and_batch_size(spark, tmp_path):
     bars = feed(spark, [bar(day(n * 37 % 100)) for n in range(100)])
-    batches = emitted(replay_in_order(bars, str(tmp_path), ["time"], batch_rows=25), "time")
+    replay = batches_in_order(bars, str(tmp_path), ["time"], batch_rows=25)
+    batches = emitted(replay, placed, "time")
     assert [row for batch in batches for row in batch] == [(day(n),) for n in range(100)]
     assert max(map(len, batches)) <= 25
 
@@ -196,12 +235,22 @@ def test_a_backfill_resumes_without_doubling(spark, odd_dir, tmp_path):
     assert_matches_sql(again, replays_sql.HISTORY_BACKFILL, odd_dir)
 
 
+def test_a_replay_refuses_to_resume_on_grown_history(spark, tmp_path):
+    history, folders = f"{tmp_path}/daily_bars.parquet", (str(tmp_path), f"{tmp_path}/out")
+    feed(spark, [bar(day(1)), bar(day(9))]).write.parquet(history)
+    replays.history_backfill(spark, *folders)
+    feed(spark, [bar(day(30), seq=3)]).write.mode("append").parquet(history)
+    with pytest.raises(HistoryChanged, match="new folder"):
+        replays.history_backfill(spark, *folders)
+
+
 def test_the_console_shows_values_in_full(spark, tmp_path, capsys):
     symbol = "A-VERY-LONG-SYMBOL-" * 5
     feed(spark, [bar(day(1), symbol=symbol)] * 30).write.parquet(f"{tmp_path}/daily_bars.parquet")
-    assert tuples(live.console_sink(spark, str(tmp_path))) == [(0, 30)]
+    assert tuples(live.console_sink(spark, str(tmp_path), str(tmp_path), rows=25)) == [(0, 30)]
     printed = capsys.readouterr().out
-    assert "Batch 0: 30 rows" in printed and printed.count(symbol) == 20
+    assert "Batch 0: 30 rows" in printed and printed.count(symbol) == 25
+    assert sum(file.read_text().count(symbol) for file in tmp_path.glob("printed/*/*.json")) == 30
 
 
 @pytest.mark.parametrize("view", live.CONSOLE_VIEWS)

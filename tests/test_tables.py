@@ -1,5 +1,6 @@
 """Keyed tables behave alike in Parquet folders and in a database."""
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -82,9 +83,27 @@ def test_compaction_clears_only_what_the_same_writer_made(spark, tmp_path):
     for total in range(7):
         table.upsert(totals(spark, ("A", total)))
     assert tuples(table.read()) == [("A", 6), ("first", 0)]
-    assert all("-full/" in path for path in table.read().inputFiles())
-    assert len(list(tmp_path.glob("*-full"))) == 2
-    assert from_earlier_run.exists() and f"file:{from_earlier_run}" in table.superseded()
+    assert all("-merged/" in path for path in table.read().inputFiles())
+    assert len(list(tmp_path.glob("*-merged"))) == 2
+    assert from_earlier_run.exists() and f"file:{from_earlier_run}/period=all" in table.superseded()
+
+
+def test_a_days_batch_and_its_compaction_leave_other_months_alone(spark, tmp_path):
+    def bars(*rows):
+        return frame(spark, loads.ARCHIVE.columns, list(rows))
+
+    table = ParquetTable(spark, str(tmp_path), loads.ARCHIVE, compact_after=2)
+    table.replace(bars(bar(day(5)), bar(day(40)), bar(day(41)), bar(day(9), id="odd/id=")))
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    for volume in range(7):
+        table.upsert(bars(bar(day(40), volume=volume)))
+    folders = table.compact()
+
+    assert all(path.stat().st_mtime_ns == written for path, written in before.items())
+    written_since = set(tmp_path.rglob("*.parquet")) - set(before)
+    assert {path.parent.name for path in written_since} == {"period=202402"}
+    plainly = [pq.read_table(folder.removeprefix("file:")).sort_by("id") for folder in folders]
+    assert [part["volume"].to_pylist() for part in plainly] == [[100], [6, 100], [100]]
 
 
 def test_an_upsert_of_nothing_leaves_nothing_but_a_replacement_empties(spark, tmp_path):
