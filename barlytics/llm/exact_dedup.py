@@ -44,15 +44,15 @@ def _sorted_contents(docs: DataFrame) -> DataFrame:
 
 
 def _runs(batch: pa.RecordBatch) -> list[pa.Array]:
-    """Fold equal neighbours. The first and last run may go on elsewhere, and keep their content."""
+    """Fold equal neighbours. Runs that may go on in another batch are open, and keep their content."""
     content = batch["content"]
-    differs = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
-    first = np.flatnonzero(np.concatenate([[True], differs]))
-    closed = (first > 0) & (first < first[-1])
+    first = np.flatnonzero(np.append(True, pc.not_equal(content[1:], content[:-1])))
+    digests = batch["digest"].take(first)
+    closed = pc.and_(pc.not_equal(digests, digests[0]), pc.not_equal(digests, digests[-1]))
     return [
         as_lists(batch["doc_id"], np.append(first, len(batch))),
-        batch["digest"].take(first),
-        content.take(pa.array(first, mask=closed)),
+        digests,
+        content.take(pa.array(first, mask=np.asarray(closed))),
     ]
 
 
