@@ -21,8 +21,8 @@ class TreeSettings:
 
     A segment is variable if it has under ``min_urls`` URLs, or under one in ``max_branches`` of its
     parent's. A branch stands out if its bad share is ``z_score`` standard errors from its parent's.
-    Purity is the bad share with ``prior_labels`` more labels at the parent's purity, and a template
-    is rejected from ``max_purity`` up. The last of the ``levels`` takes all the rest of a path.
+    Purity is the bad share with ``prior_labels`` more labels at the purity of the siblings, and a
+    template is rejected from ``max_purity`` up. The last of the ``levels`` takes the rest of a path.
     """
 
     min_urls: int = 5
@@ -42,11 +42,12 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _node(template: Column, prior: Column, settings: TreeSettings) -> Column:
-    """The node for a row of counts, with its purity smoothed towards the prior."""
-    extra = settings.prior_labels
-    purity = (F.col("bad") + extra * prior) / (F.col("labelled") + extra)
-    return F.struct(template.alias("template"), *_COUNTS, purity.alias("purity"))
+def _smoothed(bad: Column, labelled: Column, prior: Column, settings: TreeSettings) -> Column:
+    return (bad + settings.prior_labels * prior) / (labelled + settings.prior_labels)
+
+
+def _node(template: Column, prior: Column) -> Column:
+    return F.struct(template.alias("template"), *_COUNTS, prior.alias("prior")).alias("node")
 
 
 def _branch_kind(settings: TreeSettings) -> Column:
@@ -76,8 +77,10 @@ def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
         .otherwise(F.concat(F.lit("("), listed, F.lit(")")))
     )
     template = F.concat("node.template", label, F.when(F.col("is_folder"), "/").otherwise(""))
-    child = _node(template, F.col("node.purity"), settings).alias("node")
-    children = F.collect_list(F.struct("names", "is_folder", child))
+    # Without a branch's own labels, or they would count once more at every level.
+    others = (F.col("node")[name] - F.col(name) for name in ("bad", "labelled"))
+    prior = _smoothed(*others, F.col("node.prior"), settings)
+    children = F.collect_list(F.struct("names", "is_folder", _node(template, prior)))
     return merged.groupBy("host", "node").agg(children.alias("children"))
 
 
@@ -111,11 +114,11 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         )
         .withColumn("segments", F.split(F.substr("shape", F.lit(2)), "(?<=/)", settings.levels))
     )
-    root = _node(F.lit("/"), F.lit(0.0), settings).alias("node")
-    roots = paths.groupBy("host").agg(*_sums()).select("host", root)
+    roots = paths.groupBy("host").agg(*_sums()).select("host", _node(F.lit("/"), F.lit(0.0)))
     depth = paths.agg(F.max(F.size("segments"))).first()[0] or 0
     paths = stored(looked_up(paths, roots, ["host"], "shape"))
     for level in range(depth):
         paths = stored(_descend(paths, level, settings))
-    rejected = F.col("node.purity") >= settings.max_purity
-    return paths.select("host", "shape", "node.template", "node.purity", rejected.alias("rejected"))
+    purity = _smoothed(F.col("node.bad"), F.col("node.labelled"), F.col("node.prior"), settings)
+    rejected = (purity >= settings.max_purity).alias("rejected")
+    return paths.select("host", "shape", "node.template", purity.alias("purity"), rejected)
