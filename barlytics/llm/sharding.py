@@ -45,7 +45,9 @@ def permuted(number: Column, count: int, seed: int) -> Column:
     return F.when(landed < count, landed).otherwise(F.aggregate(spare_cells, landed, walk))
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, id_column: str = "doc_id"
+) -> DataFrame:
     """Add each row's ``row_number`` by id, its shuffled ``position``, and ``shard`` and ``slot``.
 
     Positions are dealt to the shards in turn, so their lengths are at most one apart and slots
@@ -56,7 +58,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    numbered, count = with_row_numbers(docs, ["doc_id"], "row_number")
+    numbered, count = with_row_numbers(docs, [id_column], "row_number")
     position = F.col("position")
     return numbered.withColumn("position", permuted(F.col("row_number"), count, seed)).withColumns(
         {"shard": (position % shards).cast("int"), "slot": _quotient(position, shards)}
