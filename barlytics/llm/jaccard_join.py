@@ -64,6 +64,7 @@ class _Search:
             .where("mutual")
             .withColumn("block", _each_block("one.blocks"))
             .withColumn("other_block", _each_block("other.blocks"))
+            .where("one != other OR block <= other_block")
             .selectExpr("one.family", "block", "other.family AS other_family", "other_block")
         )
 
