@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.bars import present
 from barlytics.operators import tiles
 from barlytics.operators.cleaning import daily_moves
 from barlytics.operators.components import least_connected
@@ -35,6 +36,47 @@ def peer_pairs(
     return tiles.compare_within_groups(series, "peer_group_id", kernel, measures, block_symbols)
 
 
+def _seats_along_a_tree(series: DataFrame, block_symbols: int) -> DataFrame:
+    """In a sector of many blocks, have each meet itself, its parent and its two children."""
+    near = F.expr("explode(array_distinct(array(block, block div 2, 2 * block, 2 * block + 1)))")
+    blocked = tiles.in_blocks(series, ["sector"], block_symbols).where("blocks > 3")
+    return blocked.withColumn("partner", near).where("partner < blocks")
+
+
+def _blocks_of_like_symbols(series: DataFrame, known: DataFrame, block_symbols: int) -> DataFrame:
+    """Give blocks of their own to the large known groups, and else to the large eras of trading."""
+
+    def kept_if_common(rows: DataFrame, name: str) -> DataFrame:
+        sizes = rows.groupBy("sector", name).count().where(2 * F.col("count") >= block_symbols)
+        counted = salted_join(rows, sizes, ["sector", name], spread_by="symbol", how="left")
+        return counted.withColumn(name, F.when(present("count"), F.col(name))).drop("count")
+
+    rooted = series.join(known.toDF("symbol", "root"), "symbol", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "symbol")))
+    years = F.expr("if(root IS NULL, array(days[0] div 365, element_at(days, -1) div 365), NULL)")
+    dated = materialize(kept_if_common(rooted, "root").withColumn("era", years))
+    cohorts = kept_if_common(dated, "era").withColumn("cohort", F.xxhash64("sector", "root", "era"))
+    blocked = tiles.in_blocks(materialize(cohorts), ["cohort"], block_symbols)
+    return blocked.withColumn("block", F.xxhash64("cohort", "block"))
+
+
+def open_tiles(blocked: DataFrame, min_days: int) -> DataFrame:
+    """``(sector, block, partner)``, both ways round, for the blocks that could still add a link."""
+    one_root = (F.count("root") == F.count("*")) & (F.min("root") == F.max("root"))
+    blocks = blocked.groupBy("sector", "block").agg(
+        F.min(F.array_min("days")).alias("first"),
+        F.max(F.array_max("days")).alias("last"),
+        F.when(one_root, F.min("root")).alias("root"),
+    )
+    return (
+        blocks.alias("a")
+        .join(blocks.alias("b"), "sector")
+        .where("(a.root = b.root) IS NOT TRUE")
+        .where(F.expr("least(a.last, b.last) - greatest(a.first, b.first) + 1") >= min_days)
+        .selectExpr("sector", "a.block", "b.block AS partner")
+    )
+
+
 def linked_groups(
     daily_feed: DataFrame,
     listings: DataFrame,
@@ -45,6 +87,9 @@ def linked_groups(
     """Group the symbols of a sector that are correlated, directly or through a chain of others.
 
     A group goes by its least symbol. A symbol without links is a group of one.
+
+    A first pass of linear cost finds the large groups. The second leaves out only tiles that cannot
+    change the result: those within one such group, and those whose blocks share too few dates.
     """
     series = materialize(
         tiles.pack_series(daily_moves(daily_feed), min_days).join(
@@ -52,10 +97,15 @@ def linked_groups(
         )
     )
     kernel = partial(tiles.link_kernel, min_days=min_days, min_correlation=min_correlation)
-    links = tiles.compare_within_groups(
-        series.dropna(subset="sector"), "sector", kernel, block_symbols=block_symbols
-    )
-    roots = least_connected(links.select("symbol_a", "symbol_b")).toDF("symbol", "group_symbol")
+
+    def links(seats: DataFrame) -> DataFrame:
+        return tiles.compare_blocks(seats, "sector", kernel).select("symbol_a", "symbol_b")
+
+    listed = series.dropna(subset="sector")
+    known = least_connected(links(_seats_along_a_tree(listed, block_symbols)))
+    blocked = materialize(_blocks_of_like_symbols(listed, known, block_symbols))
+    seats = blocked.join(open_tiles(blocked, min_days), ["sector", "block"])
+    roots = least_connected(links(seats).union(known)).toDF("symbol", "group_symbol")
     sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
     members = salted_join(roots, sizes, ["group_symbol"], spread_by="symbol").unionByName(
         sizes.withColumn("symbol", F.col("group_symbol"))

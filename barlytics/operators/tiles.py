@@ -86,6 +86,17 @@ def pack_series(moves: DataFrame, min_days: int) -> DataFrame:
     )
 
 
+def in_blocks(series: DataFrame, keys: list[str], block_symbols: int) -> DataFrame:
+    """Deal the series with equal keys into ``blocks`` blocks, and give each its ``block``."""
+    large = series.groupBy(*keys).count().where(F.col("count") > block_symbols)
+    return (
+        salted_join(series, large, keys, spread_by="symbol", how="left")
+        .withColumn("blocks", F.coalesce(F.ceil(F.col("count") / block_symbols), F.lit(1)))
+        .withColumn("block", F.pmod(F.hash("symbol"), "blocks"))
+        .drop("count")
+    )
+
+
 def compare_within_groups(
     series: DataFrame,
     group: str,
@@ -93,28 +104,29 @@ def compare_within_groups(
     measures: tuple[str, ...] = (),
     block_symbols: int = BLOCK_SYMBOLS,
 ) -> DataFrame:
-    """Run the kernel on every tile of every group of packed series, which are read several times.
+    """Run the kernel on every tile of every group of packed series, which are read repeatedly."""
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    seats = in_blocks(series, [group], block_symbols).withColumn("partner", every_block)
+    return compare_blocks(seats, group, kernel, measures)
+
+
+def compare_blocks(
+    seats: DataFrame, group: str, kernel: Callable[[Tile], pa.Table], measures: tuple[str, ...] = ()
+) -> DataFrame:
+    """Run the kernel on series that are listed once per ``partner`` that their ``block`` meets.
 
     Returns ``symbol_a`` and ``symbol_b`` in ascending order, the group, and the kernel's
     ``measures``, each of which is declared as ``"name type"``.
     """
-    large = series.groupBy(group).count().where(F.col("count") > block_symbols)
-    blocks = F.coalesce(F.ceil(F.col("count") / block_symbols), F.lit(1))
-    members = (
-        salted_join(series, large, [group], spread_by="symbol", how="left")
-        .withColumn("block", F.pmod(F.hash("symbol"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("left_no", F.least("block", "partner"))
-        .withColumn("right_no", F.greatest("block", "partner"))
-        .select(group, "left_no", "right_no", "block", "symbol", "days", "moves")
-    )
+    sides = {"left_no": F.least("block", "partner"), "right_no": F.greatest("block", "partner")}
+    members = seats.withColumns(sides).select(group, *sides, "block", "symbol", "days", "moves")
 
     def on_tile(key: tuple, tile_members: pa.Table) -> pa.Table:
         group_value, left_no, right_no = key
         found = kernel(_unpack(tile_members, left_no.as_py(), right_no.as_py()))
         return found.append_column(group, pa.repeat(group_value, len(found)))
 
-    group_field = f"{group} {series.schema[group].dataType.simpleString()}"
+    group_field = f"{group} {seats.schema[group].dataType.simpleString()}"
     schema = ", ".join(["one string", "other string", *measures, group_field])
     return (
         members.groupBy(group, "left_no", "right_no")
@@ -137,7 +149,8 @@ def _shifted(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
 def _pair_correlations(tile: Tile, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The correlations of these pairs from their centred values, or NaN where one is constant."""
     common = tile.left.seen[rows] * tile.right.seen[columns]
-    shifted = (_shifted(tile.left.values[rows], common), _shifted(tile.right.values[columns], common))
+    pair = tile.left.values[rows], tile.right.values[columns]
+    shifted = (_shifted(values, common) for values in pair)
     x, y = (one - common * (one.sum(axis=1) / common.sum(axis=1))[:, None] for one in shifted)
     with np.errstate(invalid="ignore"):
         return (x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
@@ -145,7 +158,8 @@ def _pair_correlations(tile: Tile, rows: np.ndarray, columns: np.ndarray) -> np.
 
 def _pearson(tile: Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """For each pair, its number of common dates and its correlation on them, or NaN."""
-    x, y = _shifted(tile.left.values, tile.left.seen), _shifted(tile.right.values, tile.right.seen).T
+    x = _shifted(tile.left.values, tile.left.seen)
+    y = _shifted(tile.right.values, tile.right.seen).T
     x_seen, y_seen = tile.left.seen, tile.right.seen.T
     days = x_seen @ y_seen
     x_sum, y_sum = x @ y_seen, x_seen @ y

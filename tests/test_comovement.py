@@ -8,7 +8,7 @@ from barlytics.operators import comovement, tiles
 from barlytics.operators.components import least_connected
 from barlytics.plans import market, market_sql
 from barlytics.sources.tables import read_table
-from tests.build import frame
+from tests.build import bar, day, feed, frame
 from tests.compare import assert_matches_sql, duck, tuples
 
 
@@ -24,6 +24,28 @@ def test_small_tiles_lose_and_repeat_no_pair(spark, sample_dir, compare, sql):
     assert_matches_sql(compare(bars, listings, block_symbols=4), sql, sample_dir)
 
 
+def test_tiles_within_a_known_group_or_across_eras_are_left_out(spark, monkeypatch):
+    rng, planned, open_tiles = random.Random(5), [], comovement.open_tiles
+    monkeypatch.setattr(
+        comovement, "open_tiles", lambda *given: planned.append(open_tiles(*given)) or planned[0]
+    )
+    together = [rng.uniform(9, 11) for _ in range(60)]
+    closes = {f"G{n:02}": (0, together) for n in range(60)} | {
+        f"{era}{n}": (first, [rng.uniform(9, 11) for _ in together])
+        for era, first in (("OLD", -2000), ("OLDER", -4000))
+        for n in range(10)
+    }
+    bars = [
+        bar(day(n), close, open=10.0, symbol=symbol)
+        for symbol, (first, series) in closes.items()
+        for n, close in enumerate(series, first)
+    ]
+    listings = frame(spark, "symbol string, sector string", [(name, "food") for name in closes])
+    groups = comovement.linked_groups(feed(spark, bars), listings, block_symbols=10)
+    assert tuples(groups) == [(x, "G00", 60) if x[0] == "G" else (x, x, 1) for x in sorted(closes)]
+    assert planned[0].count() == 2
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_the_job_hashes_even_a_small_market_and_keeps_its_recall(spark, request, monkeypatch, data):
     data_dir, hashing = request.getfixturevalue(data), Mock(wraps=comovement.with_buckets)
