@@ -37,7 +37,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the one of least id."""
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
