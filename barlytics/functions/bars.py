@@ -64,7 +64,7 @@ def exact_volume(name: str = "volume") -> Column:
 
 
 def summed_volume(name: str = "volume") -> Column:
-    """The sum of a group's volumes, or null beyond 64 bits: one absurd bar must not stop a stream."""
+    """The sum of a group's volumes, or null beyond 64 bits, so no absurd bar stops a stream."""
     return exact_volume(name).try_cast("bigint")
 
 

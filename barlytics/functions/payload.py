@@ -109,7 +109,8 @@ def _from_untyped(given: Column, spelling: Column, repair: bool) -> Column:
         return kinds[name].rlike(f"^({allowed})")
 
     def price(name: str) -> Column:
-        is_bare, is_number = is_of(name, "BIGINT|DECIMAL|DOUBLE"), matches(spelling[name], JSON_NUMBER)
+        is_bare = is_of(name, "BIGINT|DECIMAL|DOUBLE")
+        is_number = matches(spelling[name], JSON_NUMBER)
         is_price = (is_number & (is_bare | repair)) | (is_bare & (spelling[name] == "NaN"))
         return F.when(is_price, spelling[name].try_cast("float"))
 

@@ -75,7 +75,8 @@ def downloaded_bars(lines: DataFrame, requests: DataFrame) -> DataFrame:
 def serve_requests(requests: DataFrame, daily_feed: DataFrame) -> DataFrame:
     """For each request, the current daily bars of its symbol and date range."""
     # While the list is small enough to broadcast, Spark applies it before resolving versions.
-    bars = current_daily(daily_feed).join(requests.select("symbol").distinct(), "symbol", "left_semi")
+    wanted = requests.select("symbol").distinct()
+    bars = current_daily(daily_feed).join(wanted, "symbol", "left_semi")
     matched = salted_join(requests, bars, ["symbol"], spread_by="request_id")
     return matched.where(_is_requested(F.col("bar_date"))).select(
         "request_id", "symbol", *BAR_VALUES, bar_id().alias("id")

@@ -31,7 +31,7 @@ def filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Past prices and volumes restated for splits and dividends, so that neither looks like news."""
+    """Past prices and volumes restated for splits and dividends, so neither looks like news."""
     return adjustments.adjusted_bars(
         read_table(spark, data_dir, "unadjusted_bars"),
         read_table(spark, data_dir, "corporate_actions"),

@@ -1,7 +1,7 @@
 """The result tables that the charts read, kept current from a topic by the consumer.
 
-A job's ``topic`` may be a broker and its ``store`` a database. By default they are the data folder's
-``topic_messages`` and Parquet tables in ``out_dir``, which holds the consumer's progress either way.
+A job's ``topic`` may be a broker and its ``store`` a database. By default they are the landed
+``topic_messages`` and Parquet tables in ``out_dir``, which always holds the consumer's progress.
 """
 
 from __future__ import annotations
@@ -208,7 +208,7 @@ def export_results(
     store: Store | None = None,
     export_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the four tables up to date, export them as plain files by month, and list what is there.
+    """Update the four tables, export them as plain files by month, and list what is there.
 
     A table goes to ``<export_dir>/<table>/period=<month>``, by default under ``<out_dir>/export``.
     """

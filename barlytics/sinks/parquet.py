@@ -154,8 +154,8 @@ class ParquetTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = self._files.new_folder(f"{numbered_folder(self.path, version)}-{kind}")
         try:
-            by_period = rows.withColumn(_PERIOD, F.expr(self.spec.period)).write.partitionBy(_PERIOD)
-            by_period.mode("append").parquet(folder.path)
+            by_period = rows.withColumn(_PERIOD, F.expr(self.spec.period))
+            by_period.write.partitionBy(_PERIOD).mode("append").parquet(folder.path)
         except Exception:
             folder.remove()
             raise

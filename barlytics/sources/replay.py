@@ -31,7 +31,7 @@ def _fingerprint(rows: DataFrame) -> Row:
 
 
 def _batches(rows: DataFrame, folder: str, arrange: Callable[[], DataFrame]) -> list[DataFrame]:
-    """A stream for each ``batch`` of the arranged rows, in its text order. A second call resumes."""
+    """A stream for each ``batch`` of the arranged rows, in text order. A second call resumes."""
     spark, schema = rows.sparkSession, rows.schema.toDDL()
     files = Files(spark, folder)
     staged = next(iter(files.complete_folders(folder)), None)

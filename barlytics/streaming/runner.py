@@ -140,7 +140,7 @@ class StreamJob:
 def play(
     batches: Sequence[DataFrame], folder: str, run: Callable[[StreamJob, DataFrame], Outcome]
 ) -> Outcome:
-    """Run one query over each batch of a replay in turn, on one checkpoint. Returns its last result.
+    """Run one query over a replay's batches in turn, on one checkpoint. Returns the last result.
 
     Batches that the checkpoint has already seen are passed over.
     """

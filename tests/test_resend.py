@@ -34,7 +34,8 @@ VALUES = [f'{{"time": "{TIME}", {fields}}}'.encode() for fields in CASES]
 
 def test_what_is_certain_is_resent_once_and_the_rest_is_held(spark, tmp_path):
     write_tables(tmp_path, {"topic_messages": message_rows([*VALUES, bar(day(1))])})
-    mended = {"outcome": "resent", "symbol": "A", "time": at("2024-01-03 00:30:00.25"), "id": "20240103"}
+    time = at("2024-01-03 00:30:00.25")
+    mended = {"outcome": "resent", "symbol": "A", "time": time, "id": "20240103"}
     wanted = [
         {"partition_no": 0, "log_offset": n, **({"outcome": "held"} if x is None else mended | x)}
         for n, x in enumerate(CASES.values())

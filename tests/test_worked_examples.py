@@ -76,7 +76,10 @@ example(
 example(
     "daily_bars_from_intraday",
     "id time open high low close volume bars",
-    [("20240101", day(1), 2.0, 9.0, 1.0, 6.0, 7, 2), ("20240102", day(2), 5.0, 5.0, 5.0, 5.0, None, 1)],
+    [
+        ("20240101", day(1), 2.0, 9.0, 1.0, 6.0, 7, 2),
+        ("20240102", day(2), 5.0, 5.0, 5.0, 5.0, None, 1),
+    ],
     intraday_bars=[
         ohlc(minute(9), 4, 50, 4, 7),
         ohlc(minute(9), 4, 9, 4, 6, volume=7),
@@ -104,7 +107,7 @@ example(
         (minute(50), False, True, False, False),
         (minute(60), True, True, True, True),
     ],
-    intraday_bars=[bar(minute(10 * n), float(x)) for n, x in enumerate([5, 9, 9, 1, 4, 1, 7])][::-1],
+    intraday_bars=[bar(minute(60 - 10 * n), float(x)) for n, x in enumerate([7, 1, 4, 1, 9, 9, 5])],
 )
 example(
     "running_vwap",
@@ -148,7 +151,7 @@ example(
     ],
     daily_bars=[
         row
-        for symbol, close in {**dict.fromkeys("aJIHGFEDCB", 6.0), "z": 8.0, "y": 1.0, "x": 4.0}.items()
+        for symbol, close in zip("aJIHGFEDCBzyx", [*[6.0] * 10, 8.0, 1.0, 4.0])
         for row in (bar(day(1), 4.0, symbol=symbol), bar(day(9), close, symbol=symbol))
     ],
 )
@@ -177,7 +180,11 @@ example(
 example(
     "split_adjusted_bars",
     "bar_date split_factor dividend_factor adj_close adj_volume",
-    [(date(1), 1.0, 0.75, 15.0, 100.0), (date(2), 0.5, 1.0, 16.0, 50.0), (date(5), 1.0, 1.0, 9.0, 100.0)],
+    [
+        (date(1), 1.0, 0.75, 15.0, 100.0),
+        (date(2), 0.5, 1.0, 16.0, 50.0),
+        (date(5), 1.0, 1.0, 9.0, 100.0),
+    ],
     unadjusted_bars=closing(20, 8, 0, 0, 9),
     corporate_actions=[
         (1, "A", date(1), 7.0, 1.0),
@@ -297,14 +304,15 @@ example(
     [("20240102", "unpublished", 2), ("20240109", "not_downloaded", 2)],
     history_requests=[request(1, 5)],
     vendor_rows=[
-        *[line(1, n, f"2024-01-0{number}") for n, number in [(1, 1), (2, 2), (2, 2), (3, 2), (4, 9)]],
+        *[line(1, n, f"2024-01-0{number}") for n, number in zip((1, 2, 2, 3, 4), "12229")],
         line(1, 5, "2024-01-03", close="n/a"),
     ],
     topic_messages=message_rows([bar(day(1)), bar(day(2), volume=1.5), bar(day(9)), bar(day(9))]),
 )
 example(
     "topic_health",
-    "partition_no first_offset last_offset gaps null_keys distinct_keys top_key_messages value_bytes",
+    "partition_no first_offset last_offset gaps "
+    "null_keys distinct_keys top_key_messages value_bytes",
     [
         (0, 62, 65, 0, 1, 2, 2, 6),
         (1, 61, 65, 1, 1, 2, 2, 6),
@@ -370,7 +378,8 @@ example(
         request(4, 9, symbol="a"),
     ],
     daily_bars=[
-        bar(day(n), close, id="x") for n, close in [(0, 9.0), (1, 1.0), (1, 2.0), (3.9, None), (4, 4.0)]
+        bar(day(n), close, id="x")
+        for n, close in [(0, 9.0), (1, 1.0), (1, 2.0), (3.9, None), (4, 4.0)]
     ],
 )
 example(
