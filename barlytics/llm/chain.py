@@ -34,7 +34,7 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Marginals:
-    """Each word's chance of being on, the expected pairs that are both on, and the log partition."""
+    """Each word's chance of being on, the expected pairs both on, and the log partition."""
 
     on: np.ndarray
     pairs_on: float

@@ -44,7 +44,7 @@ def _sorted_contents(docs: DataFrame) -> DataFrame:
 
 
 def _runs(batch: pa.RecordBatch) -> list[pa.Array]:
-    """Fold equal neighbours. Runs that may go on in another batch are open, and keep their content."""
+    """Fold equal neighbours. Runs that may go on elsewhere are open, and keep their content."""
     content = batch["content"]
     first = np.flatnonzero(np.append(True, pc.not_equal(content[1:], content[:-1])))
     digests = batch["digest"].take(first)

@@ -75,13 +75,13 @@ class Traits:
         return self.share(matches[self.words.codes])
 
     def _frequencies(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each distinct word of each text, the text's number and how often the word is in it."""
+        """For each distinct word of each text, the text's number and the word's count in it."""
         size = max(len(self.words.vocabulary), 1)
         keys, counts = np.unique(self.words.owners * size + self.words.codes, return_counts=True)
         return keys // size, counts
 
     def variety(self) -> np.ndarray:
-        """Herdan's C, the log of distinct words over the log of words, which length hardly moves."""
+        """Herdan's C: log of distinct words over log of words, which length hardly moves."""
         distinct = np.bincount(self._frequencies()[0], minlength=len(self.words.counts))
         return np.log1p(distinct) / np.log1p(np.maximum(self.words.counts, 1))
 
@@ -140,7 +140,7 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7) -> LabelModel:
-        """Expectation-maximisation on the distinct rows of votes and the number of texts of each."""
+        """Expectation-maximisation on the distinct rows of votes and their numbers of texts."""
         labellers = np.ones(votes.shape[1])
         model = cls(_PRIOR_GOOD, _PRIOR_ON_GOOD * labellers, _PRIOR_ON_BAD * labellers)
         voted = votes != ABSTAIN

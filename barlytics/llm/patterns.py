@@ -19,7 +19,7 @@ _TOLERANCE = 2e-5
 
 
 def exact_patterns(histogram: np.ndarray) -> np.ndarray:
-    """Columns of three lengths, longest first, that occur and fill a sequence. 0 stands for none."""
+    """Columns of three lengths, longest first, that occur and fill a sequence. 0 is no piece."""
     capacity = len(histogram) - 1
     stride = capacity**2 // (12 * _MOST_PATTERNS) + 1
     usable = np.concatenate([[True], histogram[1:] > 0])

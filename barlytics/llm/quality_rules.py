@@ -25,10 +25,10 @@ _RESULTS = f"""
 
 @dataclass(frozen=True)
 class Limits:
-    """What a text must keep to. Repeats are runs of words that occur twice in it, overlaps included.
+    """What a text must keep to. A repeat is a run of words found twice in it, even overlapping.
 
-    The base rules ask for ``min_words``, of which at most ``max_window_percent`` in a hundred lie in
-    repeated three-word windows. Beyond these, repeats of ``min_repeat_words`` or more may cover
+    The base rules ask for ``min_words``, of which at most ``max_window_percent`` lie in repeated
+    three-word windows. Beyond these, repeats of ``min_repeat_words`` or more may cover
     ``max_repeat_share`` of the characters in words, and none may exceed ``max_repeat_words``.
     """
 

@@ -95,7 +95,7 @@ class Similarity:
             yield shingles[starts_run(shingles)]
 
     def exact_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct ``(shingle, text)`` in that order, with shingles numbered without hashing."""
+        """The distinct ``(shingle, text)`` in that order. No shingle is hashed."""
         words = Words.of(pc.ascii_lower(texts))
         owners, columns = self._windows(words, words.codes + 1)
         numbers = next(columns)

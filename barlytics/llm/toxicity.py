@@ -55,9 +55,9 @@ def _stem_slots(words: Words, known: pa.Array) -> np.ndarray:
 
 
 def find_cues(examples: DataFrame, most: int = MOST_CUES) -> list[str]:
-    """The stems that mark toxic texts, strongest first, from rows of ``text`` and boolean ``toxic``.
+    """The stems that mark toxic texts, strongest first, from rows of ``text`` and ``toxic``.
 
-    A stem counts once for each distinct word of each text that has it. It must be far more common in
+    A stem counts once for each distinct word of a text that has it. It must be far more common in
     toxic texts, by a likelihood ratio that chance would not give any of the stems tested.
     """
 
@@ -147,7 +147,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, words: Words, labels: np.ndarray, toxic: np.ndarray, odds: float) -> ToxicityModel:
-        """Learn from a label for each word and each text. ``odds`` are those of toxic texts at large."""
+        """Learn from the labels of words and texts, and the ``odds`` of a toxic text at large."""
         tagger = SpanTagger.fit(words, labels)
         summaries = _summaries(words, tagger.marginals(words).on)
 
@@ -179,7 +179,7 @@ def fit_toxicity_model(
     def by_class(rows: DataFrame) -> list[tuple[DataFrame, int]]:
         return [(rows.where(F.col("toxic") == kind), total) for kind, total in totals.items()]
 
-    chosen = [lowest_hashes(ids, F.col("doc_id"), cue_documents, n) for ids, n in by_class(verdicts)]
+    chosen = [lowest_hashes(ids, ids.doc_id, cue_documents, n) for ids, n in by_class(verdicts)]
     texts = docs.select("doc_id", readable_text().alias("text"))
     labelled = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     examples = stored(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))

@@ -22,7 +22,7 @@ class TreeSettings:
     A segment is variable if it has under ``min_urls`` URLs, or under one in ``max_branches`` of its
     parent's. A branch stands out if its bad share is ``z_score`` standard errors from its parent's.
     Purity is the bad share with ``prior_labels`` more labels at the purity of the siblings, and a
-    template is rejected from ``max_purity`` up. The last of the ``levels`` takes the rest of a path.
+    template is rejected from ``max_purity`` up. The last of the ``levels`` takes all that is left.
     """
 
     min_urls: int = 5
@@ -34,7 +34,7 @@ class TreeSettings:
 
 
 def path_shape(path: Column) -> Column:
-    """The path with what is variable on its face, long hexadecimal ids and numbers, as wildcards."""
+    """The path with numbers and long hexadecimal ids, which plainly vary, as wildcards."""
     return F.regexp_replace(path, r"[0-9a-fA-F][0-9a-fA-F-]{15,}|[0-9]+", "{n}")
 
 
@@ -65,10 +65,11 @@ def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     """For each node, its merged branches: a few, which together name at most ``max_branches``."""
     branches = paths.dropna(subset="segment").groupBy("host", "node", "segment").agg(*_sums())
     is_named = F.col("kind") != _VARIABLE
+    names = F.sort_array(F.collect_list(F.when(is_named, F.col("segment"))))
     merged = (
         branches.withColumn("kind", _branch_kind(settings))
         .groupBy("host", "node", "kind", F.col("segment").endswith("/").alias("is_folder"))
-        .agg(*_sums(), F.sort_array(F.collect_list(F.when(is_named, F.col("segment")))).alias("names"))
+        .agg(*_sums(), names.alias("names"))
     )
     listed = F.array_join(F.transform("names", lambda name: F.rtrim(name, F.lit("/"))), "|")
     label = (
