@@ -7,11 +7,16 @@ pair, and only the pieces with a bad pair need merging.
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 
 from barlytics.llm.words import bounds_of, starts_run
 
+# Merging in step takes time quadratic in the length of a piece, so longer ones get a heap each.
+_LONGEST_IN_STEP = 256
+
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left << 32) | right
@@ -117,13 +122,43 @@ class MergeTable:
             pair = pair[unsettled]
         return apart
 
-    def merge(self, tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge exactly: in each step every piece merges its best pair, from left to right.
-
-        Pieces are returned whole, in the order in which they finish.
-        """
+    def merge(self, symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge exactly, the best pair first and from left to right. Pieces come back unordered."""
+        sizes = np.bincount(owners)
+        short = sizes[owners] <= _LONGEST_IN_STEP
+        parts = [self._merge_in_step(symbols[short], owners[short])]
+        bounds, long_pieces = bounds_of(sizes), np.flatnonzero(sizes > _LONGEST_IN_STEP)
+        ranks = dict(zip(self._pairs.tolist(), range(self._never))) if len(long_pieces) else {}
+        for piece in long_pieces:
+            tokens = self._merge_by_heap(symbols[bounds[piece] : bounds[piece + 1]].tolist(), ranks)
+            parts.append((tokens, np.full(len(tokens), piece)))
+        tokens, owners = map(np.concatenate, zip(*parts))
+        return tokens, owners
+
+    def _merge_by_heap(self, symbols: list[int], ranks: dict[int, int]) -> list[int]:
+        """Tokens form a linked list, with -1 at both ends and for what has been merged away."""
+        tokens = [-1, *symbols, -1]
+        before, after = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
+
+        def rank_at(place: int) -> int | None:
+            return ranks.get(tokens[place] << 32 | tokens[after[place]])
+
+        due = [(rank, at) for at in range(len(symbols)) if (rank := rank_at(at)) is not None]
+        heapq.heapify(due)
+        while due:
+            rank, place = heapq.heappop(due)
+            if rank_at(place) == rank:
+                tokens[place], tokens[after[place]] = int(self._merged[rank]), -1
+                after[place] = after[after[place]]
+                before[after[place]] = place
+                for changed in (before[place], place):
+                    if (rank := rank_at(changed)) is not None:
+                        heapq.heappush(due, (rank, changed))
+        return [token for token in tokens if token >= 0]
+
+    def _merge_in_step(self, tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        """In each step, every piece merges all occurrences of its best pair."""
         done_tokens, done_owners = [tokens[:0]], [owners[:0]]
-        tokens = tokens.copy()
         rank = np.empty(len(tokens), np.int64)
         stale = np.arange(len(tokens))
         while len(tokens):
