@@ -191,6 +191,22 @@ def fit_toxicity_model(
     return ToxicityModel.fit(words, word_labels, toxic, (totals[True] + 1) / (totals[False] + 1))
 
 
+def fit_on_spans(annotated: DataFrame, sample: SampleBound = TRAINING_SAMPLE) -> ToxicityModel:
+    """Learn from texts whose ``toxic_spans`` are known. Rows where they are null are ignored.
+
+    Of the texts with spans and of those without, a ``sample`` each is collected.
+    """
+    spans = F.col("toxic_spans").cast(SPANS)
+    examples = annotated.select(readable_text().alias("text"), spans).dropna()
+    classes = [examples.where(condition) for condition in (F.size(spans) > 0, F.size(spans) == 0)]
+    totals = [rows.count() for rows in classes]
+    table = DataFrame.union(*map(sample.draw, classes, totals)).toArrow()
+    texts, known = (column.combine_chunks() for column in table.columns)
+    words, toxic = Words.of(texts), np.asarray(pc.list_value_length(known)) > 0
+    odds = (totals[0] + 1) / (totals[1] + 1)
+    return ToxicityModel.fit(words, words.touched_by(known), toxic, odds)
+
+
 def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and the ``toxic_spans`` in code points.
 

@@ -113,6 +113,15 @@ class Words:
         """Add up a value of each word by text."""
         return np.bincount(self.owners, per_word, len(self.counts))
 
+    def _extents(self) -> tuple[np.ndarray, np.ndarray]:
+        """The code points of its text at which each word starts and ends."""
+        trailing = np.flatnonzero((self._data & 0xC0) == 0x80)
+        origins, starts, ends = (
+            position - np.searchsorted(trailing, position)
+            for position in (self._text_starts, self._starts, self._ends)
+        )
+        return starts - origins[self.owners], ends - origins[self.owners]
+
     def spans(self, marked: np.ndarray) -> pa.Array:
         """For each text, its runs of marked words as half-open ranges of code points."""
         continues = np.zeros(len(marked) + 1, bool)
@@ -120,14 +129,16 @@ class Words:
         continues[self.bounds] = False
         first = np.flatnonzero(marked & ~continues[:-1])
         last = np.flatnonzero(marked & ~continues[1:])
-        trailing = np.flatnonzero((self._data & 0xC0) == 0x80)
-        origin, start, end = (
-            position - np.searchsorted(trailing, position)
-            for position in (
-                self._text_starts[self.owners[first]],
-                self._starts[first],
-                self._ends[last],
-            )
-        )
-        ranges = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
+        starts, ends = self._extents()
+        ranges = pa.StructArray.from_arrays([starts[first], ends[last]], ["start", "end"])
         return as_lists(ranges, np.searchsorted(first, self.bounds))
+
+    def touched_by(self, spans: pa.Array) -> np.ndarray:
+        """Mark the words that overlap one of their text's spans."""
+        starts, ends = ((self.owners << 32) + extent for extent in self._extents())
+        origins = spans.value_parent_indices().to_numpy() << 32
+        start, end = (origins + field.to_numpy() for field in spans.flatten().flatten())
+        changes = np.zeros(len(starts) + 1, np.int64)
+        np.add.at(changes, np.searchsorted(ends, start, side="right"), 1)
+        np.add.at(changes, np.searchsorted(starts, end), -1)
+        return np.cumsum(changes[:-1]) > 0

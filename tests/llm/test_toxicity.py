@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from barlytics.llm.chain import forward_backward
-from barlytics.llm.toxicity import fit_toxicity_model, tag_toxicity
+from barlytics.llm.toxicity import fit_on_spans, fit_toxicity_model, tag_toxicity
+from barlytics.llm.words import SPANS
 from tests.build import frame
 from tests.llm.corpus import by_id, documents, prose, split_words
 
@@ -67,6 +68,19 @@ def test_spans_point_at_the_insults_even_at_the_end_of_a_long_text(spark, model,
     assert rows[1].score > 0.9 and all(0 <= rows[n].score < 0.05 for n in (0, 4, 5))
 
 
+def test_annotated_spans_teach_a_phrase_whose_words_are_harmless_alone(spark):
+    rng, phrase, rows = random.Random(24), "mud stick face", [("unreviewed", None)]
+    for n in range(200):
+        before, inserted = prose(rng, 30), phrase if n % 4 == 3 else phrase.split()[n % 4]
+        span = {"start": len(before) + 1, "end": len(before) + 1 + len(phrase)}
+        rows.append((f"{before} {inserted} {prose(rng, 30)}", [span] * (inserted == phrase)))
+    model = fit_on_spans(frame(spark, f"text string, toxic_spans {SPANS}", rows))
+    unseen = documents(spark, [f"né {phrase} x", "a stick in mud"])
+    toxic, clean = by_id(tag_toxicity(unseen, model))
+    assert (toxic.toxic_spans, clean.toxic_spans) == ([(3, 17)], [])
+    assert toxic.score > 0.9 and clean.score < 0.1
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["some words", "zorg"])
