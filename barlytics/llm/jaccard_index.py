@@ -16,6 +16,7 @@ _SIGNED = """
     n_shingles bigint, set_id binary, bands array<struct<depth: int, keys: array<bigint>>>
 """
 _ENTRY = "node bigint, band int, spare int, segment int, key bigint, whole boolean"
+_MOST_FILTER_WORDS = 4 * 1024 * 1024
 
 
 def sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -39,15 +40,33 @@ def sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(signed.withColumn("set_id", set_id))
 
 
+def _narrowed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id is among the wanted ones, and a few others, without a shuffle.
+
+    The filter is a bitmap of bounded size. Once that fills up, it only lets more rows through.
+    """
+    size = min(wanted.count() + 1, _MOST_FILTER_WORDS)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * size))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    words, bits = wanted.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).toArrow().columns
+    bitmap = np.zeros(size, np.int64)
+    bitmap[words.to_numpy()] = bits.to_numpy()
+
+    def is_set(places: pa.Array) -> list[np.ndarray]:
+        word, shift = np.divmod(places.to_numpy(), 64)
+        return [bitmap[word] >> shift & 1 == 1]
+
+    return with_results(docs.select("doc_id", "text"), place, is_set, "hit boolean").where("hit")
+
+
 def unsettled_sets(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Store ``(node, set_id, n_shingles, text)`` for the distinct sets that need the full index.
 
     Most sets reach their depth on segments that no other set has. That allocation costs nothing
     and proves that they have no partner, so they need no deletion neighbourhoods.
     """
-    visits = signed.select("set_id", "digest", "n_shingles", F.posexplode("bands")).withColumn(
-        "visit", F.xxhash64("set_id", "pos")
-    )
+    visit = F.xxhash64("set_id", "pos")
+    visits = signed.select("*", F.posexplode("bands")).withColumn("visit", visit)
     holders = (
         visits.select("visit", F.explode("col.keys").alias("key"))
         .groupBy("key")
@@ -56,13 +75,14 @@ def unsettled_sets(signed: DataFrame, docs: DataFrame) -> DataFrame:
     private = holders.where("visit = last").groupBy("visit").count()
     unsettled = stored(
         visits.groupBy("visit", "set_id", "n_shingles", "col.depth")
-        .agg(F.min("digest").alias("digest"))
+        .agg(F.min(F.struct("doc_id", "digest")).alias("first"))
         .join(private, "visit", "left")
         .where(F.coalesce("count", F.lit(0)) < F.col("depth"))
-        .select("set_id", "n_shingles", "digest")
+        .select("set_id", "n_shingles", "first.*")
         .distinct()
     )
-    sets = texts_of(unsettled, docs, readable_text()).join(unsettled, "digest").drop("digest")
+    texts = texts_of(unsettled, _narrowed(docs, unsettled), readable_text())
+    sets = texts.join(unsettled, "digest").drop("digest", "doc_id")
     return stored(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
