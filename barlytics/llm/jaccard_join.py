@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm import jaccard_index
-from barlytics.llm.frames import readable_text, rows_named, sha256, stored
-from barlytics.llm.jaccard_tiles import BLOCK_SHINGLES, in_blocks, set_weight, verify
+from barlytics.llm.frames import looked_up, readable_text, rows_named, sha256, stored
+from barlytics.llm.jaccard_tiles import BLOCK_SHINGLES, in_blocks, verify, weighed
 from barlytics.llm.shingles import Similarity
 from barlytics.operators.components import least_connected
 from barlytics.operators.skew import salted_join
@@ -46,8 +46,9 @@ class _Search:
         homes = self._meetings.groupBy("node").agg(
             F.min("hub").alias("family"), F.max("probes").alias("probes")
         )
-        weights = self._sets.select("node", set_weight(block_shingles).alias("weight"))
-        self._families = in_blocks(stored(homes.where("probes").drop("probes").join(weights, "node")))
+        sizes = self._sets.select("node", "n_shingles")
+        members = stored(homes.where("probes").drop("probes").join(sizes, "node"))
+        self._families = in_blocks(weighed(members, block_shingles))
 
     def _tiles(self, blocked: DataFrame) -> DataFrame:
         """The tiles of all families that find each other. A negative family is not tiled with itself."""
@@ -95,7 +96,7 @@ class _Search:
         members = stored(members.select("node", "weight", "family", "root"))
         is_large = F.sum("weight") >= 0.25
         own = members.groupBy("root").agg(F.when(is_large, -1 - F.min("node")).alias("own"))
-        moved = salted_join(members, own, ["root"], spread_by="node")
+        moved = looked_up(members, own, ["root"], spread_by="node")
         return in_blocks(stored(moved.selectExpr("node", "weight", "coalesce(own, family) AS family")))
 
 
@@ -121,7 +122,7 @@ def components(
     groups = rows.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    joined = salted_join(rows, groups, ["root"], spread_by="doc_id")
+    joined = looked_up(rows, groups, ["root"], spread_by="doc_id")
     return joined.select("doc_id", "n_shingles", "component_id", "component_size")
 
 

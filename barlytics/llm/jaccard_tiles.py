@@ -8,30 +8,33 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.frames import stored
+from barlytics.llm.frames import looked_up, stored
 from barlytics.llm.shingles import Similarity
 from barlytics.llm.words import starts_run
-from barlytics.operators.skew import salted_join
+from barlytics.session import shuffle_partitions
 
-# A block holds about this many shingles, and a set counts as at least a thousandth of that.
+# A block holds about this many shingles at most. Within the two bounds on its number of sets it
+# holds one task's share of them, so that tiles are not much larger than the average task.
 BLOCK_SHINGLES = 500_000
-_BLOCK_SETS = 1000
+_FEWEST_BLOCK_SETS, _MOST_BLOCK_SETS = 64, 1000
 _MATRIX_CELLS = 1 << 22
 
 
-def set_weight(block_shingles: int) -> Column:
-    """The share of a block that a set with ``n_shingles`` takes."""
-    share = F.col("n_shingles") / block_shingles
-    return F.least(F.greatest(share, F.lit(1 / _BLOCK_SETS)), F.lit(1)).cast("decimal(20,6)")
+def weighed(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Add to stored sets with ``n_shingles`` their ``weight``, the share of a block that each takes."""
+    per_task = members.count() // shuffle_partitions(members.sparkSession)
+    block_sets = min(max(per_task, _FEWEST_BLOCK_SETS), _MOST_BLOCK_SETS)
+    share = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / block_sets))
+    return members.withColumn("weight", F.least(share, F.lit(1)).cast("decimal(20,6)"))
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
     """Add to each ``(node, weight, family)`` its family's number of ``blocks``, and its ``block``."""
     sizes = members.groupBy("family").agg(F.ceil(F.sum("weight")).cast("bigint").alias("blocks"))
-    sized = salted_join(members, sizes, ["family"], spread_by="node")
+    sized = looked_up(members, sizes, ["family"], spread_by="node")
     return stored(sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
 
 
