@@ -162,5 +162,7 @@ def meetings(sets: DataFrame, similarity: Similarity) -> DataFrame:
             F.xxhash64("key", "whole").alias("bucket"), "node", "probes"
         )
     )
-    buckets = present.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("probes").alias("read"))
+    buckets = present.groupBy("bucket").agg(
+        F.min("node").alias("hub"), F.max("probes").alias("read")
+    )
     return stored(salted_join(present, buckets.where("read").drop("read"), ["bucket"], "node"))

@@ -22,6 +22,8 @@ from barlytics.llm.shingles import Similarity
 from barlytics.operators.components import least_connected
 from barlytics.operators.skew import salted_join
 
+_WEIGHT_OF_OWN_FAMILY = 0.25
+
 
 class SimilarSets(NamedTuple):
     """Each row's ``(doc_id, n_shingles, set_id)``, and each similar pair of distinct sets once."""
@@ -51,7 +53,7 @@ class _Search:
         self._families = in_blocks(weighed(members, block_shingles))
 
     def _tiles(self, blocked: DataFrame) -> DataFrame:
-        """The tiles of all families that find each other. A negative family is not tiled with itself."""
+        """The tiles of all families that find each other, except a connected one with itself."""
         family = F.struct("family", "blocks")
         present = self._meetings.join(blocked, "node").select("bucket", "probes", family.alias("a"))
         present = stored(present.distinct())
@@ -90,14 +92,15 @@ class _Search:
         return least_connected(edges.union(known)).toDF("set_id", "root")
 
     def _split_off(self, known: DataFrame) -> DataFrame:
-        """Make each component that fills much of a block a family, with a negative number."""
+        """Make each large component a family, whose negative number says that it is connected."""
         nodes = self._sets.select("node", "set_id").join(known, "set_id", "left")
-        members = self._families.join(nodes, "node").withColumn("root", F.coalesce("root", "set_id"))
-        members = stored(members.select("node", "weight", "family", "root"))
-        is_large = F.sum("weight") >= 0.25
+        nodes = nodes.selectExpr("node", "coalesce(root, set_id) AS root")
+        members = stored(self._families.select("node", "weight", "family").join(nodes, "node"))
+        is_large = F.sum("weight") >= _WEIGHT_OF_OWN_FAMILY
         own = members.groupBy("root").agg(F.when(is_large, -1 - F.min("node")).alias("own"))
         moved = looked_up(members, own, ["root"], spread_by="node")
-        return in_blocks(stored(moved.selectExpr("node", "weight", "coalesce(own, family) AS family")))
+        moved = moved.selectExpr("node", "weight", "coalesce(own, family) AS family")
+        return in_blocks(stored(moved))
 
 
 def similar_sets(
@@ -131,5 +134,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component exactly one row with the least id, with all its columns as they were."""
     name = F.struct(F.isnull("doc_id"), "doc_id", "digest")
-    firsts = _rooted_rows(docs, similarity, block_shingles).groupBy("root").agg(F.min(name).alias("n"))
-    return rows_named(docs, sha256(readable_text()), firsts.select("n.doc_id", "n.digest"))
+    by_root = _rooted_rows(docs, similarity, block_shingles).groupBy("root")
+    firsts = by_root.agg(F.min(name).alias("first")).select("first.doc_id", "first.digest")
+    return rows_named(docs, sha256(readable_text()), firsts)

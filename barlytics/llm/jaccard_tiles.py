@@ -24,7 +24,7 @@ _MATRIX_CELLS = 1 << 22
 
 
 def weighed(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Add to stored sets with ``n_shingles`` their ``weight``, the share of a block that each takes."""
+    """Add to stored sets with ``n_shingles`` their ``weight``, which is their share of a block."""
     per_task = members.count() // shuffle_partitions(members.sparkSession)
     block_sets = min(max(per_task, _FEWEST_BLOCK_SETS), _MOST_BLOCK_SETS)
     share = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / block_sets))
@@ -32,7 +32,7 @@ def weighed(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
-    """Add to each ``(node, weight, family)`` its family's number of ``blocks``, and its ``block``."""
+    """Add to each ``(node, weight, family)`` its family's ``blocks`` and its own ``block``."""
     sizes = members.groupBy("family").agg(F.ceil(F.sum("weight")).cast("bigint").alias("blocks"))
     sized = looked_up(members, sizes, ["family"], spread_by="node")
     return stored(sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
