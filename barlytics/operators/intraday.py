@@ -96,8 +96,7 @@ def volume_profile(intraday_feed: DataFrame, slot_minutes: int = 15) -> DataFram
         .groupBy("symbol", slot.alias("slot_minute"), "volume")
         .agg(F.count("*").alias("tied"))
     )
-    levels = slices.running_sums(levels, through=F.col("tied"))
-    levels = slices.totals(levels, bars=F.col("tied"))
+    levels = slices.running_and_total(levels, F.col("tied"), "through", "bars")
 
     def volume_at(position: Column) -> Column:
         return F.min(F.when(F.col("through") >= position, as_double("volume")))

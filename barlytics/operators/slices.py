@@ -107,7 +107,7 @@ class Slices:
 
     def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add columns with the sum of each non-null value from the series' start to this row."""
-        rows = self._with_other_slices(rows, values, F.sum, last=-1)
+        rows = self._with_other_slices(rows, values, F.sum)
         so_far = self.within.rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns(
             {
@@ -118,18 +118,24 @@ class Slices:
 
     def earlier_max(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add columns with the greatest of each value over the series' rows before this one."""
-        rows = self._with_other_slices(rows, values, F.max, last=-1)
+        rows = self._with_other_slices(rows, values, F.max)
         before = self.within.rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumns(
             {name: F.greatest(F.max(value).over(before), name) for name, value in values.items()}
         )
 
-    def totals(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add columns with the sum of each value over the whole series."""
-        rows = self._with_other_slices(rows, values, F.sum, last=Window.unboundedFollowing)
-        whole = self.within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def running_and_total(
+        self, rows: DataFrame, value: Column, running: str, total: str
+    ) -> DataFrame:
+        """Add a non-null value's running sum and its sum over the series, from one summary."""
+        rows = self._with_other_slices(rows, {running: value, total: value}, F.sum, whole=total)
+        so_far = self.within.rowsBetween(Window.unboundedPreceding, 0)
+        everything = self.within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns(
-            {name: F.coalesce(name, F.sum(value).over(whole)) for name, value in values.items()}
+            {
+                running: F.sum(value).over(so_far) + F.coalesce(running, F.lit(0)),
+                total: F.coalesce(total, F.sum(value).over(everything)),
+            }
         )
 
     def looking_back(self, rows: DataFrame, reach: int, **columns: Column) -> DataFrame:
@@ -160,15 +166,16 @@ class Slices:
         rows: DataFrame,
         values: dict[str, Column],
         aggregate: Callable[[Column | str], Column],
-        last: int,
+        whole: str | None = None,
     ) -> DataFrame:
-        """Add each value's aggregate over the slices up to ``last``, counted from the row's own."""
+        """Add each value's aggregate over earlier slices, or for the one named ``whole`` all."""
         if not self.cuts:
             return rows.withColumns({name: F.lit(None) for name in values})
         rows = self.assign(rows)
-        frame = self.across.rowsBetween(Window.unboundedPreceding, last)
+        earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
+        every = self.across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         own = [aggregate(value).alias(name) for name, value in values.items()]
         carried = self.summaries(rows, *own).withColumns(
-            {name: aggregate(name).over(frame) for name in values}
+            {name: aggregate(name).over(every if name == whole else earlier) for name in values}
         )
         return rows.join(carried, self.partition, "left")

@@ -85,6 +85,12 @@ def flagged_windows(
     return windows.withColumn("mutation_check", window_flag(factor))
 
 
+def one_row_per_window(bars: DataFrame) -> DataFrame:
+    """Flag bars that carry their window's figures, and fold them back to one row per window."""
+    figures = ["symbol", "window_start", "window_end", "total_volume", "avg_volume"]
+    return bars.select(*figures, window_flag().alias("mutation_check")).distinct()
+
+
 def dashboard(daily_feed: DataFrame, listings: DataFrame) -> DataFrame:
     """Each current daily bar's average and trend, beside the volume of its month and window."""
     by_month = Window.partitionBy("symbol", bar_month("bar_date"))

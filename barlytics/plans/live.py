@@ -89,12 +89,9 @@ def distinct_windows(
     """Flag each daily bar by its window, then fold the bars back to one row per closed window."""
     job = StreamJob(spark, out_dir, interval)
     table = job.store.table(joins.FLAGGED_WINDOWS)
-
-    def fold(bars: DataFrame) -> None:
-        flagged = bars.withColumn("mutation_check", volume.window_flag())
-        table.upsert(flagged.select(*table.spec.schema.names).distinct())
-
-    join = joins.OwnWindowJoin(job.store, emit=fold)
+    join = joins.OwnWindowJoin(
+        job.store, emit=lambda bars: table.upsert(volume.one_row_per_window(bars))
+    )
     job.handle(join.inputs(stream_table(spark, data_dir, "daily_bars")), join)
     return table.read()
 

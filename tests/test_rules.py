@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from barlytics.functions.bars import spike_flag, trend_label
 from barlytics.functions.windows import trading_week
 from barlytics.operators import prices, spikes, volume
-from barlytics.operators.skew import HotKeys
-from barlytics.streaming.joins import with_own_window
-from barlytics.streaming.windows import one_row_per_window
+from barlytics.sinks.parquet import ParquetStore
+from barlytics.streaming.joins import OwnWindowJoin
+from barlytics.workspace import scratch_folder
 from tests.build import INF, NAN, at, bar, day, feed, frame
 from tests.compare import tuples
 
@@ -125,6 +125,7 @@ def test_months_and_windows_account_for_all_volume(spark, trades):
         assert sum(total or 0 for (total,) in tuples(totals)) == sum(row[2] or 0 for row in trades)
 
     # Joining each bar to its window and folding the bars back is the long way to the same rows.
-    per_bar = with_own_window(rows, HotKeys.find(rows, ["symbol"]))
-    flagged = per_bar.withColumn("mutation_check", volume.window_flag())
-    assert tuples(one_row_per_window(flagged, *windows.columns[3:])) == tuples(windows)
+    folded, memory = [], ParquetStore(spark, scratch_folder(spark))
+    join = OwnWindowJoin(memory, lambda x: folded.extend(tuples(volume.one_row_per_window(x))))
+    join(join.inputs(rows), batch_no=0)
+    assert folded == tuples(windows)

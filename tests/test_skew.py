@@ -42,13 +42,14 @@ def test_sliced_windows_equal_plain_windows(rows, kept):
     rows, value = rows.where(kept), F.col("value")
     found = slices.running_sums(rows, running=value)
     found = slices.earlier_max(found, record=value)
-    found = slices.totals(found, total=value)
+    found = slices.running_and_total(found, value, "through", "total")
     last_four = slices.within.rowsBetween(-4, -1)
     found = slices.looking_back(found, 4, recent=F.sum(value).over(last_four))
 
     plain = Window.partitionBy("key").orderBy("coarse", "id")
     wanted = {
         "running": F.sum(value).over(plain),
+        "through": F.sum(value).over(plain),
         "record": F.max(value).over(plain.rowsBetween(Window.unboundedPreceding, -1)),
         "total": F.sum(value).over(Window.partitionBy("key")),
         "recent": F.sum(value).over(plain.rowsBetween(-4, -1)),
