@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -65,8 +66,13 @@ _ENDS_SPACE = np.isin(
     np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
 )
 
-_REMEMBERED_BYTES = 64 * 1024 * 1024
-_BYTES_PER_ENTRY = 130
+_LATIN = "".join(map(chr, range(0x250)))
+# A character that no Latin text holds, and a byte that no UTF-8 text holds.
+_CHUNK_END = "\uffff"
+_ADDED_MARK = b"\xff"
+
+_REMEMBERED_BYTES = 24 * 1024 * 1024
+_NOTHING = pa.array([], pa.large_binary())
 
 
 class UnsupportedTokenizer(ValueError):
@@ -77,6 +83,16 @@ def _unspell(spelling: str) -> bytes:
     return spelling.translate(_BYTE_OF).encode("latin-1")
 
 
+def _for_latin_chunks(pattern: str) -> re.Pattern:
+    """A split pattern for many Latin chunks at once, which finds an empty piece at each end."""
+
+    def listed(kind: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(kind[0], _LATIN + _LATIN.lower())))}]"
+
+    spelled_out = re.sub(r"\[.*?\]|\\p\{.\}|\\[sS]", listed, pattern)
+    return re.compile(f"({spelled_out})|{_CHUNK_END}")
+
+
 def _check_supported(config: dict) -> None:
     model = config["model"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -115,11 +131,11 @@ class BytePairCodec:
         _check_supported(config)
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self.ignores_spacing = self._normalizer is not None
-        self._pattern = regex.compile(_BARE_PIECES if self.ignores_spacing else _SPACED_PIECES)
+        self._pattern = _for_latin_chunks(_BARE_PIECES if self.ignores_spacing else _SPACED_PIECES)
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
-        added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
-        self._added_pattern = re.compile(f"({added})")
-        self._unusual = re.compile(f"[^\\x00-\\u024F]|{added}")
+        added = [re.escape(content) for content in sorted(self._added, key=len, reverse=True)]
+        self._added_pattern = re.compile(f"({'|'.join(added) or '(?!)'})")
+        self._unusual = "|".join([rf"[^\x00-{_LATIN[-1]}]", *added])
 
         vocabulary, size = config["model"]["vocab"], max(library.get_vocab().values()) + 1
         suffix = config["model"]["end_of_word_suffix"] or ""
@@ -140,52 +156,58 @@ class BytePairCodec:
         spelled |= {n: _unspell(token) for token, n in vocabulary.items() if n not in spelled}
         # The entry after the last id stands for all unknown ones.
         self._bytes = pa.array([spelled.get(n, b"") for n in range(size + 1)], pa.large_binary())
-        self._memory: dict[bytes, bytes] = {}
-        self._memory_bytes = 0
+        self._seen = self._seen_ids = _NOTHING
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids, packed as :data:`TOKEN_ID`. Chunks seen lately are not encoded again."""
+        """Each text's ids, packed as :data:`TOKEN_ID`. Recent chunks are not encoded again."""
         chunks, bounds = _chunks(texts)
-        coded = chunks.dictionary_encode()
-        distinct = as_python(coded.dictionary)
-        if self._memory_bytes > _REMEMBERED_BYTES:
-            self._memory, self._memory_bytes = {}, 0
-        new = [chunk for chunk in distinct if chunk not in self._memory]
-        encoded = self._encode_chunks(new)
-        self._memory.update(zip(new, as_python(encoded)))
-        self._memory_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + encoded.nbytes
-        known = pa.array(map(self._memory.__getitem__, distinct), pa.large_binary())
-        return _concatenated(known.take(coded.indices), bounds)
-
-    def _pieces(self, chunk: str) -> list[str | bytes]:
-        """Split a chunk. An added token is marked by the byte 0xFF, which no UTF-8 text holds.
-
-        All Unicode versions agree on Latin text. Any other is split by the library's own tables.
-        """
-        if not self._unusual.search(chunk):
-            return self._pattern.findall(chunk.lower() if self.ignores_spacing else chunk)
-        pieces: list[str | bytes] = []
-        for part in self._added_pattern.split(chunk):
-            if part in self._added:
-                pieces.append(b"\xff" + part.encode())
-            else:
+        if self._seen.nbytes + self._seen_ids.nbytes > _REMEMBERED_BYTES:
+            self._seen = self._seen_ids = _NOTHING
+        # Listed first, the chunks that have been seen keep their places in the dictionary.
+        coded = pa.concat_arrays([self._seen, chunks]).dictionary_encode()
+        new, codes = coded.dictionary[len(self._seen) :], coded.indices[len(self._seen) :]
+        self._seen_ids = pa.concat_arrays([self._seen_ids, self._encode_chunks(new)])
+        self._seen = coded.dictionary
+        return _concatenated(self._seen_ids.take(codes), bounds)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        chunks = chunks.cast(pa.large_string())
+        unusual = np.asarray(pc.match_substring_regex(chunks, self._unusual))
+        latin = self._split_latin(as_python(chunks.filter(~unusual)))
+        others = self._split_any(as_python(chunks.filter(unusual)))
+        places = np.where(unusual, np.sum(~unusual) + np.cumsum(unusual), np.cumsum(~unusual)) - 1
+        return self._encode_pieces(chain(latin, others)).take(places)
+
+    def _split_latin(self, chunks: Iterable[str]) -> list[str]:
+        """Each chunk's pieces and then an empty one. All Unicode versions agree on Latin text."""
+        joined = _CHUNK_END.join([*chunks, ""])
+        return self._pattern.findall(joined.lower() if self.ignores_spacing else joined)
+
+    def _split_any(self, chunks: Iterable[str]) -> Iterator[bytes]:
+        """Likewise for any text, by the library's own Unicode tables."""
+        for chunk in chunks:
+            for part in self._added_pattern.split(chunk):
+                if part in self._added:
+                    yield _ADDED_MARK + part.encode()
+                    continue
                 plain = self._normalizer.normalize_str(part) if self.ignores_spacing else part
-                pieces += [_unspell(one) for one, _ in self._pre_tokenizer.pre_tokenize_str(plain)]
-        return pieces
-
-    def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
-        split = [self._pieces(chunk.decode()) for chunk in chunks]
-        marked = [b"\xff" + content.encode() for content in self._added]
-        # Listed first, the added tokens take the first places in the dictionary.
-        pieces = pa.array(chain(marked, *split), pa.large_binary()).dictionary_encode()
-        data, bounds = flat_bytes(pieces.dictionary[len(marked) :])
+                yield from (_unspell(one) for one, _ in self._pre_tokenizer.pre_tokenize_str(plain))
+            yield b""
+
+    def _encode_pieces(self, pieces: Iterable[str | bytes]) -> pa.Array:
+        """The packed ids of each run of pieces up to an empty one."""
+        # Listed first, the pieces that need no merging take the first places in the dictionary.
+        fixed = [b"", *(_ADDED_MARK + content.encode() for content in self._added)]
+        coded = pa.array([*fixed, *pieces], pa.large_binary()).dictionary_encode()
+        data, bounds = flat_bytes(coded.dictionary[len(fixed) :])
         symbols = self._symbols[data]
         symbols[bounds[1:] - 1] = self._last_symbols[data[bounds[1:] - 1]]
         tokens, bounds = self._merges.encode(symbols, bounds)
         tokens = np.concatenate([list(self._added.values()), tokens]).astype(TOKEN_ID)
-        bounds = np.concatenate([np.arange(len(marked)), bounds + len(marked)])
-        packed = cut_bytes(tokens, bounds * TOKEN_ID.itemsize).take(pieces.indices[len(marked) :])
-        return _concatenated(packed, bounds_of(list(map(len, split))))
+        bounds = np.concatenate([[0], np.arange(len(self._added)), bounds + len(self._added)])
+        codes = coded.indices[len(fixed) :].to_numpy()
+        packed = cut_bytes(tokens, bounds * TOKEN_ID.itemsize).take(codes)
+        return _concatenated(packed, np.append(0, np.flatnonzero(codes == 0)))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Each list of ids as text. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
