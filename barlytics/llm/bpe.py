@@ -218,27 +218,37 @@ class BytePairCodec:
         return pa.array([raw.decode(errors="replace") for raw in as_python(joined)], pa.string())
 
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def _unpacked(packed: pa.Array) -> pa.Array:
+    data, bounds = flat_bytes(packed)
+    return as_lists(data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize)
+
+
+def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, without a shuffle.
 
-    A null or empty text has none, and the string of a special token becomes that token. Rows are
-    independent, so repeats and null ids pass through. An input column ``ids`` is replaced.
+    They are an array or, if ``packed``, the bytes of little-endian 32-bit integers. A null or empty
+    text has none, and the string of a special token becomes that token. Rows are independent, so
+    repeats and null ids pass through. An input column ``ids`` is replaced.
     """
     codec = BytePairCodec(tokenizer_path)
 
     def ids(texts: pa.Array) -> list[pa.Array]:
-        data, bounds = flat_bytes(codec.encode(texts))
-        return [as_lists(data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize)]
+        encoded = codec.encode(texts)
+        return [encoded if packed else _unpacked(encoded)]
 
-    return with_results(docs, readable_text(), ids, "ids array<int>")
+    return with_results(docs, readable_text(), ids, "ids binary" if packed else "ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text that each row's ``ids`` spell, special tokens included.
 
-    A null list gives the empty text. An input column ``decoded`` is replaced.
+    The ids may be packed or not. Null gives the empty text. An input ``decoded`` is replaced.
     """
     codec = BytePairCodec(tokenizer_path)
     if not codec.can_decode:
         raise UnsupportedTokenizer("the file has no byte-level decoder")
-    return with_results(rows, F.col("ids"), lambda ids: [codec.decode(ids)], "decoded string")
+
+    def decoded(ids: pa.Array) -> list[pa.Array]:
+        return [codec.decode(ids if pa.types.is_list(ids.type) else _unpacked(ids))]
+
+    return with_results(rows, F.col("ids"), decoded, "decoded string")

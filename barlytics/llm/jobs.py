@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm import bpe, jaccard_join
 from barlytics.llm.exact_dedup import find_duplicates
-from barlytics.llm.frames import whole_text, with_results
+from barlytics.llm.frames import whole_text
 from barlytics.llm.packing import CAPACITY, cut_pieces, pack
 from barlytics.llm.quality_classifier import classify_quality, fit_quality_model
 from barlytics.llm.quality_rules import apply_quality_rules
@@ -46,27 +43,21 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a classifier learned from the corpus itself, and keep or reject it."""
+    """Score every document with a classifier learned from the corpus, and keep or reject it."""
     docs = _texts(spark, data_dir)
     return classify_quality(docs, fit_quality_model(docs)).drop("text")
 
 
-def _ids_sha256(ids: pa.Array) -> list[list[str]]:
-    packed, bounds = ids.values.to_numpy().astype(bpe.TOKEN_ID), ids.offsets.to_numpy()
-    return [[hashlib.sha256(packed[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]]
-
-
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give digests by which two runs can be compared."""
     path = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(_texts(spark, data_dir), path).withColumn("n_tokens", F.size("ids"))
-    both = with_results(bpe.decode(encoded, path), F.col("ids"), _ids_sha256, "ids_sha256 string")
-    return both.select(
+    encoded = bpe.encode(_texts(spark, data_dir), path, packed=True)
+    return bpe.decode(encoded, path).select(
         "doc_id",
-        F.col("n_tokens").cast("bigint"),
-        "ids_sha256",
+        (F.octet_length("ids") / bpe.TOKEN_ID.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -77,7 +68,7 @@ def token_counts(
     tokenizer_dir: str | None = None,
     cache_dir: str | None = None,
 ) -> DataFrame:
-    """Count every document's tokens. Give the same ``cache_dir`` again to encode only new content."""
+    """Count every document's tokens. With the same ``cache_dir``, only new content is encoded."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     counted = count_tokens(_texts(spark, data_dir), path, output_folder(spark, cache_dir))
     over_limit = (F.col("n_tokens") > CAPACITY).alias("over_limit")
@@ -95,7 +86,9 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Lay all documents out in as few training sequences as can be found."""
     return packing_layout(_texts(spark, data_dir), tokenizer_dir)
 
@@ -124,7 +117,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document and mark its toxic spans. A quarter of the ids is held out of training."""
+    """Score every document and mark its toxic spans. A quarter of the ids is held out."""
     docs = _texts(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
