@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from barlytics.llm.chain import Marginals, forward_backward
 from barlytics.llm.fitting import SampleBound, log_loss, lowest_hashes, minimize, sigmoid
-from barlytics.llm.frames import map_batches, readable_text, stored, with_results
+from barlytics.llm.frames import looked_up, map_batches, readable_text, stored, with_results
+from barlytics.llm.shingles import Similarity
 from barlytics.llm.words import SPANS, Words, starts_run
 
 # Of either class: the most documents in which cues are sought, and the most that train the field.
@@ -29,7 +30,8 @@ MOST_CUES = 50_000
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 10)
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”‘’«»¿¡…"
 # How many times as common a cue is in toxic documents as in the others, at least.
-_CUE_RATIO = 25
+_CUE_RATIO = 10
+_SKETCH_SIZE = 4
 _FIELD_PENALTY, _SCORE_PENALTY = 0.05, 0.05
 
 
@@ -54,6 +56,24 @@ def _stem_slots(words: Words, known: pa.Array) -> np.ndarray:
     return slots.to_numpy().reshape(len(stems), -1).astype(np.int64)
 
 
+def _unrelated(examples: DataFrame) -> DataFrame:
+    """Of stored examples that share one of their lowest shingle hashes, keep the first.
+
+    Otherwise every rare word of a much copied toxic text would look like a cue.
+    """
+    similarity = Similarity(words=3)
+
+    def sketch(texts: pa.Array) -> list:
+        return [[one[:_SKETCH_SIZE].view(np.int64) for one in similarity.hashed_sets(texts)]]
+
+    named = examples.withColumn("name", F.xxhash64("text"))
+    sketched = with_results(named, F.col("text"), sketch, "sketch array<bigint>")
+    marks = stored(sketched.select("name", "toxic", F.explode("sketch").alias("mark")))
+    firsts = marks.groupBy("toxic", "mark").agg(F.min("name").alias("first"))
+    later = looked_up(marks, firsts, ["toxic", "mark"], spread_by="name").where("name != first")
+    return stored(named.join(F.broadcast(later.select("name")), "name", "left_anti").drop("name"))
+
+
 def find_cues(examples: DataFrame, most: int = MOST_CUES) -> list[str]:
     """The stems that mark toxic texts, strongest first, from rows of ``text`` and ``toxic``.
 
@@ -84,7 +104,22 @@ def find_cues(examples: DataFrame, most: int = MOST_CUES) -> list[str]:
         F.col("clean") * F.log(clean / pooled), F.lit(0)
     )
     cues = stems.where((toxic >= _CUE_RATIO * clean) & (evidence > math.log1p(tested)))
-    return [row.stem for row in cues.orderBy(evidence.desc(), "stem").take(most)]
+    strongest = cues.orderBy(evidence.desc(), "stem").select("stem", toxic, clean).take(most)
+    return _without_overreach(strongest)
+
+
+def _without_overreach(cues: list[tuple[str, float, float]]) -> list[str]:
+    """Drop a stem that, but for its commonest longer cue, is not rarer in clean texts."""
+    longer: dict[str, tuple[float, float]] = {}
+    for stem, toxic, clean in cues:
+        for length in range(len(stem)):
+            longer[stem[:length]] = max(longer.get(stem[:length], (0, 0)), (toxic, clean))
+    return [
+        stem
+        for stem, toxic, clean in cues
+        for toxic_explained, clean_explained in [longer.get(stem, (0, 0))]
+        if toxic - toxic_explained >= _CUE_RATIO * (clean - clean_explained)
+    ]
 
 
 def label_words(words: Words, toxic: np.ndarray, cues: list[str]) -> np.ndarray:
@@ -156,6 +191,8 @@ class ToxicityModel:
             return log_loss(log_odds, toxic), (sigmoid(log_odds) - toxic) @ summaries
 
         calibration = minimize(loss, summaries.shape[1], _SCORE_PENALTY)
+        # A higher marginal must never lower the score.
+        calibration[1:] = calibration[1:].clip(min=0)
         calibration[0] += math.log(odds * (np.sum(~toxic) + 1) / (np.sum(toxic) + 1))
         return cls(tagger, calibration if toxic.any() else np.array([-np.inf, 0, 0]))
 
@@ -169,8 +206,9 @@ def fit_toxicity_model(
     """Learn from ``labels`` of ``doc_id`` and ``toxic``, which is 0 or 1.
 
     Cues are sought in at most ``cue_documents`` labelled ids of each class, and of each class a
-    ``sample`` is collected to fit the field. Null labels and ids are ignored, and of conflicting
-    labels toxic wins. Without a toxic example, the model scores everything 0.
+    ``sample`` is collected to fit the field. The first bound also holds for all that is broadcast.
+    Null labels and ids are ignored, of conflicting labels toxic wins, and copies count once.
+    Without a toxic example, the model scores everything 0.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     verdicts = stored(verdicts.agg(F.max("toxic").cast("boolean").alias("toxic")))
@@ -182,7 +220,7 @@ def fit_toxicity_model(
     chosen = [lowest_hashes(ids, ids.doc_id, cue_documents, n) for ids, n in by_class(verdicts)]
     texts = docs.select("doc_id", readable_text().alias("text"))
     labelled = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    examples = stored(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    examples = _unrelated(stored(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))))
 
     drawn = [sample.draw(rows, min(n, cue_documents)) for rows, n in by_class(examples)]
     table = drawn[0].union(drawn[1]).toArrow()

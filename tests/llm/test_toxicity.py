@@ -8,7 +8,7 @@ from barlytics.llm.chain import forward_backward
 from barlytics.llm.toxicity import fit_on_spans, fit_toxicity_model, tag_toxicity
 from barlytics.llm.words import SPANS
 from tests.build import frame
-from tests.llm.corpus import by_id, documents, prose, split_words
+from tests.llm.corpus import by_id, documents, edited, prose, split_words
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -68,6 +68,17 @@ def test_spans_point_at_the_insults_even_at_the_end_of_a_long_text(spark, model,
     assert rows[1].score > 0.9 and all(0 <= rows[n].score < 0.05 for n in (0, 4, 5))
 
 
+def test_the_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark):
+    rng = random.Random(25)
+    harmless = prose(rng, 150)
+    copies = [f"{edited(rng, harmless, 2)} zorg and zorg" for _ in range(100)]
+    texts = [*copies, *[(insulting if n < 60 else prose)(rng, 80) for n in range(260)]]
+    labels = frame(spark, LABELS, [(n, int(n < 160)) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    clean, toxic = by_id(tag_toxicity(documents(spark, [harmless, copies[0]]), model))
+    assert (len(clean.toxic_spans), len(toxic.toxic_spans)) == (0, 2)
+
+
 def test_annotated_spans_teach_a_phrase_whose_words_are_harmless_alone(spark):
     rng, phrase, rows = random.Random(24), "mud stick face", [("unreviewed", None)]
     for n in range(200):
