@@ -121,6 +121,15 @@ def test_a_large_group_of_near_copies_takes_linearly_many_tiles(spark, monkeypat
     assert 30 <= sum(tiles) <= 40
 
 
+def test_long_texts_are_compared_whole_in_tiles_larger_than_a_batch(spark):
+    rng = random.Random(26)
+    start, ending = prose(rng, 50_000), prose(rng, 10_000)
+    endings = [*[edited(rng, ending, 20) for _ in range(7)], prose(rng, 9000)]
+    texts = [f"{start} {one}" for one in endings]
+    found = components(documents(spark, texts), block_shingles=10**6)
+    assert tuples(found, "component_id") == [(0,)] * 7 + [(7,)]
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     def numbered(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count + 3))
