@@ -47,7 +47,7 @@ def _blocks_of_like_symbols(series: DataFrame, known: DataFrame, block_symbols:
     """Give blocks of their own to the large known groups, and else to the large eras of trading."""
 
     def kept_if_common(rows: DataFrame, name: str) -> DataFrame:
-        sizes = rows.groupBy("sector", name).count().where(2 * F.col("count") >= block_symbols)
+        sizes = rows.groupBy("sector", name).count().where(F.col("count") >= block_symbols)
         counted = salted_join(rows, sizes, ["sector", name], spread_by="symbol", how="left")
         return counted.withColumn(name, F.when(present("count"), F.col(name))).drop("count")
 
