@@ -18,9 +18,9 @@ from barlytics.session import shuffle_partitions
 
 # A block holds about this many shingles at most. Within the two bounds on its number of sets it
 # holds one task's share of them, so that tiles are not much larger than the average task.
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 250_000
 _FEWEST_BLOCK_SETS, _MOST_BLOCK_SETS = 64, 1000
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 21
 
 
 def weighed(members: DataFrame, block_shingles: int) -> DataFrame:
