@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Kernels work on a whole batch at once, in arrays that take some twenty times its size.
 BATCH_BYTES = 2 * 1024 * 1024
 
+# The most ids that are broadcast, as hashes of eight bytes each.
+BROADCAST_IDS = 1_000_000
+
 # Spark's increasing ids hold the partition above these bits, and the place in it below.
 _PLACE_BITS = 33
 
@@ -133,11 +137,50 @@ def texts_of(digests: DataFrame, docs: DataFrame, content: Column) -> DataFrame:
     return distinct.join(digests.select("digest"), "digest", "left_semi")
 
 
+def _id_hash() -> Column:
+    return F.xxhash64("doc_id").alias("id_hash")
+
+
+def _sifted(docs: DataFrame, id_hashes: DataFrame, count: int, how: str) -> DataFrame:
+    """A semi or anti join with ``count`` hashes of ids, which never sorts the documents."""
+    rows = docs.select(F.struct("*").alias("row"), _id_hash())
+    if count <= BROADCAST_IDS:
+        return rows.join(F.broadcast(id_hashes), "id_hash", how).select("row.*")
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    joined = salted_join(rows, id_hashes.hint("shuffle_hash"), ["id_hash"], "origin", how)
+    return joined.select("row.*")
+
+
 def rows_named(docs: DataFrame, digest: Column, names: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each of the distinct ``(doc_id, digest)`` in ``names``.
+    """One whole row for each of ``names``, which are distinct ``(doc_id, digest)`` of ``docs``.
 
-    The digest tells apart rows that share an id or have none. Rows equal in both collapse before
-    the shuffle, to the one whose other columns sort first as JSON.
+    An id of which all rows or none are wanted decides alone, so their texts are not hashed again.
+    Nor are they shuffled, if either the wanted ids or the others are few enough to broadcast.
+    """
+    id_type = docs.schema["doc_id"].dataType
+    names = stored(names.select(F.col("doc_id").cast(id_type), "digest"))
+    mentions = docs.select(_id_hash(), F.lit(False).alias("is_name"))
+    mentions = mentions.union(names.select(_id_hash(), F.lit(True)))
+    wanted, held = F.count_if("is_name"), F.count_if(~F.col("is_name"))
+    share = F.when(wanted == 0, "none").when(wanted == held, "all").otherwise("some")
+    ids = stored(mentions.groupBy("id_hash").agg(share.alias("share")))
+    counts = Counter(dict(ids.groupBy("share").count().collect()))
+
+    def sift(how: str, *shares: str) -> DataFrame:
+        chosen = ids.where(F.col("share").isin(*shares)).select("id_hash")
+        return _sifted(docs, chosen, sum(counts[one] for one in shares), how)
+
+    mostly_wanted = 2 * counts["all"] > counts.total()
+    plain = sift("left_anti", "none", "some") if mostly_wanted else sift("left_semi", "all")
+    if not counts["some"]:
+        return plain
+    return plain.union(_one_row_each(sift("left_semi", "some"), digest, names))
+
+
+def _one_row_each(docs: DataFrame, digest: Column, names: DataFrame) -> DataFrame:
+    """Pick among rows that share an id or have none, which their digests tell apart.
+
+    Rows equal in both collapse before the shuffle, to the one whose other columns sort first.
     """
     key, place = unused_name(), unused_name()
     others = F.struct("*").dropFields("text")

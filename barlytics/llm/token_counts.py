@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from barlytics.files import Files
 from barlytics.llm.bpe import TOKEN_ID
 from barlytics.llm.frames import (
-    looked_up,
     map_batches,
     readable_text,
+    rows_named,
     sha256,
     single_spaced,
     stored,
-    texts_of,
     whole_text,
 )
 from barlytics.llm.tokens import Encoder
+from barlytics.operators.skew import salted_join
 
 _ENTRY = "digest binary, n_tokens bigint"
 
@@ -59,17 +59,22 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     size = F.octet_length(whole_text()).cast("bigint")
     keyed = stored(docs.select("doc_id", size.alias("n_bytes"), sha256(content).alias("digest")))
 
-    found = keyed.select("digest").distinct().join(cache.read(), "digest", "left")
-    lookups = stored(found.groupBy("digest").agg(F.max("n_tokens").isNotNull().alias("cached")))
-    misses = stored(lookups.where(~F.col("cached")))
+    firsts = keyed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    found = firsts.join(cache.read(), "digest", "left").groupBy("digest", "doc_id")
+    lookups = stored(found.agg(F.max("n_tokens").alias("n_tokens")))
+    counts = lookups.dropna(subset="n_tokens").selectExpr("digest", "n_tokens", "true AS cached")
+    misses = lookups.where(F.isnull("n_tokens"))
 
     def count(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes = pc.binary_length(encoder.encode(batch["text"]))
         return [batch["digest"], pc.divide(sizes, TOKEN_ID.itemsize)]
 
     if not misses.isEmpty():
-        cache.append(map_batches(texts_of(misses, docs, content), count, _ENTRY))
+        missed = rows_named(docs.select("doc_id", "text"), sha256(content), misses)
+        contents = missed.select(content.alias("text")).withColumn("digest", sha256(F.col("text")))
+        fresh = stored(map_batches(contents, count, _ENTRY))
+        cache.append(fresh)
+        counts = counts.union(fresh.withColumn("cached", F.lit(False)))
 
-    counts = lookups.join(cache.read(), "digest").distinct()
-    counted = looked_up(keyed, counts, ["digest"], spread_by="doc_id")
+    counted = salted_join(keyed, counts, ["digest"], spread_by="doc_id")
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
