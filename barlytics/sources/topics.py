@@ -5,15 +5,18 @@ Both give messages in the layout of :data:`barlytics.schemas.MESSAGE`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.files import Files
+from barlytics.files import Files, folder_number
 from barlytics.operators.messages import encode
 from barlytics.session import use_utc
 from barlytics.sources.tables import read_files, stream_files, table_path
@@ -35,6 +38,13 @@ class Topic(Protocol):
         """Likewise for rows that already have their binary ``key`` and ``value``."""
 
 
+def _offset_after(spark: SparkSession, data_files: set[str]) -> int:
+    if not data_files:
+        return 0
+    messages = spark.read.schema(schemas.MESSAGE).parquet(*data_files)
+    return messages.agg(F.zeroifnull(F.max("log_offset") + 1)).first()[0]
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic in Parquet files, with one publisher at a time. ``options`` go to the file source."""
@@ -56,19 +66,39 @@ class FolderTopic:
         return stream_files(spark, self.path, schemas.MESSAGE, **self.options)
 
     def publish(self, bars: DataFrame, order: Sequence[str] = ("time",)) -> None:
-        self._append_numbered(encode(self._numbered(bars, "symbol", *order), keep=["log_offset"]))
+        with self._numbered(bars, "symbol", *order) as numbered:
+            self._append_numbered(encode(numbered, keep=["log_offset"]))
 
     def send(self, records: DataFrame, order: Sequence[str]) -> None:
-        self._append_numbered(self._numbered(records, "key", *order))
+        with self._numbered(records, "key", *order) as numbered:
+            self._append_numbered(numbered)
 
-    def _numbered(self, rows: DataFrame, *order: str) -> DataFrame:
-        """Offsets rise through a distributed sort, so many tasks can write one busy symbol.
+    @contextmanager
+    def _numbered(self, rows: DataFrame, *order: str) -> Iterator[DataFrame]:
+        """Give the rows their offsets and, once the block has appended them, note the next one.
 
-        They jump from one task's messages to the next, as offsets may.
+        Offsets rise through a distributed sort, so many tasks can write one busy symbol. They jump
+        from one task's messages to the next, as offsets may.
         """
-        first_offset = self._next_offset(rows.sparkSession)
+        spark = rows.sparkSession
+        files, earlier = Files(spark, self.path), self._data_files(spark)
+        noted = files.glob(f"{self._note_for(earlier)}/*")
+        first = folder_number(noted[0]) if noted else _offset_after(spark, earlier)
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return ordered.withColumn("log_offset", first_offset + F.monotonically_increasing_id())
+        yield ordered.withColumn("log_offset", first + F.monotonically_increasing_id())
+        present = self._data_files(spark)
+        following = max(first, _offset_after(spark, present - earlier))
+        files.make_folder(f"{self._note_for(present)}/{following}")
+
+    def _data_files(self, spark: SparkSession) -> set[str]:
+        if not Files(spark, self.path).exists(self.path):
+            return set()
+        return set(map(unquote, self.read(spark).inputFiles()))
+
+    def _note_for(self, data_files: set[str]) -> str:
+        """A note holds for exactly these files, so a crash or another writer cannot outdate it."""
+        digest = hashlib.sha256("\n".join(sorted(data_files)).encode()).hexdigest()
+        return f"{self.path}/_next_offset/{digest}"
 
     def _append_numbered(self, records: DataFrame) -> None:
         self.append(
@@ -85,11 +115,6 @@ class FolderTopic:
         """Add messages that already have their place in a log, as when mirroring a topic."""
         messages.write.mode("append").parquet(self.path)
 
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not Files(spark, self.path).exists(self.path):
-            return 0
-        return self.read(spark).agg(F.zeroifnull(F.max("log_offset") + 1)).first()[0]
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

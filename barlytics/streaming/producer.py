@@ -49,7 +49,8 @@ def publish_downloads(
         bars = history.downloaded_bars(lines, requests)
         if changes_only:
             published = messages.accepted(messages.screen(topic.read(spark)))
-            # Settled before sending, or a retried stage could read this run's own messages.
-            topic.publish(materialize(history.not_yet_published(bars, published)))
-        else:
-            topic.publish(bars, order)
+            bars, order = history.not_yet_published(bars, published), ("time",)
+        # Settled before sending. Otherwise sampling for the sort would repeat the joins, and a
+        # retried stage could read this run's own messages.
+        bars = materialize(bars)
+    topic.publish(bars, order)

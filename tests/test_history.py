@@ -11,7 +11,7 @@ from barlytics.sinks.parquet import ParquetStore
 from barlytics.sources.tables import read_symbol_history, read_table
 from barlytics.sources.topics import FolderTopic, KafkaTopic, open_topic
 from barlytics.streaming.producer import BAD_LINES, publish_downloads
-from tests.build import at, bar, day, feed, frame, on, write_tables
+from tests.build import at, bar, day, feed, frame, log, on, write_tables
 from tests.compare import assert_matches_sql, duck, tuples
 
 # Made-up cells, many of them corrupted on purpose, with what they convert to.
@@ -91,6 +91,28 @@ def test_a_second_publication_continues_the_offsets(spark, tmp_path):
     assert len({offset for offset, _ in sent}) == 3
 
 
+def test_a_publication_reads_none_of_the_earlier_ones(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/a topic")
+    topic.publish(feed(spark, [bar(day(1))]))
+    earlier = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    # Made-up damage, which any attempt to read these files would fail on.
+    for path, content in earlier.items():
+        path.write_bytes(bytes(len(content)))
+    topic.publish(feed(spark, []))
+    topic.publish(feed(spark, [bar(day(2))]))
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert tuples(topic.read(spark), "log_offset") == [(0,), (1,)]
+
+
+def test_offsets_continue_after_messages_from_another_writer(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    topic.publish(feed(spark, [bar(day(1))]))
+    topic.append(log(spark, [bar(day(2))], first_offset=70))
+    topic.publish(feed(spark, [bar(day(3))]))
+    assert tuples(topic.read(spark), "log_offset") == [(0,), (70,), (71,)]
+
+
 def test_publishing_only_changes_sends_each_once(spark, odd_dir, tmp_path):
     topic, store = FolderTopic(f"{tmp_path}/topic"), ParquetStore(spark, str(tmp_path))
     topic.append(read_table(spark, odd_dir, "topic_messages"))
