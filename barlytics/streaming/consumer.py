@@ -16,11 +16,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barlytics import schemas
+from barlytics.files import Files
 from barlytics.functions.windows import ALLOWED_LATENESS
 from barlytics.operators import messages, prices, volume
 from barlytics.schemas import MESSAGE_ORDER
@@ -128,6 +130,24 @@ class Consumer:
         """The messages that could not be used, byte for byte, each with its ``reason``."""
         return read_files(self.spark, self._rejects, f"{schemas.MESSAGE}, reason string")
 
+    def superseded(self) -> list[str]:
+        """The files of the decoded log that even the slowest result is done with.
+
+        The storage's owner may expire them while the consumer runs. A stopped result holds files
+        back for as long as it has a checkpoint. To add or rebuild a result after files have
+        expired, run it from the topic with a ``progress_dir`` of its own.
+        """
+        files = Files(self.spark, self.progress_dir)
+        readers = {"rejected_messages", *(result.table.name for result in self.results)}
+        readers |= set(map(basename, files.glob(f"{self._checkpoints}/*"))) - {"decoded"}
+        finished = [self._query(name, None).finished_files(self.spark) for name in readers]
+        by_all = set.intersection(*finished)
+        return [path for path in files.glob(f"{self._decoded_log}/*") if basename(path) in by_all]
+
+    @property
+    def _checkpoints(self) -> str:
+        return f"{self.progress_dir}/checkpoints"
+
     @property
     def _decoded_log(self) -> str:
         return f"{self.progress_dir}/decoded"
@@ -137,7 +157,7 @@ class Consumer:
         return f"{self.progress_dir}/rejected_messages"
 
     def _query(self, name: str, interval: str | None) -> Query:
-        return Query(f"{self.progress_dir}/checkpoints/{name}", interval)
+        return Query(f"{self._checkpoints}/{name}", interval)
 
     def _start_decoding(self, interval: str | None) -> StreamingQuery:
         screened = messages.screen(self.topic.stream(self.spark), self.symbol)

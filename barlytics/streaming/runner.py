@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barlytics.files import Files
+from barlytics.files import Files, folder_number
 from barlytics.session import fallback_settings, is_single_process
 from barlytics.sinks.parquet import ParquetStore
 from barlytics.workspace import output_folder
@@ -77,6 +77,16 @@ class Query:
         """Call the handler with each batch and its number. After a failure it may see one again."""
         return self._start(rows, rows.writeStream.foreachBatch(handler), mode)
 
+    def finished_files(self, spark: SparkSession) -> set[str]:
+        """The names of the input files that the query, which reads one folder, is done with."""
+        commits = Files(spark, self.checkpoint).glob(f"{self.checkpoint}/commits/*[0-9]")
+        if not commits:
+            return set()
+        taken = spark.read.json(f"{self.checkpoint}/sources/0", "path string, batchId bigint")
+        done = taken.where(taken.batchId <= max(map(folder_number, commits)))
+        names = done.selectExpr("substring_index(path, '/', -1)").distinct()
+        return {name for (name,) in names.collect()}
+
     def _start(self, rows: DataFrame, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,3 +1,6 @@
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -54,6 +57,28 @@ def test_tables_are_right_after_a_crash_and_a_restart(spark, tmp_path, topic, op
     assert rejected == [(b"A", b"ping", "corrupt")]
 
 
+def test_the_decoded_log_can_expire_behind_the_slowest_result(spark, tmp_path, topic):
+    store, results = ParquetStore(spark, str(tmp_path)), [AVG_BY_DAY, TREND_BY_DAY]
+    both = Consumer(spark, topic, store, f"{tmp_path}/progress", results)
+    one = replace(both, results=results[:1])
+    assert both.superseded() == []
+    topic.append(log(spark, [bar(day(1))]))
+    both.run(interval=None)
+    spent = both.superseded()
+
+    topic.append(log(spark, [bar(day(2))], first_offset=1))
+    one.run(interval=None)
+    assert spent and one.superseded() == spent
+    for path in spent:
+        Path(path.removeprefix("file:")).unlink()
+
+    both.run(interval=None)
+    assert tuples(both.read(TREND_BY_DAY), "id") == [("20240101",), ("20240102",)]
+    assert both.superseded()
+    forget_last_batch(tmp_path)
+    assert both.superseded() == []
+
+
 def test_the_largest_volume_does_not_stop_the_consumer(spark, tmp_path, topic):
     consumer = Consumer(spark, topic, ParquetStore(spark, str(tmp_path)), f"{tmp_path}/progress")
     topic.append(log(spark, [bar(day(3), volume=2**63 - 1), bar(day(4), volume=1), bar(day(32))]))
