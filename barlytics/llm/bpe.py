@@ -239,16 +239,35 @@ def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFr
     return with_results(docs, readable_text(), ids, "ids binary" if packed else "ids array<int>")
 
 
+def _two_way_codec(tokenizer_path: str) -> BytePairCodec:
+    codec = BytePairCodec(tokenizer_path)
+    if not codec.can_decode:
+        raise UnsupportedTokenizer("the file has no byte-level decoder")
+    return codec
+
+
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text that each row's ``ids`` spell, special tokens included.
 
     The ids may be packed or not. Null gives the empty text. An input ``decoded`` is replaced.
     """
-    codec = BytePairCodec(tokenizer_path)
-    if not codec.can_decode:
-        raise UnsupportedTokenizer("the file has no byte-level decoder")
+    codec = _two_way_codec(tokenizer_path)
 
     def decoded(ids: pa.Array) -> list[pa.Array]:
         return [codec.decode(ids if pa.types.is_list(ids.type) else _unpacked(ids))]
 
     return with_results(rows, F.col("ids"), decoded, "decoded string")
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add the packed ``ids`` of :func:`encode`, and what :func:`decode` makes of them.
+
+    This takes one Python worker per task, where the two calls in turn take two.
+    """
+    codec = _two_way_codec(tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        return [ids, codec.decode(_unpacked(ids))]
+
+    return with_results(docs, readable_text(), there_and_back, "ids binary, decoded string")

@@ -53,8 +53,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and give digests by which two runs can be compared."""
     path = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(_texts(spark, data_dir), path, packed=True)
-    return bpe.decode(encoded, path).select(
+    return bpe.round_trip(_texts(spark, data_dir), path).select(
         "doc_id",
         (F.octet_length("ids") / bpe.TOKEN_ID.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -99,6 +99,13 @@ def test_packed_ids_round_trip_too(spark):
     assert [row[1:] for row in rows] == [(b"@\0\0\0\0\0\0\0", "a!"), (None, ""), (b"", "")]
 
 
+def test_a_round_trip_in_one_step_equals_its_two_halves(spark, scattered):
+    path, docs = tokenizer_file(BYTE_TOKENIZER), documents(spark, ODD_TEXTS)
+    in_turn = bpe.decode(bpe.encode(docs, path, packed=True), path)
+    assert by_id(bpe.round_trip(docs, path)) == by_id(in_turn)
+    assert by_id(bpe.round_trip(documents(spark, []), path)) == []
+
+
 def test_ids_that_spell_no_valid_text_decode_as_in_the_library(spark):
     lists = [[8582], [8582, 64, 25081, 50256], [64, 999_999, 65], []]
     rows = frame(spark, "doc_id bigint, ids array<int>", list(enumerate([*lists, None])))
