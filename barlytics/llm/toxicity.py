@@ -71,7 +71,8 @@ def _unrelated(examples: DataFrame) -> DataFrame:
     marks = stored(sketched.select("name", "toxic", F.explode("sketch").alias("mark")))
     firsts = marks.groupBy("toxic", "mark").agg(F.min("name").alias("first"))
     later = looked_up(marks, firsts, ["toxic", "mark"], spread_by="name").where("name != first")
-    return stored(named.join(F.broadcast(later.select("name")), "name", "left_anti").drop("name"))
+    related = stored(later.select("name").distinct())
+    return stored(named.join(related, "name", "left_anti").drop("name"))
 
 
 def find_cues(examples: DataFrame, most: int = MOST_CUES) -> list[str]:
