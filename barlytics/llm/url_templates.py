@@ -8,25 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.frames import looked_up, stored
+from barlytics.operators.skew import HotKeys
 
 _COUNTS = ("urls", "labelled", "bad")
 # Branches that stand out from their parent are grouped by which fifth their bad share is in.
 _BANDS = 5
 _VARIABLE, _LIKE_PARENT = -2, -1
+_BRANCH = ["host", "node", "segment"]
+_CHILD = ["host", "node", "kind", "is_folder"]
+# Every URL carries its template, so a longer list of names is written as (first|{N more}|last).
+# This is spelling only: paths find their child by a join, never by its label.
+_SPELLED_NAMES = 100
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How templates are formed and judged.
 
-    A segment is variable if it has under ``min_urls`` URLs, or under one in ``max_branches`` of its
-    parent's. A branch stands out if its bad share is ``z_score`` standard errors from its parent's.
+    A segment is variable if it has under ``min_urls`` URLs. Any other, however many siblings it
+    has, stands out if its bad share is ``z_score`` standard errors from its parent's.
     Purity is the bad share with ``prior_labels`` more labels at the purity of the siblings, and a
     template is rejected from ``max_purity`` up. The last of the ``levels`` takes all that is left.
     """
 
     min_urls: int = 5
-    max_branches: int = 100
     z_score: float = 2.58
     prior_labels: float = 3.0
     max_purity: float = 0.8
@@ -53,7 +58,7 @@ def _node(template: Column, prior: Column) -> Column:
 def _branch_kind(settings: TreeSettings) -> Column:
     """Siblings of the same kind are merged."""
     urls, labelled, bad = map(F.col, _COUNTS)
-    variable = (urls < settings.min_urls) | (urls * settings.max_branches < F.col("node.urls"))
+    variable = urls < settings.min_urls
     usual = F.try_divide("node.bad", "node.labelled")
     spread = F.sqrt(labelled * usual * (1 - usual))
     stands_out = F.abs(bad - labelled * usual) > settings.z_score * spread
@@ -61,42 +66,60 @@ def _branch_kind(settings: TreeSettings) -> Column:
     return F.when(variable, _VARIABLE).when(stands_out, band).otherwise(_LIKE_PARENT)
 
 
-def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each node, its merged branches: a few, which together name at most ``max_branches``."""
-    branches = paths.dropna(subset="segment").groupBy("host", "node", "segment").agg(*_sums())
-    is_named = F.col("kind") != _VARIABLE
-    names = F.sort_array(F.collect_list(F.when(is_named, F.col("segment"))))
-    merged = (
-        branches.withColumn("kind", _branch_kind(settings))
-        .groupBy("host", "node", "kind", F.col("segment").endswith("/").alias("is_folder"))
-        .agg(*_sums(), names.alias("names"))
-    )
-    listed = F.array_join(F.transform("names", lambda name: F.rtrim(name, F.lit("/"))), "|")
+def _label() -> Column:
+    """What a child adds to the template. Siblings share no name, so the first tells them apart."""
+
+    def bare(name: Column) -> Column:
+        return F.rtrim(name, F.lit("/"))
+
+    between = F.format_string("{%d more}", F.col("width") - 2)
+    names = F.coalesce("names", F.array("first_name", between, "last_name"))
+    listed = F.array_join(F.transform(names, bare), "|")
     label = (
-        F.when(~is_named, "*")
-        .when(F.size("names") == 1, listed)
+        F.when(F.col("kind") == _VARIABLE, "*")
+        .when(F.col("width") == 1, listed)
         .otherwise(F.concat(F.lit("("), listed, F.lit(")")))
     )
-    template = F.concat("node.template", label, F.when(F.col("is_folder"), "/").otherwise(""))
+    return F.concat(label, F.when(F.col("is_folder"), "/").otherwise(""))
+
+
+def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """For each segment of each node, the ``child`` into which its branch is merged."""
+    branches = stored(
+        paths.dropna(subset="segment")
+        .groupBy(*_BRANCH)
+        .agg(*_sums())
+        .withColumns({"kind": _branch_kind(settings), "is_folder": F.col("segment").endswith("/")})
+    )
+    merged = stored(
+        branches.groupBy(*_CHILD).agg(
+            *_sums(),
+            F.count("*").alias("width"),
+            F.min("segment").alias("first_name"),
+            F.max("segment").alias("last_name"),
+        )
+    )
+    hot = HotKeys.find(branches, _CHILD)
+    spelled = merged.where((F.col("kind") != _VARIABLE) & (F.col("width") <= _SPELLED_NAMES))
+    names = (
+        hot.join(branches, spelled.select(*_CHILD), "segment")
+        .groupBy(*_CHILD)
+        .agg(F.sort_array(F.collect_list("segment")).alias("names"))
+    )
+    template = F.concat("node.template", _label())
     # Without a branch's own labels, or they would count once more at every level.
     others = (F.col("node")[name] - F.col(name) for name in ("bad", "labelled"))
     prior = _smoothed(*others, F.col("node.prior"), settings)
-    children = F.collect_list(F.struct("names", "is_folder", _node(template, prior)))
-    return merged.groupBy("host", "node").agg(children.alias("children"))
+    child = _node(template, prior).alias("child")
+    children = merged.join(names, _CHILD, "left").select(*_CHILD, child)
+    return hot.join(branches, stored(children), "segment").select(*_BRANCH, "child")
 
 
 def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Move each path that has a segment at this level to the child that takes it."""
     paths = paths.withColumn("segment", F.get("segments", level))
-    joined = looked_up(paths, _children(paths, settings), ["host", "node"], "shape", "left")
-    segment = F.col("segment")
-    named = F.filter("children", lambda child: F.array_contains(child["names"], segment))
-    wildcard = F.filter(
-        "children",
-        lambda child: (F.size(child["names"]) == 0) & (child["is_folder"] == segment.endswith("/")),
-    )
-    child = F.get(F.concat(named, wildcard), 0)["node"]
-    return joined.withColumn("node", F.coalesce(child, "node")).drop("segment", "children")
+    joined = looked_up(paths, _children(paths, settings), _BRANCH, "shape", "left")
+    return joined.withColumn("node", F.coalesce("child", "node")).drop("segment", "child")
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:

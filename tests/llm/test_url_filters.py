@@ -1,5 +1,7 @@
 """All hosts and pages here are made up for the tests."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from barlytics.llm.jobs import URL_RULES
@@ -74,6 +76,24 @@ def test_bad_branches_are_merged_and_rejected_with_their_unlabelled_pages(spark,
     assert outcome("https://tiny.example/once") == ("/*", "allow")
 
 
+def test_a_folder_is_judged_by_its_own_labels_however_many_siblings_it_has(spark, sliced):
+    urls = [
+        (f"https://{host}.example/{slug(folder)}/{page}", folder < bad_folders)
+        for host, bad_folders in (("clean", 20), ("spam", 180))
+        for folder in range(200)
+        for page in range(10)
+    ]
+    found = judged(spark, urls)
+    assert Counter((bad, found[url].verdict) for url, bad in urls) == {
+        (True, "block"): 2000,
+        (False, "allow"): 2000,
+    }
+    assert {row.template for row in found.values() if row.host == "clean.example"} == {
+        f"/({'|'.join(map(slug, range(20)))})/{{n}}",
+        f"/({slug(20)}|{{178 more}}|{slug(199)})/{{n}}",
+    }
+
+
 def test_one_label_does_not_reject_however_deep_its_path(spark):
     url = "https://tiny.example/a/b/c/d/e/f/g"
     assert judged(spark, [(url, True)])[url].purity == 0.25
