@@ -30,11 +30,12 @@ class Limits:
     The base rules ask for ``min_words``, of which at most ``max_window_percent`` lie in repeated
     three-word windows. Beyond these, repeats of ``min_repeat_words`` or more may cover
     ``max_repeat_share`` of the characters in words, and none may exceed ``max_repeat_words``.
+    ``min_repeat_words`` is the length of a short line; mere phrases are left to the base rules.
     """
 
     min_words: int = 50
     max_window_percent: int = 50
-    min_repeat_words: int = 20
+    min_repeat_words: int = 8
     max_repeat_share: float = 0.3
     max_repeat_words: int = 300
 

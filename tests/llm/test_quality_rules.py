@@ -67,10 +67,16 @@ def test_each_limit_passes_on_its_edge_and_fails_beyond(spark):
     def twice(passage, others):
         return " ".join(map(unique_words, "pop", (passage, others, passage)))
 
+    def short_repeats(others):
+        return " ".join(map(unique_words, "paqbpcq", (7, 1, 7, 1, 7, others - 2, 7)))
+
     cases = {
         unique_words("w", 50): (False, True),
         unique_words("w", 49): (True, False),
-        twice(15, 30): (False, True),
+        short_repeats(28): (False, True),
+        short_repeats(27): (True, False),
+        twice(8, 34): (False, False),
+        twice(15, 30): (False, False),
         twice(15, 29): (True, False),
         twice(30, 140): (False, True),
         twice(30, 139): (False, False),
@@ -79,3 +85,11 @@ def test_each_limit_passes_on_its_edge_and_fails_beyond(spark):
     }
     rows = by_id(apply_quality_rules(documents(spark, list(cases))))
     assert [(row.base_failed, row.kept) for row in rows] == list(cases.values())
+
+
+def test_a_short_line_scattered_over_a_text_counts_towards_its_share(spark):
+    line = unique_words("r", 9)
+    text = "\n".join(f"{line}\n{unique_words(prefix, 15)}" for prefix in "abcdef")
+    [row] = apply_quality_rules(documents(spark, [text])).collect()
+    assert (row.base_failed, row.kept, row.repeat_share) == (False, False, 9 / 24)
+    assert [text[a:b] for a, b in row.repeat_spans] == [line] * 6
