@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,13 @@ class TreeSettings:
     A segment is variable if it has under ``min_urls`` URLs. Any other, however many siblings it
     has, stands out if its bad share is ``z_score`` standard errors from its parent's.
     Purity is the bad share with ``prior_labels`` more labels at the purity of the siblings, and a
-    template is rejected from ``max_purity`` up. The last of the ``levels`` takes all that is left.
+    template is rejected from ``max_purity`` up.
     """
 
     min_urls: int = 5
     z_score: float = 2.58
     prior_labels: float = 3.0
     max_purity: float = 0.8
-    levels: int = 6
 
 
 def path_shape(path: Column) -> Column:
@@ -83,12 +83,29 @@ def _label() -> Column:
     return F.concat(label, F.when(F.col("is_folder"), "/").otherwise(""))
 
 
+def _unbranched(settings: TreeSettings) -> Column:
+    """The labels of the levels below a child that all its paths pass together.
+
+    Such levels change neither counts nor prior, so they need no pass of their own. What the first
+    and last tail share, all tails share. A child with too few URLs has only wildcards below it.
+    """
+    same = F.zip_with("first_tail", "last_tail", lambda first, last: first.eqNullSafe(last))
+    shared = F.array_position(F.array_append(same, False), False).cast("int") - 1
+    wildcards = F.array_repeat(F.lit("*/"), F.col("least_depth") - 1)
+    too_few = F.col("urls") < settings.min_urls
+    return F.when(too_few, wildcards).otherwise(F.slice("first_tail", 1, shared))
+
+
 def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each segment of each node, the ``child`` into which its branch is merged."""
+    """For each segment of each node, its ``child`` and the levels ``passed`` on the way there."""
     branches = stored(
-        paths.dropna(subset="segment")
-        .groupBy(*_BRANCH)
-        .agg(*_sums())
+        paths.groupBy(*_BRANCH)
+        .agg(
+            *_sums(),
+            F.min("tail").alias("first_tail"),
+            F.max("tail").alias("last_tail"),
+            F.min(F.size("tail")).alias("least_depth"),
+        )
         .withColumns({"kind": _branch_kind(settings), "is_folder": F.col("segment").endswith("/")})
     )
     merged = stored(
@@ -97,6 +114,9 @@ def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
             F.count("*").alias("width"),
             F.min("segment").alias("first_name"),
             F.max("segment").alias("last_name"),
+            F.min("first_tail").alias("first_tail"),
+            F.max("last_tail").alias("last_tail"),
+            F.min("least_depth").alias("least_depth"),
         )
     )
     hot = HotKeys.find(branches, _CHILD)
@@ -106,20 +126,27 @@ def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
         .groupBy(*_CHILD)
         .agg(F.sort_array(F.collect_list("segment")).alias("names"))
     )
-    template = F.concat("node.template", _label())
+    unbranched = _unbranched(settings)
+    template = F.concat("node.template", _label(), F.array_join(unbranched, ""))
     # Without a branch's own labels, or they would count once more at every level.
     others = (F.col("node")[name] - F.col(name) for name in ("bad", "labelled"))
     prior = _smoothed(*others, F.col("node.prior"), settings)
-    child = _node(template, prior).alias("child")
-    children = merged.join(names, _CHILD, "left").select(*_CHILD, child)
-    return hot.join(branches, stored(children), "segment").select(*_BRANCH, "child")
+    children = merged.join(names, _CHILD, "left").select(
+        *_CHILD, _node(template, prior).alias("child"), F.size(unbranched).alias("passed")
+    )
+    return hot.join(branches, stored(children), "segment").select(*_BRANCH, "child", "passed")
+
+
+def _descend(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move each path to the child that takes its next segment, and shorten its ``tail``."""
 
+    def after(levels: Column | int) -> Column:
+        return F.slice("tail", levels + 1, F.size("tail"))
 
-def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Move each path that has a segment at this level to the child that takes it."""
-    paths = paths.withColumn("segment", F.get("segments", level))
-    joined = looked_up(paths, _children(paths, settings), _BRANCH, "shape", "left")
-    return joined.withColumn("node", F.coalesce("child", "node")).drop("segment", "child")
+    paths = paths.withColumn("segment", F.get("tail", 0)).withColumn("tail", after(1))
+    joined = looked_up(paths, _children(paths, settings), _BRANCH, "shape")
+    moved = joined.withColumns({"node": F.col("child"), "tail": after(F.col("passed"))})
+    return moved.drop("segment", "child", "passed")
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -127,7 +154,8 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
     ``urls`` has a ``host``, a :func:`path_shape` as ``shape``, and ``bad``, which is null where
     unlabelled. A host starts from a purity of 0, so nothing is rejected without labels of its own
-    host. URLs are counted by shape first, and no level gathers a host in one task.
+    host. URLs are counted by shape first, and no level gathers a host in one task. Every path is
+    followed to its end, and takes no part in the levels below that.
     """
     paths = stored(
         urls.groupBy("host", "shape")
@@ -136,13 +164,17 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
             F.count("bad").alias("labelled"),
             F.count_if("bad").alias("bad"),
         )
-        .withColumn("segments", F.split(F.substr("shape", F.lit(2)), "(?<=/)", settings.levels))
+        .withColumn("tail", F.split(F.substr("shape", F.lit(2)), "(?<=/)"))
     )
     roots = paths.groupBy("host").agg(*_sums()).select("host", _node(F.lit("/"), F.lit(0.0)))
-    depth = paths.agg(F.max(F.size("segments"))).first()[0] or 0
     paths = stored(looked_up(paths, roots, ["host"], "shape"))
-    for level in range(depth):
-        paths = stored(_descend(paths, level, settings))
+    at_end = F.size("tail") == 0
+    ended = [paths.limit(0)]
+    while not paths.isEmpty():
+        moved = stored(_descend(paths, settings))
+        ended.append(moved.where(at_end))
+        paths = moved.where(~at_end)
+    paths = reduce(DataFrame.unionByName, ended)
     purity = _smoothed(F.col("node.bad"), F.col("node.labelled"), F.col("node.prior"), settings)
     rejected = (purity >= settings.max_purity).alias("rejected")
     return paths.select("host", "shape", "node.template", purity.alias("purity"), rejected)

@@ -94,6 +94,18 @@ def test_a_folder_is_judged_by_its_own_labels_however_many_siblings_it_has(spark
     }
 
 
+def test_paths_are_told_apart_however_deep_they_first_differ(spark):
+    stems = {"near": "/a/b/c/d/e/", "far": "/" + "deep/" * 500}
+    pages = {
+        f"https://{host}.example{stem}{folder}/{slug(n)}": (f"{stem}{folder}/*", verdict)
+        for host, stem in stems.items()
+        for folder, verdict in (("spam", "block"), ("news", "allow"))
+        for n in range(30)
+    }
+    found = judged(spark, [(url, "/spam/" in url) for url in pages])
+    assert {url: (row.template, row.verdict) for url, row in found.items()} == pages
+
+
 def test_one_label_does_not_reject_however_deep_its_path(spark):
     url = "https://tiny.example/a/b/c/d/e/f/g"
     assert judged(spark, [(url, True)])[url].purity == 0.25
