@@ -3,35 +3,66 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Weights within an epoch span this range. It leaves a double room for any 32-bit price, and what
-# has faded through a whole epoch is far below the last bit of the result.
+# Weights within an epoch span at most this range, and at least its square root. It leaves a double
+# room for any 32-bit price, and what has faded through a whole epoch is below the last bit of the
+# result.
 _EPOCH_RANGE = 1e200
 
 
-def with_decayed_sum(
-    rows: DataFrame, name: str, value: Column, decay: float, keys: Sequence[str], step: str
+def _epoch_lengths(decays: Iterable[float]) -> dict[float, int]:
+    """The steps in an epoch of each decay. Every length is a multiple of all shorter ones."""
+    lengths, length = {}, 1
+    for decay in sorted(decays):
+        if not 0 < decay < 1:
+            raise ValueError("decay must lie strictly between 0 and 1")
+        longest = int(math.log(_EPOCH_RANGE) / -math.log(decay))
+        lengths[decay] = length = longest - longest % length
+    return lengths
+
+
+def with_decayed_sums(
+    rows: DataFrame, sums: Mapping[str, tuple[Column, float]], keys: Sequence[str], step: str
 ) -> DataFrame:
-    """Add the sum of ``value * decay ** age`` over this row and the earlier ones of its series.
+    """Add sums of ``value * decay ** age`` over this row and the earlier ones of its series.
 
-    ``step`` is a rising integer column, and a row's age is how many steps it lies back. With
-    consecutive steps this solves ``y[n] = decay * y[n - 1] + value[n]``.
+    ``sums`` gives each new column's value and decay. ``step`` is a rising integer column, and a
+    row's age is how many steps it lies back. With consecutive steps this solves
+    ``y[n] = decay * y[n - 1] + value[n]``.
 
     The recursion becomes a running sum when each value is scaled up by ``decay ** -step`` and the
     sum is scaled back. To keep that from overflowing, the steps are counted within epochs, and
     each epoch starts from the total of the one before.
+
+    Each sort holds all of a task's rows. Short epochs nest in the longer ones, so every window
+    here wants the same order, and one sort serves any number of sums.
     """
-    if not 0 < decay < 1:
-        raise ValueError("decay must lie strictly between 0 and 1")
-    epoch_steps = int(math.log(_EPOCH_RANGE) / -math.log(decay))
-    fade = F.pow(F.lit(decay), F.col(step) % epoch_steps)
-    rows = rows.withColumns({"_epoch": F.floor(F.col(step) / epoch_steps), "_scaled": value / fade})
-    this_epoch = Window.partitionBy(*keys, "_epoch").orderBy(step)
-    last_epoch = Window.partitionBy(*keys).orderBy("_epoch").rangeBetween(-1, -1)
-    so_far = F.sum("_scaled").over(this_epoch.rowsBetween(Window.unboundedPreceding, 0))
-    inherited = F.zeroifnull(F.sum("_scaled").over(last_epoch)) * decay**epoch_steps
-    return rows.withColumn(name, (so_far + inherited) * fade).drop("_epoch", "_scaled")
+    lengths = _epoch_lengths(decay for _, decay in sums.values())
+    epochs = {length: f"_epoch_{length}" for length in sorted(lengths.values(), reverse=True)}
+    order = [*epochs.values(), step]
+    series = Window.partitionBy(*keys).orderBy(*order)
+    until_now = (Window.unboundedPreceding, 0)
+
+    scaled, so_far, handed_on, totals = {}, {}, {}, {}
+    for name, (value, decay) in sums.items():
+        length = lengths[decay]
+        epoch, carry = epochs[length], f"_carry_{name}"
+        depth = order.index(epoch) + 1
+        this_epoch = Window.partitionBy(*keys, *order[:depth]).orderBy(*order[depth:])
+        fade = F.pow(F.lit(decay), F.col(step) % length)
+        scaled[name] = value / fade
+        so_far[name] = F.sum(name).over(this_epoch.rowsBetween(*until_now))
+        advance = F.col(epoch) - F.lag(epoch).over(series)
+        last_total = F.zeroifnull(F.lag(name).over(series))
+        handed_on[carry] = F.when(advance == 1, last_total).when(advance > 1, 0.0)
+        inherited = F.last(carry, ignorenulls=True).over(series.rowsBetween(*until_now))
+        totals[name] = (F.col(name) + F.zeroifnull(inherited) * decay**length) * fade
+
+    numbered = {epoch: F.floor(F.col(step) / length) for length, epoch in epochs.items()}
+    for columns in (numbered, scaled, so_far, handed_on, totals):
+        rows = rows.withColumns(columns)
+    return rows.drop(*numbered, *handed_on)

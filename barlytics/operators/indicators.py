@@ -14,7 +14,7 @@ from barlytics.functions.bars import (
     trend_label,
 )
 from barlytics.operators.cleaning import current_daily, daily_series
-from barlytics.operators.decay import with_decayed_sum
+from barlytics.operators.decay import with_decayed_sums
 
 
 def _closes(daily_feed: DataFrame) -> DataFrame:
@@ -132,9 +132,8 @@ def relative_strength_index(daily_feed: DataFrame, period: int = 14) -> DataFram
         )
         .where((F.col("step") > 0) | (F.col("changes") == period))
     )
-    for name in ("gain", "loss"):
-        share = F.col(name) / period
-        steps = with_decayed_sum(steps, name, share, (period - 1) / period, ["symbol"], "step")
+    sums = {name: (F.col(name) / period, (period - 1) / period) for name in ("gain", "loss")}
+    steps = with_decayed_sums(steps, sums, ["symbol"], "step")
     gained = F.try_divide("gain", F.col("gain") + F.col("loss"))
     return steps.select("symbol", "bar_date", F.coalesce(100 * gained, F.lit(50.0)).alias("rsi"))
 

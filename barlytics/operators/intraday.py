@@ -6,6 +6,7 @@ Nothing bounds such a series: one busy symbol can hold a third of the feed. So t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.bars import as_double, average_price, bar_date, priced, traded
 from barlytics.operators.cleaning import current_intraday, placed
-from barlytics.operators.decay import with_decayed_sum
+from barlytics.operators.decay import with_decayed_sums
 from barlytics.operators.slices import Slices
+from barlytics.session import shuffle_partitions
 
 
 def volume_weighted_price(intraday_feed: DataFrame) -> DataFrame:
@@ -51,32 +53,45 @@ def _averages_before_slice(
         aged, F.count("*").alias("length"), F.min_by("close", "time").alias("first"), *own_sums
     ).withColumn("through", F.sum("length").over(slices.across))
     opens_series = F.col("through") == F.col("length")
+    sums = {}
     for name, decay in decays.items():
         seed = F.when(opens_series, F.col("first") * F.pow(F.lit(decay), "length")).otherwise(0)
-        ends = with_decayed_sum(ends, name, F.col(name) + seed, decay, ["symbol"], "through")
+        sums[name] = (F.col(name) + seed, decay)
+    ends = with_decayed_sums(ends, sums, ["symbol"], "through")
     return ends.select(
         *slices.partition, *[F.lag(name).over(slices.across).alias(name) for name in decays]
     )
 
 
-def exponential_means(intraday_feed: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
-    """Exponential moving averages of the close, ``ema_<span>``, over the whole series."""
+def exponential_means(
+    intraday_feed: DataFrame, spans: Sequence[int] = (12, 26), task_rows: int = 500_000
+) -> DataFrame:
+    """Exponential moving averages of the close, ``ema_<span>``, over the whole series.
+
+    A larger feed gets more tasks, so that the average task sorts at most ``task_rows`` bars.
+    """
     decays = {f"ema_{span}": 1 - 2 / (span + 1) for span in spans}
     feed = placed(intraday_feed, priced("close"))
-    slices = Slices.plan(feed, ["symbol"], ["time"])
+    needed = math.ceil(intraday_feed.count() / task_rows)
+    tasks = max(needed, shuffle_partitions(feed.sparkSession))
+    slices = Slices.plan(feed, ["symbol"], ["time"], tasks)
     bars = current_intraday(feed).select("symbol", "time", as_double("close").alias("close"))
     bars = slices.assign(bars)
+    if needed > 1:
+        # Spark would size the tasks by compressed bytes, a small part of what the sorts hold.
+        bars = bars.repartition(tasks, *slices.partition)
     if slices.cuts:
         bars = bars.join(_averages_before_slice(bars, slices, decays), slices.partition, "left")
     else:
         bars = bars.withColumns({name: F.lit(None).cast("double") for name in decays})
 
     bars = bars.withColumn("step", F.row_number().over(slices.within) - 1)
+    sums = {}
     for name, decay in decays.items():
         share = (1 - decay) * F.col("close")
         opening = F.coalesce(share + decay * F.col(name), "close")
-        value = F.when(F.col("step") == 0, opening).otherwise(share)
-        bars = with_decayed_sum(bars, name, value, decay, slices.partition, "step")
+        sums[name] = (F.when(F.col("step") == 0, opening).otherwise(share), decay)
+    bars = with_decayed_sums(bars, sums, slices.partition, "step")
     return bars.select("symbol", "time", *decays)
 
 

@@ -48,10 +48,13 @@ class HotKeys:
     ways: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows of each key, in one pass over the key columns."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys:
+        """Count the rows of each key, in one pass over the key columns.
+
+        ``tasks`` is the number of shuffle partitions to plan for, by default the session's.
+        """
         spark = rows.sparkSession
-        slices = _SLICES_PER_TASK * shuffle_partitions(spark)
+        slices = _SLICES_PER_TASK * (tasks or shuffle_partitions(spark))
         buckets = _BUCKETS_PER_SLICE * slices
         counts = rows.select(_bucket(keys, buckets).alias("bucket")).rollup("bucket").count()
         # Fewer than `slices` buckets can each hold more than one slice. The extra row is the total.

@@ -60,13 +60,15 @@ class Slices:
     cuts: dict[int, list]
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Measure the rows and place the cuts.
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None
+    ) -> Slices:
+        """Measure the rows and place the cuts. ``tasks`` is as in :meth:`HotKeys.find`.
 
         The cuts also serve any subset of the rows, so plan on the raw table, which is cheap to
         scan, and apply them after cleaning it.
         """
-        hot = HotKeys.find(rows, keys)
+        hot = HotKeys.find(rows, keys, tasks)
         return cls(hot, tuple(order), _choose_cuts(rows, hot, order) if hot.ways else {})
 
     @property

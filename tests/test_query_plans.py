@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from barlytics.operators import candles, indicators, messages, spikes
+from barlytics.operators import candles, indicators, intraday, messages, spikes
 from barlytics.plans import audits, ingest, market, prices, volume, volume_sql
 from barlytics.sinks.bucketed import save_by_symbol
 from barlytics.sinks.monthly import MonthlyArchive
@@ -47,6 +47,16 @@ def test_work_stays_in_the_jvm_with_few_shuffles(spark, small_dir, plan_of, job,
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == shuffles
 
 
+def test_any_number_of_fading_sums_takes_one_sort_after_numbering_the_bars(spark, plan_of):
+    bars = feed(spark, [bar(day(n)) for n in range(20)])
+    reports = [
+        intraday.exponential_means(bars),
+        intraday.exponential_means(bars, (2, 12, 26, 50, 200)),
+        indicators.relative_strength_index(bars),
+    ]
+    assert [len(re.findall(r"\(\d+\) Sort\b", plan_of(rows))) for rows in reports] == [2, 2, 2]
+
+
 def test_reports_on_bucketed_bars_need_no_shuffle(spark, odd_dir, tmp_path, plan_of):
     bars = save_by_symbol(read_table(spark, odd_dir, "daily_bars"), "by_symbol", f"{tmp_path}/bars")
     for report in (spikes.trailing_spikes, indicators.crossovers, candles.to_months):
