@@ -44,6 +44,15 @@ _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_MORE_FOLLOWS_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The next start opens state stores of its own. It can copy a snapshot, where it would have to
+    # redo the change logs of earlier batches row by row.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # The stores of this run stay open until Spark's next maintenance, so they reserve no disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def _query_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     settings = dict(_STATE_SETTINGS)
@@ -93,7 +102,7 @@ class Query:
         writer = writer.queryName(self.checkpoint).outputMode(mode).trigger(**trigger)
         settings = _query_settings(spark, self.checkpoint)
         if self.more_follows:
-            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+            settings |= _MORE_FOLLOWS_SETTINGS
         with _STARTING, fallback_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
