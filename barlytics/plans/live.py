volume_spike_stream: read, shuffle and sort each batch once

Symptom: With a busy symbol, volume_spike_stream scanned every batch four times with all its columns, shuffled it twice and sorted it three times.
Evidence: 2.4 million bars gave 9,610,583 rows read, 81 MB of shuffle and 463 CPU s/GB. Every pass that slices a series went back to the source, and the baselines and the remembered bars each sorted all accepted bars again.
Fix: Only the four needed columns are streamed, and one copy on local disk serves the slicing passes. One sort accepts and judges the bars; only spikes and the ends of each slice are kept, to settle baselines across slices and to remember recent bars.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 585 -> 480 s, shuffle 0.81 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.42 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1745 -> 1295 s, shuffle 4.80 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 21.76 -> 8.50 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 553 -> 471 s, shuffle 0.75 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.44 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -168,7 +168,7 @@ def volume_spike_stream(
     """Alert at once on an intraday bar with five times the mean volume of the five before it."""
     job = StreamJob(spark, out_dir, interval)
     watch = SpikeWatch(alerts=job.store, memory=job.store)
-    job.handle(stream_table(spark, data_dir, "intraday_bars"), watch)
+    job.handle(watch.inputs(stream_table(spark, data_dir, "intraday_bars")), watch)
     return watch.alerts.read()
 
 

@@ -9,7 +9,8 @@ query's checkpoint: a new checkpoint needs a new ``memory``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.bars import SPIKE_FACTOR, present, traded
@@ -52,22 +53,47 @@ class SpikeWatch:
         self.lookback = lookback
         self.factor = factor
 
+    @staticmethod
+    def inputs(bars: DataFrame) -> DataFrame:
+        """The rows and columns to stream. A handler's own choice of them cannot reach the scan."""
+        return placed(bars, traded()).select(*_RECENT_BARS.schema.names)
+
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        remembered = self.recent.read(as_of=batch_no - 1)
-        arrived = placed(batch, traded()).select(*remembered.columns, F.lit(True).alias("is_new"))
-        bars = remembered.withColumn("is_new", F.lit(False)).union(arrived)
+        remembered = self.recent.read(as_of=batch_no - 1).withColumn("is_new", F.lit(False))
+        arrived = self.inputs(batch).withColumn("is_new", F.lit(True))
+        age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("seq")))
 
-        slices = Slices.plan(bars, ["symbol"], ["seq"])
+        # Slicing takes several passes. A copy on disk serves them, and leaves memory to the sort.
+        with cached(remembered.union(arrived), StorageLevel.DISK_ONLY) as bars:
+            slices = Slices.plan(bars, ["symbol"], ["seq"])
+            rule = spike_columns(slices.within, self.lookback, self.factor)
+            with cached(self._spikes_and_ends(bars, slices, rule)) as kept:
+                # This single scan fills the cache. The three below would each race to compute it.
+                tails = kept.where("in_tail").withColumn("age", age)
+                self.recent.replace(tails.where(F.col("age") <= self.lookback), version=batch_no)
+
+                # A slice's head has its baseline in that head and in the tails of earlier slices.
+                ends = kept.where(slices.hot.is_hot()).where("in_head OR in_tail")
+                heads = slices.looking_back(ends, self.lookback, **rule).where("in_head")
+                judged = kept.where("NOT in_head").unionByName(heads)
+                self.alerts.upsert(judged.where("is_new AND is_spike"))
+
+    def _spikes_and_ends(
+        self, bars: DataFrame, slices: Slices, rule: dict[str, Column]
+    ) -> DataFrame:
+        """Of the bars that count, each slice's spikes and its first and last ``lookback``.
+
+        One sort serves all of this. It settles every bar but those in the head of a slice.
+        """
         advancing = slices.earlier_max(bars, reached=F.col("time")).where(
             "reached IS NULL OR time > reached"
         )
-        rule = spike_columns(slices.within, self.lookback, self.factor)
-        age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("seq")))
-        with cached(advancing.drop("reached")) as counted:
-            judged = slices.looking_back(counted, self.lookback, **rule)
-            self.alerts.upsert(judged.where("is_new AND is_spike"))
-            latest = counted.withColumn("age", age).where(F.col("age") <= self.lookback)
-            self.recent.replace(latest, version=batch_no)
+        ends = {
+            "in_head": F.lag("time", self.lookback).over(slices.within).isNull(),
+            "in_tail": F.lead("time", self.lookback).over(slices.within).isNull(),
+        }
+        judged = advancing.drop("reached").withColumns(rule | ends)
+        return judged.where("is_spike OR in_head OR in_tail")
 
 
 class SilenceWatch:

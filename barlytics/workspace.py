@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.files import Files
@@ -50,12 +51,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Cache rows for several actions inside the block. Lost partitions are recomputed."""
     # Without this, a cache keeps every shuffle partition, however little is in it.
     coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with fallback_settings(rows.sparkSession, coalescing):
-        rows.persist()
+        rows.persist(level)
     try:
         yield rows
     finally:
