@@ -3,7 +3,7 @@
 import pytest
 
 from barlytics.plans import replays
-from tests.build import bar, day, write_tables
+from tests.build import bar, day, on, write_tables
 from tests.compare import tuples
 from tests.faults import forget_last_batch
 
@@ -28,8 +28,9 @@ def folders(tmp_path):
     return str(tmp_path), f"{tmp_path}/out"
 
 
-def test_each_start_finds_its_state_as_a_snapshot(spark, tmp_path, folders):
-    replays.late_data(spark, *folders)
+@pytest.mark.parametrize("job", [replays.late_data, replays.volume_by_month_updates])
+def test_each_start_finds_its_state_as_a_snapshot(spark, tmp_path, folders, job):
+    job(spark, *folders)
     state = tmp_path / "out/checkpoint/state/0/0"
     assert {int(snapshot.stem) for snapshot in state.glob("*.zip")} >= {1, 2, 3, 4}
     assert all(int(log.stem) > 4 for log in state.glob("*.changelog"))
@@ -49,3 +50,22 @@ def test_windows_of_odd_arrivals_are_the_same_after_a_crash(spark, tmp_path, fol
 def test_an_empty_feed_closes_no_window(spark, tmp_path):
     write_tables(tmp_path, {})
     assert tuples(replays.late_data(spark, str(tmp_path))) == []
+
+
+def test_monthly_updates_of_odd_arrivals_are_the_same_after_a_crash(spark, tmp_path, folders):
+    """The bar with no time of arrival comes last, and revises its month's latest total."""
+    updates = [
+        (on("2024-01-01"), "A", 1, 6),
+        (on("2024-01-01"), "B", 1, None),
+        (on("2024-02-01"), "A", 1, 14),
+        (on("2024-03-01"), "A", 1, 94),
+        (on("2024-04-01"), "A", 4, 32),
+    ]
+    assert tuples(replays.volume_by_month_updates(spark, *folders)) == updates
+    forget_last_batch(tmp_path)
+    assert tuples(replays.volume_by_month_updates(spark, *folders)) == updates
+
+
+def test_an_empty_feed_updates_no_month(spark, tmp_path):
+    write_tables(tmp_path, {})
+    assert tuples(replays.volume_by_month_updates(spark, str(tmp_path))) == []
